@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.audits import bronze, identity, keys, loads, reconciliation
 from spokehouse.audits import sales as sales_audits
+from spokehouse.learning import recommendations, shipments
+from spokehouse.learning import customers as customer_models
+from spokehouse.learning import products as product_models
 from spokehouse.plans import (
     backfill,
     daily,
@@ -24,8 +27,9 @@ from spokehouse.plans import (
     star,
     summaries,
 )
-from spokehouse.reports import affinity, estimates, products, revenue, shipping
+from spokehouse.reports import affinity, estimates, revenue, shipping
 from spokehouse.reports import customers as customer_reports
+from spokehouse.reports import products as product_reports
 from spokehouse.sources import change_capture, csv_exports, registration
 from spokehouse.streaming import landing
 from spokehouse.streaming import customers as customer_streams
@@ -98,15 +102,15 @@ _ALL: tuple[Job, ...] = (
     identity.customer_near_duplicates,
     identity.customer_identity_clusters,
     keys.heavy_join_keys,
-    products.orders_cost_at_order_date,
+    product_reports.orders_cost_at_order_date,
     customer_reports.country_moves,
     revenue.revenue_as_was_as_is,
     revenue.sales_cube,
     revenue.monthly_revenue_trend,
-    products.top_products_by_category,
+    product_reports.top_products_by_category,
     customer_reports.customer_report,
-    products.product_abc_report,
-    products.gross_margin_by_category,
+    product_reports.product_abc_report,
+    product_reports.gross_margin_by_category,
     revenue.revenue_by_demographics,
     shipping.shipping_performance,
     customer_reports.customer_order_sequence,
@@ -118,6 +122,12 @@ _ALL: tuple[Job, ...] = (
     affinity.product_copurchase_rank,
     estimates.approx_distinct_buyers,
     estimates.approx_order_value_quantiles,
+    customer_models.customer_segments,
+    customer_models.repeat_purchase_model,
+    shipments.late_shipment_model,
+    recommendations.product_recommendations,
+    product_models.product_demand_forecast,
+    product_models.product_line_imputation,
 )
 
 JOBS = {job.__name__: job for job in _ALL}
