@@ -22,18 +22,26 @@ LATE_AFTER_HOURS = 24
 USUAL_DAYS = 7
 
 CODED_COLUMNS = {
-    feeds.CUSTOMER_FEED: {"cst_marital_status": codes.MARITAL_STATUSES, "cst_gndr": codes.CRM_GENDERS},
+    feeds.CUSTOMER_FEED: {
+        "cst_marital_status": codes.MARITAL_STATUSES,
+        "cst_gndr": codes.CRM_GENDERS,
+    },
     feeds.PRODUCT_FEED: {"prd_line": codes.PRODUCT_LINES},
     feeds.DEMOGRAPHICS_FEED: {"gen": codes.ERP_GENDERS},
 }
 
 
 def feed_volume_monitor(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Watch each feed day by day for missed syncs, late files and unusual row counts."""
-    rows = {feed.name: read_feed(spark, feed_dir, feed).select(*feeds.FEED_COLUMNS) for feed in FEEDS}
+    """Watch each feed day by day for missed syncs, late files and unusual row counts.
+
+    The usual count is the median of the week before. Twice as many is high, half as many low.
+    """
+    arrivals = {
+        feed.name: read_feed(spark, feed_dir, feed).select(*feeds.FEED_COLUMNS) for feed in FEEDS
+    }
     deadline = F.col("extracted_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
     daily = materialize(
-        labelled_union(rows, "table_name")
+        labelled_union(arrivals, "table_name")
         .groupBy("table_name", F.col("extracted_at").cast("date").alias("sync_date"))
         .agg(
             F.count("*").alias("row_count"),
@@ -43,14 +51,13 @@ def feed_volume_monitor(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
     days_before = Window.partitionBy("table_name").orderBy("sync_date").rowsBetween(-USUAL_DAYS, -1)
     recent = F.sort_array(F.collect_list("row_count").over(days_before))
+    median = F.when(F.size(recent) == USUAL_DAYS, F.get(recent, USUAL_DAYS // 2))
     count, usual = F.col("row_count"), F.col("usual_rows")
-    status = first_that_applies(
-        {"missing": count == 0, "high": count > 2 * usual, "low": 2 * count < usual, "ok": F.lit(True)}
-    )
+    unusual = {"missing": count == 0, "high": count > 2 * usual, "low": 2 * count < usual}
     return (
         fill_calendar(daily, ["table_name"], "sync_date")
-        .withColumn("usual_rows", F.when(F.size(recent) == USUAL_DAYS, F.get(recent, USUAL_DAYS // 2)))
-        .withColumn("volume_status", status)
+        .withColumn("usual_rows", median)
+        .withColumn("volume_status", first_that_applies(unusual, otherwise="ok"))
     )
 
 
@@ -91,13 +98,18 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     declared = literal_rows(
         counted.sparkSession,
-        [(table, name, kind == "string") for table, rows in tables.items() for name, kind in rows.dtypes],
+        [
+            (table, name, kind == "string")
+            for table, rows in tables.items()
+            for name, kind in rows.dtypes
+        ],
         "table_name string, column_name string, is_text boolean",
     )
     counts = [name for name in profile.columns if name.endswith("_count")]
     complete = declared.join(profile, column, "left").fillna(0, counts)
     text_only = ["blank_count", "padded_count", "max_length"]
-    return complete.withColumns({name: F.when(is_text, F.col(name)) for name in text_only}).drop("is_text")
+    masked = complete.withColumns({name: F.when(is_text, F.col(name)) for name in text_only})
+    return masked.drop("is_text")
 
 
 def bronze_column_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -130,7 +142,7 @@ def unmapped_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def product_interval_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Audit the source's own product validity dates for inverted, overlapping and gapped versions."""
+    """Audit the source's own validity dates for inverted, overlapping and gapped versions."""
     products = read_feed(spark, feed_dir, feeds.PRODUCT_FEED)
     newest = gold.newest(products, "prd_id", "prd_key", "prd_start_dt", "prd_end_dt")
     versions = newest.filter(F.col("prd_key").isNotNull()).select(

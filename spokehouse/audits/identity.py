@@ -39,25 +39,35 @@ def _names_by_birth_date(dimension: DataFrame) -> DataFrame:
 def customer_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Find pairs of customers with the same birth date and names at most one edit apart."""
     names = _names_by_birth_date(open_models(spark, location).dim_customers())
-    return one_edit_pairs(names).toDF("customer_id_a", "customer_id_b", "birth_date", "edit_distance")
+    pairs = one_edit_pairs(names)
+    return pairs.toDF("customer_id_a", "customer_id_b", "birth_date", "edit_distance")
+
+
+def _numbers_ever_held(customer_feed: DataFrame) -> DataFrame:
+    """Each customer id with every number that it has had, without outer spaces or ASCII case."""
+    number = F.translate(F.trim("cst_key"), string.ascii_lowercase, string.ascii_uppercase)
+    held = customer_feed.select(parse_integer(F.col("cst_id")), number)
+    return materialize(held.toDF("customer_id", "number").distinct().dropna(subset="customer_id"))
+
+
+def _shared_number_links(held: DataFrame) -> DataFrame:
+    """One link from every holder of a number to its first holder, however many share it."""
+    numbered = held.filter(~F.col("number").isin("", PLACEHOLDER_NUMBER))
+    holders = numbered.groupBy("number").agg(F.min("customer_id"), F.count("*"))
+    shared = holders.toDF("number", "first_holder", "holders").filter("holders > 1")
+    links = lookup_join(numbered, shared, ["number"], "inner")
+    return links.select("customer_id", "first_holder").toDF("a", "b")
 
 
 def customer_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Group the ids of one person, through chains of shared numbers and near-duplicate records."""
     models = FeedModels(spark, feed_dir)
-    number = F.translate(F.trim("cst_key"), string.ascii_lowercase, string.ascii_uppercase)
-    entries = models.bronze(CUSTOMER_FEED).select(
-        parse_integer(F.col("cst_id")).alias("customer_id"), number.alias("number")
-    )
-    entries = materialize(entries.distinct().dropna(subset="customer_id"))
-
-    numbered = entries.filter(~F.col("number").isin("", PLACEHOLDER_NUMBER))
-    first_holders = numbered.groupBy("number").agg(F.min("customer_id").alias("first_holder"))
-    by_number = lookup_join(numbered, first_holders, ["number"], "inner").drop("number").toDF("a", "b")
+    held = _numbers_ever_held(models.bronze(CUSTOMER_FEED))
     by_name = one_edit_links(_names_by_birth_date(models.dim_customers()))
-    masters = connected_components(by_number.unionByName(by_name)).toDF("customer_id", "master_id")
+    links = _shared_number_links(held).unionByName(by_name)
+    masters = connected_components(links).toDF("customer_id", "master_id")
 
-    members = entries.select("customer_id").distinct().join(masters, "customer_id", "left")
+    members = held.select("customer_id").distinct().join(masters, "customer_id", "left")
     members = members.withColumn("master_id", F.coalesce("master_id", "customer_id"))
     sizes = masters.groupBy("master_id").agg((F.count("*") + 1).alias("cluster_size"))
     return lookup_join(members, sizes, ["master_id"]).fillna(1, "cluster_size")

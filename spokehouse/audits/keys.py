@@ -2,46 +2,69 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_label
-from spokehouse.functions.measures import total
+from spokehouse.functions.measures import first_that_applies, total
 from spokehouse.functions.parsing import parse_integer
-from spokehouse.operators.checks import Relationship
-from spokehouse.operators.frames import labelled_union
+from spokehouse.operators.checks import Relationship, Tables, failing_values
+from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import FanOutError, fan_out, lookup_join
 from spokehouse.operators.statistics import heavy_values
 from spokehouse.plans import gold, silver
-from spokehouse.plans.models import open_models
+from spokehouse.plans.models import Models, open_models
 from spokehouse.sources.feeds import CUSTOMER_FEED, SALES_FEED, read_feed
-from spokehouse.storage.scratch import materialize
+
+# The joins that build the gold tables, each from a column to the key that it looks up.
+GOLD_JOINS = {
+    "location": Relationship("customers", "cst_key", "locations", "cid"),
+    "demographics": Relationship("customers", "cst_key", "demographics", "cst_id"),
+    "category": Relationship("products", "cat_id", "categories", "id"),
+    "customer": Relationship("lines", "customer_id", "customers", "cst_id"),
+    "product": Relationship("lines", "product_number", "products", "prd_key"),
+}
 
 # Midway between the share that must be found (1%) and the share that is harmless (0.5%).
 HEAVY_SHARE = 0.0075
 
 
+def _joined_tables(models: Models) -> dict[str, DataFrame]:
+    """The inputs of the gold joins. A dimension has one row per row of its main silver table."""
+    return {
+        "customers": models.silver(silver.CUSTOMERS),
+        "locations": models.silver(silver.LOCATIONS),
+        "demographics": models.silver(silver.DEMOGRAPHICS),
+        "products": gold.current_products(models.silver(silver.PRODUCTS)),
+        "categories": models.silver(silver.CATEGORIES),
+        "lines": models.order_lines(),
+    }
+
+
+def _stacked_keys(tables: Tables, sides: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One side's keys of several joins, each given as table and column, with one scan per table."""
+    by_table = defaultdict(list)
+    for join_name, (table, column) in sides.items():
+        by_table[table].append(F.col(column).cast("string").alias(join_name))
+    return union_all(
+        tables[table].select(*keys).unpivot([], None, "join_name", "key_value")
+        for table, keys in by_table.items()
+    )
+
+
 def join_fanout_audit(spark: SparkSession, location: str, strict: bool = False) -> DataFrame:
     """List the lookup keys of the gold joins that repeat, and the rows a plain join would add.
 
     With ``strict``, any such key raises :class:`FanOutError`, so that no join is attempted.
     """
-    models = open_models(spark, location)
-    customers, products = models.dimensions()
-    lines = materialize(models.order_lines().select("customer_id", "product_number"))
-    joins = {
-        "location": (customers, "customer_number", models.silver(silver.LOCATIONS), "cid"),
-        "demographics": (customers, "customer_number", models.silver(silver.DEMOGRAPHICS), "cst_id"),
-        "category": (products, "category_id", models.silver(silver.CATEGORIES), "id"),
-        "customer": (lines, "customer_id", customers, "customer_id"),
-        "product": (lines, "product_number", products, "product_number"),
-    }
-    repeated = {
-        name: fan_out(left, right, {key: lookup_key})
-        .select(F.col(key).cast("string").alias("key_value"), "left_rows", "right_rows", "extra_rows")
-        for name, (left, key, right, lookup_key) in joins.items()
-    }
-    audit = labelled_union(repeated, "join_name")
+    tables = _joined_tables(open_models(spark, location))
+    left = {name: (join.table, join.column) for name, join in GOLD_JOINS.items()}
+    right = {name: (join.parent, join.parent_column) for name, join in GOLD_JOINS.items()}
+    keys = ["join_name", "key_value"]
+    audit = fan_out(_stacked_keys(tables, left), _stacked_keys(tables, right), keys)
     if strict and (example := audit.first()):
         raise FanOutError(f"the {example.join_name} join repeats the key {example.key_value!r}")
     return audit
@@ -52,21 +75,16 @@ def orphan_references(spark: SparkSession, location: str) -> DataFrame:
 
     The checks on surrogate keys cannot see these, as an unmatched line gets a null key.
     """
-    models = open_models(spark, location)
-    tables = {
-        "lines": materialize(models.order_lines().select("customer_id", "product_number")),
-        "customers": models.silver(silver.CUSTOMERS),
-        "products": gold.current_products(models.silver(silver.PRODUCTS)),
-        "categories": models.silver(silver.CATEGORIES),
-    }
-    relationships = {
-        "customer": Relationship("lines", "customer_id", "customers", "cst_id"),
-        "product": Relationship("lines", "product_number", "products", "prd_key"),
-        "category": Relationship("products", "cat_id", "categories", "id"),
-    }
-    columns = F.col("value").cast("string").alias("missing_key"), F.col("row_count").alias("child_rows")
-    orphans = {name: check.failing(tables).select(*columns) for name, check in relationships.items()}
-    return labelled_union(orphans, "relationship")
+    joins = {name: GOLD_JOINS[name] for name in ("customer", "product", "category")}
+    relationship = first_that_applies(
+        {name: F.col("column_name") == join.column for name, join in joins.items()}
+    )
+    tables = _joined_tables(open_models(spark, location))
+    return failing_values(tables, list(joins.values())).select(
+        relationship.alias("relationship"),
+        F.col("failing_value").alias("missing_key"),
+        F.col("row_count").alias("child_rows"),
+    )
 
 
 def fact_match_rates(spark: SparkSession, location: str) -> DataFrame:
@@ -93,7 +111,8 @@ def late_arriving_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     sales = silver.with_order_number(read_feed(spark, feed_dir, SALES_FEED)).select(
         parse_integer(F.col("sls_cust_id")).alias("customer_id"), "sls_ord_num", "landed_at"
     )
-    wait_days = F.datediff(F.col("customer_landed_at").cast("date"), F.col("landed_at").cast("date"))
+    sold, known = (F.col(time).cast("date") for time in ("landed_at", "customer_landed_at"))
+    wait_days = F.datediff(known, sold)
     early = lookup_join(sales, arrivals, ["customer_id"], "inner", also=wait_days > 0)
     return early.groupBy("customer_id", "customer_landed_at").agg(
         F.min("landed_at").alias("first_order_landed_at"),

@@ -10,68 +10,66 @@ from spokehouse.functions.dates import moment, month_label
 from spokehouse.functions.keys import is_filled
 from spokehouse.functions.measures import total
 from spokehouse.functions.parsing import parse_int_date, whole_units
-from spokehouse.operators.frames import labelled_union, union_all
+from spokehouse.operators.frames import labelled_union
 from spokehouse.plans import gold, silver
 from spokehouse.plans.models import FeedModels, open_models
 from spokehouse.plans.replica import live_sales
-from spokehouse.sources.csv_exports import Exports, field, read_archived_lines
-from spokehouse.sources.feeds import FEEDS, SALES_FEED, read_feed
+from spokehouse.sources.csv_exports import Exports, read_archived_lines
+from spokehouse.sources.feeds import FEEDS, SALES_FEED, Feed, read_feed
 
 
-def revenue_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Follow rows, orders and revenue per month from the raw feed to the fact and the replica."""
+def _as_recorded(raw_sales: DataFrame) -> DataFrame:
+    return raw_sales.select(
+        F.col("sls_ord_num").alias("order_id"),
+        parse_int_date(F.col("sls_order_dt")).alias("order_date"),
+        whole_units(F.col("sls_sales")).alias("total_amount"),
+    )
 
-    def as_recorded(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            F.col("sls_ord_num").alias("order_id"),
-            parse_int_date(F.col("sls_order_dt")).alias("order_date"),
-            whole_units(F.col("sls_sales")).alias("total_amount"),
-        )
 
+def _monthly_totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(month_label(F.col("order_date")).alias("order_month")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        total("total_amount").alias("revenue"),
+    )
+
+
+def revenue_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Follow rows, orders and revenue per month from the raw feed to the fact and the replica."""
     models = FeedModels(spark, feed_dir)
     bronze = models.bronze(SALES_FEED)
-    compared = ["order_id", "order_date", "total_amount"]
     unused = ["sls_cust_id", "sls_ship_dt", "sls_due_dt", "sls_quantity", "sls_price"]
     layers = {
-        "bronze": as_recorded(bronze),
-        "silver": models.silver(silver.SALES).withColumnsRenamed(gold.LINE_NAMES).select(*compared),
-        "current": models.order_lines().select(*compared),
-        "fact": models.facts().select(*compared),
-        "replica": as_recorded(live_sales(bronze.drop(*unused))),
+        "bronze": _as_recorded(bronze),
+        "silver": models.silver(silver.SALES).withColumnsRenamed(gold.LINE_NAMES),
+        "current": models.order_lines(),
+        "fact": models.facts(),
+        "replica": _as_recorded(live_sales(bronze.drop(*unused))),
     }
-    return (
-        labelled_union(layers, "layer")
-        .groupBy("layer", month_label(F.col("order_date")).alias("order_month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            total("total_amount").alias("revenue"),
-        )
-    )
+    return labelled_union({name: _monthly_totals(rows) for name, rows in layers.items()}, "layer")
 
 
 def csv_feed_reconciliation(spark: SparkSession, directory: str) -> DataFrame:
-    """Verify the initial replication: compare the CSV exports with each feed's first sync by key."""
+    """Verify the initial replication: compare the CSV exports with each feed's first sync."""
     bronze = {feed.name: read_feed(spark, directory, feed) for feed in FEEDS}
-    times = labelled_union({name: rows.select("extracted_at") for name, rows in bronze.items()}, "feed")
-    first_sync = dict(times.groupBy("feed").agg(F.min("extracted_at")).collect())
-    replicated = (
-        bronze[feed.name]
-        .filter(F.col("extracted_at") == moment(first_sync.get(feed.name)))
-        .select(
-            F.lit(feed.name).alias("table_name"),
-            F.col(feed.key).cast("string").alias("key_value"),
-            F.lit(False).alias("exported"),
+    times = {name: rows.select("extracted_at") for name, rows in bronze.items()}
+    first_syncs = labelled_union(times, "feed").groupBy("feed").agg(F.min("extracted_at"))
+    first_sync = dict(first_syncs.collect())
+    exports = Exports(read_archived_lines(spark, directory))
+
+    def keys_on_both_sides(feed: Feed) -> DataFrame:
+        exported = exports.loadable(feed.name, {"key_value": feed.key})
+        is_first = F.col("extracted_at") == moment(first_sync.get(feed.name))
+        replicated = bronze[feed.name].filter(is_first)
+        return exported.withColumn("in_csv", F.lit(True)).union(
+            replicated.select(F.col(feed.key).cast("string"), F.lit(False))
         )
-        for feed in FEEDS
-    )
-    key = F.coalesce(*(F.when(F.col("table_name") == feed.name, field(feed.key)) for feed in FEEDS))
-    records = Exports(read_archived_lines(spark, directory)).loadable()
-    exported = records.select("table_name", key.alias("key_value"), F.lit(True).alias("exported"))
+
+    in_csv = F.col("in_csv")
     return (
-        union_all([exported, *replicated])
+        labelled_union({feed.name: keys_on_both_sides(feed) for feed in FEEDS}, "table_name")
         .groupBy("table_name", "key_value")
-        .agg(F.count_if("exported").alias("csv_rows"), F.count_if(~F.col("exported")).alias("feed_rows"))
+        .agg(F.count_if(in_csv).alias("csv_rows"), F.count_if(~in_csv).alias("feed_rows"))
         .filter(is_filled(F.col("key_value")) & (F.col("csv_rows") != F.col("feed_rows")))
     )
 
@@ -80,14 +78,15 @@ def crm_erp_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """List customer numbers that a system lacks, or on whose gender the two systems disagree."""
     models = open_models(spark, location)
     number = "customer_number"
-    crm = gold.newest(models.silver(silver.CUSTOMERS), "cst_key", "cst_gender").toDF(number, "crm_gender")
-    erp = gold.newest(models.silver(silver.DEMOGRAPHICS), "cst_id", "gender").toDF(number, "erp_gender")
+    crm = gold.newest(models.silver(silver.CUSTOMERS), "cst_key", "cst_gender")
+    erp = gold.newest(models.silver(silver.DEMOGRAPHICS), "cst_id", "gender")
     located = models.silver(silver.LOCATIONS).select(F.col("cid").alias(number)).distinct()
 
     crm_gender, erp_gender = F.col("crm_gender"), F.col("erp_gender")
     conflict = (crm_gender != erp_gender) & (crm_gender != UNKNOWN) & (erp_gender != UNKNOWN)
     return (
-        crm.join(erp, number, "full")
+        crm.toDF(number, "crm_gender")
+        .join(erp.toDF(number, "erp_gender"), number, "full")
         .join(located.withColumn("located", F.lit(True)), number, "full")
         .select(
             number,

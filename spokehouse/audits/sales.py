@@ -67,7 +67,7 @@ def quarantine_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
             "shipped_before_order": F.col("sales_ship_date") < F.col("sales_order_date"),
         }
     )
-    judged = sales.withColumn("reasons", reasons)
+    judged = materialize(sales.withColumn("reasons", reasons))
     quarantine = warehouse.table(AUDIT, "sales_quarantine")
     contents = {
         warehouse.table(SILVER, "sales_accepted"): judged.filter("reasons = ''").drop("reasons"),

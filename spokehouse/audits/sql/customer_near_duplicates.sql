@@ -2,7 +2,8 @@
 WITH named AS (
     SELECT customer_id, customer_birth_date AS birth_date, lower(customer_fullname) AS name
     FROM (SELECT DISTINCT ON (customer_id) * FROM dim_customers ORDER BY customer_key DESC)
-    WHERE customer_firstname <> '' AND customer_lastname <> '' AND customer_birth_date > '1900-01-01'
+    WHERE customer_firstname <> '' AND customer_lastname <> ''
+        AND customer_birth_date > '1900-01-01'
 )
 SELECT
     a.customer_id AS customer_id_a, b.customer_id AS customer_id_b, birth_date,

@@ -12,7 +12,8 @@ WITH calendar AS (
         count(*) FILTER (cdc_op = 'D') AS delete_rows,
         count(*) FILTER (landed_at > extracted_at + INTERVAL 24 HOUR) AS late_rows
     FROM calendar
-    LEFT JOIN (SELECT *, extracted_at::DATE AS sync_date FROM feed_rows) USING (table_name, sync_date)
+    LEFT JOIN (SELECT *, extracted_at::DATE AS sync_date FROM feed_rows)
+        USING (table_name, sync_date)
     GROUP BY ALL
 )
 SELECT

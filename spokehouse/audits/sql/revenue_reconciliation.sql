@@ -1,7 +1,8 @@
 WITH layers (layer, order_id, order_date, amount) AS (
     SELECT 'bronze', sls_ord_num, sales_order_date, s FROM sales_changes
     UNION ALL SELECT 'silver', sales_order_id, sales_order_date, sales_amount FROM silver_sales_info
-    UNION ALL SELECT 'current', sales_order_id, sales_order_date, sales_amount FROM current_order_lines
+    UNION ALL SELECT 'current', sales_order_id, sales_order_date, sales_amount
+    FROM current_order_lines
     UNION ALL SELECT 'fact', order_id, order_date, total_amount FROM fact_orders
     UNION ALL
     SELECT

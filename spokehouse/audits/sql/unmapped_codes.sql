@@ -4,9 +4,11 @@ WITH coded (table_name, column_name, raw_value, accepted, extracted_at) AS (
     UNION ALL
     SELECT 'customer_info', 'cst_gndr', cst_gndr, ['M', 'F'], extracted_at FROM customer_info
     UNION ALL
-    SELECT 'product_info', 'prd_line', prd_line, ['M', 'R', 'T', 'S'], extracted_at FROM product_info
+    SELECT 'product_info', 'prd_line', prd_line, ['M', 'R', 'T', 'S'], extracted_at
+    FROM product_info
     UNION ALL
-    SELECT 'erp_cust_az12', 'gen', gen, ['F', 'FEMALE', 'M', 'MALE'], extracted_at FROM erp_cust_az12
+    SELECT 'erp_cust_az12', 'gen', gen, ['F', 'FEMALE', 'M', 'MALE'], extracted_at
+    FROM erp_cust_az12
 )
 SELECT
     table_name, column_name, raw_value,

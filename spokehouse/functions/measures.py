@@ -17,9 +17,9 @@ def _names(conditions: Mapping[str, Column]) -> list[Column]:
     return [F.when(condition, name) for name, condition in conditions.items()]
 
 
-def first_that_applies(conditions: Mapping[str, Column]) -> Column:
-    """The name of the first true condition, or null."""
-    return F.coalesce(*_names(conditions))
+def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The name of the first true condition."""
+    return F.coalesce(*_names(conditions), F.lit(otherwise))
 
 
 def all_that_apply(conditions: Mapping[str, Column]) -> Column:

@@ -32,6 +32,14 @@ def parse_iso_date(text: Column) -> Column:
 
 
 def parse_int_date(number: Column) -> Column:
-    """An eight-digit number that is a valid ``yyyyMMdd``, as a date."""
-    digits = F.when(number.between(10_000_000, 99_999_999), number).cast("int").cast("string")
-    return F.try_to_date(digits, "yyyyMMdd")
+    """An eight-digit number that is a valid ``yyyyMMdd``, as a date.
+
+    Arithmetic is several times faster here than printing the number and parsing the text.
+    """
+    month_and_day = number % 10_000
+    year, month, day = (
+        part.cast("int") for part in (number / 10_000, month_and_day / 100, number % 100)
+    )
+    counted = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    has_month = number.between(10_000_000, 99_999_999) & month_and_day.between(101, 1231)
+    return F.when(has_month, F.when(F.dayofmonth(counted) == day, counted))

@@ -7,14 +7,15 @@ A job takes a session and a feed directory and returns a DataFrame. Where its pa
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.audits import bronze, identity, keys, loads, reconciliation
 from spokehouse.audits import sales as sales_audits
-from spokehouse.learning import recommendations, shipments
 from spokehouse.learning import customers as customer_models
 from spokehouse.learning import products as product_models
+from spokehouse.learning import recommendations, shipments
 from spokehouse.plans import (
     backfill,
     daily,
@@ -31,8 +32,8 @@ from spokehouse.reports import affinity, estimates, revenue, shipping
 from spokehouse.reports import customers as customer_reports
 from spokehouse.reports import products as product_reports
 from spokehouse.sources import change_capture, csv_exports, registration
-from spokehouse.streaming import landing
 from spokehouse.streaming import customers as customer_streams
+from spokehouse.streaming import landing
 from spokehouse.streaming import sales as sales_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -131,3 +132,17 @@ _ALL: tuple[Job, ...] = (
 )
 
 JOBS = {job.__name__: job for job in _ALL}
+
+# Each takes a warehouse and a feed directory, and catches up with the files that have arrived.
+STREAMS = {
+    "bronze": landing.land_feeds,
+    "distinct_sales": landing.land_distinct_changes,
+    "customers": customer_streams.follow_customers,
+    "country_history": customer_streams.follow_country_history,
+    "location_matches": customer_streams.follow_location_matches,
+    "order_lines": sales_streams.follow_order_lines,
+    "enriched_orders": sales_streams.follow_new_orders,
+    "daily_revenue": partial(sales_streams.follow_summary, summaries.DAILY_REVENUE),
+    "monthly_revenue": partial(sales_streams.follow_summary, summaries.MONTHLY_PRODUCT_REVENUE),
+    "sales_quality": sales_streams.follow_quality,
+}

@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.frames import literal_array
 
-def with_probability(training: DataFrame, label: str, rows: DataFrame) -> DataFrame:
-    """Add to ``rows`` the ``probability`` of a boolean label, by logistic regression.
 
-    Both frames have a vector of ``features``. Training data that lacks one of the outcomes
-    cannot tell rows apart, and gives all of them its smoothed rate.
+def learn_probability(training: DataFrame, label: str) -> Column:
+    """The probability of a boolean label given a row's ``features``, by logistic regression.
+
+    Training data that lacks one of the outcomes cannot tell rows apart, and gives all of them
+    its smoothed rate.
     """
     examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, examples):
-        return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    regression = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4)
-    model = regression.fit(training.select("features", F.col(label).cast("double").alias("label")))
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(rows).select(*rows.columns, probability)
+        return F.lit((positives + 1) / (examples + 2))
+    labelled = training.select("features", F.col(label).cast("double").alias("label"))
+    return _probability(LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4).fit(labelled))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as a plain expression, for dense and sparse vectors.
+
+    ``model.transform`` would ship the training summary, and with it the session, to every task.
+    That fails in any session that has used an ``Observation``.
+    """
+    weights = literal_array(model.coefficients.toArray().tolist(), "double")
+    vector = F.unwrap_udt("features")
+    terms = F.transform(
+        vector["values"], lambda value, at: value * weights[F.coalesce(vector["indices"][at], at)]
+    )
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
+    return 1 / (1 + F.exp(-log_odds))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import day
 from spokehouse.functions.measures import total
-from spokehouse.learning.classifier import with_probability
+from spokehouse.learning.classifier import learn_probability
 from spokehouse.plans.models import open_models
 from spokehouse.reports.customers import REPORT_DATE, recency_frequency_spend
 from spokehouse.storage.scratch import materialize
@@ -79,5 +79,6 @@ def repeat_purchase_model(
     lines = open_models(spark, location).customer_lines()
     lines = materialize(lines.select("customer_id", "order_id", "order_date", "total_amount"))
     training = materialize(_customers_at(lines, cut_off - timedelta(horizon_days), horizon_days))
+    probability = learn_probability(training, "bought_again")
     customers = _customers_at(lines, cut_off, horizon_days)
-    return with_probability(training, "bought_again", customers).drop("features")
+    return customers.withColumn("probability", probability).drop("features")

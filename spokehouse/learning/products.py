@@ -39,7 +39,8 @@ def market_forecast(market: Mapping[int, int], months: int) -> list[float]:
     comparable = [ago for ago in recent if ago + 12 in market]
     if not comparable:
         return [level] * months
-    growth = sum(market.get(ago, 0) for ago in comparable) / sum(market[ago + 12] for ago in comparable)
+    last_year = sum(market[ago + 12] for ago in comparable)
+    growth = sum(market.get(ago, 0) for ago in comparable) / last_year
     a_year_before = (12 - ahead % 12 for ahead in range(months))
     return [market[ago] * growth if ago in market else level for ago in a_year_before]
 
@@ -55,9 +56,8 @@ def product_demand_forecast(
     lines = open_models(spark, location).order_lines().dropna(subset="order_date")
     sold = lines.filter((F.col("order_qty") > 0) & is_filled(F.col("product_number")))
     months_ago = month_number(day(first_month)) - month_number(F.col("order_date"))
-    demand = materialize(
-        sold.groupBy("product_number", months_ago.alias("ago")).agg(F.sum("order_qty").alias("units"))
-    )
+    monthly = sold.groupBy("product_number", months_ago.alias("ago"))
+    demand = materialize(monthly.agg(F.sum("order_qty").alias("units")))
 
     ago, units = F.col("ago"), F.col("units")
     market = dict(sorted(demand.filter(ago > 0).groupBy("ago").agg(F.sum(units)).collect()))
@@ -90,9 +90,9 @@ def product_line_imputation(
     words = F.regexp_extract_all(name, F.lit(r"\p{L}{2,}"), 0)
     # Names begin with the series, so the first word is a feature of its own as well.
     series = F.array(F.concat(F.lit("^"), F.substring_index(name, " ", 1)))
-    products = open_models(spark, location).dim_products().withColumn("words", F.concat(series, words))
+    products = open_models(spark, location).dim_products()
     hashing = HashingTF(numFeatures=WORD_SLOTS, inputCol="words", outputCol="features")
-    products = hashing.transform(products)
+    products = hashing.transform(products.withColumn("words", F.concat(series, words)))
 
     labelled = (F.col("product_line") != UNKNOWN) & (F.col("product_start_date") < day(cut_off))
     training, others = products.filter(labelled), products.filter(~labelled.eqNullSafe(True))
@@ -101,6 +101,8 @@ def product_line_imputation(
         predicted = F.lit(lines[0] if lines else None).cast("string")
     else:
         label = F.array_position(F.lit(lines), F.col("product_line")) - 1
-        others = NaiveBayes(smoothing=0.5).fit(training.withColumn("label", label)).transform(others)
+        model = NaiveBayes(smoothing=0.5).fit(training.withColumn("label", label))
+        others = model.transform(others)
         predicted = F.lit(lines)[F.col("prediction").cast("int")]
-    return others.select("product_key", "product_number", "product_line", predicted.alias("predicted_line"))
+    described = ["product_key", "product_number", "product_line"]
+    return others.select(*described, predicted.alias("predicted_line"))

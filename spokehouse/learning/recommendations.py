@@ -21,27 +21,26 @@ from spokehouse.storage.scratch import materialize
 # Two products are related when a customer first bought them at most this many purchases apart.
 CONTEXT = 3
 
-# The size of the model: the neighbours that it keeps per product.
-NEIGHBOURS = 10
+# A weaker relation is taken for chance. A product's scores add up to less than 1, so the model
+# stays linear in the products.
+MIN_SCORE = 0.015
 
 # Added to a product's evidence, so that one chance pairing of a rare product counts for little.
 SHRINKAGE = 30
 
 
 def _neighbours(purchases: DataFrame) -> DataFrame:
-    """For each ``bought`` product, the products most often bought around it, with a ``score``."""
+    """For each ``bought`` product, the products often bought around it, with a ``score``."""
     ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT)).alias("place")
     earlier = purchases.select("customer_id", F.col("product_number").alias("bought"), ahead)
-    pairs = earlier.join(purchases, ["customer_id", "place"]).groupBy("bought", "product_number").count()
-    both_ways = pairs.unionByName(pairs.toDF("product_number", "bought", "count"))
-    together = materialize(both_ways.groupBy("bought", "product_number").agg(F.sum("count").alias("times")))
+    pairs = earlier.join(purchases, ["customer_id", "place"]).select("bought", "product_number")
+    both_ways = pairs.unionByName(pairs.toDF("product_number", "bought"))
+    together = materialize(both_ways.groupBy("bought", "product_number").count())
 
-    evidence = together.groupBy("bought").agg(F.sum("times").alias("evidence"))
-    closest_first = Window.partitionBy("bought").orderBy(F.desc("times"), "product_number")
-    closest = together.withColumn("place", F.row_number().over(closest_first))
-    closest = closest.filter(F.col("place") <= NEIGHBOURS).join(evidence, "bought")
-    score = (F.col("times") - 0.5) / (F.col("evidence") + SHRINKAGE)
-    return closest.select("bought", "product_number", score.alias("score"))
+    evidence = together.groupBy("bought").agg(F.sum("count").alias("evidence"))
+    score = ((F.col("count") - 0.5) / (F.col("evidence") + SHRINKAGE)).alias("score")
+    scored = lookup_join(together, evidence, ["bought"]).select("bought", "product_number", score)
+    return scored.filter(F.col("score") >= MIN_SCORE)
 
 
 def _popular_choices(purchases: DataFrame, offers: int) -> DataFrame:
@@ -60,7 +59,10 @@ def _popular_choices(purchases: DataFrame, offers: int) -> DataFrame:
 
 
 def recommend(history: DataFrame, offers: int) -> DataFrame:
-    """The best ``offers`` products for each customer, among those that they have not bought."""
+    """The best ``offers`` products for each customer, among those that they have not bought.
+
+    Spark applies the limit on the rank in every task, before a customer's rows come together.
+    """
     key = ["customer_id", "product_number"]
     firsts = history.groupBy(*key).agg(F.min("order_date").alias("first_bought"))
     order = ["first_bought", "product_number"]
@@ -70,12 +72,15 @@ def recommend(history: DataFrame, offers: int) -> DataFrame:
     related = lookup_join(owned, _neighbours(purchases), ["bought"], "inner").drop("bought")
     candidates = related.unionByName(_popular_choices(purchases, offers))
     # Summed as decimals, so that ties do not depend on the order of the additions.
-    scores = candidates.groupBy(*key).agg(F.sum(F.col("score").cast("decimal(8, 7)")).alias("score"))
+    score = F.sum(F.col("score").cast("decimal(8, 7)")).alias("score")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
     return (
-        scores.join(purchases, key, "left_anti")
-        .select("customer_id", F.row_number().over(best_first).alias("offer_rank"), "product_number")
+        candidates.groupBy(*key)
+        .agg(score)
+        .join(purchases, key, "left_anti")
+        .withColumn("offer_rank", F.row_number().over(best_first))
         .filter(F.col("offer_rank") <= offers)
+        .select("customer_id", "offer_rank", "product_number")
     )
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import day
-from spokehouse.learning.classifier import with_probability
+from spokehouse.learning.classifier import learn_probability
 from spokehouse.plans.models import open_models
 from spokehouse.storage.scratch import materialize
 
@@ -19,9 +19,17 @@ AMPLE_DAYS = 30
 # Countries, months and categories are hashed into this many features, however many there are.
 TRAIT_SLOTS = 1024
 
+# An order's categories are hashed into the bits of one number, however many lines it has.
+CATEGORY_BITS = 64
+
+
+def _trait(name: str, value: Column | str) -> Column:
+    return F.concat_ws("=", F.lit(name), value)
+
 
 def _orders(star: DataFrame) -> DataFrame:
     """Orders that have all three dates, with their outcome and what was known when ordering."""
+    category_bit = F.expr(f"shiftleft(1L, pmod(hash(product_category_name), {CATEGORY_BITS}))")
     orders = (
         star.filter(F.col("order_id") != "")
         .groupBy("order_id")
@@ -30,23 +38,22 @@ def _orders(star: DataFrame) -> DataFrame:
             F.max("ship_date").alias("ship_date"),
             F.max("due_date").alias("due_date"),
             F.count("*").alias("lines"),
-            F.max("customer_country").alias("country"),
-            F.collect_set("product_category_name").alias("categories"),
+            F.max(F.hash("customer_country")).alias("country"),
+            F.bit_or(category_bit).alias("categories"),
         )
         .dropna(subset=["order_date", "ship_date", "due_date"])
     )
     allowed_days = F.least(F.datediff("due_date", "order_date"), F.lit(AMPLE_DAYS))
-    context = F.array(
-        F.concat_ws("=", F.lit("country"), "country"),
-        F.concat_ws("=", F.lit("month"), F.month("order_date")),
-    )
+    all_bits = F.sequence(F.lit(0), F.lit(CATEGORY_BITS - 1))
+    set_bits = F.filter(all_bits, lambda bit: F.getbit("categories", bit) == 1)
+    context = F.array(_trait("country", "country"), _trait("month", F.month("order_date")))
     return orders.select(
         "order_id",
         "order_date",
         (F.col("ship_date") > F.col("due_date")).alias("was_late"),
         F.greatest(allowed_days, F.lit(-1)).alias("allowed_days"),
         F.log("lines").alias("size"),
-        F.concat(context, "categories").alias("traits"),
+        F.concat(context, set_bits.cast("array<string>")).alias("traits"),
     )
 
 
@@ -59,5 +66,5 @@ def late_shipment_model(
     assembler = VectorAssembler(inputCols=["allowed_days", "size", "hashed"], outputCol="features")
     described = assembler.transform(hashing.transform(orders))
     earlier = F.col("order_date") < day(cut_off)
-    scored = with_probability(described.filter(earlier), "was_late", described.filter(~earlier))
-    return scored.select("order_id", "order_date", "was_late", "probability")
+    probability = learn_probability(described.filter(earlier), "was_late").alias("probability")
+    return described.filter(~earlier).select("order_id", "order_date", "was_late", probability)

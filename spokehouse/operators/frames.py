@@ -1,12 +1,13 @@
-"""Putting DataFrames together."""
+"""Putting DataFrames together, and handing small values from Python to a query."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,8 +22,19 @@ def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows in each frame, all counted by one query."""
+    labels = labelled_union({name: rows.select() for name, rows in frames.items()}, "name")
+    return dict.fromkeys(frames, 0) | dict(labels.groupBy("name").count().collect())
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of metadata as a local relation, which needs no Python on the executors."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def literal_array(numbers: Sequence[float], element_type: str) -> Column:
+    """A constant array. ``F.lit`` would make one call to the JVM for each of its elements."""
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.joins import by_size, lookup_join
 from spokehouse.storage.scratch import materialize
 
+# The passes between two checkpoints form one query, in which they share their shuffles.
+PASSES_PER_CHECKPOINT = 4
+
+_NODE_BYTES = 32
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``a``–``b`` with its ``root``, the least node that it reaches.
@@ -47,28 +54,28 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.filter("is_upper = 1 AND n > 1").isEmpty()
 
 
-def basket_pagerank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The PageRank ``score`` of each ``item``, linked to others by the baskets that they share.
+def pagerank(hops: Sequence[DataFrame], iterations: int, damping: float) -> DataFrame:
+    """The weighted PageRank ``score`` of each ``node``, after exactly so many passes.
 
-    The links are never built. What an item receives is what all members put into its baskets,
-    less what it put in itself, so a pass is linear in the memberships whatever the basket sizes.
+    A hop has a bigint ``source`` and ``target`` and a ``weight``, and every node must have links
+    both in and out. Usually the only hop is the links themselves. A dense part of the graph is
+    cheaper as two hops through a waypoint; later hops must pass on exactly what they receive.
     """
-    sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).filter("others > 0")
-    shared = materialize(lookup_join(members, sizes, ["basket"], "inner"))
-    items = materialize(
-        shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
-    )
-    item_count = max(items.count(), 1)
-    shared = shared.drop("others")
-
-    scores = items.withColumn("score", F.lit(1 / item_count))
-    for _ in range(iterations):
-        offers = scores.withColumn("offer", F.col("score") / F.col("weight"))
-        pots = lookup_join(shared, offers, ["item"], "inner").groupBy("basket")
-        pots = pots.agg(F.sum("offer").alias("pot"))
-        received = lookup_join(shared, pots, ["basket"], "inner").groupBy("item")
-        received = received.agg(F.sum("pot").alias("received"))
-        from_others = F.col("received") - F.col("baskets") * F.col("offer")
-        score = (1 - damping) / item_count + damping * from_others
-        scores = materialize(offers.join(received, "item").select(*items.columns, score.alias("score")))
-    return scores.select("item", "score")
+    outgoing = materialize(hops[0].groupBy("source").agg(F.sum("weight").alias("outgoing")))
+    node_count = max(outgoing.count(), 1)
+    most_values = max([node_count, *(hop.count() for hop in hops[1:])])
+
+    def looked_up(hop: DataFrame, values: DataFrame) -> DataFrame:
+        return lookup_join(hop, by_size(values, most_values * _NODE_BYTES), ["source"], "inner")
+
+    share = (F.col("weight") / F.col("outgoing")).alias("weight")
+    shares = materialize(looked_up(hops[0], outgoing).select("source", "target", share))
+    received = F.sum(F.col("score") * F.col("weight"))
+    scores = outgoing.select("source", F.lit(1 / node_count).alias("score"))
+    for done in range(1, iterations + 1):
+        for hop in (shares, *hops[1:]):
+            scores = looked_up(hop, scores).groupBy("target").agg(received).toDF("source", "score")
+        scores = scores.withColumn("score", (1 - damping) / node_count + damping * F.col("score"))
+        if done % PASSES_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+    return scores.toDF("node", "score")

@@ -12,6 +12,10 @@ from spokehouse.storage.scratch import materialize
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
+# Up to this size, a side whose size has been measured is broadcast.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A key with more versions than this is looked up in time buckets of so many days.
 SHORT_HISTORY = 32
 BUCKET_DAYS = 32
 
@@ -20,6 +24,15 @@ class FanOutError(ValueError):
     """A lookup key occurs more than once, so the join would multiply rows."""
 
 
+def by_size(rows: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Have a join broadcast ``rows`` if their measured size allows it, and shuffle them if not.
+
+    For derived frames, whose size Spark guesses badly: its estimate overlooks ``explode``, and
+    takes a join to be as large as the product of its sides.
+    """
+    return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -46,7 +59,8 @@ def lookup_join(
     if strict and not fan_out(rows, lookup, keys).isEmpty():
         raise FanOutError(f"the lookup side repeats values of {', '.join(keys.values())}")
     for mine, theirs in keys.items():
-        types = {side.dataType.simpleString() for side in (rows.schema[mine], lookup.schema[theirs])}
+        fields = rows.schema[mine], lookup.schema[theirs]
+        types = {field.dataType.simpleString() for field in fields}
         if len(types) > 1:
             raise TypeError(f"join keys {mine} and {theirs} differ in type: {sorted(types)}")
 
@@ -61,7 +75,9 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
 
 
-def matching(rows: DataFrame, others: DataFrame, on: JoinKeys, null_safe: bool = False) -> DataFrame:
+def matching(
+    rows: DataFrame, others: DataFrame, on: JoinKeys, null_safe: bool = False
+) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     keys = others.select(*_key_pairs(on).values()).distinct()
     return lookup_join(rows, keys, on, "left_semi", null_safe=null_safe)
@@ -75,14 +91,15 @@ def not_matching(rows: DataFrame, others: DataFrame, on: JoinKeys) -> DataFrame:
 def fan_out(rows: DataFrame, lookup: DataFrame, on: JoinKeys) -> DataFrame:
     """The keys on which a join would multiply rows, found from counts without running it."""
     keys = _key_pairs(on)
-    used = rows.groupBy(*keys).agg(F.count("*").alias("left_rows"))
-    repeated = (
-        lookup.groupBy(*(F.col(theirs).alias(mine) for mine, theirs in keys.items()))
-        .agg(F.count("*").alias("right_rows"))
-        .filter("right_rows > 1")
+    left = rows.select(*keys, F.lit(True).alias("is_left"))
+    both_sides = left.union(lookup.select(*keys.values(), F.lit(False))).dropna()
+    is_left = F.col("is_left")
+    return (
+        both_sides.groupBy(*keys)
+        .agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
+        .filter("left_rows > 0 AND right_rows > 1")
+        .withColumn("extra_rows", F.col("left_rows") * (F.col("right_rows") - 1))
     )
-    extra_rows = F.col("left_rows") * (F.col("right_rows") - 1)
-    return used.join(repeated, list(keys)).withColumn("extra_rows", extra_rows)
 
 
 def point_in_time_join(

@@ -26,9 +26,13 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def latest_group(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """All rows that have their key's greatest ``time``, repeats included."""
-    newest = rows.groupBy(*keys).agg(F.max(time).alias(time))
-    return lookup_join(rows, newest, [*keys, time], "left_semi")
+    """All rows that have their key's greatest ``time``, repeats included. Neither may be null.
+
+    Most keys occur at one time only. They are left out of the look-up, which keeps it small.
+    """
+    spans = rows.groupBy(*keys).agg(F.min(time).alias("_oldest"), F.max(time).alias("_newest"))
+    revised = spans.filter("_oldest < _newest").drop("_oldest")
+    return lookup_join(rows, revised, keys, "left_anti", also=F.col(time) < F.col("_newest"))
 
 
 def _pick(

@@ -1,9 +1,9 @@
 """Merging batches into stored tables.
 
-Every merge first scans only the key columns to find the folders that hold the batch's keys.
-These are rewritten and all others are kept as they are, so the cost follows the batch and the
-periods that it touches rather than the table. A batch may carry an increasing ``batch_id``;
-the table remembers the last, which makes a repeated batch harmless.
+In a table that is laid out by period, a merge first scans only the leading key column to find
+the folders that the batch affects. These are rewritten and all others are kept as they are, so
+the cost follows the periods that a batch touches rather than the table. A batch may carry an
+increasing ``batch_id``; the table remembers the last, which makes a repeated batch harmless.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.measures import total
+from spokehouse.operators.frames import row_counts
 from spokehouse.operators.joins import fan_out, matching, not_matching
 from spokehouse.operators.latest import latest_per_key
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.table import Table, Version
 
+# The high-water mark of a table that has no rows yet.
 BEGINNING = datetime(1900, 1, 1)
 
 
@@ -31,26 +33,26 @@ class UpsertConflictError(ValueError):
 
 
 @dataclass(frozen=True)
-class Touched:
-    """The part of a table that a batch affects."""
+class _Touched:
+    """The ``rows`` and ``folders`` of a table that a batch may affect, and the other folders."""
 
     base: Version | None
     rows: DataFrame
+    folders: list[str]
     other_folders: list[str]
-    matches: int
 
 
-def touched_by(table: Table, batch: DataFrame, keys: Sequence[str], schema: StructType) -> Touched:
-    """Find the folders that hold any key of the batch; ``schema`` stands in for a new table's."""
+def _touched_by(table: Table, batch: DataFrame, key: str, schema: StructType) -> _Touched:
     base = table.current()
-    if base is None or not base.folders:
-        return Touched(base, table.scan([], schema), [], 0)
-    if base.schema.simpleString() != schema.simpleString():
+    stored = touched = base.folders if base else []
+    if stored and base.schema.simpleString() != schema.simpleString():
         raise TypeError(f"{table.path} holds {base.schema.simpleString()}; refresh it in full")
-    stored_keys = table.read(base).select(*keys, table.folder_of_row().alias("_folder"))
-    matches = dict(matching(stored_keys, batch, keys).groupBy("_folder").count().collect())
-    others = [folder for folder in base.folders if folder not in matches]
-    return Touched(base, table.scan(sorted(matches), schema), others, sum(matches.values()))
+    if stored and table.part_by:
+        stored_keys = table.read(base).select(key, table.folder_of_row().alias("folder"))
+        found = matching(stored_keys.distinct(), batch, [key]).select("folder").distinct()
+        touched = sorted(row.folder for row in found.collect())
+    others = [folder for folder in stored if folder not in touched]
+    return _Touched(base, table.scan(touched, schema), touched, others)
 
 
 def high_water_mark(table: Table, column: str) -> datetime:
@@ -79,34 +81,34 @@ def upsert(
 
     A null key matches nothing. With ``strict``, a batch that has :func:`conflicts` is refused
     and the table stays as it was. ``scope`` holds the keys to replace, if some of them have no
-    rows in the batch. The new version's notes say which folders hold the batch, and how many
-    rows were removed, inserted and left stored.
+    rows in the batch. ``notes`` are committed with the new version, together with the folders
+    that hold the batch and the numbers of rows removed, inserted and left stored.
     """
     if table.has_applied(batch_id):
         return
     added = table.stage(batch)
     batch = table.scan(added, batch.schema)
     scope = batch if scope is None else scope
-    touched = touched_by(table, scope, keys, batch.schema)
+    touched = _touched_by(table, scope, keys[0], batch.schema)
     if strict and not conflicts(touched.rows, batch, keys).isEmpty():
         raise UpsertConflictError(f"several batch rows match one stored {', '.join(keys)}")
-    kept = table.stage(not_matching(touched.rows, scope, keys)) if touched.matches else []
-    inserted = batch.count()
-    figures = {
-        "batch": added,
-        "rows_removed": touched.matches,
-        "rows_inserted": inserted,
-        "rows_stored": _rows_stored(table, touched.base) - touched.matches + inserted,
-    }
+    kept = table.stage(not_matching(touched.rows, scope, keys)) if touched.folders else []
     folders = touched.other_folders + kept + added
-    table.commit(touched.base, folders, batch.schema, batch_id, {**(notes or {}), **figures})
-
-
-def _rows_stored(table: Table, version: Version | None) -> int:
-    if version is None:
-        return 0
-    known = version.notes.get("rows_stored")
-    return table.read(version).count() if known is None else known
+    if notes is not None:
+        before = table.scan(touched.other_folders + touched.folders, batch.schema)
+        figures = _load_figures(before, batch, table.scan(folders, batch.schema))
+        notes = {**notes, **figures, "batch": added}
+    table.commit(touched.base, folders, batch.schema, batch_id, notes)
+
+
+def _load_figures(before: DataFrame, batch: DataFrame, after: DataFrame) -> dict[str, int]:
+    """What a load did. All three frames are stored, so Parquet footers give their sizes."""
+    rows = row_counts({"before": before, "batch": batch, "after": after})
+    return {
+        "rows_removed": rows["before"] + rows["batch"] - rows["after"],
+        "rows_inserted": rows["batch"],
+        "rows_stored": rows["after"],
+    }
 
 
 def merge(
@@ -119,16 +121,17 @@ def merge(
 ) -> None:
     """Store what ``resolve`` makes of the stored and the new rows together.
 
-    ``resolve`` must treat each key on its own, and leave its own output unchanged. Just before
-    the commit, ``on_change`` gets the old and the new rows of the batch's keys.
+    ``resolve`` must treat each key on its own, and leave its own output unchanged. Keys must not
+    be null. Just before the commit, ``on_change`` gets the old and the new rows of the batch's
+    keys, so that it can bring a dependent table up to date.
     """
     if table.has_applied(batch_id):
         return
-    touched = touched_by(table, batch, keys, batch.schema)
+    touched = _touched_by(table, batch, keys[0], batch.schema)
     merged = table.stage(resolve(touched.rows.unionByName(batch)).select(*batch.columns))
     if on_change:
         before, after = touched.rows, table.scan(merged, batch.schema)
-        if touched.matches:
+        if touched.folders:
             before, after = matching(before, batch, keys), matching(after, batch, keys)
         on_change(before, after)
     table.commit(touched.base, touched.other_folders + merged, batch.schema, batch_id)
@@ -149,6 +152,24 @@ def apply_changes(
     merge(table, changes, keys, lambda rows: latest_per_key(rows, keys, order), batch_id)
 
 
+def append_unseen(table: Table, batch: DataFrame, position: str, batch_id: int) -> None:
+    """Append, once each, the rows of a batch that the table does not hold. Null equals null.
+
+    ``position`` is a non-null integer column that grows over time. Only the stored rows within
+    the batch's range of it are compared, and Parquet statistics skip the files outside it.
+    """
+    if table.has_applied(batch_id):
+        return
+    unseen = batch.distinct()
+    if table.exists():
+        low, high = batch.agg(F.min(position), F.max(position)).first()
+        stored = table.read().filter(F.col(position).between(low, high))
+        both = batch.select("*", F.lit(False).alias("_seen")).union(stored.select("*", F.lit(True)))
+        grouped = both.groupBy(*batch.columns).agg(F.bool_or("_seen").alias("_seen"))
+        unseen = grouped.filter("NOT _seen").drop("_seen")
+    table.append(unseen, batch_id)
+
+
 def add_to_summary(
     table: Table, deltas: DataFrame, keys: Sequence[str], counter: str, batch_id: int
 ) -> None:
@@ -156,8 +177,10 @@ def add_to_summary(
 
     def summed(rows: DataFrame) -> DataFrame:
         sums = (total(name).alias(name) for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*sums)
+        return rows.groupBy(*keys).agg(*sums).filter(F.col(counter) > 0)
 
-    if not table.has_applied(batch_id):
-        net = materialize(summed(deltas))
-        merge(table, net, keys, lambda rows: summed(rows).filter(F.col(counter) > 0), batch_id)
+    if table.has_applied(batch_id):
+        return
+    if table.part_by and table.exists():
+        deltas = materialize(deltas)
+    merge(table, deltas, keys, summed, batch_id)

@@ -8,13 +8,13 @@ two summary rows per slice.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.operators.frames import literal_array
 from spokehouse.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -43,7 +43,7 @@ def dense_key(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataF
     sliced, slices = _sort_into_slices(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect()) if slices > 1 else {}
     firsts = list(accumulate((sizes.get(number, 0) for number in range(slices)), initial=start))
-    first = F.from_json(F.lit(json.dumps(firsts)), "array<bigint>")[F.col("_slice")]
+    first = literal_array(firsts, "bigint")[F.col("_slice")]
     return sliced.select((first + F.col("_index")).alias(name), *rows.columns)
 
 

@@ -6,19 +6,21 @@ Equal texts are first folded into one spelling. Two spellings differ by one repl
 exactly if deleting the same position from both leaves the same text, and by one inserted
 character exactly if a deletion from one gives the other. So equi-joins on the deletions yield
 true matches only, and the work follows the output however large a block is.
+
+Spark's size estimates overlook that a text has many deletions, so their joins never broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import lookup_join
 from spokehouse.storage.scratch import materialize
 
-# Longer texts are joined by their digest, which has exactly this many characters.
-_DIGEST_LENGTH = 64
+# The position that stands for deleting nothing.
+_WHOLE = 0
 
 _GAP = ["block", "position", "rest"]
 
@@ -26,10 +28,10 @@ _GAP = ["block", "position", "rest"]
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """Every pair of ids ``a`` < ``b`` in one ``block`` with an ``edit_distance`` of 0 or 1."""
     spellings = _spellings(texts)
-    deletions = _deletions(spellings)
-    first, second = (deletions.withColumnRenamed("spelling", name) for name in "ab")
+    variants = _shared_variants(spellings)
+    first, second = (variants.withColumnRenamed("spelling", end) for end in "ab")
     replaced = first.join(second, _GAP).filter("a < b").select("a", "b", "block")
-    near = replaced.unionByName(_inserted(spellings, deletions)).withColumn("edit_distance", F.lit(1))
+    near = replaced.unionByName(_inserted(variants)).withColumn("edit_distance", F.lit(1))
     same = spellings.filter("copies > 1").select(
         *(F.col("spelling").alias(end) for end in "ab"), "block", F.lit(0).alias("edit_distance")
     )
@@ -38,22 +40,26 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     pairs = near.unionByName(same)
     for end in "ab":
         ids = bearers.withColumnRenamed("id", f"id_{end}")
-        pairs = lookup_join(pairs, ids, {end: "spelling"}, "inner")
-    ordered = F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")
-    return pairs.filter("edit_distance = 1 OR id_a < id_b").select(*ordered, "block", "edit_distance")
+        pairs = lookup_join(pairs.hint("merge"), ids, {end: "spelling"}, "inner")
+    return pairs.filter("edit_distance = 1 OR id_a < id_b").select(
+        F.least("id_a", "id_b").alias("a"),
+        F.greatest("id_a", "id_b").alias("b"),
+        "block",
+        "edit_distance",
+    )
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links ``a``–``b`` that connect the same ids as :func:`one_edit_pairs` does.
+    """Links between ``a`` and ``b`` that connect the same ids as :func:`one_edit_pairs` does.
 
     Ids that all match each other are tied to the least of them, so the links stay linear.
     """
     spellings = _spellings(texts)
-    deletions = _deletions(spellings)
-    hubs = deletions.groupBy(*_GAP).agg(F.min("spelling").alias("b"), F.count("*").alias("size"))
-    replaced = deletions.join(hubs.filter("size > 1"), _GAP).select(F.col("spelling").alias("a"), "b")
-    same = _bearers(texts, spellings).filter("id != spelling").toDF("a", "b")
-    return union_all([same, replaced, _inserted(spellings, deletions).drop("block")])
+    variants = _shared_variants(spellings)
+    hubs = variants.groupBy(*_GAP).agg(F.min("spelling").alias("hub"))
+    replaced = variants.join(hubs, _GAP).select("spelling", "hub").toDF("a", "b")
+    same = _bearers(texts, spellings).toDF("a", "b")
+    return union_all([same, replaced, _inserted(variants).drop("block")]).filter("a != b")
 
 
 def _spellings(texts: DataFrame) -> DataFrame:
@@ -63,20 +69,33 @@ def _spellings(texts: DataFrame) -> DataFrame:
 
 
 def _bearers(texts: DataFrame, spellings: DataFrame) -> DataFrame:
-    return lookup_join(texts, spellings, ["block", "text"], "inner").select("id", "spelling")
-
-
-def _compact(text: Column) -> Column:
-    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+    """Each ``id`` with its ``spelling``, which for a text that occurs once is the id itself."""
+    known = lookup_join(texts, spellings.filter("copies > 1"), ["block", "text"])
+    return known.select("id", F.coalesce("spelling", "id").alias("spelling"))
 
 
-def _deletions(spellings: DataFrame) -> DataFrame:
-    positions = spellings.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("text"))))
-    rest = F.overlay("text", F.lit(""), "position", 1)
-    return positions.select("spelling", "block", "position", _compact(rest).alias("rest"))
+def _shared_variants(spellings: DataFrame) -> DataFrame:
+    """The ``rest`` of each spelling without one ``position``, where another one may share it.
 
-
-def _inserted(spellings: DataFrame, deletions: DataFrame) -> DataFrame:
-    whole = spellings.select(F.col("spelling").alias("b"), "block", _compact(F.col("text")).alias("rest"))
-    longer = deletions.select(F.col("spelling").alias("a"), "block", "rest")
-    return lookup_join(longer, whole, ["block", "rest"], "inner").drop("rest").distinct()
+    Nearly all variants are unique. They are weeded out by their hashes, so only a few texts
+    are ever shuffled; the joins that follow compare those exactly.
+    """
+    position = F.col("position")
+    shortened = F.overlay("text", F.lit(""), position, 1)
+    rest = F.when(position == _WHOLE, F.col("text")).otherwise(shortened).alias("rest")
+    positions = F.explode(F.sequence(F.lit(_WHOLE), F.length("text")))
+    hashes = spellings.withColumn("position", positions).select(
+        "spelling", position, F.xxhash64("block", rest).alias("hash")
+    )
+    shared = hashes.groupBy("hash").agg((F.min("spelling") < F.max("spelling")).alias("shared"))
+    kept = hashes.join(shared.filter("shared").hint("merge"), "hash", "left_semi")
+    described = kept.hint("merge").join(spellings, "spelling")
+    return materialize(described.select("spelling", "block", position, rest)).hint("merge")
+
+
+def _inserted(variants: DataFrame) -> DataFrame:
+    """The spellings ``a`` that become a spelling ``b`` by losing one character."""
+    is_whole = F.col("position") == _WHOLE
+    longer = variants.filter(~is_whole).select(F.col("spelling").alias("a"), "block", "rest")
+    whole = variants.filter(is_whole).select(F.col("spelling").alias("b"), "block", "rest")
+    return longer.join(whole, ["block", "rest"]).select("a", "b", "block").distinct()

@@ -17,6 +17,12 @@ from spokehouse.storage.scratch import materialize
 # A sketch of this many counters miscounts no value by more than 0.035% of all rows.
 SKETCH_COUNTERS = 10_000
 
+# The sketches of this many scan tasks are merged in one task, before the final merge.
+SKETCHES_PER_MERGE = 1_000
+
+# The most cells that are ever collected into one array.
+FEW_CELLS = 20_000
+
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's ``median`` and its ``value_count``, read off a cumulative histogram."""
@@ -58,55 +64,72 @@ def cube(
     dimensions: Sequence[str],
     sums: Mapping[str, Column],
     distinct: Mapping[str, str],
+    few_cells: int = FEW_CELLS,
 ) -> DataFrame:
     """Sums and exact distinct counts for every subset of ``dimensions``.
 
     ``grouping_level`` has one bit per dimension that is left out, the first one highest. A plain
-    cube copies every row once per subset and distinct count before it shuffles. Here each value
-    is first brought together with the cells that it occurs in, and rolled up where it lies.
+    cube copies every row once per subset and distinct count before it shuffles. Here sums are
+    rolled up from the finest cells. If there are at most ``few_cells`` of these, values that
+    occur in the same cells are also rolled up together.
     """
-    base = materialize(
-        rows.groupBy(*dimensions, *distinct.values()).agg(
-            *(total(value).alias(name) for name, value in sums.items())
-        )
-    )
 
     def cell(level: int) -> Column:
         bits = format(level, f"0{len(dimensions)}b")
         kept = (F.when(F.lit(bit == "0"), F.col(d)).alias(d) for bit, d in zip(bits, dimensions))
         return F.struct(F.lit(level).alias("grouping_level"), *kept)
 
+    base = materialize(rows.withColumns(dict(sums)).select(*dimensions, *distinct.values(), *sums))
+    finest = materialize(base.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in sums)))
+    is_small = finest.count() <= few_cells
+
     all_cells = F.inline(F.array(*map(cell, range(2 ** len(dimensions)))))
-    finest = base.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in sums))
     parts = finest.select(all_cells, *sums)
     for name, column in distinct.items():
-        seen = base.select(*dimensions, column).dropna(subset=column).distinct().repartition(column)
-        once = seen.select(all_cells, column).distinct().drop(column).withColumn(name, F.lit(1))
+        seen = base.dropna(subset=column).withColumn(name, F.lit(1))
+        if is_small:
+            seen = _fold_alike(seen, dimensions, column, weight=name)
+        once = seen.select(all_cells, column, name).distinct().drop(column)
         parts = parts.unionByName(once, allowMissingColumns=True)
     measures = (total(name).alias(name) for name in (*sums, *distinct))
     return parts.groupBy("grouping_level", *dimensions).agg(*measures)
 
 
+def _fold_alike(rows: DataFrame, dimensions: Sequence[str], column: str, weight: str) -> DataFrame:
+    """Let one value stand for all that occur in the same cells, with their number as ``weight``."""
+    cells = F.sort_array(F.collect_set(F.struct(*dimensions))).alias("cells")
+    alike = rows.groupBy(column).agg(cells).groupBy("cells")
+    folded = alike.agg(F.min(column).alias(column), F.count("*").alias(weight))
+    return folded.select(F.inline("cells"), column, weight)
+
+
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values estimated to hold at least ``share`` of a column's non-null rows, as text.
 
-    One pass fills a frequent-items sketch of fixed size per column; no value is shuffled.
+    One pass fills a frequent-items sketch of fixed size per column and task. No value is
+    shuffled, and the sketches are merged in two steps, so that no task gets all of them.
     """
-    places = math.ceil(1 / share) + 1
-    sketches = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("total_rows"),
-            F.call_function(
-                "approx_top_k", F.col(name).cast("string"), F.lit(places), F.lit(SKETCH_COUNTERS)
-            ).alias("top"),
+    texts = rows.select(*(F.col(name).cast("string") for name in columns))
+    values = texts.unpivot([], None, "column_name", "value").dropna()
+    merged = f"approx_top_k_combine(sketch, {SKETCH_COUNTERS})"
+    per_column = (
+        values.withColumn("merger", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("column_name", "merger")
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(value, {SKETCH_COUNTERS})").alias("sketch"),
+        )
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.expr(f"approx_top_k_estimate({merged}, {math.ceil(1 / share)})").alias("top"),
         )
-        for name in columns
     )
-    per_column = rows.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
-    values = per_column.select("*", F.inline("top").alias("key_value", "approx_rows"))
-    heavy = F.col("key_value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * share)
-    return values.filter(heavy).select("column_name", "key_value", "total_rows", "approx_rows")
+    return (
+        per_column.select("*", F.inline("top").alias("key_value", "approx_rows"))
+        .filter(F.col("approx_rows") >= F.col("total_rows") * share)
+        .select("column_name", "key_value", "total_rows", "approx_rows")
+    )
 
 
 def fill_calendar(

@@ -43,7 +43,7 @@ def _crm_timeline(bronze: DataFrame) -> DataFrame:
     """
     values = ["cst_key", "cst_marital_status", "cst_gender"]
     cleaned = silver.project(bronze, silver.customer_columns(), F.col("cst_id").alias("raw_id"))
-    rows = _by_day(cleaned).filter(F.col("cst_id").isNotNull()).drop("cst_firstname", "cst_lastname")
+    rows = _by_day(cleaned).dropna(subset="cst_id").drop("cst_firstname", "cst_lastname")
     daily = latest_per_key(rows, ["cst_id", "raw_id", "valid_from"], silver.CUSTOMER_PRECEDENCE)
 
     rank = F.struct(*silver.CUSTOMER_PRECEDENCE)

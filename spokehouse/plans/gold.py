@@ -57,10 +57,16 @@ def current_lines(sales: DataFrame) -> DataFrame:
 def build_dim_customers(
     customers: DataFrame, demographics: DataFrame, locations: DataFrame
 ) -> DataFrame:
-    """CRM customers with the ERP's country and birth date, numbered by id."""
-    located = lookup_join(customers, newest(locations, "cid", "cntry"), {"cst_key": "cid"})
-    known = lookup_join(located, newest(demographics, "cst_id", "birth_date"), {"cst_key": "cst_id"})
-    described = known.select(
+    """CRM customers with the ERP's country and birth date, numbered by id.
+
+    The look-ups come after the numbering, so Spark skips those that a report does not use.
+    """
+    numbered = dense_key(customers, ["cst_id", *SYNC_ORDER], "customer_key")
+    countries = newest(locations, "cid", "cntry")
+    birth_dates = newest(demographics, "cst_id", "birth_date")
+    located = lookup_join(numbered, countries, {"cst_key": "cid"})
+    return lookup_join(located, birth_dates, {"cst_key": "cst_id"}).select(
+        "customer_key",
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("customer_firstname"),
@@ -71,9 +77,7 @@ def build_dim_customers(
         F.col("cntry").alias("customer_country"),
         F.col("birth_date").alias("customer_birth_date"),
         F.col("cst_create_date").alias("customer_created_on"),
-        *SYNC_ORDER,
     )
-    return dense_key(described, ["customer_id", *SYNC_ORDER], "customer_key").drop(*SYNC_ORDER)
 
 
 def current_products(products: DataFrame) -> DataFrame:
@@ -82,8 +86,11 @@ def current_products(products: DataFrame) -> DataFrame:
 
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category, numbered by start date and id."""
+    order = ["prd_start_date", "prd_id", *SYNC_ORDER]
+    numbered = dense_key(current_products(products), order, "product_key")
     catalogue = newest(categories, "id", "cat", "subcat", "maintenance")
-    described = lookup_join(current_products(products), catalogue, {"cat_id": "id"}).select(
+    return lookup_join(numbered, catalogue, {"cat_id": "id"}).select(
+        "product_key",
         F.col("prd_id").alias("product_id"),
         F.col("prd_name").alias("product_name"),
         F.col("prd_key").alias("product_number"),
@@ -94,19 +101,24 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("subcat").alias("product_subcategory_name"),
         F.col("maintenance").alias("product_maintenance"),
         F.col("prd_start_date").alias("product_start_date"),
-        *SYNC_ORDER,
     )
-    order = ["product_start_date", "product_id", *SYNC_ORDER]
-    return dense_key(described, order, "product_key").drop(*SYNC_ORDER)
 
 
-def with_dimensions(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines, under their business names, with all columns of both dimensions."""
-    return lookup_join(lookup_join(lines, customers, ["customer_id"]), products, ["product_number"])
+def with_dimensions(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, strict: bool = False
+) -> DataFrame:
+    """Order lines, under their business names, with all columns of both dimensions.
+
+    With ``strict``, a dimension that would multiply a line is refused.
+    """
+    with_customer = lookup_join(lines, customers, ["customer_id"], strict=strict)
+    return lookup_join(with_customer, products, ["product_number"], strict=strict)
 
 
-def build_fact_orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def build_fact_orders(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, strict: bool = False
+) -> DataFrame:
     """Order lines with the surrogate keys of both dimensions, numbered by date and order."""
-    keyed = with_dimensions(lines, customers, products).select(*FACT_COLUMNS, "cdc_lsn")
+    keyed = with_dimensions(lines, customers, products, strict).select(*FACT_COLUMNS, "cdc_lsn")
     order = ["order_date", "order_id", "cdc_lsn", "customer_key", "product_key"]
     return dense_key(keyed, order, "order_key").drop("cdc_lsn")

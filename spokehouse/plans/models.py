@@ -41,9 +41,17 @@ class Models(ABC):
     def star(self) -> DataFrame:
         """Every fact row with the columns of its customer and product, null where it has none."""
 
+    def build_customers(self) -> DataFrame:
+        """The customer dimension, derived afresh from silver."""
+        return gold.build_dim_customers(*map(self.silver, CUSTOMER_SOURCES))
+
+    def build_products(self) -> DataFrame:
+        """The product dimension, derived afresh from silver."""
+        return gold.build_dim_products(*map(self.silver, PRODUCT_SOURCES))
+
     def dimensions(self) -> list[DataFrame]:
-        """The customer and the product dimension, built side by side."""
-        return in_parallel(self.spark, lambda build: build(), [self.dim_customers, self.dim_products])
+        """The customer and the product dimension, fetched side by side."""
+        return in_parallel(self.spark, lambda get: get(), [self.dim_customers, self.dim_products])
 
     def current_lines(self) -> DataFrame:
         return gold.current_lines(self.silver(silver.SALES))
@@ -80,12 +88,12 @@ class FeedModels(Models):
 
     def dim_customers(self) -> DataFrame:
         if self._customers is None:
-            self._customers = gold.build_dim_customers(*map(self.silver, CUSTOMER_SOURCES))
+            self._customers = self.build_customers()
         return self._customers
 
     def dim_products(self) -> DataFrame:
         if self._products is None:
-            self._products = gold.build_dim_products(*map(self.silver, PRODUCT_SOURCES))
+            self._products = self.build_products()
         return self._products
 
     def star(self) -> DataFrame:

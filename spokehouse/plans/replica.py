@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.operators.latest import latest_per_key
 from spokehouse.operators.merge import apply_changes
 from spokehouse.plans.runs import RUN_HISTORY, landing_batches
-from spokehouse.plans.silver import BY_EXTRACTION_MONTH
+from spokehouse.plans.silver import BY_EXTRACTION_QUARTER
 from spokehouse.sources.feeds import DELETE, LOG_ORDER, SALES_FEED, is_operation, read_feed
 from spokehouse.storage.warehouse import SILVER, Warehouse
 
@@ -38,7 +38,7 @@ def sales_apply_changes(
     spark: SparkSession, feed_dir: str, cuts: Sequence[datetime] = BATCH_CUTS
 ) -> DataFrame:
     """Keep a replica of the source's order lines, batch by batch, however late a change lands."""
-    table = Warehouse.scratch(spark).table(SILVER, "sales_last_changes", BY_EXTRACTION_MONTH)
+    table = Warehouse.scratch(spark).table(SILVER, "sales_last_changes", BY_EXTRACTION_QUARTER)
     for batch_id, batch in enumerate(landing_batches(read_feed(spark, feed_dir, SALES_FEED), cuts)):
         apply_changes(table, _line_changes(batch), LINE_KEY, LOG_ORDER, batch_id)
     return without_tombstones(table.read())

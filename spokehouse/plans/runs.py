@@ -35,7 +35,9 @@ class Run:
 
     def is_seen(self) -> Column:
         """Whether the run sees a feed row."""
-        return F.col("landed_at") < moment(self.landed_before) if self.landed_before else F.lit(True)
+        if self.landed_before is None:
+            return F.lit(True)
+        return F.col("landed_at") < moment(self.landed_before)
 
     def sees(self, rows: DataFrame) -> DataFrame:
         return rows.filter(self.is_seen())

@@ -33,8 +33,8 @@ CUSTOMER_PRECEDENCE = ("cst_create_date", *SYNC_ORDER)
 # What the ERP puts before some of its customer numbers.
 ERP_KEY_PREFIX = "NAS"
 
-# Orders change within weeks of being placed, so a daily upsert rewrites only recent months.
-BY_EXTRACTION_MONTH = "CAST(trunc(CAST(extracted_at AS DATE), 'month') AS STRING)"
+# Orders change within weeks of being placed, so a daily upsert rewrites only recent quarters.
+BY_EXTRACTION_QUARTER = "trunc(CAST(extracted_at AS DATE), 'quarter')"
 
 
 def in_range(bronze: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ SALES = SilverModel(
     feeds.SALES_FEED,
     "sales_order_id",
     clean_sales,
-    part_by=BY_EXTRACTION_MONTH,
+    part_by=BY_EXTRACTION_QUARTER,
 )
 DEMOGRAPHICS = SilverModel(
     "silver_erp_cust", feeds.DEMOGRAPHICS_FEED, "cst_id", clean_demographics, needs_run_date=True

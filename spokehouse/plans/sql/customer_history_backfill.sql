@@ -14,7 +14,8 @@ WITH changes AS (
     FROM per_spelling
     ORDER BY extracted_at DESC, cdc_lsn DESC
 ), states AS (
-    SELECT DISTINCT ON (cst_id, on_day) cst_id, on_day, [cst_marital_status, cst_gender, cntry] AS state
+    SELECT DISTINCT ON (cst_id, on_day) cst_id, on_day,
+        [cst_marital_status, cst_gender, cntry] AS state
     FROM per_id LEFT JOIN location_changes ON cid = cst_key AND extracted_at::DATE <= on_day
     ORDER BY extracted_at DESC, cdc_lsn DESC
 ), turns AS (

@@ -4,7 +4,8 @@ WITH kept AS (
     UNION ALL SELECT 'sales_info', extracted_at, landed_at FROM sales_info WHERE sls_ord_num NOTNULL
     UNION ALL SELECT 'erp_cust_az12', extracted_at, landed_at FROM demographic_changes
     UNION ALL SELECT 'erp_loc_a101', extracted_at, landed_at FROM location_changes
-    UNION ALL SELECT 'erp_px_cat_g1v2', extracted_at, landed_at FROM erp_px_cat_g1v2 WHERE id NOTNULL
+    UNION ALL SELECT 'erp_px_cat_g1v2', extracted_at, landed_at
+    FROM erp_px_cat_g1v2 WHERE id NOTNULL
 )
 SELECT
     feed, this.run_time, this.landed_before,

@@ -52,7 +52,7 @@ class OrderSummary:
             deltas = self.contribution(after, 1).unionByName(self.contribution(before, -1))
             add_to_summary(self.table(warehouse), deltas, list(self.groups), "line_count", batch_id)
 
-        lines = warehouse.table(SILVER, f"{self.name}_lines", silver.BY_EXTRACTION_MONTH)
+        lines = warehouse.table(SILVER, f"{self.name}_lines", silver.BY_EXTRACTION_QUARTER)
         batch = silver.clean_sales(silver.in_range(sales_batch)).select(*_SUMMARISED)
         merge(lines, batch, ["sales_order_id"], gold.current_lines, batch_id, on_change=correct)
 

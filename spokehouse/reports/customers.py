@@ -27,23 +27,54 @@ REPORT_DATE = LATEST_RUN.time.date()
 ACTIVITY_SPANS = (1, 30, 90)
 
 
-def customer_report(spark: SparkSession, location: str) -> DataFrame:
-    """Build the customer mart: lifetime orders, revenue, products and favourite category."""
-    models = open_models(spark, location)
-    purchases = models.star().groupBy("customer_key").agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        total("total_amount").alias("revenue"),
+def _lifetime_orders(lines: DataFrame) -> DataFrame:
+    orders, revenue = F.count_distinct("order_id"), total("total_amount")
+    return lines.groupBy("customer_key").agg(
+        orders.alias("order_count"),
+        revenue.alias("revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        F.try_divide(total("total_amount"), F.count_distinct("order_id")).alias("avg_order_value"),
-        F.mode("product_category_name", deterministic=True).alias("favourite_category"),
+        (revenue / orders).alias("avg_order_value"),
+    )
+
+
+def _tastes(lines: DataFrame) -> DataFrame:
+    """A product lies in one category, so the distinct products of the categories add up."""
+    category = F.col("product_category_name")
+    by_category = lines.groupBy("customer_key", category).agg(
+        F.count("*").alias("lines"), F.count_distinct("product_key").alias("products")
+    )
+    most_lines = F.min(F.when(category.isNotNull(), F.struct(-F.col("lines"), category)))
+    return by_category.groupBy("customer_key").agg(
+        F.sum("products").alias("product_count"),
+        most_lines["product_category_name"].alias("favourite_category"),
     )
-    customers = models.dim_customers().select(
-        "customer_key", "customer_id", "customer_fullname", "customer_country"
+
+
+def customer_report(spark: SparkSession, location: str) -> DataFrame:
+    """Build the customer mart: lifetime orders, revenue, products and favourite category."""
+    models = open_models(spark, location)
+    used = ["order_id", "order_date", "total_amount", "product_key", "product_category_name"]
+    lines = materialize(models.star().select("customer_key", *used).dropna(subset="customer_key"))
+    mart = (
+        models.dim_customers()
+        .join(_lifetime_orders(lines), "customer_key", "left")
+        .join(_tastes(lines), "customer_key", "left")
+        .fillna(0, ["order_count", "product_count", "revenue"])
+        .select(
+            "customer_key",
+            "customer_id",
+            "customer_fullname",
+            "customer_country",
+            "order_count",
+            "product_count",
+            "revenue",
+            "first_order_date",
+            "last_order_date",
+            "avg_order_value",
+            "favourite_category",
+        )
     )
-    mart = customers.join(purchases, "customer_key", "left")
-    mart = mart.fillna(0, ["order_count", "product_count", "revenue"])
     return models.warehouse.table(GOLD, "customer_report").replace(mart)
 
 
@@ -138,7 +169,8 @@ def rolling_active_customers(spark: SparkSession, location: str) -> DataFrame:
         total(F.when(F.col("span") == span, F.col("active"))).alias(f"active_{span}d")
         for span in ACTIVITY_SPANS
     )
-    calendar = fill_calendar(changes, ["span"], "report_date").filter(F.col("report_date") <= day(last_day))
+    calendar = fill_calendar(changes, ["span"], "report_date")
+    calendar = calendar.filter(F.col("report_date") <= day(last_day))
     return calendar.withColumn("active", active).groupBy("report_date").agg(*by_span)
 
 

@@ -30,7 +30,10 @@ def buyer_sketches(star: DataFrame) -> DataFrame:
             or_unknown("product_category_name").alias("category"),
             month_label(F.col("order_date")).alias("month"),
         )
-        .agg(F.count("*").alias("lines"), F.hll_sketch_agg("customer_key", REGISTER_BITS).alias("buyers"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.hll_sketch_agg("customer_key", REGISTER_BITS).alias("buyers"),
+        )
     )
 
 

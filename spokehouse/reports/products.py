@@ -34,8 +34,8 @@ def _cost_versions(products: DataFrame) -> DataFrame:
         *SYNC_ORDER,
     )
     daily = latest_per_key(dated, ["product_number", "valid_from"], ["product_id", *SYNC_ORDER])
-    next_start = F.lead("valid_from").over(Window.partitionBy("product_number").orderBy("valid_from"))
-    return daily.drop(*SYNC_ORDER).withColumn("valid_to", next_start)
+    by_start = Window.partitionBy("product_number").orderBy("valid_from")
+    return daily.drop(*SYNC_ORDER).withColumn("valid_to", F.lead("valid_from").over(by_start))
 
 
 def costed_lines(models: Models) -> DataFrame:
@@ -98,7 +98,8 @@ def top_products_by_category(spark: SparkSession, location: str, places: int = 5
     sales = yearly.join(models.dim_products(), "product_key")
     sales = sales.withColumn("category", or_unknown("product_category_name"))
     product = ["product_key", "product_number", "product_name"]
-    best_first = Window.partitionBy("order_year", "category").orderBy(F.desc("revenue"), "product_key")
+    rivals = Window.partitionBy("order_year", "category")
+    best_first = rivals.orderBy(F.desc("revenue"), "product_key")
     ranked = sales.withColumn("sales_rank", F.row_number().over(best_first))
     return ranked.filter(F.col("sales_rank") <= places).select(
         "order_year", "category", "sales_rank", *product, "quantity", "revenue"
@@ -108,12 +109,14 @@ def top_products_by_category(spark: SparkSession, location: str, places: int = 5
 def product_abc_report(spark: SparkSession, location: str) -> DataFrame:
     """Build the product mart: every current product's sales, cumulative share and ABC class."""
     models = open_models(spark, location)
-    sales = models.facts().groupBy("product_key").agg(
+    facts = models.facts()
+    sales = facts.groupBy("product_key").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("customer_key").alias("customer_count"),
         F.sum("total_amount").alias("revenue"),
     )
-    products = models.dim_products().select("product_key", "product_number", "product_category_name")
+    described = ["product_key", "product_number", "product_category_name"]
+    products = models.dim_products().select(*described)
     report = materialize(products.join(sales, "product_key", "left").fillna(0))
 
     earns = F.col("revenue") > 0
@@ -130,6 +133,6 @@ def product_abc_report(spark: SparkSession, location: str) -> DataFrame:
     mart = cumulative.select(
         *report.columns,
         F.when(earns, F.try_divide("up_to", F.lit(all_revenue))).alias("cumulative_share"),
-        first_that_applies(classes | {"C": F.lit(True)}).alias("abc_class"),
+        first_that_applies(classes, otherwise="C").alias("abc_class"),
     )
     return models.warehouse.table(GOLD, "product_report").replace(mart)

@@ -25,11 +25,16 @@ def sales_cube(spark: SparkSession, location: str) -> DataFrame:
         "country": F.col("customer_country"),
         "category": F.col("product_category_name"),
     }
-    sums = {"line_count": F.lit(1), "quantity": F.col("order_qty"), "revenue": F.col("total_amount")}
+    sums = {
+        "line_count": F.lit(1),
+        "quantity": F.col("order_qty"),
+        "revenue": F.col("total_amount"),
+    }
     distinct = {"order_count": "order_id", "customer_count": "customer_key"}
     lines = open_models(spark, location).star().withColumns(dimensions)
-    cells = cube(lines, list(dimensions), sums, distinct)
-    return cells.select("grouping_level", *dimensions, "line_count", *distinct, "quantity", "revenue")
+    return cube(lines, list(dimensions), sums, distinct).select(
+        "grouping_level", *dimensions, "line_count", *distinct, "quantity", "revenue"
+    )
 
 
 def monthly_revenue_trend(spark: SparkSession, location: str) -> DataFrame:
@@ -37,7 +42,8 @@ def monthly_revenue_trend(spark: SparkSession, location: str) -> DataFrame:
     lines = open_models(spark, location).order_lines()
     monthly = materialize(
         lines.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
-            F.count_distinct("order_id").alias("order_count"), total("total_amount").alias("revenue")
+            F.count_distinct("order_id").alias("order_count"),
+            total("total_amount").alias("revenue"),
         )
     ).dropna(subset="order_month")
 
@@ -75,7 +81,7 @@ def revenue_as_was_as_is(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Compare yearly revenue by the customer's country at ordering and by their country today."""
     history = history_from_feeds(spark, feed_dir).withColumnRenamed("customer_country", "former")
     history = materialize(history.select("customer_id", "former", "valid_from", "valid_to"))
-    today = history.filter("valid_to IS NULL").select("customer_id", F.col("former").alias("present"))
+    today = history.filter("valid_to IS NULL").selectExpr("customer_id", "former AS present")
 
     lines = FeedModels(spark, feed_dir).order_lines().dropna(subset="order_date")
     daily = lines.groupBy("customer_id", "order_date").agg(total("total_amount").alias("revenue"))

@@ -26,15 +26,16 @@ def shipping_performance(spark: SparkSession, location: str) -> DataFrame:
         F.count_if(shipped & (F.col("ship_date") > F.col("due_date"))).alias("late"),
     )
     group = Window.partitionBy("order_month", "country")
-    covers_most = F.sum("shipped").over(group.orderBy("days")) * 10 >= F.sum("shipped").over(group) * 9
+    shipped_lines = F.sum("shipped")
+    covers_most = shipped_lines.over(group.orderBy("days")) * 10 >= shipped_lines.over(group) * 9
     return (
         histogram.withColumn("covers_most", covers_most)
         .groupBy("order_month", "country")
         .agg(
             F.sum("lines").alias("line_count"),
-            F.sum("shipped").alias("shipped_lines"),
+            shipped_lines.alias("shipped_lines"),
             F.sum("late").alias("late_lines"),
-            F.try_divide(F.sum(F.col("days") * F.col("shipped")), F.sum("shipped")).alias("avg_days"),
+            F.try_divide(F.sum(F.col("days") * F.col("shipped")), shipped_lines).alias("avg_days"),
             F.min(F.when(F.col("covers_most"), F.col("days"))).alias("p90_days"),
         )
     )

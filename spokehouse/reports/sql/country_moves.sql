@@ -11,7 +11,8 @@ WITH stays AS (
 )
 SELECT
     from_country, to_country,
-    count(*) AS move_count, count(DISTINCT cid) AS customer_count, avg(stayed) AS avg_days_before_move
+    count(*) AS move_count, count(DISTINCT cid) AS customer_count,
+    avg(stayed) AS avg_days_before_move
 FROM moves
 WHERE to_country IS NOT NULL
 GROUP BY ALL

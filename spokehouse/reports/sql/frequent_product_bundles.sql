@@ -10,7 +10,8 @@ WITH members AS (
     WHERE twos.products[-1] < item
     QUALIFY count(*) OVER (PARTITION BY twos.products, item) >= greatest(5, n / 10000)
 ), fours AS (
-    SELECT basket, n, threes.products || [item] AS products FROM threes JOIN members USING (basket, n)
+    SELECT basket, n, threes.products || [item] AS products
+    FROM threes JOIN members USING (basket, n)
     WHERE threes.products[-1] < item
     QUALIFY count(*) OVER (PARTITION BY threes.products, item) >= greatest(5, n / 10000)
 )

@@ -15,6 +15,9 @@ WITH located AS (
     SELECT order_year, former_country, amount, 0 FROM located
     UNION ALL SELECT order_year, present_country, 0, amount FROM located
 )
-SELECT order_year, country, sum(as_was)::BIGINT AS revenue_as_was, sum(as_is)::BIGINT AS revenue_as_is
+SELECT
+    order_year, country,
+    sum(as_was)::BIGINT AS revenue_as_was,
+    sum(as_is)::BIGINT AS revenue_as_is
 FROM bookings
 GROUP BY ALL

@@ -8,13 +8,15 @@ which come from a folder of files or from a table that has archived them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import first_that_applies
 from spokehouse.functions.parsing import parse_decimal, parse_integer
 from spokehouse.operators.frames import literal_rows
-from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.joins import by_size, lookup_join
 from spokehouse.operators.latest import earliest_per_key
 from spokehouse.operators.ordered import running
 from spokehouse.session import in_parallel
@@ -31,6 +33,7 @@ _FILE = ["table_name", "file_name"]
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PARSERS = {"bigint": lambda text: parse_integer(text, padding=" "), "double": parse_decimal}
 _TYPE_NAMES = {"bigint": "BIGINT", "double": "FLOAT", "string": "TEXT"}
+_FILE_NAME_BYTES = 256
 
 
 class HeaderClashError(ValueError):
@@ -57,16 +60,15 @@ def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     numbered = running(lines, _FILE, ["split", "place"], totals={"line_no": F.lit(1)})
-    return numbered.select(*_FILE, "line_no", "line_text")
+    return materialize(numbered.select(*_FILE, "line_no", "line_text"))
 
 
 def split_fields(line: Column) -> Column:
     """A line's fields. Quotes around a field go, and doubled quotes within it become one."""
 
-    def unquoted(text: Column) -> Column:
-        inner = F.substr(text, F.lit(2), F.length(text) - 2)
-        plain = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(text.rlike(rf"\A{_QUOTED}\z"), plain).otherwise(text)
+    def unquoted(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
     return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, ","))
@@ -77,67 +79,82 @@ def clean_column_name(name: Column) -> Column:
     return F.translate(F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), " ", "_")
 
 
-def field(name: str) -> Column:
-    """A record's value in the named column; null if it is missing or marked as null."""
-    value = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-    return F.when(~value.isin(*NULL_MARKERS), value)
-
-
 class Exports:
-    """Exported lines with their files' headers. A file with clashing names is refused."""
+    """Exported lines with their files' headers. A file with clashing names is refused.
+
+    ``columns`` holds each table's column names, in the order in which its files first have them.
+    """
 
     def __init__(self, lines: DataFrame):
         self._lines = lines
-        names = F.transform(split_fields(F.col("line_text")), clean_column_name)
-        self._headers = materialize(
-            earliest_per_key(lines, _FILE, ["line_no"]).select(
-                *_FILE, F.col("line_no").alias("header_line"), names.alias("header")
-            )
+        header = F.transform(split_fields(F.col("line_text")), clean_column_name).alias("header")
+        first_lines = earliest_per_key(lines, _FILE, ["line_no"])
+        self._headers = materialize(first_lines.select(*_FILE, "line_no", header))
+
+        self.columns: dict[str, list[str]] = {}
+        self._file_count = 0
+        layouts = self._headers.groupBy("table_name", "header")
+        layouts = layouts.agg(F.min("file_name").alias("file_name"), F.count("*").alias("files"))
+        for layout in sorted(layouts.collect(), key=lambda layout: layout.file_name):
+            if len(set(layout.header)) < len(layout.header):
+                raise HeaderClashError(f"{layout.file_name} repeats a column: {layout.header}")
+            known = self.columns.setdefault(layout.table_name, [])
+            known.extend(name for name in layout.header if name not in known)
+            self._file_count += layout.files
+
+    def records(self, table: str, columns: Mapping[str, str]) -> DataFrame:
+        """Every non-empty line below a header of one table, with the values that are asked for.
+
+        ``columns`` maps output names to header names. A value is null if it is missing or marked
+        as null. ``surplus`` is the number of fields beyond the header's, negative for too few.
+        """
+        layouts = self._headers.filter(F.col("table_name") == table).select(
+            "file_name",
+            F.col("line_no").alias("header_line"),
+            F.size("header").alias("width"),
+            F.array(*(F.array_position("header", name) - 1 for name in columns.values()))
+            .cast("array<int>")
+            .alias("places"),
         )
-        clash = self._headers.filter(F.size(F.array_distinct("header")) < F.size("header")).first()
-        if clash:
-            raise HeaderClashError(f"{clash.file_name} repeats a column: {', '.join(clash.header)}")
-
-    def columns(self) -> dict[str, list[str]]:
-        """Each table's column names, in the order in which its files first have them."""
-        named = self._headers.select("*", F.posexplode("header").alias("position", "name"))
-        first_seen = F.min(F.struct("file_name", "position")).alias("first_seen")
-        found = named.groupBy("table_name", "name").agg(first_seen).collect()
-        columns: dict[str, list[str]] = {}
-        for row in sorted(found, key=lambda row: row.first_seen):
-            columns.setdefault(row.table_name, []).append(row.name)
-        return columns
-
-    def records(self) -> DataFrame:
-        """Every non-empty line below a header, with its ``fields`` and that ``header``."""
-        lines = lookup_join(self._lines.filter(F.col("line_text") != ""), self._headers, _FILE, "inner")
-        records = lines.filter(F.col("line_no") > F.col("header_line"))
+        layouts = by_size(layouts, self._file_count * (_FILE_NAME_BYTES + 4 * len(columns)))
+        lines = self._lines.filter((F.col("table_name") == table) & (F.col("line_text") != ""))
+        below_header = F.col("line_no") > F.col("header_line")
+        records = lookup_join(lines, layouts, ["file_name"], "inner", also=below_header)
         # Exploding one element splits each line once, however many expressions read the fields.
-        return records.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+        records = records.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+
+        written = {name: F.get("fields", F.get("places", at)) for at, name in enumerate(columns)}
+        values = (F.when(~text.isin(*NULL_MARKERS), text).alias(n) for n, text in written.items())
+        surplus = (F.size("fields") - F.col("width")).alias("surplus")
+        return records.select("file_name", "line_no", "line_text", surplus, *values)
 
-    def loadable(self) -> DataFrame:
-        """The records that have no more fields than their header."""
-        return self.records().filter(F.size("fields") <= F.size("header"))
+    def loadable(self, table: str, columns: Mapping[str, str]) -> DataFrame:
+        """The values of the records that have no more fields than their header."""
+        return self.records(table, columns).filter("surplus <= 0").select(*columns)
 
 
-def _typed(name: str, kind: str) -> Column:
-    return _PARSERS[kind](field(name)) if kind in _PARSERS else field(name).try_cast(kind)
+def _typed(column: str, kind: str) -> Column:
+    text = F.col(column)
+    return _PARSERS[kind](text) if kind in _PARSERS else text.try_cast(kind)
 
 
-def _load_inferred(
-    warehouse: Warehouse, table: str, records: DataFrame, columns: list[str]
-) -> list[tuple]:
+def _load_inferred(warehouse: Warehouse, exports: Exports, table: str) -> list[tuple]:
     """Find the narrowest type of each column in one pass, then write the typed table."""
+    names = {f"value_{place}": name for place, name in enumerate(exports.columns[table])}
+    records = materialize(exports.loadable(table, names))
     tallies = (
-        F.array(F.count(field(name)), *(F.count(_typed(name, kind)) for kind in _PARSERS))
-        for name in columns
+        records.unpivot([], None, "column", "text")
+        .groupBy("column")
+        .agg(F.count("*"), F.count("text"), *(F.count(_typed("text", kind)) for kind in _PARSERS))
     )
-    row_count, *counts = records.agg(F.count("*"), *tallies).first()
+    counts = {column: figures for column, *figures in tallies.collect()}
+
     typed, report = [], []
-    for name, (filled, integers, decimals) in zip(columns, counts):
-        kind = "bigint" if integers == row_count else "double" if decimals == filled else "string"
-        typed.append(_typed(name, kind).alias(name))
-        report.append((table, name, _TYPE_NAMES[kind], row_count, row_count - filled))
+    for column, name in names.items():
+        rows, filled, integers, decimals = counts.get(column, (0, 0, 0, 0))
+        kind = "bigint" if integers == rows else "double" if decimals == filled else "string"
+        typed.append(_typed(column, kind).alias(name))
+        report.append((table, name, _TYPE_NAMES[kind], rows, rows - filled))
     warehouse.table(SOURCE, table).replace(records.select(*typed))
     return report
 
@@ -148,15 +165,12 @@ def load_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     A column of integers without a gap is a bigint, any other numeric one a double, the rest text.
     """
     exports = Exports(lines)
-    records, columns = exports.loadable(), exports.columns()
-
-    def load(table: str) -> list[tuple]:
-        own = records.filter(F.col("table_name") == table)
-        return _load_inferred(warehouse, table, own, columns[table])
-
+    reports = in_parallel(
+        warehouse.spark, lambda table: _load_inferred(warehouse, exports, table), exports.columns
+    )
     return literal_rows(
         warehouse.spark,
-        [row for report in in_parallel(warehouse.spark, load, columns) for row in report],
+        [row for report in reports for row in report],
         "table_name string, column_name string, data_type string, row_count long, null_count long",
     )
 
@@ -166,18 +180,16 @@ def load_declared(warehouse: Warehouse, lines: DataFrame, feed: Feed) -> DataFra
 
     Returns every record with its ``load_status``; those in quarantine have no values.
     """
-    records = Exports(lines.filter(F.col("table_name") == feed.name)).records()
-    values = {name: _typed(name, kind) for name, kind in feed.columns.items()}
-    unreadable = [field(name).isNotNull() & F.col(name).isNull() for name in values]
+    exports = Exports(lines.filter(F.col("table_name") == feed.name))
+    texts = {f"{name}_text": name for name in feed.columns}
+    records = materialize(exports.records(feed.name, texts))
+    values = {name: _typed(text, feed.columns[name]) for text, name in texts.items()}
+    unreadable = [F.col(text).isNotNull() & F.col(name).isNull() for text, name in texts.items()]
     reason = first_that_applies(
-        {
-            "field_count": F.size("fields") != F.size("header"),
-            "bad_number": F.array_contains(F.array(*unreadable), True),
-        }
-    )
+        {"field_count": F.col("surplus") != 0, "bad_number": F.greatest(*unreadable)}
+    ).alias("reason")
     place = ["file_name", "line_no"]
-    judged = records.withColumns(values).select(*place, "line_text", *values, reason.alias("reason"))
-    judged = materialize(judged)
+    judged = materialize(records.withColumns(values).select(*place, "line_text", *values, reason))
     good = judged.filter("reason IS NULL").select(*place, *values)
     bad = judged.filter("reason IS NOT NULL").select(*place, "reason", "line_text")
 
@@ -195,4 +207,5 @@ def csv_source_load(spark: SparkSession, directory: str) -> DataFrame:
 
 def csv_sales_typed_load(spark: SparkSession, directory: str) -> DataFrame:
     """Load the sales exports with their declared types, quarantining records that do not fit."""
-    return load_declared(Warehouse.scratch(spark), read_archived_lines(spark, directory), SALES_FEED)
+    lines = read_archived_lines(spark, directory)
+    return load_declared(Warehouse.scratch(spark), lines, SALES_FEED)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import moment
 from spokehouse.storage.files import Folder
-from spokehouse.storage.table import Table
 
 CRM, ERP = "crm", "erp"
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -98,7 +97,9 @@ SALES_FEED = Feed(
         "sls_price": "double",
     },
 )
-DEMOGRAPHICS_FEED = Feed("erp_cust_az12", ERP, {"cid": "string", "bdate": "string", "gen": "string"})
+DEMOGRAPHICS_FEED = Feed(
+    "erp_cust_az12", ERP, {"cid": "string", "bdate": "string", "gen": "string"}
+)
 LOCATION_FEED = Feed("erp_loc_a101", ERP, {"cid": "string", "cntry": "string"})
 CATEGORY_FEED = Feed(
     "erp_px_cat_g1v2",
@@ -114,10 +115,7 @@ def is_operation(operation: str) -> Column:
 
 
 def read_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
-    """All rows of a feed, with its declared schema: plain Parquet, or a table of captured changes."""
-    captured = Table(spark, feed.path(feed_dir))
-    if captured.exists():
-        return captured.read()
+    """All rows of a feed, with its declared schema."""
     return spark.read.schema(feed.schema).parquet(feed.path(feed_dir))
 
 

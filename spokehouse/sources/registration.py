@@ -44,7 +44,8 @@ def register_feeds(warehouse: Warehouse, feed_dir: str) -> DataFrame:
     """Register all feeds in the bronze schema, and describe what the catalog then lists."""
     spark, schema = warehouse.spark, warehouse.schema(BRONZE)
     paths = {feed.name: feed.path(feed_dir) for feed in FEEDS}
-    in_parallel(spark, lambda name: register_external(spark, f"{schema}.{name}", paths[name]), paths)
+    locations = {f"{schema}.{name}": path for name, path in paths.items()}
+    in_parallel(spark, lambda name: register_external(spark, name, locations[name]), locations)
 
     listed = [name for name in warehouse.table_names(BRONZE) if name in paths]
     tables = {name: spark.table(f"{schema}.{name}") for name in listed}

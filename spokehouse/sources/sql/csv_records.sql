@@ -8,7 +8,8 @@ WITH split AS (
 ), headers AS (
     SELECT DISTINCT ON (table_name, file_name)
         table_name, file_name, line_no AS header_line,
-        [replace(lower(regexp_replace(f, '^\s+|\s+$', '', 'g')), ' ', '_') FOR f IN fields] AS header
+        [replace(lower(regexp_replace(f, '^\s+|\s+$', '', 'g')), ' ', '_')
+         FOR f IN fields] AS header
     FROM split
     ORDER BY line_no
 )

@@ -3,7 +3,8 @@ WITH changes AS (
 ), synced AS (
     SELECT
         *,
-        max(cdc_lsn) FILTER (extracted_at < '2025-01-01') OVER (PARTITION BY table_name) AS paused_at
+        max(cdc_lsn) FILTER (extracted_at < '2025-01-01')
+            OVER (PARTITION BY table_name) AS paused_at
     FROM changes
 )
 SELECT

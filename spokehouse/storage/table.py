@@ -36,7 +36,7 @@ class Version:
 class Table:
     """A table with one writer at a time and any number of readers.
 
-    ``part_by`` is a SQL expression with few, plain values, such as a month. It lays every load
+    ``part_by`` is a SQL expression with few, plain values, such as a quarter. It lays every load
     out in one folder per value, so that a later merge rewrites only the folders that it touches.
     With a ``catalog_name`` the current version can also be queried under that name.
     """
@@ -99,8 +99,7 @@ class Table:
         if part_by is None:
             rows.write.parquet(target)
             return [load]
-        parted = rows.withColumn(PART, F.expr(part_by)).hint("rebalance", PART)
-        parted.write.partitionBy(PART).parquet(target)
+        rows.withColumn(PART, F.expr(part_by)).write.partitionBy(PART).parquet(target)
         return [f"{load}/{name}" for name in Folder(self.spark, target).names()]
 
     def commit(
@@ -144,9 +143,13 @@ class Table:
         if version.folders:
             query = f"SELECT * FROM parquet.`{self.path}/{{{','.join(version.folders)}}}`"
         else:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in version.schema)
+            columns = self.read(version).dtypes
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns)
             query = f"SELECT {', '.join(nulls)} LIMIT 0"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {query}")
+        # Unlike CREATE OR REPLACE, ALTER leaves no moment in which the name is missing.
+        known = self.spark.catalog.tableExists(self.catalog_name)
+        command = "ALTER VIEW" if known else "CREATE VIEW IF NOT EXISTS"
+        self.spark.sql(f"{command} {self.catalog_name} AS {query}")
 
     def superseded(self) -> list[str]:
         """Paths that only older versions use, for a retention job to archive or expire."""

@@ -73,9 +73,16 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW TABLES IN `{self.schema(layer)}`").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been written, whether or not this session's catalog knows it."""
+        return [
+            self.table(layer, name)
+            for layer in Folder(self.spark, self.root).names()
+            for name in Folder(self.spark, f"{self.root}/{layer}").names()
+            if Table(self.spark, f"{self.root}/{layer}/{name}").exists()
+        ]
+
     def publish(self) -> None:
         """Enter all stored tables in the catalog, as a session without a metastore needs."""
-        for layer in Folder(self.spark, self.root).names():
-            for name in Folder(self.spark, f"{self.root}/{layer}").names():
-                if not name.endswith(".parquet"):
-                    self.table(layer, name).publish()
+        for table in self.stored_tables():
+            table.publish()

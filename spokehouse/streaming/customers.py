@@ -96,7 +96,8 @@ def location_matches(entries: DataFrame) -> DataFrame:
     nearby = side(feeds.ERP, "cntry").withColumn("week", F.explode(F.sequence(week - 1, week + 1)))
     slack = F.make_dt_interval(F.lit(MATCH_DAYS))
     in_time = F.col("erp_extracted_at").between(entered - slack, entered + slack)
-    return lookup_join(side(feeds.CRM), nearby, ["customer_number", "week"], also=in_time).drop("week")
+    matched = lookup_join(side(feeds.CRM), nearby, ["customer_number", "week"], also=in_time)
+    return matched.drop("week")
 
 
 def follow_location_matches(warehouse: Warehouse, inbox: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import labelled_union
+from spokehouse.operators.merge import append_unseen
 from spokehouse.session import in_parallel
 from spokehouse.sources.feeds import FEEDS, SALES_FEED, Feed, read_feed, stream_feed
+from spokehouse.storage.files import Folder
 from spokehouse.storage.warehouse import BRONZE, Warehouse
 from spokehouse.streaming.replay import replay
-from spokehouse.streaming.sinks import checkpoint_of, drain_to_folder, state_on_disk
+from spokehouse.streaming.sinks import checkpoint_of, drain_into, drain_to_folder
 
 
 def bronze_dir(warehouse: Warehouse) -> str:
@@ -20,7 +22,7 @@ def bronze_dir(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/{BRONZE}"
 
 
-def land_feed(warehouse: Warehouse, feed: Feed, inbox: str) -> DataFrame:
+def land_feed(warehouse: Warehouse, inbox: str, feed: Feed) -> DataFrame:
     """Append a feed's new files to its bronze folder, unchanged; return all that has landed."""
     spark, bronze = warehouse.spark, bronze_dir(warehouse)
     checkpoint = checkpoint_of(warehouse, f"land_{feed.name}")
@@ -28,24 +30,27 @@ def land_feed(warehouse: Warehouse, feed: Feed, inbox: str) -> DataFrame:
     return read_feed(spark, bronze, feed)
 
 
-def land_distinct_changes(warehouse: Warehouse, feed: Feed, inbox: str) -> DataFrame:
+def land_feeds(warehouse: Warehouse, inbox: str) -> None:
+    """Land the feeds that the inbox holds side by side; one that is missing holds up no other."""
+    delivered = [feed for feed in FEEDS if Folder(warehouse.spark, inbox).holds(feed.entry)]
+    in_parallel(warehouse.spark, lambda feed: land_feed(warehouse, inbox, feed), delivered)
+
+
+def land_distinct_changes(warehouse: Warehouse, inbox: str, feed: Feed = SALES_FEED) -> DataFrame:
     """Append the changes of a feed that have not been seen before; return all of them.
 
-    A change may be replayed at any later time, so there is no watermark and nothing is
-    forgotten. The state is spread by the whole change and kept on disk.
+    A change may be replayed at any later time, so nothing may ever be forgotten. A state store
+    would grow into a second copy of the feed; here the written changes are the only memory.
     """
-    spark, name = warehouse.spark, f"{feed.name}_distinct"
-    changes = stream_feed(spark, inbox, feed).drop("extracted_at", "landed_at")
-    # State is looked up by its bytes, so both zeros and all NaNs are first given one form.
-    floats = [column for column, kind in feed.columns.items() if kind == "double"]
-    canonical = {f"_{c}": F.nanvl(F.col(c) + 0.0, F.lit(float("nan"))) for c in floats}
-    identity = [column for column in changes.columns if column not in floats] + list(canonical)
-    unseen = changes.withColumns(canonical).dropDuplicates(identity).select(*changes.columns)
+    name = f"{feed.name}_distinct"
+    table = warehouse.table(BRONZE, name)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_unseen(table, batch, "cdc_lsn", batch_id)
 
-    folder = f"{bronze_dir(warehouse)}/{name}.parquet"
-    with state_on_disk(spark):
-        drain_to_folder(unseen, folder, checkpoint_of(warehouse, name))
-    return spark.read.schema(unseen.schema).parquet(folder)
+    changes = stream_feed(warehouse.spark, inbox, feed).drop("extracted_at", "landed_at")
+    drain_into(changes, apply, checkpoint_of(warehouse, name))
+    return table.read()
 
 
 def bronze_feed_landing(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ def bronze_feed_landing(spark: SparkSession, feed_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
 
     def land(feed: Feed) -> tuple[str, DataFrame]:
-        landed = replay(spark, feed_dir, [feed], partial(land_feed, warehouse, feed))
+        landed = replay(spark, feed_dir, [feed], partial(land_feed, warehouse, feed=feed))
         extracted_date = F.col("extracted_at").cast("date").alias("extracted_date")
         return feed.name, landed.select(extracted_date, "cdc_op", "cdc_lsn")
 
@@ -70,5 +75,5 @@ def bronze_feed_landing(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def stream_sales_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Turn the at-least-once sales stream into a folder that holds every change exactly once."""
-    catch_up = partial(land_distinct_changes, Warehouse.scratch(spark), SALES_FEED)
+    catch_up = partial(land_distinct_changes, Warehouse.scratch(spark))
     return replay(spark, feed_dir, [SALES_FEED], catch_up)

@@ -5,6 +5,7 @@ Each ``follow_`` function catches up with an inbox and returns the table as it t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.merge import merge
 from spokehouse.plans import gold, silver
-from spokehouse.plans.models import FeedModels
+from spokehouse.plans.models import FeedModels, StoredModels
 from spokehouse.plans.summaries import DAILY_REVENUE, OrderSummary
 from spokehouse.sources.feeds import INSERT, SALES_FEED, is_operation, stream_feed
 from spokehouse.storage.warehouse import AUDIT, GOLD, SILVER, Warehouse
@@ -22,11 +23,14 @@ from spokehouse.streaming.sinks import checkpoint_of, drain_into, drain_to_folde
 WINDOW_DAYS = 7
 ALERT_PERCENT = 1
 
+_OF_CUSTOMER = ("customer_key", "customer_country")
+_OF_PRODUCT = ("product_key", "product_category_name")
+
 
 def follow_order_lines(warehouse: Warehouse, inbox: str) -> DataFrame:
     """Keep the lines of each order's newest extraction, in whatever order the files come."""
     name = "streamed_order_lines"
-    table = warehouse.table(SILVER, name, silver.BY_EXTRACTION_MONTH)
+    table = warehouse.table(SILVER, name, silver.BY_EXTRACTION_QUARTER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge(table, batch, ["sales_order_id"], gold.current_lines, batch_id)
@@ -36,7 +40,7 @@ def follow_order_lines(warehouse: Warehouse, inbox: str) -> DataFrame:
     return table.read()
 
 
-def follow_summary(warehouse: Warehouse, summary: OrderSummary, inbox: str) -> DataFrame:
+def follow_summary(summary: OrderSummary, warehouse: Warehouse, inbox: str) -> DataFrame:
     """Keep a summary of the current order lines, correcting earlier periods as orders change."""
     sales = stream_feed(warehouse.spark, inbox, SALES_FEED)
     drain_into(sales, partial(summary.update, warehouse), checkpoint_of(warehouse, summary.name))
@@ -44,20 +48,17 @@ def follow_summary(warehouse: Warehouse, summary: OrderSummary, inbox: str) -> D
 
 
 def follow_new_orders(
-    warehouse: Warehouse, customers: DataFrame, products: DataFrame, inbox: str
+    warehouse: Warehouse, inbox: str, dimensions: Sequence[DataFrame] | None = None
 ) -> DataFrame:
-    """Append newly inserted order lines with attributes from the two given dimensions."""
+    """Append newly inserted order lines with attributes of their customer and product.
+
+    These come from the two ``dimensions``, by default those that the warehouse holds now.
+    """
+    customers, products = dimensions or StoredModels(warehouse).dimensions()
     inserted = stream_feed(warehouse.spark, inbox, SALES_FEED).filter(is_operation(INSERT))
     lines = silver.clean_sales(silver.in_range(inserted)).withColumnsRenamed(gold.LINE_NAMES)
     enriched = gold.with_dimensions(lines, customers, products).select(
-        "order_id",
-        "cdc_lsn",
-        "order_date",
-        "total_amount",
-        "customer_key",
-        "customer_country",
-        "product_key",
-        "product_category_name",
+        "order_id", "cdc_lsn", "order_date", "total_amount", *_OF_CUSTOMER, *_OF_PRODUCT
     )
     folder = f"{warehouse.root}/{GOLD}/enriched_orders.parquet"
     drain_to_folder(enriched, folder, checkpoint_of(warehouse, "enriched_orders"))
@@ -108,14 +109,19 @@ def stream_sales_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Keep daily order counts and revenue current from the sales stream."""
-    catch_up = partial(follow_summary, Warehouse.scratch(spark), DAILY_REVENUE)
+    catch_up = partial(follow_summary, DAILY_REVENUE, Warehouse.scratch(spark))
     return replay(spark, feed_dir, [SALES_FEED], catch_up)
 
 
 def stream_orders_enriched(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Enrich new order lines with customer and product attributes as they arrive."""
     customers, products = FeedModels(spark, feed_dir).dimensions()
-    catch_up = partial(follow_new_orders, Warehouse.scratch(spark), customers, products)
+    narrow = [
+        customers.select("customer_id", *_OF_CUSTOMER),
+        products.select("product_number", *_OF_PRODUCT),
+    ]
+    dimensions = in_parallel(spark, materialize, narrow)
+    catch_up = partial(follow_new_orders, Warehouse.scratch(spark), dimensions=dimensions)
     return replay(spark, feed_dir, [SALES_FEED], catch_up)
 
 

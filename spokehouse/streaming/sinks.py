@@ -6,17 +6,13 @@ scheduler. Its checkpoint makes the next start take only files that it has not s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.storage.warehouse import Warehouse, plain_name
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def checkpoint_of(warehouse: Warehouse, stream: str) -> str:
     """Where a stream keeps its progress: inside the warehouse, whose tables it must match."""
@@ -29,25 +25,15 @@ def drain_to_folder(stream: DataFrame, folder: str, checkpoint: str) -> None:
 
 
 def drain_into(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    mode: str = "append",
 ) -> None:
     """Hand each batch and its id to ``apply``, which gets a batch again after a crash."""
     _drain(stream.writeStream.outputMode(mode).foreachBatch(apply), checkpoint)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here off the heap, unless the session has its own choice."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    if not chosen:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE)
-
-
 def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:

@@ -1,5 +1,6 @@
 SELECT
-    sales_order_id AS order_id, cdc_lsn, sales_order_date AS order_date, sales_amount AS total_amount,
+    sales_order_id AS order_id, cdc_lsn, sales_order_date AS order_date,
+    sales_amount AS total_amount,
     customer_key, customer_country, product_key, product_category_name
 FROM sales_changes
 LEFT JOIN dim_customers ON customer_id = sales_cst_id

@@ -2,7 +2,8 @@ SELECT
     window_start,
     count(*) AS row_count,
     count(*) FILTER (
-        sls_ord_num IS NULL OR sls_quantity IS NULL OR sales_cst_id IS NULL OR sales_order_date IS NULL
+        sls_ord_num IS NULL OR sls_quantity IS NULL OR sales_cst_id IS NULL
+        OR sales_order_date IS NULL
     ) AS bad_rows,
     bad_rows / row_count AS bad_ratio,
     bad_rows * 100 > row_count AS alert

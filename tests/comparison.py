@@ -23,14 +23,14 @@ SPARK_TYPES = {
 }
 
 
-def connect(feed_dir: str):
-    """An in-process DuckDB connection that has the directory's tables as views."""
-    connection = duckdb.connect()
-    for name in [*(feed.name for feed in FEEDS), "csv_lines"]:
-        path = Path(feed_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-    return connection
+def sql_rows(feed_dir: str, sql: str) -> list[tuple]:
+    """Run a query in an in-process DuckDB that has the directory's tables as views."""
+    with duckdb.connect() as connection:
+        for name in [*(feed.name for feed in FEEDS), "csv_lines"]:
+            path = Path(feed_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        return connection.sql(sql).fetchall()
 
 
 def _sort_key(row: Sequence) -> list[str]:
@@ -53,9 +53,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
 
 
-def assert_matches_sql(actual: DataFrame, connection, sql: str) -> None:
-    """The DataFrame has the columns, types and rows of the query."""
-    described = connection.sql(f"DESCRIBE {sql}").fetchall()
+def assert_matches_sql(actual: DataFrame, feed_dir: str, sql: str) -> None:
+    """The DataFrame has the columns, types and rows of a query on a feed directory."""
+    described = sql_rows(feed_dir, f"DESCRIBE {sql}")
     expected_types = [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
     assert actual.dtypes == expected_types, f"{actual.dtypes} != {expected_types}"
-    assert_rows(actual, connection.sql(sql).fetchall())
+    assert_rows(actual, sql_rows(feed_dir, sql))
