@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions import codes
-from spokehouse.functions.measures import first_that_applies, total
+from spokehouse.functions.measures import first_that_applies
 from spokehouse.functions.parsing import parse_iso_date
-from spokehouse.operators.frames import labelled_union, literal_rows
+from spokehouse.operators.frames import labelled_union
 from spokehouse.operators.ordered import with_next
-from spokehouse.operators.statistics import fill_calendar
+from spokehouse.operators.profile import column_profile
 from spokehouse.plans import gold
 from spokehouse.sources import feeds
-from spokehouse.sources.feeds import FEEDS, is_operation, read_feed
-from spokehouse.storage.scratch import materialize
-
-LATE_AFTER_HOURS = 24
-USUAL_DAYS = 7
+from spokehouse.sources.feeds import FEEDS, read_feed
 
 CODED_COLUMNS = {
     feeds.CUSTOMER_FEED: {
@@ -31,87 +25,6 @@ CODED_COLUMNS = {
 }
 
 
-def feed_volume_monitor(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Watch each feed day by day for missed syncs, late files and unusual row counts.
-
-    The usual count is the median of the week before. Twice as many is high, half as many low.
-    """
-    arrivals = {
-        feed.name: read_feed(spark, feed_dir, feed).select(*feeds.FEED_COLUMNS) for feed in FEEDS
-    }
-    deadline = F.col("extracted_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    daily = materialize(
-        labelled_union(arrivals, "table_name")
-        .groupBy("table_name", F.col("extracted_at").cast("date").alias("sync_date"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_operation(feeds.DELETE)).alias("delete_rows"),
-            F.count_if(F.col("landed_at") > deadline).alias("late_rows"),
-        )
-    )
-    days_before = Window.partitionBy("table_name").orderBy("sync_date").rowsBetween(-USUAL_DAYS, -1)
-    recent = F.sort_array(F.collect_list("row_count").over(days_before))
-    median = F.when(F.size(recent) == USUAL_DAYS, F.get(recent, USUAL_DAYS // 2))
-    count, usual = F.col("row_count"), F.col("usual_rows")
-    unusual = {"missing": count == 0, "high": count > 2 * usual, "low": 2 * count < usual}
-    return (
-        fill_calendar(daily, ["table_name"], "sync_date")
-        .withColumn("usual_rows", median)
-        .withColumn("volume_status", first_that_applies(unusual, otherwise="ok"))
-    )
-
-
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, exact distinct values, blanks, padding and lengths of all columns of all tables.
-
-    Each table is read once. Values are counted first, so the rest looks at each value only once.
-    """
-
-    def cell(name: str, kind: str) -> Column:
-        # Adding zero makes one value of the two floating-point zeros.
-        value = F.col(name) + 0.0 if kind in ("float", "double") else F.col(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind == "string").alias("is_text"),
-            value.cast("string").alias("value"),
-        )
-
-    cells = {
-        table: rows.select(F.inline(F.array(*(cell(name, kind) for name, kind in rows.dtypes))))
-        for table, rows in tables.items()
-    }
-    column = ["table_name", "column_name", "is_text"]
-    counted = labelled_union(cells, "table_name").groupBy(*column, "value").count()
-
-    def rows_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("count")))
-
-    value, is_text = F.col("value"), F.col("is_text")
-    blank = F.trim(value) == ""
-    profile = counted.groupBy(*column).agg(
-        F.sum("count").alias("row_count"),
-        rows_where(value.isNull()).alias("null_count"),
-        F.count(value).alias("distinct_count"),
-        rows_where(blank).alias("blank_count"),
-        rows_where(~blank & (F.trim(value) != value)).alias("padded_count"),
-        F.max(F.length(value)).cast("bigint").alias("max_length"),
-    )
-    declared = literal_rows(
-        counted.sparkSession,
-        [
-            (table, name, kind == "string")
-            for table, rows in tables.items()
-            for name, kind in rows.dtypes
-        ],
-        "table_name string, column_name string, is_text boolean",
-    )
-    counts = [name for name in profile.columns if name.endswith("_count")]
-    complete = declared.join(profile, column, "left").fillna(0, counts)
-    text_only = ["blank_count", "padded_count", "max_length"]
-    masked = complete.withColumns({name: F.when(is_text, F.col(name)) for name in text_only})
-    return masked.drop("is_text")
-
-
 def bronze_column_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Profile every source column of the six feeds."""
     return column_profile(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -16,7 +16,7 @@ from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.merge import conflicts
 from spokehouse.plans import gold, silver
 from spokehouse.plans.incremental import load_runs, silver_customer_incremental
-from spokehouse.plans.models import FeedModels
+from spokehouse.plans.models import FeedModels, open_models
 from spokehouse.plans.runs import RUN_HISTORY, Run
 from spokehouse.plans.silver import SilverModel
 from spokehouse.session import in_parallel
@@ -27,15 +27,26 @@ from spokehouse.storage.warehouse import Warehouse
 # The models whose batches can hold a key several times, and that grow with the business.
 _UNDEDUPLICATED = (silver.PRODUCTS, silver.SALES, silver.DEMOGRAPHICS, silver.LOCATIONS)
 
+_CONFLICT_SCHEMA = (
+    "table_name string, run_time timestamp_ntz, key_value string, "
+    "stored_rows bigint, batch_rows bigint"
+)
+
 
 def _noted_time(version: Version, name: str) -> datetime:
     return datetime.fromisoformat(version.notes[name])
 
 
-def _loaded(spark: SparkSession, feed_dir: str, models: Sequence[SilverModel]) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    in_parallel(spark, lambda model: load_runs(warehouse, feed_dir, model), models)
-    return warehouse
+def _is_incremental(version: Version) -> bool:
+    return "high_water_mark" in version.notes
+
+
+def _loaded(spark: SparkSession, location: str, tables: Sequence[SilverModel]) -> Warehouse:
+    """The warehouse at ``location``, or for feeds a scratch one that was loaded run after run."""
+    models = open_models(spark, location)
+    if isinstance(models, FeedModels):
+        in_parallel(spark, lambda model: load_runs(models.warehouse, location, model), tables)
+    return models.warehouse
 
 
 def load_ledger(warehouse: Warehouse) -> DataFrame:
@@ -49,7 +60,7 @@ def load_ledger(warehouse: Warehouse) -> DataFrame:
         )
         for model in silver.SILVER_MODELS
         for version in model.table(warehouse).versions()
-        if "high_water_mark" in version.notes
+        if _is_incremental(version)
     ]
     return literal_rows(
         warehouse.spark,
@@ -59,29 +70,31 @@ def load_ledger(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def incremental_load_ledger(spark: SparkSession, feed_dir: str) -> DataFrame:
+def incremental_load_ledger(spark: SparkSession, location: str) -> DataFrame:
     """Record each incremental load's high-water mark and the rows it removed, added and left."""
-    return load_ledger(_loaded(spark, feed_dir, silver.SILVER_MODELS))
+    return load_ledger(_loaded(spark, location, silver.SILVER_MODELS))
 
 
-def upsert_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Find the keys on which a strict merge would have refused each load."""
-    warehouse = _loaded(spark, feed_dir, _UNDEDUPLICATED)
-    found = []
-    for model in _UNDEDUPLICATED:
-        table = model.table(warehouse)
-        for before, after in pairwise(table.versions()):
+def _past_conflicts(warehouse: Warehouse, model: SilverModel) -> Iterator[DataFrame]:
+    """For each upsert, its batch held against the version that it was merged into."""
+    table = model.table(warehouse)
+    for before, after in pairwise(table.versions()):
+        if _is_incremental(after):
             batch = table.scan(after.notes["batch"], after.schema)
-            found.append(
-                conflicts(table.read(before), batch, [model.key]).select(
-                    F.lit(model.feed.name).alias("table_name"),
-                    moment(_noted_time(after, "run_time")).alias("run_time"),
-                    F.col(model.key).cast("string").alias("key_value"),
-                    "stored_rows",
-                    "batch_rows",
-                )
+            yield conflicts(table.read(before), batch, [model.key]).select(
+                F.lit(model.feed.name).alias("table_name"),
+                moment(_noted_time(after, "run_time")).alias("run_time"),
+                F.col(model.key).cast("string").alias("key_value"),
+                "stored_rows",
+                "batch_rows",
             )
-    return union_all(found)
+
+
+def upsert_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """Find the keys on which a strict merge would have refused each load."""
+    warehouse = _loaded(spark, location, _UNDEDUPLICATED)
+    found = [rows for model in _UNDEDUPLICATED for rows in _past_conflicts(warehouse, model)]
+    return union_all([literal_rows(spark, [], _CONFLICT_SCHEMA), *found])
 
 
 def late_rows_missed(

@@ -7,17 +7,17 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.jobs import JOBS, STREAMS
+from spokehouse.jobs import JOB_GROUPS, JOBS, STREAMS, Job
 from spokehouse.plans import daily
 from spokehouse.plans.runs import Run
 from spokehouse.session import build_session
 from spokehouse.sources import change_capture, csv_exports, feeds, registration
-from spokehouse.storage.warehouse import Warehouse
+from spokehouse.storage.warehouse import PREFIX_SETTING, Warehouse
 
 CHECKS_FAILED = 3
 ROWS_SHOWN = 100
@@ -29,8 +29,38 @@ def _utc(text: str) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
+# How a job's parameter is read from text, by the type of its default.
+_READERS = {bool: json.loads, int: int, date: date.fromisoformat, datetime: _utc}
+
+
+def _job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, object]:
+    """A job's keyword arguments, from texts like ``cut_off=2025-04-01``."""
+    kinds = {name: type(p.default) for name, p in inspect.signature(job).parameters.items()}
+    readers = {name: _READERS[kind] for name, kind in kinds.items() if kind in _READERS}
+    arguments = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in readers:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}; it has {list(readers)}")
+        arguments[name] = readers[name](text)
+    return arguments
+
+
+def _session(options: Namespace) -> SparkSession:
+    prefix = {PREFIX_SETTING: options.schema_prefix} if options.schema_prefix else {}
+    return build_session(options.master, prefix)
+
+
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(options.master), options.warehouse, options.schema_prefix)
+    return Warehouse(_session(options), options.warehouse)
+
+
+def _change_logs(spark: SparkSession, options: Namespace) -> dict[str, change_capture.ChangeLog]:
+    return {
+        system: change_capture.DatabaseLog(spark, json.loads(file.read_text()), options.time)
+        for system, file in {feeds.CRM: options.crm, feeds.ERP: options.erp}.items()
+        if file
+    }
 
 
 def _show(rows: DataFrame) -> None:
@@ -50,13 +80,8 @@ def load_csv(options: Namespace) -> None:
 
 def sync(options: Namespace) -> None:
     """Capture new changes from the source databases into a feed directory."""
-    spark = build_session(options.master)
-    logs = {
-        system: change_capture.DatabaseLog(spark, json.loads(file.read_text()), options.time)
-        for system, file in {feeds.CRM: options.crm, feeds.ERP: options.erp}.items()
-        if file
-    }
-    change_capture.sync_sources(spark, logs, options.feeds)
+    spark = _session(options)
+    change_capture.sync_sources(spark, _change_logs(spark, options), options.feeds)
     _show(change_capture.sync_history(spark, options.feeds).orderBy("sync_no", ascending=False))
 
 
@@ -66,9 +91,12 @@ def register(options: Namespace) -> None:
 
 
 def run_daily(options: Namespace) -> int | None:
-    """Run silver, gold, the snapshot and the checks; resume a run by repeating its time."""
+    """Sync, then run silver, gold, the snapshot and the checks; to resume, repeat the time."""
     warehouse, run = _warehouse(options), Run(options.time)
-    daily.run_daily(warehouse, options.feeds, run, options.stages, options.full_refresh)
+    logs = _change_logs(warehouse.spark, options)
+    daily.run_daily(
+        warehouse, options.feeds, run, options.stages, logs=logs, full_refresh=options.full_refresh
+    )
     if "checks" not in options.stages:
         return None
     summary = daily.run_summary(warehouse, run)
@@ -83,7 +111,9 @@ def follow(options: Namespace) -> None:
 
 def run_job(options: Namespace) -> None:
     """Run one of the ready-made jobs, and show or write its result."""
-    result = JOBS[options.job](build_session(options.master), options.location)
+    job = JOBS[options.job]
+    arguments = _job_arguments(job, options.parameters)
+    result = job(_session(options), options.location, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -92,9 +122,11 @@ def run_job(options: Namespace) -> None:
 
 def list_jobs(options: Namespace) -> None:
     """List the ready-made jobs. Those with a * also run on a warehouse."""
-    for name, job in JOBS.items():
-        mark = "*" if "location" in inspect.signature(job).parameters else " "
-        print(f"{name:30}{mark} {_summary(job)}")
+    for title, group in JOB_GROUPS.items():
+        print(title)
+        for job in group:
+            mark = "*" if "location" in inspect.signature(job).parameters else " "
+            print(f"  {job.__name__:30}{mark} {_summary(job)}")
 
 
 def query(options: Namespace) -> None:
@@ -114,7 +146,7 @@ def list_superseded(options: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("spokehouse", description="Build and query the retail warehouse.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    parser.add_argument("--schema-prefix", default="", help="put before the catalog's schema names")
+    parser.add_argument("--schema-prefix", help="put before the catalog's schema names")
     commands = parser.add_subparsers(required=True, metavar="command")
     now = datetime.now(UTC).isoformat(timespec="seconds")
 
@@ -128,16 +160,18 @@ def build_parser() -> ArgumentParser:
 
     command("load-csv", load_csv, "folder", "warehouse")
     syncing = command("sync", sync, "feeds")
-    syncing.add_argument("--crm", type=Path, help="JSON file with the CRM's JDBC options")
-    syncing.add_argument("--erp", type=Path, help="JSON file with the ERP's JDBC options")
-    syncing.add_argument("--time", type=_utc, default=now, help="the sync's time; by default now")
     command("register", register, "feeds", "warehouse")
     nightly = command("daily", run_daily, "feeds", "warehouse")
-    nightly.add_argument("--time", type=_utc, default=now, help="the run's time; by default now")
+    for own in (syncing, nightly):
+        own.add_argument("--crm", type=Path, help="JSON file with the CRM's JDBC options")
+        own.add_argument("--erp", type=Path, help="JSON file with the ERP's JDBC options")
+        own.add_argument("--time", type=_utc, default=now, help="the run's time; by default now")
     nightly.add_argument("--stages", nargs="+", choices=daily.STAGES, default=daily.STAGES)
     nightly.add_argument("--full-refresh", action="store_true", help="rebuild silver from all rows")
     command("follow", follow, "stream", "feeds", "warehouse")
-    command("run", run_job, "job", "location").add_argument("--output", help="a new Parquet folder")
+    running = command("run", run_job, "job", "location")
+    running.add_argument("parameters", nargs="*", metavar="name=value")
+    running.add_argument("--output", help="a new Parquet folder")
     command("jobs", list_jobs)
     command("sql", query, "warehouse", "statement")
     command("superseded", list_superseded, "warehouse")

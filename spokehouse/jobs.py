@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.audits import bronze, identity, keys, loads, reconciliation
+from spokehouse.audits import bronze, delivery, identity, keys, loads, reconciliation
 from spokehouse.audits import sales as sales_audits
 from spokehouse.learning import customers as customer_models
 from spokehouse.learning import products as product_models
@@ -20,6 +20,7 @@ from spokehouse.plans import (
     backfill,
     daily,
     incremental,
+    order_status,
     quality,
     refresh,
     replica,
@@ -38,100 +39,126 @@ from spokehouse.streaming import sales as sales_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_ALL: tuple[Job, ...] = (
-    csv_exports.csv_source_load,
-    change_capture.source_database_sync,
-    registration.bronze_register_tables,
-    csv_exports.csv_sales_typed_load,
-    refresh.silver_customer_info,
-    refresh.silver_product_info,
-    refresh.silver_sales_info,
-    refresh.silver_erp_cust,
-    refresh.silver_erp_loc,
-    refresh.silver_erp_px_cat,
-    incremental.silver_customer_incremental,
-    incremental.silver_product_incremental,
-    incremental.silver_sales_incremental,
-    incremental.silver_erp_cust_incremental,
-    incremental.silver_erp_loc_incremental,
-    incremental.silver_erp_px_cat_incremental,
-    star.current_order_lines,
-    incremental.product_versions_incremental,
-    replica.sales_apply_changes,
-    summaries.monthly_revenue_incremental,
-    star.dim_customers,
-    star.dim_products,
-    star.fact_orders,
-    snapshot.dim_customers_snapshot,
-    quality.quality_report,
-    daily.daily_run,
-    daily.daily_run_restart,
-    star.fact_orders_preview,
-    snapshot.snapshot_hard_deletes,
-    backfill.customer_history_backfill,
-    snapshot.customers_as_of,
-    snapshot.orders_point_in_time,
-    stable_keys.stable_customer_keys,
-    quality.quality_failing_values,
-    landing.bronze_feed_landing,
-    customer_streams.stream_customer_changes,
-    sales_streams.stream_sales_upsert,
-    landing.stream_sales_dedup,
-    sales_streams.stream_daily_revenue,
-    customer_streams.stream_country_history,
-    sales_streams.stream_orders_enriched,
-    sales_streams.stream_quality_windows,
-    customer_streams.stream_crm_erp_match,
-    loads.incremental_load_ledger,
-    loads.late_rows_missed,
-    loads.upsert_conflicts,
-    loads.incremental_full_drift,
-    keys.join_fanout_audit,
-    keys.late_arriving_customers,
-    bronze.feed_volume_monitor,
-    reconciliation.revenue_reconciliation,
-    reconciliation.csv_feed_reconciliation,
-    keys.orphan_references,
-    keys.fact_match_rates,
-    bronze.unmapped_codes,
-    sales_audits.sales_repair_audit,
-    sales_audits.sales_quarantine,
-    bronze.bronze_column_profile,
-    reconciliation.crm_erp_reconciliation,
-    bronze.product_interval_audit,
-    sales_audits.unit_price_outliers,
-    identity.customer_near_duplicates,
-    identity.customer_identity_clusters,
-    keys.heavy_join_keys,
-    product_reports.orders_cost_at_order_date,
-    customer_reports.country_moves,
-    revenue.revenue_as_was_as_is,
-    revenue.sales_cube,
-    revenue.monthly_revenue_trend,
-    product_reports.top_products_by_category,
-    customer_reports.customer_report,
-    product_reports.product_abc_report,
-    product_reports.gross_margin_by_category,
-    revenue.revenue_by_demographics,
-    shipping.shipping_performance,
-    customer_reports.customer_order_sequence,
-    customer_reports.customer_rfm_scores,
-    customer_reports.cohort_retention,
-    customer_reports.rolling_active_customers,
-    affinity.products_bought_together,
-    affinity.frequent_product_bundles,
-    affinity.product_copurchase_rank,
-    estimates.approx_distinct_buyers,
-    estimates.approx_order_value_quantiles,
-    customer_models.customer_segments,
-    customer_models.repeat_purchase_model,
-    shipments.late_shipment_model,
-    recommendations.product_recommendations,
-    product_models.product_demand_forecast,
-    product_models.product_line_imputation,
-)
+JOB_GROUPS: dict[str, tuple[Job, ...]] = {
+    "Getting data into the lake": (
+        csv_exports.csv_source_load,
+        csv_exports.csv_sales_typed_load,
+        change_capture.source_database_sync,
+        landing.bronze_feed_landing,
+        registration.bronze_register_tables,
+    ),
+    "Silver, in full": (
+        refresh.silver_customer_info,
+        refresh.silver_product_info,
+        refresh.silver_sales_info,
+        refresh.silver_erp_cust,
+        refresh.silver_erp_loc,
+        refresh.silver_erp_px_cat,
+        star.current_order_lines,
+    ),
+    "Incremental loads": (
+        incremental.silver_customer_incremental,
+        incremental.silver_product_incremental,
+        incremental.silver_sales_incremental,
+        incremental.silver_erp_cust_incremental,
+        incremental.silver_erp_loc_incremental,
+        incremental.silver_erp_px_cat_incremental,
+        incremental.silver_erp_loc_latest,
+        incremental.product_versions_incremental,
+        replica.sales_apply_changes,
+        summaries.monthly_revenue_incremental,
+    ),
+    "Gold": (
+        star.dim_customers,
+        star.dim_products,
+        star.fact_orders,
+        star.fact_orders_preview,
+        order_status.fact_order_status,
+        stable_keys.stable_customer_keys,
+    ),
+    "Customer history": (
+        snapshot.dim_customers_snapshot,
+        snapshot.snapshot_hard_deletes,
+        snapshot.customers_as_of,
+        snapshot.customer_attribute_changes,
+        snapshot.orders_point_in_time,
+        backfill.customer_history_backfill,
+    ),
+    "The daily job and its checks": (
+        daily.daily_run,
+        daily.daily_run_restart,
+        quality.quality_report,
+        quality.quality_failing_values,
+    ),
+    "Streams": (
+        landing.stream_sales_dedup,
+        sales_streams.stream_sales_upsert,
+        sales_streams.stream_daily_revenue,
+        sales_streams.stream_orders_enriched,
+        sales_streams.stream_quality_windows,
+        customer_streams.stream_customer_changes,
+        customer_streams.stream_country_history,
+        customer_streams.stream_crm_erp_match,
+    ),
+    "Audits": (
+        delivery.feed_freshness,
+        delivery.feed_volume_monitor,
+        delivery.feed_repeat_audit,
+        delivery.master_data_drift,
+        bronze.bronze_column_profile,
+        bronze.unmapped_codes,
+        bronze.product_interval_audit,
+        loads.incremental_load_ledger,
+        loads.late_rows_missed,
+        loads.upsert_conflicts,
+        loads.incremental_full_drift,
+        keys.join_fanout_audit,
+        keys.orphan_references,
+        keys.fact_match_rates,
+        keys.late_arriving_customers,
+        keys.heavy_join_keys,
+        reconciliation.revenue_reconciliation,
+        reconciliation.csv_feed_reconciliation,
+        reconciliation.crm_erp_reconciliation,
+        sales_audits.sales_repair_audit,
+        sales_audits.sales_quarantine,
+        sales_audits.unit_price_outliers,
+        identity.customer_near_duplicates,
+        identity.customer_identity_clusters,
+    ),
+    "Reports": (
+        revenue.sales_cube,
+        revenue.monthly_revenue_trend,
+        revenue.revenue_by_demographics,
+        revenue.revenue_as_was_as_is,
+        shipping.shipping_performance,
+        product_reports.orders_cost_at_order_date,
+        product_reports.gross_margin_by_category,
+        product_reports.top_products_by_category,
+        product_reports.product_abc_report,
+        customer_reports.customer_report,
+        customer_reports.customer_order_sequence,
+        customer_reports.customer_rfm_scores,
+        customer_reports.cohort_retention,
+        customer_reports.rolling_active_customers,
+        customer_reports.country_moves,
+        affinity.products_bought_together,
+        affinity.frequent_product_bundles,
+        affinity.product_copurchase_rank,
+        estimates.approx_distinct_buyers,
+        estimates.approx_order_value_quantiles,
+    ),
+    "Learned models": (
+        customer_models.customer_segments,
+        customer_models.repeat_purchase_model,
+        shipments.late_shipment_model,
+        recommendations.product_recommendations,
+        product_models.product_demand_forecast,
+        product_models.product_line_imputation,
+    ),
+}
 
-JOBS = {job.__name__: job for job in _ALL}
+JOBS = {job.__name__: job for group in JOB_GROUPS.values() for job in group}
 
 # Each takes a warehouse and a feed directory, and catches up with the files that have arrived.
 STREAMS = {

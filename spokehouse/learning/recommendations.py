@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import day
@@ -29,18 +29,24 @@ MIN_SCORE = 0.015
 SHRINKAGE = 30
 
 
+def _points(score: Column) -> Column:
+    """A score as a whole number, so that ties do not depend on the order of the additions."""
+    return F.floor(score * 1e9).alias("points")
+
+
 def _neighbours(purchases: DataFrame) -> DataFrame:
-    """For each ``bought`` product, the products often bought around it, with a ``score``."""
+    """For each ``bought`` product, the products often bought around it, with their ``points``."""
     ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT)).alias("place")
     earlier = purchases.select("customer_id", F.col("product_number").alias("bought"), ahead)
-    pairs = earlier.join(purchases, ["customer_id", "place"]).select("bought", "product_number")
-    both_ways = pairs.unionByName(pairs.toDF("product_number", "bought"))
-    together = materialize(both_ways.groupBy("bought", "product_number").count())
+    pairs = earlier.join(purchases.hint("merge"), ["customer_id", "place"])
+    ends = ["bought", "product_number"]
+    one_way = materialize(pairs.groupBy(F.least(*ends), F.greatest(*ends)).count())
+    together = one_way.toDF(*ends, "count").unionByName(one_way.toDF(*reversed(ends), "count"))
 
     evidence = together.groupBy("bought").agg(F.sum("count").alias("evidence"))
-    score = ((F.col("count") - 0.5) / (F.col("evidence") + SHRINKAGE)).alias("score")
-    scored = lookup_join(together, evidence, ["bought"]).select("bought", "product_number", score)
-    return scored.filter(F.col("score") >= MIN_SCORE)
+    score = (F.col("count") - 0.5) / (F.col("evidence") + SHRINKAGE)
+    strong = lookup_join(together, evidence, ["bought"], "inner", also=score >= MIN_SCORE)
+    return strong.select(*ends, _points(score))
 
 
 def _popular_choices(purchases: DataFrame, offers: int) -> DataFrame:
@@ -55,7 +61,7 @@ def _popular_choices(purchases: DataFrame, offers: int) -> DataFrame:
     wanted = purchases.select("customer_id", F.explode(ranks).alias("rank"))
     share = F.col("count") / max(purchases.count(), 1)
     choices = lookup_join(wanted, ranking, ["rank"], "inner")
-    return choices.select("customer_id", "product_number", share.alias("score"))
+    return choices.select("customer_id", "product_number", _points(share))
 
 
 def recommend(history: DataFrame, offers: int) -> DataFrame:
@@ -66,18 +72,17 @@ def recommend(history: DataFrame, offers: int) -> DataFrame:
     key = ["customer_id", "product_number"]
     firsts = history.groupBy(*key).agg(F.min("order_date").alias("first_bought"))
     order = ["first_bought", "product_number"]
-    purchases = materialize(running(firsts, ["customer_id"], order, totals={"place": F.lit(1)}))
+    numbered = running(firsts, ["customer_id"], order, totals={"place": F.lit(1)})
+    purchases = materialize(numbered.drop("first_bought"))
 
     owned = purchases.select("customer_id", F.col("product_number").alias("bought"))
     related = lookup_join(owned, _neighbours(purchases), ["bought"], "inner").drop("bought")
     candidates = related.unionByName(_popular_choices(purchases, offers))
-    # Summed as decimals, so that ties do not depend on the order of the additions.
-    score = F.sum(F.col("score").cast("decimal(8, 7)")).alias("score")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_number")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("points"), "product_number")
     return (
         candidates.groupBy(*key)
-        .agg(score)
-        .join(purchases, key, "left_anti")
+        .agg(F.sum("points").alias("points"))
+        .join(purchases.hint("merge"), key, "left_anti")
         .withColumn("offer_rank", F.row_number().over(best_first))
         .filter(F.col("offer_rank") <= offers)
         .select("customer_id", "offer_rank", "product_number")

@@ -24,8 +24,9 @@ def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows in each frame, all counted by one query."""
-    labels = labelled_union({name: rows.select() for name, rows in frames.items()}, "name")
-    return dict.fromkeys(frames, 0) | dict(labels.groupBy("name").count().collect())
+    numbered = (rows.selectExpr(f"{place} AS place") for place, rows in enumerate(frames.values()))
+    counts = dict(union_all(numbered).groupBy("place").count().collect())
+    return {name: counts.get(place, 0) for place, name in enumerate(frames)}
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -35,6 +36,6 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def literal_array(numbers: Sequence[float], element_type: str) -> Column:
+def literal_array(values: Sequence[float | str], element_type: str) -> Column:
     """A constant array. ``F.lit`` would make one call to the JVM for each of its elements."""
-    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

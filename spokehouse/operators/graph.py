@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import by_size, lookup_join
-from spokehouse.storage.scratch import materialize
+from spokehouse.storage.scratch import materialize, materialize_as_parquet
 
 # The passes between two checkpoints form one query, in which they share their shuffles.
 PASSES_PER_CHECKPOINT = 4
@@ -69,7 +69,7 @@ def pagerank(hops: Sequence[DataFrame], iterations: int, damping: float) -> Data
         return lookup_join(hop, by_size(values, most_values * _NODE_BYTES), ["source"], "inner")
 
     share = (F.col("weight") / F.col("outgoing")).alias("weight")
-    shares = materialize(looked_up(hops[0], outgoing).select("source", "target", share))
+    shares = materialize_as_parquet(looked_up(hops[0], outgoing).select("source", "target", share))
     received = F.sum(F.col("score") * F.col("weight"))
     scores = outgoing.select("source", F.lit(1 / node_count).alias("score"))
     for done in range(1, iterations + 1):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +47,9 @@ def lookup_join(
 
     Spark splits a skewed partition over many tasks only where both sides come straight from a
     shuffle and nothing downstream counts on the join's partitioning. A lookup side that was just
-    grouped by the key silently turns that off. Comparing a hash of the key as well changes no
-    result, but gives the join a partitioning of its own. There is no broadcast hint: Spark
-    broadcasts the lookup side only if its size is below the session's threshold.
+    grouped by the key silently turns that off. Mixing a seed into the keys changes no result,
+    but gives the join a partitioning of its own. There is no broadcast hint: Spark broadcasts
+    the lookup side only if its size is below the session's threshold.
 
     ``on`` lists the key columns, or maps those of ``rows`` to those of ``lookup``; the lookup's
     are dropped. ``also`` is a further condition. With ``strict`` the join raises
@@ -58,18 +58,14 @@ def lookup_join(
     keys = _key_pairs(on)
     if strict and not fan_out(rows, lookup, keys).isEmpty():
         raise FanOutError(f"the lookup side repeats values of {', '.join(keys.values())}")
-    for mine, theirs in keys.items():
-        fields = rows.schema[mine], lookup.schema[theirs]
-        types = {field.dataType.simpleString() for field in fields}
-        if len(types) > 1:
-            raise TypeError(f"join keys {mine} and {theirs} differ in type: {sorted(types)}")
+    types, lookup_types = _types(rows, keys), _types(lookup, keys.values())
+    if types != lookup_types:
+        raise TypeError(f"the join keys {keys} differ in type: {types} and {lookup_types}")
 
     hidden = {theirs: f"_lookup_{theirs}" for theirs in keys.values()}
-    left = [F.col(name) for name in keys]
-    right = [F.col(name) for name in hidden.values()]
-    seed = F.lit(zlib.crc32(",".join([how, *lookup.columns]).encode()))
+    seed = zlib.crc32(",".join([how, *lookup.columns]).encode())
+    left, right = _seeded(keys, types, seed), _seeded(hidden.values(), types, seed)
     conditions = [a.eqNullSafe(b) if null_safe else a == b for a, b in zip(left, right)]
-    conditions.append(F.hash(seed, *left) == F.hash(seed, *right))
     if also is not None:
         conditions.append(also)
     return rows.join(lookup.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
@@ -146,3 +142,19 @@ def _bucket(time: Column) -> Column:
 
 def _key_pairs(on: JoinKeys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+
+
+def _types(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    return [rows.schema[name].dataType.simpleString() for name in names]
+
+
+def _seeded(names: Iterable[str], types: Sequence[str], seed: int) -> list[Column]:
+    """Expressions that are equal exactly where the key columns are, but partition differently.
+
+    A lone bigint stays one, as Spark has a faster hash table and sort for it. Other keys get a
+    hash in front, which also sorts faster than texts that all begin alike.
+    """
+    columns = [F.col(name) for name in names]
+    if types == ["bigint"]:
+        return [columns[0].bitwiseXOR(seed)]
+    return [F.hash(F.lit(seed), *columns), *columns]

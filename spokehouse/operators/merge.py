@@ -95,19 +95,26 @@ def upsert(
     kept = table.stage(not_matching(touched.rows, scope, keys)) if touched.folders else []
     folders = touched.other_folders + kept + added
     if notes is not None:
-        before = table.scan(touched.other_folders + touched.folders, batch.schema)
-        figures = _load_figures(before, batch, table.scan(folders, batch.schema))
-        notes = {**notes, **figures, "batch": added}
+        notes = {**notes, **_load_figures(table, touched, kept, batch), "batch": added}
     table.commit(touched.base, folders, batch.schema, batch_id, notes)
 
 
-def _load_figures(before: DataFrame, batch: DataFrame, after: DataFrame) -> dict[str, int]:
-    """What a load did. All three frames are stored, so Parquet footers give their sizes."""
-    rows = row_counts({"before": before, "batch": batch, "after": after})
+def _load_figures(
+    table: Table, touched: _Touched, kept: Sequence[str], batch: DataFrame
+) -> dict[str, int]:
+    """What a load did. All of these rows are stored, so they are counted without being read."""
+    rows = row_counts(
+        {
+            "touched": touched.rows,
+            "kept": table.scan(kept, batch.schema),
+            "untouched": table.scan(touched.other_folders, batch.schema),
+            "batch": batch,
+        }
+    )
     return {
-        "rows_removed": rows["before"] + rows["batch"] - rows["after"],
+        "rows_removed": rows["touched"] - rows["kept"],
         "rows_inserted": rows["batch"],
-        "rows_stored": rows["after"],
+        "rows_stored": rows["untouched"] + rows["kept"] + rows["batch"],
     }
 
 

@@ -7,6 +7,7 @@ for good. ``audits.loads`` measures that loss, and the streaming jobs do not suf
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +49,15 @@ def load_increment(
 
 
 def load_runs(
-    warehouse: Warehouse, feed_dir: str, model: SilverModel, runs: Sequence[Run] = RUN_HISTORY
+    warehouse: Warehouse,
+    feed_dir: str,
+    model: SilverModel,
+    runs: Sequence[Run] = RUN_HISTORY,
+    strict: bool = False,
 ) -> Table:
     """Load a silver table run after run."""
     for run in runs:
-        load_increment(warehouse, feed_dir, model, run)
+        load_increment(warehouse, feed_dir, model, run, strict)
     return model.table(warehouse)
 
 
@@ -109,6 +114,12 @@ def silver_erp_loc_incremental(spark: SparkSession, feed_dir: str) -> DataFrame:
     return load_runs(Warehouse.scratch(spark), feed_dir, silver.LOCATIONS).read()
 
 
+def silver_erp_loc_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load only each customer's latest location, so that strict merges and plain joins are safe."""
+    model = replace(silver.LOCATIONS, name="silver_erp_loc_latest", latest_only=True)
+    return load_runs(Warehouse.scratch(spark), feed_dir, model, strict=True).read()
+
+
 def silver_erp_px_cat_incremental(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load product categories run after run, by category id."""
     return load_runs(Warehouse.scratch(spark), feed_dir, silver.CATEGORIES).read()

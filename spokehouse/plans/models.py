@@ -10,7 +10,7 @@ from spokehouse.operators.joins import lookup_join
 from spokehouse.plans import gold, silver
 from spokehouse.plans.runs import LATEST_RUN, Run
 from spokehouse.plans.silver import SilverModel
-from spokehouse.session import in_parallel
+from spokehouse.session import side_by_side
 from spokehouse.sources.feeds import Feed, read_feed
 from spokehouse.storage.files import Folder
 from spokehouse.storage.warehouse import GOLD, SILVER, Warehouse
@@ -51,7 +51,7 @@ class Models(ABC):
 
     def dimensions(self) -> list[DataFrame]:
         """The customer and the product dimension, fetched side by side."""
-        return in_parallel(self.spark, lambda get: get(), [self.dim_customers, self.dim_products])
+        return side_by_side(self.spark, self.dim_customers, self.dim_products)
 
     def current_lines(self) -> DataFrame:
         return gold.current_lines(self.silver(silver.SALES))

@@ -149,19 +149,25 @@ def clean_categories(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SilverModel:
-    """A silver table: its feed, the key by which it is upserted, and its cleaning."""
+    """A silver table: its feed, the key by which it is upserted, and its cleaning.
+
+    With ``latest_only``, only the last synced of a key's cleaned rows is kept.
+    """
 
     name: str
     feed: Feed
     key: str
     clean: Callable[..., DataFrame]
     needs_run_date: bool = False
+    latest_only: bool = False
     part_by: str | None = None
 
     def build(self, bronze: DataFrame, run_time: datetime) -> DataFrame:
         """Clean bronze rows and stamp them with the run's time."""
         rows = in_range(bronze)
         cleaned = self.clean(rows, run_time.date()) if self.needs_run_date else self.clean(rows)
+        if self.latest_only:
+            cleaned = latest_per_key(cleaned, [self.key], SYNC_ORDER)
         return cleaned.withColumn("dwh_create_date", moment(run_time))
 
     def table(self, warehouse: Warehouse) -> Table:

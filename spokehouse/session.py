@@ -49,3 +49,8 @@ def in_parallel(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in started]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Like :func:`in_parallel`, for jobs that differ."""
+    return in_parallel(spark, lambda job: job(), jobs)

@@ -132,8 +132,13 @@ def read_feed_after(spark: SparkSession, feed_dir: str, feed: Feed, mark: dateti
 
 
 def stream_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
-    """A feed as a stream of its files, each taken once however old its rows are."""
-    return spark.readStream.schema(feed.schema).parquet(feed.path(feed_dir))
+    """A feed as a stream of its files, each taken once however late it comes.
+
+    By default Spark ignores a file that was written a week before the newest one, as a file that
+    is moved into the lake late would be.
+    """
+    reader = spark.readStream.schema(feed.schema).option("maxFileAge", "36500d")
+    return reader.parquet(feed.path(feed_dir))
 
 
 def require_feeds(spark: SparkSession, feed_dir: str) -> None:

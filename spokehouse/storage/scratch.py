@@ -34,3 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_parquet(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but slower to write and faster to scan over and over."""
+    folder = scratch_dir(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

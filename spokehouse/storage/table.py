@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -21,6 +22,8 @@ from spokehouse.storage.files import Folder
 
 PART = "part"
 
+_RECORD_NAME = "{:010d}.json"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -55,15 +58,15 @@ class Table:
         self._records = Folder(spark, f"{path}/_versions")
 
     def current(self) -> Version | None:
-        names = self._records.names()
-        return self._version(names[-1]) if names else None
+        number = self._last_number()
+        return self._version(number) if number else None
 
     def versions(self) -> list[Version]:
         """Every state that the table has had, oldest first."""
-        return [self._version(name) for name in self._records.names()]
+        return [self._version(number) for number in range(1, self._last_number() + 1)]
 
     def exists(self) -> bool:
-        return bool(self._records.names())
+        return self._has_version(1)
 
     def has_applied(self, batch_id: int | None) -> bool:
         """Whether this batch, or a later one, is already in the table."""
@@ -120,7 +123,7 @@ class Table:
             "notes": dict(notes or {}),
         }
         number = base.number + 1 if base else 1
-        self._records.create_text(f"{number:010d}.json", json.dumps(record))
+        self._records.create_text(_RECORD_NAME.format(number), json.dumps(record))
         self.publish()
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -141,7 +144,8 @@ class Table:
         if version is None:
             return
         if version.folders:
-            query = f"SELECT * FROM parquet.`{self.path}/{{{','.join(version.folders)}}}`"
+            pattern = self.path + "/{" + ",".join(version.folders) + "}"
+            query = f"SELECT * FROM parquet.`{pattern.replace('`', '``')}`"
         else:
             columns = self.read(version).dtypes
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns)
@@ -158,7 +162,18 @@ class Table:
         unused = {folder for version in versions for folder in version.folders} - live
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
-    def _version(self, name: str) -> Version:
-        record = json.loads(self._records.read_text(name))
+    def _has_version(self, number: int) -> bool:
+        return self._records.holds(_RECORD_NAME.format(number))
+
+    def _last_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        in_doubt = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(in_doubt, True, key=lambda n: not self._has_version(n))
+
+    def _version(self, number: int) -> Version:
+        record = json.loads(self._records.read_text(_RECORD_NAME.format(number)))
         record["schema"] = StructType.fromJson(record["schema"])
-        return Version(number=int(name.removesuffix(".json")), **record)
+        return Version(number=number, **record)

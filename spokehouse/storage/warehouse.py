@@ -15,6 +15,8 @@ from spokehouse.storage.table import Table
 SOURCE, BRONZE, SILVER, GOLD, AUDIT = "source", "bronze", "silver", "gold", "audit"
 DEFAULT_LAYER = SILVER
 
+PREFIX_SETTING = "spark.spokehouse.schemaPrefix"
+
 
 def plain_name(name: str) -> str:
     """Return ``name`` if it is safe both as a folder name and as a SQL identifier."""
@@ -28,9 +30,15 @@ def _sql_text(text: str) -> str:
 
 
 class Warehouse:
-    """The tables under ``root``. ``schema_prefix`` keeps environments apart in one catalog."""
+    """The tables under ``root``.
+
+    ``schema_prefix`` keeps environments apart in one catalog. It defaults to the session's
+    ``spark.spokehouse.schemaPrefix``, or to none.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema_prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, schema_prefix: str | None = None):
+        if schema_prefix is None:
+            schema_prefix = spark.conf.get(PREFIX_SETTING, "")
         self.spark = spark
         self.root = Folder(spark, root).uri
         self.schema_prefix = schema_prefix

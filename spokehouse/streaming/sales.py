@@ -15,7 +15,9 @@ from spokehouse.operators.merge import merge
 from spokehouse.plans import gold, silver
 from spokehouse.plans.models import FeedModels, StoredModels
 from spokehouse.plans.summaries import DAILY_REVENUE, OrderSummary
+from spokehouse.session import in_parallel
 from spokehouse.sources.feeds import INSERT, SALES_FEED, is_operation, stream_feed
+from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import AUDIT, GOLD, SILVER, Warehouse
 from spokehouse.streaming.replay import replay
 from spokehouse.streaming.sinks import checkpoint_of, drain_into, drain_to_folder
@@ -33,10 +35,12 @@ def follow_order_lines(warehouse: Warehouse, inbox: str) -> DataFrame:
     table = warehouse.table(SILVER, name, silver.BY_EXTRACTION_QUARTER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge(table, batch, ["sales_order_id"], gold.current_lines, batch_id)
+        # Cleaned here rather than in the stream, so that a pass over the keys alone skips it.
+        lines = silver.clean_sales(silver.in_range(batch))
+        merge(table, lines, ["sales_order_id"], gold.current_lines, batch_id)
 
-    lines = silver.clean_sales(silver.in_range(stream_feed(warehouse.spark, inbox, SALES_FEED)))
-    drain_into(lines, apply, checkpoint_of(warehouse, name))
+    sales = stream_feed(warehouse.spark, inbox, SALES_FEED)
+    drain_into(sales, apply, checkpoint_of(warehouse, name))
     return table.read()
 
 
