@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from spokehouse.sources.feeds import FEEDS
+from spokehouse.specifications import specification
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -33,6 +34,11 @@ def sql_rows(feed_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def specified_rows(feed_dir: str, sql: str) -> list[tuple]:
+    """Run a query that reads specifications, such as ``fact_orders``, as if they were tables."""
+    return sql_rows(feed_dir, specification("asked", {"asked": sql}))
+
+
 def _sort_key(row: Sequence) -> list[str]:
     return [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row]
 

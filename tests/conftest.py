@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import uuid
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,17 +11,25 @@ import pytest
 from spokehouse.session import build_session
 from spokehouse.storage.warehouse import Warehouse
 from tests.feeds import odd_feeds, write_feeds
+from tests.running import LIKE_A_CLUSTER, new_warehouse
+
+# Tiny jobs gain nothing from the optimising compiler, and start a process for each file written.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session that retries a failed task once."""
     settings = {
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -43,7 +51,7 @@ def medium_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    return write_feeds(tmp_path_factory.mktemp("odd"), **odd_feeds(seed=1))
+    return write_feeds(tmp_path_factory.mktemp("odd"), **odd_feeds())
 
 
 @pytest.fixture(scope="session")
@@ -53,31 +61,27 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    """An empty warehouse with catalog schemas of its own."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), f"t{uuid.uuid4().hex[:8]}_")
+    return new_warehouse(spark, tmp_path)
 
 
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
-    before = {}
+    before, changed = spark.conf.getAll, set()
 
     def apply(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            changed.add(name)
             spark.conf.set(name, value)
 
     yield apply
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    for name in changed:
+        if name in before:
+            spark.conf.set(name, before[name])
+        else:
+            spark.conf.unset(name)
 
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Plan a few rows as if they were many: several partitions, and no automatic broadcast."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(LIKE_A_CLUSTER)

@@ -175,7 +175,7 @@ def _odd_export(feed: Feed, number: int, rows: list[dict], chance: random.Random
     return [file | {"line_no": line_no, "line_text": line} for line_no, line in lines]
 
 
-def odd_feeds(seed: int) -> dict[str, list[dict]]:
+def odd_feeds(seed: int = 1) -> dict[str, list[dict]]:
     """A few hundred rows per table, with every kind of defect that the sources can have."""
     chance = random.Random(seed)
     tables = {"csv_lines": []}
