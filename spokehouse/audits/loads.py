@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,13 @@ def _is_incremental(version: Version) -> bool:
     return "high_water_mark" in version.notes
 
 
-def _loaded(spark: SparkSession, location: str, tables: Sequence[SilverModel]) -> Warehouse:
+def _loaded(
+    spark: SparkSession, location: str, tables: Sequence[SilverModel], strict: bool = False
+) -> Warehouse:
     """The warehouse at ``location``, or for feeds a scratch one that was loaded run after run."""
     models = open_models(spark, location)
     if isinstance(models, FeedModels):
-        in_parallel(spark, lambda model: load_runs(models.warehouse, location, model), tables)
+        in_parallel(spark, partial(load_runs, models.warehouse, location, strict=strict), tables)
     return models.warehouse
 
 
@@ -90,9 +93,12 @@ def _past_conflicts(warehouse: Warehouse, model: SilverModel) -> Iterator[DataFr
             )
 
 
-def upsert_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    """Find the keys on which a strict merge would have refused each load."""
-    warehouse = _loaded(spark, location, _UNDEDUPLICATED)
+def upsert_conflicts(spark: SparkSession, location: str, strict: bool = False) -> DataFrame:
+    """Find the keys on which a strict merge would have refused each load.
+
+    With ``strict``, loading feeds does stop at the first such batch, before it changes the table.
+    """
+    warehouse = _loaded(spark, location, _UNDEDUPLICATED, strict)
     found = [rows for model in _UNDEDUPLICATED for rows in _past_conflicts(warehouse, model)]
     return union_all([literal_rows(spark, [], _CONFLICT_SCHEMA), *found])
 

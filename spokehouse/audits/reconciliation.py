@@ -21,7 +21,7 @@ from spokehouse.sources.feeds import FEEDS, SALES_FEED, Feed, read_feed
 def _as_recorded(raw_sales: DataFrame) -> DataFrame:
     return raw_sales.select(
         F.col("sls_ord_num").alias("order_id"),
-        parse_int_date(F.col("sls_order_dt")).alias("order_date"),
+        parse_int_date("sls_order_dt").alias("order_date"),
         whole_units(F.col("sls_sales")).alias("total_amount"),
     )
 

@@ -31,15 +31,16 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def parse_int_date(number: Column) -> Column:
-    """An eight-digit number that is a valid ``yyyyMMdd``, as a date.
+def parse_int_date(column_name: str) -> Column:
+    """A column of eight-digit numbers as dates, null unless they are a valid ``yyyyMMdd``.
 
-    Arithmetic is several times faster here than printing the number and parsing the text.
+    Integer arithmetic is several times faster than printing the number and parsing the text.
+    Without ``BETWEEN`` or an outer condition, Spark generates it once and in a method of its own,
+    which keeps the cleaning of a whole order line small enough for the JVM to compile.
     """
-    month_and_day = number % 10_000
-    year, month, day = (
-        part.cast("int") for part in (number / 10_000, month_and_day / 100, number % 100)
-    )
-    counted = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
-    has_month = number.between(10_000_000, 99_999_999) & month_and_day.between(101, 1231)
-    return F.when(has_month, F.when(F.dayofmonth(counted) == day, counted))
+    number = f"`{column_name}`"
+    year, month, day = f"{number} div 10000", f"{number} div 100 % 100", f"INT({number} % 100)"
+    has_month = f"{number} >= 10000000 AND {number} <= 99999999 AND {month} >= 1 AND {month} <= 12"
+    counted = f"date_add(make_date(IF({has_month}, {year}, NULL), {month}, 1), {day} - 1)"
+    # A day that the month lacks runs over into another month; adding null then blanks the date.
+    return F.expr(f"date_add({counted}, IF(day({counted}) = {day}, 0, NULL))")

@@ -6,20 +6,25 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.measures import total
 from spokehouse.operators.frames import literal_array
+from spokehouse.storage.scratch import materialize
 
 
 def learn_probability(training: DataFrame, label: str) -> Column:
     """The probability of a boolean label given a row's ``features``, by logistic regression.
 
-    Training data that lacks one of the outcomes cannot tell rows apart, and gives all of them
-    its smoothed rate.
+    Each training row stands for ``count`` alike examples. Training data that lacks one of the
+    outcomes cannot tell rows apart, and gives all of them its smoothed rate.
     """
-    examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
+    labelled = materialize(training.select("features", "count", F.col(label).cast("int")))
+    examples, positives = labelled.agg(total("count"), total(F.col("count") * F.col(label))).first()
     if positives in (0, examples):
         return F.lit((positives + 1) / (examples + 2))
-    labelled = training.select("features", F.col(label).cast("double").alias("label"))
-    return _probability(LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4).fit(labelled))
+    fitter = LogisticRegression(
+        labelCol=label, weightCol="count", regParam=1e-4, maxIter=50, tol=1e-4
+    )
+    return _probability(fitter.fit(labelled))
 
 
 def _probability(model: LogisticRegressionModel) -> Column:

@@ -78,7 +78,7 @@ def repeat_purchase_model(
     """
     lines = open_models(spark, location).customer_lines()
     lines = materialize(lines.select("customer_id", "order_id", "order_date", "total_amount"))
-    training = materialize(_customers_at(lines, cut_off - timedelta(horizon_days), horizon_days))
-    probability = learn_probability(training, "bought_again")
+    training = _customers_at(lines, cut_off - timedelta(horizon_days), horizon_days)
+    probability = learn_probability(training.withColumn("count", F.lit(1)), "bought_again")
     customers = _customers_at(lines, cut_off, horizon_days)
     return customers.withColumn("probability", probability).drop("features")

@@ -22,9 +22,11 @@ TRAIT_SLOTS = 1024
 # An order's categories are hashed into the bits of one number, however many lines it has.
 CATEGORY_BITS = 64
 
+_KNOWN_WHEN_ORDERING = ("allowed_days", "lines", "country", "month", "categories")
 
-def _trait(name: str, value: Column | str) -> Column:
-    return F.concat_ws("=", F.lit(name), value)
+
+def _trait(name: str) -> Column:
+    return F.concat_ws("=", F.lit(name), F.col(name))
 
 
 def _orders(star: DataFrame) -> DataFrame:
@@ -44,27 +46,37 @@ def _orders(star: DataFrame) -> DataFrame:
         .dropna(subset=["order_date", "ship_date", "due_date"])
     )
     allowed_days = F.least(F.datediff("due_date", "order_date"), F.lit(AMPLE_DAYS))
+    return orders.withColumns(
+        {
+            "was_late": F.col("ship_date") > F.col("due_date"),
+            "allowed_days": F.greatest(allowed_days, F.lit(-1)),
+            "month": F.month("order_date"),
+        }
+    ).drop("ship_date", "due_date")
+
+
+def _with_features(orders: DataFrame) -> DataFrame:
     all_bits = F.sequence(F.lit(0), F.lit(CATEGORY_BITS - 1))
     set_bits = F.filter(all_bits, lambda bit: F.getbit("categories", bit) == 1)
-    context = F.array(_trait("country", "country"), _trait("month", F.month("order_date")))
-    return orders.select(
-        "order_id",
-        "order_date",
-        (F.col("ship_date") > F.col("due_date")).alias("was_late"),
-        F.greatest(allowed_days, F.lit(-1)).alias("allowed_days"),
-        F.log("lines").alias("size"),
-        F.concat(context, set_bits.cast("array<string>")).alias("traits"),
+    context = F.array(_trait("country"), _trait("month"))
+    described = orders.withColumns(
+        {"size": F.log("lines"), "traits": F.concat(context, set_bits.cast("array<string>"))}
     )
+    hashing = HashingTF(numFeatures=TRAIT_SLOTS, inputCol="traits", outputCol="hashed")
+    assembler = VectorAssembler(inputCols=["allowed_days", "size", "hashed"], outputCol="features")
+    return assembler.transform(hashing.transform(described))
 
 
 def late_shipment_model(
     spark: SparkSession, location: str, cut_off: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """Learn from earlier orders how likely each later one is to ship after its due date."""
+    """Learn from earlier orders how likely each later one is to ship after its due date.
+
+    Alike orders are counted first, so training hardly grows with the number of orders.
+    """
     orders = materialize(_orders(open_models(spark, location).star()))
-    hashing = HashingTF(numFeatures=TRAIT_SLOTS, inputCol="traits", outputCol="hashed")
-    assembler = VectorAssembler(inputCols=["allowed_days", "size", "hashed"], outputCol="features")
-    described = assembler.transform(hashing.transform(orders))
     earlier = F.col("order_date") < day(cut_off)
-    probability = learn_probability(described.filter(earlier), "was_late").alias("probability")
-    return described.filter(~earlier).select("order_id", "order_date", "was_late", probability)
+    training = orders.filter(earlier).groupBy(*_KNOWN_WHEN_ORDERING, "was_late").count()
+    probability = learn_probability(_with_features(training), "was_late").alias("probability")
+    later = _with_features(orders.filter(~earlier))
+    return later.select("order_id", "order_date", "was_late", probability)

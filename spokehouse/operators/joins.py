@@ -65,10 +65,10 @@ def lookup_join(
     hidden = {theirs: f"_lookup_{theirs}" for theirs in keys.values()}
     seed = zlib.crc32(",".join([how, *lookup.columns]).encode())
     left, right = _seeded(keys, types, seed), _seeded(hidden.values(), types, seed)
-    conditions = [a.eqNullSafe(b) if null_safe else a == b for a, b in zip(left, right)]
-    if also is not None:
-        conditions.append(also)
-    return rows.join(lookup.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
+    equals = "<=>" if null_safe else "="
+    same_key = F.expr(" AND ".join(f"{a} {equals} {b}" for a, b in zip(left, right)))
+    condition = same_key if also is None else same_key & also
+    return rows.join(lookup.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
 def matching(
@@ -148,13 +148,13 @@ def _types(rows: DataFrame, names: Iterable[str]) -> list[str]:
     return [rows.schema[name].dataType.simpleString() for name in names]
 
 
-def _seeded(names: Iterable[str], types: Sequence[str], seed: int) -> list[Column]:
-    """Expressions that are equal exactly where the key columns are, but partition differently.
+def _seeded(names: Iterable[str], types: Sequence[str], seed: int) -> list[str]:
+    """SQL expressions that are equal exactly where the keys are, but partition differently.
 
     A lone bigint stays one, as Spark has a faster hash table and sort for it. Other keys get a
     hash in front, which also sorts faster than texts that all begin alike.
     """
-    columns = [F.col(name) for name in names]
+    columns = [f"`{name}`" for name in names]
     if types == ["bigint"]:
-        return [columns[0].bitwiseXOR(seed)]
-    return [F.hash(F.lit(seed), *columns), *columns]
+        return [f"({columns[0]} ^ {seed})"]
+    return [f"hash({seed}, {', '.join(columns)})", *columns]

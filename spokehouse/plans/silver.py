@@ -77,9 +77,9 @@ def sales_columns() -> dict[str, Column]:
         "sales_order_id": F.col("sls_ord_num"),
         "sales_prd_key": F.col("sls_prd_key"),
         "sales_cst_id": parse_integer(F.col("sls_cust_id")),
-        "sales_order_date": parse_int_date(F.col("sls_order_dt")),
-        "sales_ship_date": parse_int_date(F.col("sls_ship_dt")),
-        "sales_due_date": parse_int_date(F.col("sls_due_dt")),
+        "sales_order_date": parse_int_date("sls_order_dt"),
+        "sales_ship_date": parse_int_date("sls_ship_dt"),
+        "sales_due_date": parse_int_date("sls_due_dt"),
         "sales_amount": repair_amount(amount, quantity, price),
         "sales_qty": quantity,
         "sales_unit_price": repair_unit_price(amount, quantity, price),

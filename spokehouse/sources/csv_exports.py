@@ -79,6 +79,18 @@ def clean_column_name(name: Column) -> Column:
     return F.translate(F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), " ", "_")
 
 
+def _header_names(headers: DataFrame) -> DataFrame:
+    """One row per table and ``column``, however many files and column orders there are."""
+    place, file = F.col("place"), F.col("file_name")
+    is_repeat = F.array_position("header", F.col("column")) <= place
+    placed = headers.select("*", F.posexplode("header").alias("place", "column"))
+    return placed.groupBy("table_name", "column").agg(
+        F.min(F.struct(file, place)).alias("first_seen"),
+        F.min(F.when(is_repeat, file)).alias("repeated_in"),
+        F.count_if(place == 0).alias("files_begun"),
+    )
+
+
 class Exports:
     """Exported lines with their files' headers. A file with clashing names is refused.
 
@@ -91,16 +103,13 @@ class Exports:
         first_lines = earliest_per_key(lines, _FILE, ["line_no"])
         self._headers = materialize(first_lines.select(*_FILE, "line_no", header))
 
+        names = sorted(_header_names(self._headers).collect(), key=lambda name: name.first_seen)
+        self._file_count = sum(name.files_begun for name in names)
         self.columns: dict[str, list[str]] = {}
-        self._file_count = 0
-        layouts = self._headers.groupBy("table_name", "header")
-        layouts = layouts.agg(F.min("file_name").alias("file_name"), F.count("*").alias("files"))
-        for layout in sorted(layouts.collect(), key=lambda layout: layout.file_name):
-            if len(set(layout.header)) < len(layout.header):
-                raise HeaderClashError(f"{layout.file_name} repeats a column: {layout.header}")
-            known = self.columns.setdefault(layout.table_name, [])
-            known.extend(name for name in layout.header if name not in known)
-            self._file_count += layout.files
+        for name in names:
+            if name.repeated_in:
+                raise HeaderClashError(f"{name.repeated_in} repeats the column {name.column!r}")
+            self.columns.setdefault(name.table_name, []).append(name.column)
 
     def records(self, table: str, columns: Mapping[str, str]) -> DataFrame:
         """Every non-empty line below a header of one table, with the values that are asked for.

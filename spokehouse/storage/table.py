@@ -84,8 +84,7 @@ class Table:
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of some of the table's folders."""
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.sql(_no_rows(schema))
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
     @staticmethod
@@ -147,9 +146,7 @@ class Table:
             pattern = self.path + "/{" + ",".join(version.folders) + "}"
             query = f"SELECT * FROM parquet.`{pattern.replace('`', '``')}`"
         else:
-            columns = self.read(version).dtypes
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns)
-            query = f"SELECT {', '.join(nulls)} LIMIT 0"
+            query = _no_rows(version.schema)
         # Unlike CREATE OR REPLACE, ALTER leaves no moment in which the name is missing.
         known = self.spark.catalog.tableExists(self.catalog_name)
         command = "ALTER VIEW" if known else "CREATE VIEW IF NOT EXISTS"
@@ -177,3 +174,9 @@ class Table:
         record = json.loads(self._records.read_text(_RECORD_NAME.format(number)))
         record["schema"] = StructType.fromJson(record["schema"])
         return Version(number=number, **record)
+
+
+def _no_rows(schema: StructType) -> str:
+    """A query with these columns that the optimiser knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return f"SELECT {', '.join(nulls)} LIMIT 0"
