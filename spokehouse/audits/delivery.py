@@ -123,5 +123,5 @@ def master_data_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
         "deleted": logged["cdc_op"] == feeds.DELETE,
         "replayed": F.col("delivered_lsn") < logged["cdc_lsn"],
     }
-    judged = keys.withColumns({"last_lsn": logged["cdc_lsn"], "finding": first_that_applies(drift)})
-    return judged.drop("logged").dropna(subset="finding")
+    marked = keys.withColumns({"last_lsn": logged["cdc_lsn"], "finding": first_that_applies(drift)})
+    return marked.drop("logged").dropna(subset="finding")

@@ -37,7 +37,11 @@ def _names_by_birth_date(dimension: DataFrame) -> DataFrame:
 
 
 def customer_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
-    """Find pairs of customers with the same birth date and names at most one edit apart."""
+    """Find pairs of customers with the same birth date and names at most one edit apart.
+
+    Names are compared in lower case. Customers who lack a name, or have only the placeholder birth
+    date, are left out, as they would match strangers.
+    """
     names = _names_by_birth_date(open_models(spark, location).dim_customers())
     pairs = one_edit_pairs(names)
     return pairs.toDF("customer_id_a", "customer_id_b", "birth_date", "edit_distance")
@@ -60,7 +64,11 @@ def _shared_number_links(held: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Group the ids of one person, through chains of shared numbers and near-duplicate records."""
+    """Group the ids of one person, through chains of shared numbers and near-duplicate records.
+
+    Every id gets the least id of its cluster as ``master_id``, under which its records can be
+    merged. Numbers that a customer held in the past link too.
+    """
     models = FeedModels(spark, feed_dir)
     held = _numbers_ever_held(models.bronze(CUSTOMER_FEED))
     by_name = one_edit_links(_names_by_birth_date(models.dim_customers()))

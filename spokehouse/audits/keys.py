@@ -102,7 +102,11 @@ def fact_match_rates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def late_arriving_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Find the customers whose orders reached the lake on an earlier day than their record."""
+    """Find the customers whose orders reached the lake on an earlier day than their record.
+
+    Until the record lands, the fact holds these orders without a customer. ``wait_days`` tells for
+    how long that was so.
+    """
     arrivals = (
         read_feed(spark, feed_dir, CUSTOMER_FEED)
         .groupBy(parse_integer(F.col("cst_id")).alias("customer_id"))

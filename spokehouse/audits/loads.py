@@ -106,7 +106,11 @@ def upsert_conflicts(spark: SparkSession, location: str, strict: bool = False) -
 def late_rows_missed(
     spark: SparkSession, feed_dir: str, runs: Sequence[Run] = RUN_HISTORY
 ) -> DataFrame:
-    """Find the sales rows that landed behind the high-water mark and will never be loaded."""
+    """Find the sales rows that landed behind the high-water mark and will never be loaded.
+
+    Each comes with the first run that could have seen it. ``order_loaded`` tells a lost correction
+    from an order that is missing altogether.
+    """
     table = load_runs(Warehouse.scratch(spark), feed_dir, silver.SALES, runs)
     sightings = (
         F.when(

@@ -35,7 +35,11 @@ def _monthly_totals(lines: DataFrame) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Follow rows, orders and revenue per month from the raw feed to the fact and the replica."""
+    """Follow rows, orders and revenue per month from the raw feed to the fact and the replica.
+
+    The steps between layers have known causes: silver repairs amounts, the current lines drop
+    older extractions, the fact multiplies lines on repeated keys, and the replica honours deletes.
+    """
     models = FeedModels(spark, feed_dir)
     bronze = models.bronze(SALES_FEED)
     unused = ["sls_cust_id", "sls_ship_dt", "sls_due_dt", "sls_quantity", "sls_price"]
@@ -50,7 +54,10 @@ def revenue_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def csv_feed_reconciliation(spark: SparkSession, directory: str) -> DataFrame:
-    """Verify the initial replication: compare the CSV exports with each feed's first sync."""
+    """Verify the initial replication: compare the CSV exports with each feed's first sync.
+
+    Only keys are compared. One is listed if the two sides hold it a different number of times.
+    """
     bronze = {feed.name: read_feed(spark, directory, feed) for feed in FEEDS}
     times = {name: rows.select("extracted_at") for name, rows in bronze.items()}
     first_syncs = labelled_union(times, "feed").groupBy("feed").agg(F.min("extracted_at"))

@@ -29,7 +29,10 @@ _PARSED = {
 
 
 def sales_repair_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Show per month which cleaning rules changed sales rows, and how far they moved revenue."""
+    """Show per month which cleaning rules changed sales rows, and how far they moved revenue.
+
+    A row counts under every rule that applies to it, so the rules' figures do not add up.
+    """
     amount, quantity, price = silver.recorded_figures()
     cleaned = silver.sales_columns()
     rules = {
@@ -67,11 +70,11 @@ def quarantine_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
             "shipped_before_order": F.col("sales_ship_date") < F.col("sales_order_date"),
         }
     )
-    judged = materialize(sales.withColumn("reasons", reasons))
+    marked = materialize(sales.withColumn("reasons", reasons))
     quarantine = warehouse.table(AUDIT, "sales_quarantine")
     contents = {
-        warehouse.table(SILVER, "sales_accepted"): judged.filter("reasons = ''").drop("reasons"),
-        quarantine: judged.filter("reasons != ''"),
+        warehouse.table(SILVER, "sales_accepted"): marked.filter("reasons = ''").drop("reasons"),
+        quarantine: marked.filter("reasons != ''"),
     }
     in_parallel(warehouse.spark, lambda table: table.replace(contents[table]), contents)
     return quarantine.read()

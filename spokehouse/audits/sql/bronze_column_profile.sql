@@ -7,19 +7,17 @@ WITH stacked AS (
     UNION ALL SELECT 'erp_px_cat_g1v2', to_json(t) FROM erp_px_cat_g1v2 AS t
 ), cells AS (
     SELECT
-        table_name, column_name,
+        table_name, column_name, record,
         json_extract_string(record, column_name) AS cell,
-        column_name NOT IN (
-            'cst_create_date', 'prd_id', 'prd_cost', 'sls_order_dt', 'sls_ship_dt', 'sls_due_dt',
-            'sls_sales', 'sls_quantity', 'sls_price'
-        ) AS is_text
-    FROM (SELECT *, unnest(json_keys(record)) AS column_name FROM stacked)
-    WHERE column_name NOT IN ('cdc_lsn', 'cdc_op', 'extracted_at', 'landed_at')
+        data_type = 'VARCHAR' AS is_text
+    FROM information_schema.columns LEFT JOIN stacked USING (table_name)
+    WHERE regexp_full_match(table_name, '(customer|product|sales)_info|erp_.*')
+        AND column_name NOT IN ('cdc_lsn', 'cdc_op', 'extracted_at', 'landed_at')
 )
 SELECT
     table_name, column_name,
-    count(*) AS row_count,
-    count(*) - count(cell) AS null_count,
+    count(record) AS row_count,
+    count(record) - count(cell) AS null_count,
     count(DISTINCT if(NOT is_text AND cell = '-0.0', '0.0', cell)) AS distinct_count,
     if(is_text, count(*) FILTER (regexp_full_match(cell, ' *')), NULL) AS blank_count,
     if(is_text, count(*) FILTER (regexp_matches(cell, '^ +[^ ]|[^ ] +$')), NULL)

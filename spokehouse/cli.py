@@ -12,7 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.jobs import JOB_GROUPS, JOBS, STREAMS, Job
+from spokehouse.jobs import EXTRA_TABLES, JOB_GROUPS, JOBS, STREAMS, Job
+from spokehouse.operators.checks import QualityError
 from spokehouse.plans import daily
 from spokehouse.plans.runs import Run
 from spokehouse.session import build_session
@@ -104,6 +105,11 @@ def run_daily(options: Namespace) -> int | None:
     return CHECKS_FAILED if summary.first().run_status == daily.FAILED else None
 
 
+def update(options: Namespace) -> None:
+    """Bring a table up to date that is not part of the daily job."""
+    EXTRA_TABLES[options.table](_warehouse(options), options.feeds, Run(options.time))
+
+
 def follow(options: Namespace) -> None:
     """Bring a streamed table up to date with the files that have arrived, then stop."""
     STREAMS[options.stream](_warehouse(options), options.feeds)
@@ -154,8 +160,9 @@ def build_parser() -> ArgumentParser:
         own = commands.add_parser(name, help=_summary(action), description=_summary(action))
         own.set_defaults(action=action)
         for argument in arguments:
-            choices = {"job": JOBS, "stream": STREAMS}.get(argument)
-            own.add_argument(argument, choices=choices, metavar=argument)
+            choices = {"job": JOBS, "stream": STREAMS, "table": EXTRA_TABLES}.get(argument)
+            listed = "one of %(choices)s" if choices else None
+            own.add_argument(argument, choices=choices, metavar=argument, help=listed)
         return own
 
     command("load-csv", load_csv, "folder", "warehouse")
@@ -165,6 +172,8 @@ def build_parser() -> ArgumentParser:
     for own in (syncing, nightly):
         own.add_argument("--crm", type=Path, help="JSON file with the CRM's JDBC options")
         own.add_argument("--erp", type=Path, help="JSON file with the ERP's JDBC options")
+    updating = command("update", update, "table", "feeds", "warehouse")
+    for own in (syncing, nightly, updating):
         own.add_argument("--time", type=_utc, default=now, help="the run's time; by default now")
     nightly.add_argument("--stages", nargs="+", choices=daily.STAGES, default=daily.STAGES)
     nightly.add_argument("--full-refresh", action="store_true", help="rebuild silver from all rows")
@@ -183,4 +192,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spokehouse").setLevel(logging.INFO)
     options = build_parser().parse_args(arguments)
-    return options.action(options) or 0
+    try:
+        return options.action(options) or 0
+    except QualityError as error:
+        _show(error.report)
+        return CHECKS_FAILED

@@ -27,6 +27,7 @@ def or_unknown(label: Column | str) -> Column:
 
 
 def normalise_code(code: Column) -> Column:
+    """A code as the label tables spell it: in upper case and without outer spaces."""
     return F.upper(F.trim(code))
 
 

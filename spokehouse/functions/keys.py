@@ -20,6 +20,7 @@ def strip_prefix(key: Column, prefix: str) -> Column:
 
 
 def strip_hyphens(key: Column) -> Column:
+    """A key without its ASCII hyphens; other dashes stay."""
     return F.replace(key, F.lit("-"))
 
 

@@ -160,6 +160,15 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
 
 JOBS = {job.__name__: job for group in JOB_GROUPS.values() for job in group}
 
+# Tables beside those of the daily job. Each function takes a warehouse, a feed directory and a run.
+EXTRA_TABLES = {
+    incremental.PRODUCT_VERSIONS: incremental.load_product_versions,
+    stable_keys.KEY_MAP: stable_keys.extend_key_map,
+    snapshot.LIVE_SNAPSHOT: snapshot.snapshot_live_customers,
+    backfill.DAILY_HISTORY: backfill.write_daily_history,
+    order_status.ORDER_STATUS: order_status.write_order_status,
+}
+
 # Each takes a warehouse and a feed directory, and catches up with the files that have arrived.
 STREAMS = {
     "bronze": landing.land_feeds,
@@ -168,6 +177,7 @@ STREAMS = {
     "country_history": customer_streams.follow_country_history,
     "location_matches": customer_streams.follow_location_matches,
     "order_lines": sales_streams.follow_order_lines,
+    "sales_replica": sales_streams.follow_replica,
     "enriched_orders": sales_streams.follow_new_orders,
     "daily_revenue": partial(sales_streams.follow_summary, summaries.DAILY_REVENUE),
     "monthly_revenue": partial(sales_streams.follow_summary, summaries.MONTHLY_PRODUCT_REVENUE),

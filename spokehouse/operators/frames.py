@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames with the same column names."""
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 

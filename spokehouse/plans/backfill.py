@@ -17,10 +17,13 @@ from spokehouse.functions.dates import day
 from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.latest import latest_per_key
 from spokehouse.plans import silver
+from spokehouse.plans.runs import LATEST_RUN, Run
 from spokehouse.plans.snapshot import TRACKED
 from spokehouse.sources.feeds import CUSTOMER_FEED, LOCATION_FEED, SYNC_ORDER, read_feed
 from spokehouse.storage.warehouse import GOLD, Warehouse
 
+DAILY_HISTORY = "customer_daily_history"
+
 
 def _by_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("valid_from", F.col("extracted_at").cast("date"))
@@ -93,12 +96,18 @@ def daily_history(customer_feed: DataFrame, location_feed: DataFrame) -> DataFra
     return _stretches(pieces, "customer_id", TRACKED)
 
 
-def history_from_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+def history_from_feeds(spark: SparkSession, feed_dir: str, run: Run = LATEST_RUN) -> DataFrame:
+    """The daily history of the changes that a run sees, each dated by its extraction."""
     customers, locations = (read_feed(spark, feed_dir, f) for f in (CUSTOMER_FEED, LOCATION_FEED))
-    return daily_history(customers, locations)
+    return daily_history(run.sees(customers), run.sees(locations))
+
+
+def write_daily_history(warehouse: Warehouse, feed_dir: str, run: Run) -> DataFrame:
+    """Replace the stored daily history, and return it."""
+    history = history_from_feeds(warehouse.spark, feed_dir, run)
+    return warehouse.table(GOLD, DAILY_HISTORY).replace(history)
 
 
 def customer_history_backfill(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rebuild and store the customer history that a snapshot on every day would have kept."""
-    table = Warehouse.scratch(spark).table(GOLD, "customer_daily_history")
-    return table.replace(history_from_feeds(spark, feed_dir))
+    return write_daily_history(Warehouse.scratch(spark), feed_dir, LATEST_RUN)

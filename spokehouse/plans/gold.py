@@ -81,6 +81,7 @@ def build_dim_customers(
 
 
 def current_products(products: DataFrame) -> DataFrame:
+    """The versions that have no end date."""
     return products.filter(F.col("prd_end_date").isNull())
 
 

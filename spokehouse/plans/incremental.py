@@ -23,6 +23,8 @@ from spokehouse.storage.scratch import materialize
 from spokehouse.storage.table import Table
 from spokehouse.storage.warehouse import SILVER, Warehouse
 
+PRODUCT_VERSIONS = "product_versions"
+
 
 def _new_rows(table: Table, feed_dir: str, feed: Feed, run: Run) -> tuple[DataFrame, datetime]:
     mark = high_water_mark(table, "extracted_at")
@@ -61,11 +63,12 @@ def load_runs(
     return model.table(warehouse)
 
 
-def load_product_versions(table: Table, feed_dir: str, run: Run) -> None:
+def load_product_versions(warehouse: Warehouse, feed_dir: str, run: Run) -> None:
     """Upsert new product versions, and correct the end dates of the stored ones around them.
 
     Only the products that a new version joins, or that an updated version leaves, are redone.
     """
+    table = warehouse.table(SILVER, PRODUCT_VERSIONS)
     if table.has_applied(run.batch_id):
         return
     rows, _ = _new_rows(table, feed_dir, PRODUCT_FEED, run)
@@ -83,10 +86,10 @@ def product_versions_incremental(
     spark: SparkSession, feed_dir: str, runs: Sequence[Run] = RUN_HISTORY
 ) -> DataFrame:
     """Load one row per product version, closing stored versions when a successor arrives."""
-    table = Warehouse.scratch(spark).table(SILVER, "product_versions")
+    warehouse = Warehouse.scratch(spark)
     for run in runs:
-        load_product_versions(table, feed_dir, run)
-    return table.read().drop(*silver.PROVENANCE)
+        load_product_versions(warehouse, feed_dir, run)
+    return warehouse.read(SILVER, PRODUCT_VERSIONS).drop(*silver.PROVENANCE)
 
 
 def silver_customer_incremental(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from spokehouse.functions.measures import first_that_applies, total
 from spokehouse.plans import gold, silver
 from spokehouse.plans.replica import LINE_KEY
+from spokehouse.plans.runs import LATEST_RUN, Run
 from spokehouse.sources.feeds import DELETE, LOG_ORDER, SALES_FEED, is_operation, read_feed
 from spokehouse.storage.warehouse import GOLD, Warehouse
 
+ORDER_STATUS = "fact_order_status"
+
 
 def build_order_status(sales_feed: DataFrame) -> DataFrame:
     """Each order's lines by state, the amount still to ship, and when the lake first saw it."""
@@ -42,7 +45,12 @@ def build_order_status(sales_feed: DataFrame) -> DataFrame:
     return orders.withColumn("order_status", first_that_applies(stages, otherwise="deleted"))
 
 
+def write_order_status(warehouse: Warehouse, feed_dir: str, run: Run) -> DataFrame:
+    """Replace the stored order statuses by those that the run sees, and return them."""
+    sales = run.sees(read_feed(warehouse.spark, feed_dir, SALES_FEED))
+    return warehouse.table(GOLD, ORDER_STATUS).replace(build_order_status(sales))
+
+
 def fact_order_status(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rebuild the table of open, partly shipped, shipped and deleted orders."""
-    table = Warehouse.scratch(spark).table(GOLD, "fact_order_status")
-    return table.replace(build_order_status(read_feed(spark, feed_dir, SALES_FEED)))
+    return write_order_status(Warehouse.scratch(spark), feed_dir, LATEST_RUN)

@@ -14,6 +14,8 @@ from spokehouse.plans.silver import BY_EXTRACTION_QUARTER
 from spokehouse.sources.feeds import DELETE, LOG_ORDER, SALES_FEED, is_operation, read_feed
 from spokehouse.storage.warehouse import SILVER, Warehouse
 
+LAST_CHANGES = "sales_last_changes"
+
 # The source has no line number; a line is a product within an order.
 LINE_KEY = ["sls_ord_num", "sls_prd_key"]
 
@@ -34,11 +36,22 @@ def live_sales(sales_feed: DataFrame) -> DataFrame:
     return without_tombstones(latest_per_key(_line_changes(sales_feed), LINE_KEY, LOG_ORDER))
 
 
+def update_replica(warehouse: Warehouse, sales_batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch of the raw feed into the replica, unless it has been merged before."""
+    table = warehouse.table(SILVER, LAST_CHANGES, BY_EXTRACTION_QUARTER)
+    apply_changes(table, _line_changes(sales_batch), LINE_KEY, LOG_ORDER, batch_id)
+
+
+def read_replica(warehouse: Warehouse) -> DataFrame:
+    """The raw order lines that exist in the source, as far as the replica knows."""
+    return without_tombstones(warehouse.read(SILVER, LAST_CHANGES))
+
+
 def sales_apply_changes(
     spark: SparkSession, feed_dir: str, cuts: Sequence[datetime] = BATCH_CUTS
 ) -> DataFrame:
     """Keep a replica of the source's order lines, batch by batch, however late a change lands."""
-    table = Warehouse.scratch(spark).table(SILVER, "sales_last_changes", BY_EXTRACTION_QUARTER)
+    warehouse = Warehouse.scratch(spark)
     for batch_id, batch in enumerate(landing_batches(read_feed(spark, feed_dir, SALES_FEED), cuts)):
-        apply_changes(table, _line_changes(batch), LINE_KEY, LOG_ORDER, batch_id)
-    return without_tombstones(table.read())
+        update_replica(warehouse, batch, batch_id)
+    return read_replica(warehouse)

@@ -43,6 +43,7 @@ def in_range(bronze: DataFrame) -> DataFrame:
 
 
 def customer_columns() -> dict[str, Column]:
+    """How a raw customer row is cleaned. An id that is no integer becomes null."""
     return {
         "cst_id": parse_integer(F.col("cst_id")),
         "cst_key": F.col("cst_key"),
@@ -55,6 +56,7 @@ def customer_columns() -> dict[str, Column]:
 
 
 def product_columns() -> dict[str, Column]:
+    """How a raw product row is cleaned. An unreadable cost counts as 0."""
     return {
         "prd_id": F.col("prd_id"),
         "cat_id": keys.category_id(F.col("prd_key")),
@@ -72,6 +74,7 @@ def recorded_figures() -> tuple[Column, Column, Column]:
 
 
 def sales_columns() -> dict[str, Column]:
+    """How a raw order line is cleaned. Unreadable dates and customer ids become null."""
     amount, quantity, price = recorded_figures()
     return {
         "sales_order_id": F.col("sls_ord_num"),
@@ -114,6 +117,7 @@ def with_end_dates(versions: DataFrame) -> DataFrame:
 
 
 def clean_products(rows: DataFrame) -> DataFrame:
+    """Every product change that has an id, with its end date among these rows."""
     return with_end_dates(product_rows(rows)).drop("source_key")
 
 
@@ -123,10 +127,12 @@ def with_order_number(rows: DataFrame) -> DataFrame:
 
 
 def clean_sales(rows: DataFrame) -> DataFrame:
+    """Every change to an order line that has an order number."""
     return project(with_order_number(rows), sales_columns())
 
 
 def clean_demographics(rows: DataFrame, today: date) -> DataFrame:
+    """Every keyed change, under the CRM's customer number; births lie before ``today``."""
     columns = {
         "cst_id": keys.strip_prefix(F.col("cid"), ERP_KEY_PREFIX),
         "birth_date": only_before(parse_iso_date(F.col("bdate")), today),
@@ -136,6 +142,7 @@ def clean_demographics(rows: DataFrame, today: date) -> DataFrame:
 
 
 def clean_locations(rows: DataFrame, *extra: str) -> DataFrame:
+    """Every keyed change, under the CRM's customer number, with any ``extra`` raw columns."""
     columns = {
         "cid": keys.strip_hyphens(F.col("cid")),
         "cntry": codes.standardise_country(F.col("cntry")),
@@ -144,6 +151,7 @@ def clean_locations(rows: DataFrame, *extra: str) -> DataFrame:
 
 
 def clean_categories(rows: DataFrame) -> DataFrame:
+    """Every category change that has an id, unchanged."""
     return rows.filter(F.col("id").isNotNull()).select(*feeds.CATEGORY_FEED.columns, *PROVENANCE)
 
 

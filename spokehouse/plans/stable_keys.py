@@ -13,15 +13,17 @@ from spokehouse.operators.ordered import dense_key
 from spokehouse.plans import silver
 from spokehouse.plans.runs import RUN_HISTORY, Run
 from spokehouse.sources.feeds import CUSTOMER_FEED, read_feed
-from spokehouse.storage.table import Table
 from spokehouse.storage.warehouse import GOLD, Warehouse
 
+KEY_MAP = "customer_key_map"
 
-def extend_key_map(key_map: Table, customer_feed: DataFrame, run: Run) -> None:
+
+def extend_key_map(warehouse: Warehouse, feed_dir: str, run: Run) -> None:
     """Give the next free keys, in id order, to the customers that have none. It only appends."""
+    key_map = warehouse.table(GOLD, KEY_MAP)
     if key_map.has_applied(run.batch_id):
         return
-    seen = silver.in_range(run.sees(customer_feed))
+    seen = silver.in_range(run.sees(read_feed(warehouse.spark, feed_dir, CUSTOMER_FEED)))
     ids = seen.select(parse_integer(F.col("cst_id")).alias("customer_id")).distinct().dropna()
     last_key = 0
     if key_map.exists():
@@ -37,8 +39,8 @@ def stable_customer_keys(
     spark: SparkSession, feed_dir: str, runs: Sequence[Run] = RUN_HISTORY
 ) -> DataFrame:
     """Hand out dense customer keys that never change, beside those that a rebuild would give."""
-    key_map = Warehouse.scratch(spark).table(GOLD, "customer_key_map")
+    warehouse = Warehouse.scratch(spark)
     for run in runs:
-        extend_key_map(key_map, read_feed(spark, feed_dir, CUSTOMER_FEED), run)
-    stored = key_map.read()
+        extend_key_map(warehouse, feed_dir, run)
+    stored = warehouse.read(GOLD, KEY_MAP)
     return dense_key(stored, ["customer_id"], "rebuilt_key").select(*stored.columns, "rebuilt_key")

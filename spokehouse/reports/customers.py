@@ -52,7 +52,11 @@ def _tastes(lines: DataFrame) -> DataFrame:
 
 
 def customer_report(spark: SparkSession, location: str) -> DataFrame:
-    """Build the customer mart: lifetime orders, revenue, products and favourite category."""
+    """Build the customer mart: lifetime orders, revenue, products and favourite category.
+
+    Customers without orders are included. The favourite category is the one with the most lines,
+    and among equals the first by name.
+    """
     models = open_models(spark, location)
     used = ["order_id", "order_date", "total_amount", "product_key", "product_category_name"]
     lines = materialize(models.star().select("customer_key", *used).dropna(subset="customer_key"))
@@ -105,7 +109,11 @@ def recency_frequency_spend(lines: DataFrame, today: date) -> DataFrame:
 
 
 def customer_rfm_scores(spark: SparkSession, location: str, today: date = REPORT_DATE) -> DataFrame:
-    """Score every buying customer from 1 to 5 on recency, frequency and spend."""
+    """Score every buying customer from 1 to 5 on recency, frequency and spend.
+
+    A score is the customer's fifth of all buyers, with 5 the best. Equal values score equally, so
+    the fifths need not be of one size.
+    """
     customers = recency_frequency_spend(open_models(spark, location).customer_lines(), today)
     measures = {
         "r_score": -F.col("recency_days"),
@@ -175,7 +183,10 @@ def rolling_active_customers(spark: SparkSession, location: str) -> DataFrame:
 
 
 def country_moves(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Count how customers move between countries, and how long they had stayed."""
+    """Count how customers move between countries, and how long they had stayed.
+
+    Unknown countries are skipped, and a new spelling of the same country is no move.
+    """
     located = FeedModels(spark, feed_dir).silver(silver.LOCATIONS).filter(F.col("cntry") != UNKNOWN)
     stays = changes_only(located.drop("dwh_create_date"), ["cid"], SYNC_ORDER, "cntry")
     began = F.col("extracted_at").cast("date")

@@ -50,12 +50,19 @@ def costed_lines(models: Models) -> DataFrame:
 
 
 def orders_cost_at_order_date(spark: SparkSession, location: str) -> DataFrame:
-    """Cost every order line with the product version in force on its order date."""
+    """Cost every order line with the product version in force on its order date.
+
+    That is the version with the latest start up to that day; end dates play no role. A line
+    without one keeps null as its cost and margin.
+    """
     return costed_lines(open_models(spark, location))
 
 
 def gross_margin_by_category(spark: SparkSession, location: str) -> DataFrame:
-    """Report quarterly revenue, cost and margin per category and subcategory."""
+    """Report quarterly revenue, cost and margin per category and subcategory.
+
+    Only lines with a known margin count, each at the cost in force on its order date.
+    """
     models = open_models(spark, location)
     by_category_id = (
         costed_lines(models)
@@ -107,7 +114,11 @@ def top_products_by_category(spark: SparkSession, location: str, places: int = 5
 
 
 def product_abc_report(spark: SparkSession, location: str) -> DataFrame:
-    """Build the product mart: every current product's sales, cumulative share and ABC class."""
+    """Build the product mart: every current product's sales, cumulative share and ABC class.
+
+    From the top, class A earns the first 80% of revenue and B the next 15%. All others, the unsold
+    included, are class C.
+    """
     models = open_models(spark, location)
     facts = models.facts()
     sales = facts.groupBy("product_key").agg(

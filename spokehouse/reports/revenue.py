@@ -19,7 +19,11 @@ AGE_BANDS = {"60+": 60, "45-59": 45, "30-44": 30, "under 30": 0}
 
 
 def sales_cube(spark: SparkSession, location: str) -> DataFrame:
-    """Build the cube of lines, orders, customers and revenue by year, country and category."""
+    """Build the cube of lines, orders, customers and revenue by year, country and category.
+
+    All subtotals are included. ``grouping_level`` tells them from groups of unknown values: it
+    adds 4 if the year is summed over, 2 for the country and 1 for the category.
+    """
     dimensions = {
         "order_year": F.year("order_date"),
         "country": F.col("customer_country"),
@@ -38,7 +42,10 @@ def sales_cube(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monthly_revenue_trend(spark: SparkSession, location: str) -> DataFrame:
-    """Report monthly revenue with its year-to-date total and growth over a month and a year."""
+    """Report monthly revenue with its year-to-date total and growth over a month and a year.
+
+    Months without orders appear with 0. Growth against such a month, or an unknown one, is null.
+    """
     lines = open_models(spark, location).order_lines()
     monthly = materialize(
         lines.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
@@ -60,7 +67,10 @@ def monthly_revenue_trend(spark: SparkSession, location: str) -> DataFrame:
 
 
 def revenue_by_demographics(spark: SparkSession, location: str) -> DataFrame:
-    """Break each product line's revenue down by the buyer's age, gender and marital status."""
+    """Break each product line's revenue down by the buyer's age, gender and marital status.
+
+    The age is that on the order date. Lines without a customer or a product are left out.
+    """
     age = completed_years(F.col("customer_birth_date"), F.col("order_date"))
     band = first_that_applies({name: F.col("age") >= least for name, least in AGE_BANDS.items()})
     lines = open_models(spark, location).star().dropna(subset=["customer_key", "product_key"])
@@ -78,7 +88,11 @@ def revenue_by_demographics(spark: SparkSession, location: str) -> DataFrame:
 
 
 def revenue_as_was_as_is(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Compare yearly revenue by the customer's country at ordering and by their country today."""
+    """Compare yearly revenue by the customer's country at ordering and by their country today.
+
+    The star schema knows only today's country, so a move rewrites past revenue; this shows by how
+    much. Both columns add up to the same total in every year.
+    """
     history = history_from_feeds(spark, feed_dir).withColumnRenamed("customer_country", "former")
     history = materialize(history.select("customer_id", "former", "valid_from", "valid_to"))
     today = history.filter("valid_to IS NULL").selectExpr("customer_id", "former AS present")

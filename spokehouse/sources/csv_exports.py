@@ -8,6 +8,7 @@ which come from a folder of files or from a table that has archived them.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +33,11 @@ LOADED = "loaded"
 _FILE = ["table_name", "file_name"]
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PARSERS = {"bigint": lambda text: parse_integer(text, padding=" "), "double": parse_decimal}
-_TYPE_NAMES = {"bigint": "BIGINT", "double": "FLOAT", "string": "TEXT"}
 _FILE_NAME_BYTES = 256
 
+# The types that a column can get, narrowest first, with their names in the load report.
+_TYPE_NAMES = {"bigint": "BIGINT", "double": "FLOAT", "string": "TEXT"}
+
 
 class HeaderClashError(ValueError):
     """Two columns of a file have the same name once the names are cleaned."""
@@ -151,19 +154,18 @@ def _load_inferred(warehouse: Warehouse, exports: Exports, table: str) -> list[t
     """Find the narrowest type of each column in one pass, then write the typed table."""
     names = {f"value_{place}": name for place, name in enumerate(exports.columns[table])}
     records = materialize(exports.loadable(table, names))
-    tallies = (
-        records.unpivot([], None, "column", "text")
-        .groupBy("column")
-        .agg(F.count("*"), F.count("text"), *(F.count(_typed("text", kind)) for kind in _PARSERS))
-    )
-    counts = {column: figures for column, *figures in tallies.collect()}
+    fits = {kind: _typed("text", kind).isNotNull() for kind in _TYPE_NAMES}
+    cells = records.unpivot([], None, "column", "text")
+    tallies = {column: Counter() for column in names}
+    for column, kind, count in cells.groupBy("column", first_that_applies(fits)).count().collect():
+        tallies[column][kind] = count
 
     typed, report = [], []
     for column, name in names.items():
-        rows, filled, integers, decimals = counts.get(column, (0, 0, 0, 0))
-        kind = "bigint" if integers == rows else "double" if decimals == filled else "string"
+        found = tallies[column]
+        kind = "string" if found["string"] else "bigint" if set(found) <= {"bigint"} else "double"
         typed.append(_typed(column, kind).alias(name))
-        report.append((table, name, _TYPE_NAMES[kind], rows, rows - filled))
+        report.append((table, name, _TYPE_NAMES[kind], found.total(), found[None]))
     warehouse.table(SOURCE, table).replace(records.select(*typed))
     return report
 
@@ -198,9 +200,9 @@ def load_declared(warehouse: Warehouse, lines: DataFrame, feed: Feed) -> DataFra
         {"field_count": F.col("surplus") != 0, "bad_number": F.greatest(*unreadable)}
     ).alias("reason")
     place = ["file_name", "line_no"]
-    judged = materialize(records.withColumns(values).select(*place, "line_text", *values, reason))
-    good = judged.filter("reason IS NULL").select(*place, *values)
-    bad = judged.filter("reason IS NOT NULL").select(*place, "reason", "line_text")
+    marked = materialize(records.withColumns(values).select(*place, "line_text", *values, reason))
+    good = marked.filter("reason IS NULL").select(*place, *values)
+    bad = marked.filter("reason IS NOT NULL").select(*place, "reason", "line_text")
 
     loaded = warehouse.table(SOURCE, f"{feed.name}_typed").replace(good)
     refused = warehouse.table(AUDIT, f"{feed.name}_csv_quarantine").replace(bad)

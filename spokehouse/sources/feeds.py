@@ -111,6 +111,7 @@ FEEDS = (CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED, DEMOGRAPHICS_FEED, LOCATION_FE
 
 
 def is_operation(operation: str) -> Column:
+    """Whether a change is of this kind, in exact case."""
     return F.col("cdc_op") == operation
 
 

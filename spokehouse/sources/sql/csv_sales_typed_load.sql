@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT *, CASE
         WHEN surplus_fields <> 0 THEN 'field_count'
         WHEN list_bool_or([
@@ -26,4 +26,4 @@ SELECT
     kept['sls_sales']::DOUBLE AS sls_sales,
     kept['sls_quantity']::BIGINT AS sls_quantity,
     kept['sls_price']::DOUBLE AS sls_price
-FROM judged
+FROM marked

@@ -22,6 +22,7 @@ def _statements() -> dict[str, str]:
 
 
 def specified_names() -> list[str]:
+    """The jobs, and the relations behind them, that have a statement."""
     return list(_statements())
 
 

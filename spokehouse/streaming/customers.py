@@ -1,26 +1,28 @@
 """Tables that follow the customer and location streams.
 
 A change may land any time late, so no watermark could ever release state. What must be
-remembered is kept in Parquet tables instead of a state store, where a hot key can be split, and
-each batch redoes only the keys that it brings.
+remembered is therefore kept in Parquet tables, in which, unlike in a state store, the rows of a
+hot key can be spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import is_filled
-from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.joins import lookup_join, matching
 from spokehouse.operators.latest import earliest_per_key
-from spokehouse.operators.merge import apply_changes, merge, upsert
+from spokehouse.operators.merge import apply_changes, upsert
 from spokehouse.operators.ordered import changes_only, with_next
 from spokehouse.plans import silver
 from spokehouse.plans.replica import without_tombstones
 from spokehouse.sources import feeds
 from spokehouse.sources.feeds import CUSTOMER_FEED, LOCATION_FEED, is_operation, stream_feed
+from spokehouse.storage.table import Table
 from spokehouse.storage.warehouse import AUDIT, GOLD, SILVER, Warehouse
 from spokehouse.streaming.replay import replay
 from spokehouse.streaming.sinks import checkpoint_of, drain_into
@@ -42,9 +44,25 @@ def follow_customers(warehouse: Warehouse, inbox: str) -> DataFrame:
     return without_tombstones(table.read())
 
 
+def _redo_keys(
+    log: Table,
+    result: Table,
+    key: str,
+    derive: Callable[[DataFrame], DataFrame],
+    batch: DataFrame,
+    batch_id: int,
+) -> None:
+    """Add a batch to the log, and derive the result anew from the log for the batch's keys."""
+    is_first = not result.exists()
+    log.append(batch, batch_id)
+    affected = log.read() if is_first else matching(log.read(), batch, [key])
+    upsert(result, derive(affected), [key], scope=batch, batch_id=batch_id)
+
+
 def country_versions(changes: DataFrame) -> DataFrame:
-    """Type 2 history from one row per customer number and log position; deletes leave gaps."""
-    states = changes.withColumn("cntry", F.when(~is_operation(feeds.DELETE), F.col("cntry")))
+    """Type 2 history from location changes, each as first delivered; deletes leave gaps."""
+    firsts = earliest_per_key(changes, ["cid", "cdc_lsn"], ["extracted_at"])
+    states = firsts.withColumn("cntry", F.when(~is_operation(feeds.DELETE), F.col("cntry")))
     turns = changes_only(states, ["cid"], ["cdc_lsn"], "cntry")
     ends = {"to_lsn": F.col("cdc_lsn"), "valid_to": F.col("extracted_at")}
     versions = with_next(turns, ["cid"], ["cdc_lsn"], ends).filter(F.col("cntry").isNotNull())
@@ -62,16 +80,7 @@ def follow_country_history(warehouse: Warehouse, inbox: str) -> DataFrame:
     """Keep each customer's countries over time, fitting late changes into the past."""
     name = "country_history"
     log, history = warehouse.table(SILVER, "location_changes"), warehouse.table(GOLD, name)
-
-    def first_deliveries(rows: DataFrame) -> DataFrame:
-        return earliest_per_key(rows, ["cid", "cdc_lsn"], ["extracted_at"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        def redo(_: DataFrame, changes: DataFrame) -> None:
-            upsert(history, country_versions(changes), ["cid"], scope=changes, batch_id=batch_id)
-
-        merge(log, batch, ["cid"], first_deliveries, batch_id, on_change=redo)
-
+    apply = partial(_redo_keys, log, history, "cid", country_versions)
     raw = silver.in_range(stream_feed(warehouse.spark, inbox, LOCATION_FEED))
     drain_into(silver.clean_locations(raw, "cdc_op"), apply, checkpoint_of(warehouse, name))
     return history.read()
@@ -84,7 +93,8 @@ def location_matches(entries: DataFrame) -> DataFrame:
     """
 
     def side(system: str, *extra: str) -> DataFrame:
-        return entries.filter(F.col("system") == system).select(
+        own = entries.filter(F.col("system") == system).distinct()
+        return own.select(
             "customer_number",
             F.floor(F.unix_date(F.col("extracted_at").cast("date")) / MATCH_DAYS).alias("week"),
             F.col("cdc_lsn").alias(f"{system}_lsn"),
@@ -102,8 +112,9 @@ def location_matches(entries: DataFrame) -> DataFrame:
 
 def follow_location_matches(warehouse: Warehouse, inbox: str) -> DataFrame:
     """Match new CRM customers with new ERP locations, whichever of the two lands first."""
-    name, key = "location_matches", ["customer_number"]
-    waiting, matches = warehouse.table(SILVER, "customer_entries"), warehouse.table(AUDIT, name)
+    name = "location_matches"
+    log, matches = warehouse.table(SILVER, "customer_entries"), warehouse.table(AUDIT, name)
+    apply = partial(_redo_keys, log, matches, "customer_number", location_matches)
 
     def inserts(rows: DataFrame, system: str, number: str, country: Column) -> DataFrame:
         return rows.filter(is_operation(feeds.INSERT) & is_filled(F.col(number))).select(
@@ -113,12 +124,6 @@ def follow_location_matches(warehouse: Warehouse, inbox: str) -> DataFrame:
             *silver.PROVENANCE,
         )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        def redo(_: DataFrame, entries: DataFrame) -> None:
-            upsert(matches, location_matches(entries), key, batch_id=batch_id)
-
-        merge(waiting, batch, key, lambda rows: rows.distinct(), batch_id, on_change=redo)
-
     crm = stream_feed(warehouse.spark, inbox, CUSTOMER_FEED)
     erp = silver.clean_locations(stream_feed(warehouse.spark, inbox, LOCATION_FEED), "cdc_op")
     both = inserts(crm, feeds.CRM, "cst_key", F.lit(None)).unionByName(

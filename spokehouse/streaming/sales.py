@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.merge import merge
-from spokehouse.plans import gold, silver
+from spokehouse.plans import gold, replica, silver
 from spokehouse.plans.models import FeedModels, StoredModels
 from spokehouse.plans.summaries import DAILY_REVENUE, OrderSummary
 from spokehouse.session import in_parallel
@@ -44,6 +44,14 @@ def follow_order_lines(warehouse: Warehouse, inbox: str) -> DataFrame:
     return table.read()
 
 
+def follow_replica(warehouse: Warehouse, inbox: str) -> DataFrame:
+    """Keep the order lines that exist in the source, raw and with deletes applied."""
+    sales = stream_feed(warehouse.spark, inbox, SALES_FEED)
+    checkpoint = checkpoint_of(warehouse, replica.LAST_CHANGES)
+    drain_into(sales, partial(replica.update_replica, warehouse), checkpoint)
+    return replica.read_replica(warehouse)
+
+
 def follow_summary(summary: OrderSummary, warehouse: Warehouse, inbox: str) -> DataFrame:
     """Keep a summary of the current order lines, correcting earlier periods as orders change."""
     sales = stream_feed(warehouse.spark, inbox, SALES_FEED)

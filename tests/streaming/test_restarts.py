@@ -24,6 +24,7 @@ SPECIFICATIONS = {
     "country_history": "stream_country_history",
     "location_matches": "stream_crm_erp_match",
     "order_lines": "stream_sales_upsert",
+    "sales_replica": "sales_apply_changes",
     "enriched_orders": "stream_orders_enriched",
     "daily_revenue": "stream_daily_revenue",
     "monthly_revenue": "monthly_revenue_incremental",

@@ -1,9 +1,12 @@
 """The commands that a scheduler or an operator starts."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from spokehouse.cli import CHECKS_FAILED, main
-from spokehouse.jobs import JOBS
+from spokehouse.jobs import EXTRA_TABLES, JOBS
 from spokehouse.storage.warehouse import PREFIX_SETTING
 from tests.comparison import assert_rows
 from tests.feeds import deliver, sale, write_feeds
@@ -32,6 +35,8 @@ def test_the_daily_command_tells_by_its_status_whether_the_checks_passed(run, wa
 
     deliver(lake, "sales_info", [sale(2, "2025-01-02", "SO2", 1.0, sls_quantity=None)])
     assert "|failed" in run(*daily, "2025-01-02T06:00", status=CHECKS_FAILED)
+    gate = ["run", "quality_report", warehouse.root, "strict=true"]
+    assert "sales_qty" in run(*gate, status=CHECKS_FAILED)
 
     revenue = f"SELECT sum(total_amount) FROM {warehouse.schema('gold')}.fact_orders"
     assert "4712" in run("sql", warehouse.root, revenue)
@@ -54,7 +59,23 @@ def test_sources_are_loaded_registered_and_followed(run, warehouse, lake, tmp_pa
     assert warehouse.read("silver", "streamed_order_lines").first().sales_amount == 4711
 
 
+@pytest.mark.parametrize("name", EXTRA_TABLES)
+def test_repeating_the_update_of_an_extra_table_changes_nothing(run, warehouse, odd_dir, name):
+    contents = []
+    for _ in range(2):
+        run("update", name, odd_dir, warehouse.root, "--time", "2025-10-01")
+        (table,) = warehouse.stored_tables()
+        contents.append(table.read().collect())
+    assert table.path.endswith(name) and contents[0]
+    assert_rows(*contents)
+
+
 def test_every_job_is_listed_with_its_purpose(run):
     listed = [line.split() for line in run("jobs").splitlines() if line.startswith(" ")]
     assert [words[0] for words in listed] == list(JOBS)
     assert all(len(words) > 5 for words in listed)
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- `(\w+)`", readme, re.MULTILINE) == list(JOBS)
