@@ -17,7 +17,7 @@ from spokehouse.operators.checks import QualityError
 from spokehouse.plans import daily
 from spokehouse.plans.runs import Run
 from spokehouse.session import build_session
-from spokehouse.sources import change_capture, csv_exports, feeds, registration
+from spokehouse.sources import change_capture, csv_exports, feeds, registration, seeding
 from spokehouse.storage.warehouse import PREFIX_SETTING, Warehouse
 
 CHECKS_FAILED = 3
@@ -79,6 +79,13 @@ def load_csv(options: Namespace) -> None:
     _show(csv_exports.load_exports(warehouse, lines))
 
 
+def seed(options: Namespace) -> None:
+    """Start a new feed directory from a folder of CSV exports that are named after the feeds."""
+    warehouse = _warehouse(options)
+    lines = csv_exports.read_file_lines(warehouse.spark, options.folder)
+    _show(seeding.seed_feeds(warehouse, lines, options.feeds, options.time))
+
+
 def sync(options: Namespace) -> None:
     """Capture new changes from the source databases into a feed directory."""
     spark = _session(options)
@@ -166,6 +173,7 @@ def build_parser() -> ArgumentParser:
         return own
 
     command("load-csv", load_csv, "folder", "warehouse")
+    starting = command("seed", seed, "folder", "feeds", "warehouse")
     syncing = command("sync", sync, "feeds")
     command("register", register, "feeds", "warehouse")
     nightly = command("daily", run_daily, "feeds", "warehouse")
@@ -173,7 +181,7 @@ def build_parser() -> ArgumentParser:
         own.add_argument("--crm", type=Path, help="JSON file with the CRM's JDBC options")
         own.add_argument("--erp", type=Path, help="JSON file with the ERP's JDBC options")
     updating = command("update", update, "table", "feeds", "warehouse")
-    for own in (syncing, nightly, updating):
+    for own in (starting, syncing, nightly, updating):
         own.add_argument("--time", type=_utc, default=now, help="the run's time; by default now")
     nightly.add_argument("--stages", nargs="+", choices=daily.STAGES, default=daily.STAGES)
     nightly.add_argument("--full-refresh", action="store_true", help="rebuild silver from all rows")

@@ -32,7 +32,7 @@ from spokehouse.plans import (
 from spokehouse.reports import affinity, estimates, revenue, shipping
 from spokehouse.reports import customers as customer_reports
 from spokehouse.reports import products as product_reports
-from spokehouse.sources import change_capture, csv_exports, registration
+from spokehouse.sources import change_capture, csv_exports, registration, seeding
 from spokehouse.streaming import customers as customer_streams
 from spokehouse.streaming import landing
 from spokehouse.streaming import sales as sales_streams
@@ -43,6 +43,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Getting data into the lake": (
         csv_exports.csv_source_load,
         csv_exports.csv_sales_typed_load,
+        seeding.csv_feed_seed,
         change_capture.source_database_sync,
         landing.bronze_feed_landing,
         registration.bronze_register_tables,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import first_that_applies
-from spokehouse.functions.parsing import parse_decimal, parse_integer
+from spokehouse.functions.parsing import parse_decimal, parse_integer, parse_iso_date
 from spokehouse.operators.frames import literal_rows
 from spokehouse.operators.joins import by_size, lookup_join
 from spokehouse.operators.latest import earliest_per_key
@@ -32,7 +32,12 @@ LOADED = "loaded"
 
 _FILE = ["table_name", "file_name"]
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_PARSERS = {"bigint": lambda text: parse_integer(text, padding=" "), "double": parse_decimal}
+_PARSERS = {
+    "bigint": lambda text: parse_integer(text, padding=" "),
+    "double": parse_decimal,
+    "date": parse_iso_date,
+    "string": lambda text: text,
+}
 _FILE_NAME_BYTES = 256
 
 # The types that a column can get, narrowest first, with their names in the load report.
@@ -146,8 +151,7 @@ class Exports:
 
 
 def _typed(column: str, kind: str) -> Column:
-    text = F.col(column)
-    return _PARSERS[kind](text) if kind in _PARSERS else text.try_cast(kind)
+    return _PARSERS[kind](F.col(column))
 
 
 def _load_inferred(warehouse: Warehouse, exports: Exports, table: str) -> list[tuple]:
@@ -189,7 +193,8 @@ def load_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def load_declared(warehouse: Warehouse, lines: DataFrame, feed: Feed) -> DataFrame:
     """Load one table's exports with the feed's declared types, and quarantine what does not fit.
 
-    Returns every record with its ``load_status``; those in quarantine have no values.
+    Returns every record with its ``load_status``: ``loaded``, ``field_count``, or ``bad_number``
+    for a number or date that cannot be read. Those in quarantine have no values.
     """
     exports = Exports(lines.filter(F.col("table_name") == feed.name))
     texts = {f"{name}_text": name for name in feed.columns}

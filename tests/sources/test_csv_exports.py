@@ -1,6 +1,7 @@
 """Loading CSV files. The records, including the broken ones, are made up for the test."""
 
 import csv
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,8 @@ from spokehouse.sources.csv_exports import (
     read_file_lines,
     split_fields,
 )
-from spokehouse.sources.feeds import SALES_FEED
+from spokehouse.sources.feeds import CUSTOMER_FEED, SALES_FEED, read_feed, require_feeds
+from spokehouse.sources.seeding import seed_feeds
 from tests.comparison import assert_rows
 
 
@@ -73,3 +75,19 @@ def test_records_that_do_not_fit_are_quarantined_with_their_raw_line(warehouse,
         warehouse.read("audit", "sales_info_csv_quarantine").drop("file_name"),
         [(3, "bad_number", "2.5,x,SO2"), (4, "field_count", "3,x")],
     )
+
+
+def test_seeded_feeds_hold_the_records_in_order_and_before_any_real_change(
+    spark, warehouse, exported, tmp_path
+):
+    lake, time = str(tmp_path / "lake"), datetime(2025, 1, 1)
+    lines = exported(customer_info="cst_id,cst_create_date\n9,2024-02-29\n8,soon\n7,\n")
+    report = seed_feeds(warehouse, lines, lake, time)
+    assert_rows(report.drop("table_name"), [("loaded", 2), ("bad_number", 1)])
+
+    require_feeds(spark, lake)
+    first, second = read_feed(spark, lake, CUSTOMER_FEED).orderBy("cdc_lsn").collect()
+    assert (first.cst_id, first.cst_create_date, second.cst_id) == ("9", date(2024, 2, 29), "7")
+    assert (second.cdc_op, second.extracted_at) == ("I", time) and second.cdc_lsn < 0
+    with pytest.raises(FileExistsError):
+        seed_feeds(warehouse, lines, lake, time)
