@@ -23,7 +23,7 @@ from spokehouse.operators.ordered import running
 from spokehouse.session import in_parallel
 from spokehouse.sources.feeds import SALES_FEED, Feed
 from spokehouse.storage.scratch import materialize
-from spokehouse.storage.warehouse import AUDIT, SOURCE, Warehouse
+from spokehouse.storage.warehouse import AUDIT, SOURCE, Warehouse, table_name_for
 
 # What the exporting tools write for a missing value.
 NULL_MARKERS = ("", "NULL", "null", "NA", "N/A", "n/a", "NaN")
@@ -170,7 +170,7 @@ def _load_inferred(warehouse: Warehouse, exports: Exports, table: str) -> list[t
         kind = "string" if found["string"] else "bigint" if set(found) <= {"bigint"} else "double"
         typed.append(_typed(column, kind).alias(name))
         report.append((table, name, _TYPE_NAMES[kind], found.total(), found[None]))
-    warehouse.table(SOURCE, table).replace(records.select(*typed))
+    warehouse.table(SOURCE, table_name_for(table)).replace(records.select(*typed))
     return report
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import threading
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +18,23 @@ DEFAULT_LAYER = SILVER
 
 PREFIX_SETTING = "spark.spokehouse.schemaPrefix"
 
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
+
 
 def plain_name(name: str) -> str:
     """Return ``name`` if it is safe both as a folder name and as a SQL identifier."""
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name):
+    if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} must consist of letters, digits and underscores")
     return name
 
 
+def table_name_for(text: str) -> str:
+    """A plain name for any text. If it has to be changed, a checksum keeps it apart from others."""
+    if _PLAIN_NAME.fullmatch(text):
+        return text
+    return "_".join([*_PLAIN_NAME.findall(text), f"{zlib.crc32(text.encode()):08x}"])
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -60,6 +60,18 @@ def test_files_line_up_by_name_and_a_second_load_leaves_the_same_table(warehouse
         assert_rows(stored, [(1, 2.0, " a, b"), (2, None, None), (4, None, None)])
 
 
+def test_any_file_name_and_any_header_name_can_be_loaded(warehouse, exported):
+    names = ["a.b", "", "x`y", "größe(cm)", "surplus", "part"]
+    text = ",".join(names) + "\n1,2,3,4,5,6\n"
+    files = {"sales 2024": text, "sales+2024": text, "only_a_header": "a\n"}
+    report = load_exports(warehouse, exported(**files))
+
+    loaded = [(table, name, 1) for table in ("sales 2024", "sales+2024") for name in names]
+    assert_rows(report.drop("data_type", "null_count"), [*loaded, ("only_a_header", "a", 0)])
+    _, *filled = (warehouse.spark.table(table.catalog_name) for table in warehouse.stored_tables())
+    assert [rows.first().asDict() for rows in filled] == [dict(zip(names, range(1, 7)))] * 2
+
+
 def test_clashing_header_names_stop_the_load_before_any_table_is_replaced(warehouse, exported):
     with pytest.raises(HeaderClashError, match="bad.csv"):
         load_exports(warehouse, exported(good="a\n1\n", bad="Unit Cost,unit_cost\n1,2\n"))
