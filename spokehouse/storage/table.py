@@ -22,6 +22,7 @@ from spokehouse.storage.files import Folder
 
 PART = "part"
 
+_LOAD = "load-"
 _RECORD_NAME = "{:010d}.json"
 
 
@@ -90,12 +91,13 @@ class Table:
     @staticmethod
     def folder_of_row() -> Column:
         """For rows straight from :meth:`scan`, the folder that each lies in."""
-        pattern = f"/(load-[0-9a-f]+(?:/{PART}=[^/]+)?)/[^/]+$"
-        return F.regexp_extract("_metadata.file_path", pattern, 1)
+        rest = F.substring_index("_metadata.file_path", f"/{_LOAD}", -1)
+        without_file = F.left(rest, F.length(rest) - F.length("_metadata.file_name") - 1)
+        return F.concat(F.lit(_LOAD), without_file)
 
     def stage(self, rows: DataFrame, part_by: str | None = None) -> list[str]:
         """Write rows into new folders that no reader sees yet."""
-        load = f"load-{uuid.uuid4().hex[:16]}"
+        load = f"{_LOAD}{uuid.uuid4().hex[:16]}"
         target = f"{self.path}/{load}"
         part_by = part_by or self.part_by
         if part_by is None:
