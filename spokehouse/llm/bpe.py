@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spokehouse.llm.tasks import as_lists, map_values, offsets_of, pack, unpack
-from spokehouse.llm.tokenizing import TextEncoder
+from spokehouse.llm.tokenizing import Encoded, TextEncoder, flatten
 
 # Vocabularies write a printable byte as itself, and the other bytes as characters from U+0100 on.
 _PRINTABLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
@@ -160,13 +160,13 @@ class Codec:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._pre_tokenizer = ByteLevel(add_prefix_space=False)
-        self._texts = TextEncoder(self._encode_words)
 
         spelled = {n: t.translate(_BYTE_OF_SYMBOL).encode("latin-1") for t, n in self._ids.items()}
         spelled |= {number: token.encode() for token, number in self._added.items()}
         self._unknown = max(spelled) + 1
         in_order = [spelled.get(number, b"") for number in range(self._unknown + 1)]
         self._bytes = pa.array(in_order, pa.large_binary())
+        self._texts = TextEncoder(self._encode_words, self._unknown)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return as_lists(*self._texts.encode(texts))
@@ -179,13 +179,13 @@ class Codec:
         encoded = pack(data, token_offsets[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in encoded], pa.string())
 
-    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
-        split = [self._pieces(word) for word in words]
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        split = [self._pieces(word) for word in words.to_pylist()]
         distinct = {piece for pieces in split for piece in pieces if isinstance(piece, str)}
         ids: dict[str | int, list[int]] = {number: [number] for number in self._added.values()}
         for piece, tokens in self._merges.tokenize(distinct):
             ids[piece] = [self._ids[token] for token in tokens]
-        return ([number for piece in pieces for number in ids[piece]] for pieces in split)
+        return flatten([[number for piece in pieces for number in ids[piece]] for pieces in split])
 
     def _pieces(self, word: str) -> list[str | int]:
         """The runs of letters, digits, signs or spaces in a word, and its added tokens' ids."""

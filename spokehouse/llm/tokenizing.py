@@ -7,27 +7,36 @@ only the words that a worker has not met lately are encoded, and Arrow gathers t
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
-from itertools import product
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
+from itertools import chain, product
 from pathlib import Path
-from struct import pack as pack_integers
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spokehouse.llm.tasks import pack, unpack
+from spokehouse.llm.tasks import offsets_of, pack, unpack
 
 TOKEN = np.dtype("<i4")
 
-# A worker remembers at most so many words, of at most so many bytes: some 80 MB for prose.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_WORD_BYTES = 48
+# The ids of several texts in one array, and the offset of each text in it.
+Encoded = tuple[np.ndarray, np.ndarray]
 
-_WORDS_PER_CALL = 20_000
+# A worker remembers so many short words: about 100 MB for a vocabulary of 16 bits.
+REMEMBERED_WORDS = 2**21
+
+_KEY_BYTES = 24
+_IDS_PER_WORD = 12
+_KEY_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+# The library is fastest on passages. No word holds this separator, as it would have been cut there.
+_WORDS_PER_PASSAGE = 256
+_SEPARATOR = "| |"
 
 # The UTF-8 bytes of white space beyond ASCII, as numbers. Older Unicode counts U+180E too.
 _WIDE_SPACES = [
@@ -69,43 +78,87 @@ def _keep_whole(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pack(*unpack(texts)), np.arange(len(texts) + 1)
 
 
+class WordMemory:
+    """The ids of short words, in a table of fixed size where a newcomer takes over its slot."""
+
+    def __init__(self, vocabulary_size: int):
+        id_type = np.min_scalar_type(vocabulary_size)
+        self._keys = np.zeros((REMEMBERED_WORDS, len(_KEY_MIXERS)), np.uint64)
+        self._ids = np.zeros((REMEMBERED_WORDS, _IDS_PER_WORD), id_type)
+        self._counts = np.zeros(REMEMBERED_WORDS, np.int8)
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of the words are known, and the packed ids of those."""
+        keys, slots, short = self._address(words)
+        known = short & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        counts = self._counts[slots[known]]
+        ids = self._ids.take(slots[known], axis=0)[_leading(counts, _IDS_PER_WORD)]
+        return known, pack(ids.astype(TOKEN), offsets_of(counts))
+
+    def remember(self, words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
+        (keys, slots, short), counts = self._address(words), np.diff(offsets)
+        fitting = np.flatnonzero(short & (counts <= _IDS_PER_WORD))
+        taken, firsts = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[firsts]
+        self._keys[taken], self._counts[taken] = keys[chosen], counts[chosen]
+        self._ids[taken] = _rows_from(ids, offsets[chosen], _IDS_PER_WORD)
+
+    def _address(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's key, its slot, and whether the key holds all its bytes beside its length."""
+        data, offsets = unpack(words)
+        lengths = np.diff(offsets).clip(max=_KEY_BYTES).astype(np.int8)
+        padded = _rows_from(data, offsets[:-1], _KEY_BYTES) * _leading(lengths, _KEY_BYTES)
+        padded[:, -1] = lengths
+        keys = padded.view(np.uint64)
+        mixed = (keys ^ keys >> np.uint64(29)) @ _KEY_MIXERS >> np.uint64(32)
+        return keys, mixed.view(np.int64) * len(self._keys) >> 32, lengths < _KEY_BYTES
+
+
+def _rows_from(flat: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    return sliding_window_view(np.pad(flat, (0, width)), width)[starts]
+
+
+def _leading(counts: np.ndarray, width: int) -> np.ndarray:
+    return np.arange(width, dtype=counts.dtype) < counts[:, None]
+
+
 class TextEncoder:
-    """Encodes texts, given a function that encodes a list of distinct words."""
+    """Encodes texts, given a function that makes ids and offsets of some distinct words."""
 
     def __init__(
         self,
-        encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
+        encode_words: Callable[[pa.Array], Encoded],
+        vocabulary_size: int,
         split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]] = split_words,
     ):
         self._encode_words = encode_words
         self._split = split
-        self._known: dict[bytes, bytes] = {}
+        self._memory = WordMemory(vocabulary_size)
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> Encoded:
         """The ids of all texts in one array, and each text's offset. Null is the empty text."""
         words, first_words = self._split(texts)
         distinct = words.dictionary_encode()
-        encoded = pa.array(self._look_up(distinct.dictionary), pa.large_binary())
-        ids, word_offsets = unpack(encoded.take(distinct.indices), TOKEN)
+        ids, word_offsets = unpack(self._look_up(distinct.dictionary).take(distinct.indices), TOKEN)
         offsets = word_offsets[first_words]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        missing.sort(key=words.__getitem__)
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            if len(self._known) + len(places) > REMEMBERED_WORDS:
-                self._known.clear()
-            for place, ids in zip(places, self._encode_words([words[p].decode() for p in places])):
-                encoded[place] = pack_integers(f"<{len(ids)}i", *ids)
-                if len(words[place]) <= REMEMBERED_WORD_BYTES:
-                    self._known[words[place]] = encoded[place]
-        return encoded
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        known, recalled = self._memory.recall(words)
+        if known.all():
+            return recalled
+        new = words.filter(~known).cast(pa.string())
+        encoded = self._encode_words(new)
+        self._memory.remember(new, *encoded)
+        places = np.where(known, np.cumsum(known), len(recalled) + np.cumsum(~known)) - 1
+        return pa.concat_arrays([recalled, pack(*encoded)]).take(places)
+
+
+def flatten(encodings: Sequence[Sequence[int]]) -> Encoded:
+    ids = np.fromiter(chain.from_iterable(encodings), TOKEN)
+    return ids, offsets_of(np.fromiter(map(len, encodings), np.int64))
 
 
 @lru_cache(maxsize=1)
@@ -116,17 +169,35 @@ def library_encoder(definition: str) -> TextEncoder:
     """
     # Spark already runs a worker on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = _unpadded(definition)
+    size = tokenizer.get_vocab_size()
+    expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
+    tokenizer.add_special_tokens([_SEPARATOR])
+    by_word = TextEncoder(partial(_encode_separated, tokenizer), size)
+    if by_word.encode(pa.array([_PROBE]))[0].tolist() == expected:
+        return by_word
+    return TextEncoder(partial(_encode_each, _unpadded(definition)), size, _keep_whole)
+
+
+def _unpadded(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    by_word = TextEncoder(encode)
-    if by_word.encode(pa.array([_PROBE]))[0].tolist() == encode([_PROBE])[0]:
-        return by_word
-    return TextEncoder(encode, _keep_whole)
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return flatten([encode([text])[0].ids for text in texts.to_pylist()])
+
+
+def _encode_separated(tokenizer: Tokenizer, words: pa.Array) -> Encoded:
+    bounds = pa.array([*range(0, len(words), _WORDS_PER_PASSAGE), len(words)], pa.int32())
+    passages = pc.binary_join(pa.ListArray.from_arrays(bounds, words), _SEPARATOR)
+    ids, offsets = _encode_each(tokenizer, passages)
+    separates = ids == tokenizer.token_to_id(_SEPARATOR)
+    ends = np.sort(np.append(offsets, np.flatnonzero(separates)))
+    return ids[~separates], offsets_of(~separates)[ends]
 
 
 def in_id_order(documents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from spokehouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from spokehouse.llm.tokenizing import TextEncoder, Tokenizer, library_encoder, read_tokenizer
 from tests.llm.corpora import ODD_TEXTS, library_ids
 
-AWKWARD = st.text(st.sampled_from(" \n\t\r\x1c\x85\xa0 　'sd.aé́中7Σ"), max_size=30)
+AWKWARD = st.text(st.sampled_from(" \n\t\r\x1c\x85\xa0 　'sd.||aé́中7Σ"), max_size=30)
 
 
 def encoded(encoder, texts, end_id=None):
@@ -40,16 +40,16 @@ def test_a_tokenizer_that_adds_a_prefix_gets_whole_texts():
     assert encoded(library_encoder(changed), [text]) == [Tokenizer.from_str(changed).encode(text).ids]
 
 
-def test_words_are_encoded_once_until_the_memory_is_full(monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 3)
+@pytest.mark.parametrize("slots, encodings", [(1024, 3), (1, 5)])
+def test_words_are_encoded_again_only_when_forgotten(monkeypatch, slots, encodings):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", slots)
     asked = []
 
     def lengths(words):
         asked.extend(words)
-        return [[len(word)] for word in words]
+        return tokenizing.flatten([[70_000 + len(word)] for word in words.to_pylist()])
 
-    encoder = TextEncoder(lengths)
-    assert encoded(encoder, ["a bb bb", "a"]) == encoded(encoder, ["a bb bb", "a"]) == [[1, 3, 3], [1]]
-    assert sorted(asked) == [" bb", "a"]
-    assert encoded(encoder, ["a ccc dddd"]) == [[1, 4, 5]]
-    assert encoded(encoder, ["a"]) == [[1]] and asked.count("a") == 2
+    encoder = TextEncoder(lengths, vocabulary_size=100_000)
+    for _ in range(2):
+        assert encoded(encoder, ["a bb bb", "a\0"]) == [[70_001, 70_003, 70_003], [70_002]]
+    assert len(asked) == encodings
