@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,16 @@ from pyspark.sql import Column
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spokehouse.llm.tasks import as_lists, map_values, offsets_of, pack, unpack
-from spokehouse.llm.tokenizing import Encoded, TextEncoder, flatten
+from spokehouse.llm.tokenizing import TOKEN, Encoded, TextEncoder, flatten
 
 # Vocabularies write a printable byte as itself, and the other bytes as characters from U+0100 on.
 _PRINTABLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
 _BYTE_OF_SYMBOL = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=256))
 
+# Words go into tries in sorted order, so that each trie is small and yet holds the shared prefixes.
+_WORDS_PER_TRIE = 512
+_REMEMBERED_STEPS = 2**16
+
 
 def encode(text: Column | str, tokenizer: str) -> Column:
     """The ids of each whole text under a byte-level BPE definition; none for a null or empty one.
@@ -89,28 +94,29 @@ class Merges:
 
     def __init__(self, pairs: Iterable[tuple[str, str]]):
         self._made: dict[str, tuple[int, str, str]] = {}
-        self._longest_ending: dict[str, int] = {}
         for rank, (left, right) in enumerate(pairs):
             known = all(len(part) == 1 or part in self._made for part in (left, right))
             if known and self._stay_apart(left, right, rank):
-                token = left + right
-                self._made[token] = rank, left, right
-                longest = self._longest_ending.get(token[-2:], 0)
-                self._longest_ending[token[-2:]] = max(longest, len(token))
+                self._made[left + right] = rank, intern(left), intern(right)
+        self._unfinished = {token[:end] for token in self._made for end in range(1, len(token))}
+        self._can_follow = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
+        self._read = lru_cache(_REMEMBERED_STEPS)(self._endings)
 
     def tokenize(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each distinct word that is not empty, with its tokens."""
         root = _Node("", 0)
         for word in words:
             root.insert(word)
-        last_tokens = [""]
+        last_tokens, tails = [""], [""]
         waiting = [(0, child) for child in root.children.values()]
         while waiting:
             parent_depth, node = waiting.pop()
-            del last_tokens[parent_depth + 1 :]
-            while len(last_tokens) <= node.depth:
-                last_tokens.append(self._next_state(node.word, last_tokens))
-            waiting.extend((node.depth, child) for child in node.children.values())
+            del last_tokens[parent_depth + 1 :], tails[parent_depth + 1 :]
+            for symbol in node.word[parent_depth : node.depth]:
+                tail, candidates = self._read(tails[-1] + symbol)
+                tails.append(tail)
+                last_tokens.append(self._next_state(candidates, last_tokens) or symbol)
+            waiting += [(node.depth, child) for child in node.children.values()]
             if len(node.word) == node.depth:
                 tokens, depth = [], node.depth
                 while depth:
@@ -118,15 +124,19 @@ class Merges:
                     depth -= len(last_tokens[depth])
                 yield node.word, tokens[::-1]
 
-    def _next_state(self, word: str, last_tokens: list[str]) -> str:
+    def _endings(self, tail: str) -> tuple[str, list[str]]:
+        """The longest ending that may still grow into a token, and those that are merged tokens."""
+        endings = [tail[start:] for start in range(len(tail))]
+        growing = next((ending for ending in endings if ending in self._unfinished), "")
+        return intern(growing), [intern(ending) for ending in endings if ending in self._made]
+
+    def _next_state(self, candidates: list[str], last_tokens: list[str]) -> str | None:
         """The last token of the next longer prefix: the one that can follow what precedes it."""
-        depth = len(last_tokens)
-        longest = self._longest_ending.get(word[max(depth - 2, 0) : depth], 1)
-        for start in range(max(depth - longest, 0), depth - 1):
-            token = word[start:depth]
-            if token in self._made and (start == 0 or self._stay_apart(last_tokens[start], token)):
+        for token in candidates:
+            previous = last_tokens[-len(token)]
+            if not previous or self._can_follow(previous, token):
                 return token
-        return word[depth - 1]
+        return None
 
     def _stay_apart(self, left: str, right: str, before: float = math.inf) -> bool:
         """Whether no rule ranked below ``before`` would merge across two adjacent tokens.
@@ -180,6 +190,13 @@ class Codec:
         return pa.array([text.decode(errors="replace") for text in encoded], pa.string())
 
     def _encode_words(self, words: pa.Array) -> Encoded:
+        order = pc.sort_indices(words)
+        starts = range(0, len(words), _WORDS_PER_TRIE)
+        parts = (words.take(order[start : start + _WORDS_PER_TRIE]) for start in starts)
+        encoded = pa.concat_arrays([pack(*self._encode_together(part)) for part in parts])
+        return unpack(encoded.take(pc.sort_indices(order)), TOKEN)
+
+    def _encode_together(self, words: pa.Array) -> Encoded:
         split = [self._pieces(word) for word in words.to_pylist()]
         distinct = {piece for pieces in split for piece in pieces if isinstance(piece, str)}
         ids: dict[str | int, list[int]] = {number: [number] for number in self._added.values()}
