@@ -1,91 +1,101 @@
-"""Which products to offer each customer: item-based nearest neighbours over a popularity prior.
+"""Which products to offer each customer: the best sellers among customers of the same taste.
 
-Every step is linear in the purchases. No customer is scored against the whole catalogue, and the
-purchases of one customer are not all paired with each other.
+Tastes are communities in the graph of who bought what. Customers and products take turns in
+adopting the community that holds most of their purchases beyond chance (Barber and Clark,
+"Detecting network communities by propagating labels under constraints", 2009). Every purchase
+votes in every pass, and every step is linear in the purchases: none are paired with each other,
+and no customer is scored against the whole catalogue.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import day
 from spokehouse.functions.keys import is_filled
-from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.joins import by_size, lookup_join
 from spokehouse.operators.ordered import dense_key, running
 from spokehouse.plans.models import open_models
 from spokehouse.storage.scratch import materialize
 
-# Two products are related when a customer first bought them at most this many purchases apart.
-CONTEXT = 3
+PASSES = 6
 
-# A weaker relation is taken for chance. A product's scores add up to less than 1, so the model
-# stays linear in the products.
-MIN_SCORE = 0.015
+# The habits of all customers weigh as much in a community as this many of its own members.
+PRIOR_CUSTOMERS = 5
 
-# Added to a product's evidence, so that one chance pairing of a rare product counts for little.
-SHRINKAGE = 30
+_CUSTOMER, _PRODUCT = _KEY = ["customer_id", "product_number"]
+_LABEL_BYTES = 96
 
 
-def _points(score: Column) -> Column:
-    """A score as a whole number, so that ties do not depend on the order of the additions."""
-    return F.floor(score * 1e9).alias("points")
+def _adopt(purchases: DataFrame, side: str, labels: DataFrame, total: int) -> DataFrame:
+    """The ``taste`` that each customer or product takes from the other side's ``labels``."""
+    other, size = labels.columns[0], labels.count() * _LABEL_BYTES
+    volumes = labels.groupBy("taste").agg(F.sum("degree").alias("volume"))
+    voters = lookup_join(purchases, by_size(labels.drop("degree"), size), [other], "inner")
+    votes = voters.groupBy(side, F.col(f"{side}_degree").alias("degree"), "taste").count()
+    weighed = lookup_join(votes, by_size(volumes, size), ["taste"], "inner")
+    beyond_chance = F.col("count") - F.col("degree") * (F.col("volume") / total)
+    best = F.max(F.struct(beyond_chance, "taste"))["taste"].alias("taste")
+    return materialize(weighed.groupBy(side, "degree").agg(best))
 
 
-def _neighbours(purchases: DataFrame) -> DataFrame:
-    """For each ``bought`` product, the products often bought around it, with their ``points``."""
-    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT)).alias("place")
-    earlier = purchases.select("customer_id", F.col("product_number").alias("bought"), ahead)
-    pairs = earlier.join(purchases.hint("merge"), ["customer_id", "place"])
-    ends = ["bought", "product_number"]
-    one_way = materialize(pairs.groupBy(F.least(*ends), F.greatest(*ends)).count())
-    together = one_way.toDF(*ends, "count").unionByName(one_way.toDF(*reversed(ends), "count"))
-
-    evidence = together.groupBy("bought").agg(F.sum("count").alias("evidence"))
-    score = (F.col("count") - 0.5) / (F.col("evidence") + SHRINKAGE)
-    strong = lookup_join(together, evidence, ["bought"], "inner", also=score >= MIN_SCORE)
-    return strong.select(*ends, _points(score))
-
-
-def _popular_choices(purchases: DataFrame, offers: int) -> DataFrame:
-    """For each customer, so many best sellers that ``offers`` of them must be new to them.
+def _leading_ranks(purchases: DataFrame, offers: int) -> DataFrame:
+    """For each customer, so many ranks of a list that ``offers`` of them must be new to them.
 
     Each purchase brings in one more rank, so even the largest account is spread over the tasks.
     """
-    buyers = purchases.groupBy("product_number").count()
-    ranking = dense_key(buyers, [F.desc("count"), "product_number"], "rank")
     place = F.col("place")
+    numbered = running(purchases.select(_CUSTOMER), [_CUSTOMER], [], totals={"place": F.lit(1)})
     ranks = F.sequence(F.when(place == 1, place).otherwise(place + offers), place + offers)
-    wanted = purchases.select("customer_id", F.explode(ranks).alias("rank"))
-    share = F.col("count") / max(purchases.count(), 1)
-    choices = lookup_join(wanted, ranking, ["rank"], "inner")
-    return choices.select("customer_id", "product_number", _points(share))
+    return numbered.select(_CUSTOMER, F.explode(ranks).alias("rank"))
 
 
-def recommend(history: DataFrame, offers: int) -> DataFrame:
+def recommend(history: DataFrame, offers: int, passes: int = PASSES) -> DataFrame:
     """The best ``offers`` products for each customer, among those that they have not bought.
 
-    Spark applies the limit on the rank in every task, before a customer's rows come together.
+    A product scores its buyers in the customer's community, plus a share for its buyers overall.
+    The best therefore lead one of those two lists, and looking no further loses nothing.
     """
-    key = ["customer_id", "product_number"]
-    firsts = history.groupBy(*key).agg(F.min("order_date").alias("first_bought"))
-    order = ["first_bought", "product_number"]
-    numbered = running(firsts, ["customer_id"], order, totals={"place": F.lit(1)})
-    purchases = materialize(numbered.drop("first_bought"))
-
-    owned = purchases.select("customer_id", F.col("product_number").alias("bought"))
-    related = lookup_join(owned, _neighbours(purchases), ["bought"], "inner").drop("bought")
-    candidates = related.unionByName(_popular_choices(purchases, offers))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("points"), "product_number")
+    pairs = materialize(history.groupBy(*_KEY).agg(F.min("cdc_lsn").alias("first_sale")))
+    degree = F.count("*").alias("degree")
+    # Each product starts as a taste of its own, named after its first sale.
+    first_taste = F.min("first_sale").alias("taste")
+    products = materialize(pairs.groupBy(_PRODUCT).agg(degree, first_taste))
+    purchases = pairs.select(*_KEY)
+    for side in _KEY:
+        degrees = pairs.groupBy(side).agg(degree.alias(f"{side}_degree"))
+        purchases = lookup_join(purchases, degrees, [side], "inner")
+    purchases = materialize(purchases)
+
+    total = max(purchases.count(), 1)
+    customers = _adopt(purchases, _CUSTOMER, products, total)
+    for _ in range(passes - 1):
+        adopted = _adopt(purchases, _PRODUCT, customers, total)
+        customers = _adopt(purchases, _CUSTOMER, adopted, total)
+    customers = customers.drop("degree")
+
+    prior = (F.col("degree") * PRIOR_CUSTOMERS / max(customers.count(), 1)).alias("score")
+    overall, best_first = products.select(_PRODUCT, prior), [F.desc("score"), _PRODUCT]
+    buyers = lookup_join(pairs, customers, [_CUSTOMER], "inner").groupBy("taste", _PRODUCT).count()
+    # Half a buyer is taken off, so that a single stray purchase counts for little.
+    local = lookup_join(buyers, overall, [_PRODUCT], "inner")
+    local = local.select("taste", _PRODUCT, (F.col("count") - 0.5 + F.col("score")).alias("score"))
+    local = running(local, ["taste"], best_first, totals={"rank": F.lit(1)})
+
+    wanted = materialize(lookup_join(_leading_ranks(purchases, offers), customers, [_CUSTOMER]))
+    candidates = lookup_join(wanted, local, ["taste", "rank"], "inner").unionByName(
+        lookup_join(wanted, dense_key(overall, best_first, "rank"), ["rank"], "inner")
+    )
+    offer_rank = F.row_number().over(Window.partitionBy(_CUSTOMER).orderBy(*best_first))
     return (
-        candidates.groupBy(*key)
-        .agg(F.sum("points").alias("points"))
-        .join(purchases.hint("merge"), key, "left_anti")
-        .withColumn("offer_rank", F.row_number().over(best_first))
+        candidates.groupBy(*_KEY)
+        .agg(F.max("score").alias("score"))
+        .join(pairs.hint("merge"), _KEY, "left_anti")
+        .select(_CUSTOMER, offer_rank.alias("offer_rank"), _PRODUCT)
         .filter(F.col("offer_rank") <= offers)
-        .select("customer_id", "offer_rank", "product_number")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,25 +13,18 @@ from spokehouse.learning.classifier import learn_probability
 from spokehouse.plans.models import open_models
 from spokehouse.storage.scratch import materialize
 
-# Beyond this many days until the due date, more time makes no difference.
-AMPLE_DAYS = 30
+_KNOWN_WHEN_ORDERING = ("allowed_days", "lines", "traits")
 
-# Countries, months and categories are hashed into this many features, however many there are.
-TRAIT_SLOTS = 1024
 
-# An order's categories are hashed into the bits of one number, however many lines it has.
-CATEGORY_BITS = 64
-
-_KNOWN_WHEN_ORDERING = ("allowed_days", "lines", "country", "month", "categories")
-
-
-def _trait(name: str) -> Column:
-    return F.concat_ws("=", F.lit(name), F.col(name))
+def _trait(name: str, value: Column) -> Column:
+    return F.concat_ws("=", F.lit(name), value)
 
 
 def _orders(star: DataFrame) -> DataFrame:
-    """Orders that have all three dates, with their outcome and what was known when ordering."""
-    category_bit = F.expr(f"shiftleft(1L, pmod(hash(product_category_name), {CATEGORY_BITS}))")
+    """Orders that have all three dates, with their outcome and what was known when ordering.
+
+    The ``traits`` are an order's month and its distinct countries and categories, by name.
+    """
     orders = (
         star.filter(F.col("order_id") != "")
         .groupBy("order_id")
@@ -40,31 +33,27 @@ def _orders(star: DataFrame) -> DataFrame:
             F.max("ship_date").alias("ship_date"),
             F.max("due_date").alias("due_date"),
             F.count("*").alias("lines"),
-            F.max(F.hash("customer_country")).alias("country"),
-            F.bit_or(category_bit).alias("categories"),
+            F.collect_set(_trait("country", F.col("customer_country"))).alias("countries"),
+            F.collect_set(_trait("category", F.col("product_category_name"))).alias("categories"),
         )
         .dropna(subset=["order_date", "ship_date", "due_date"])
     )
-    allowed_days = F.least(F.datediff("due_date", "order_date"), F.lit(AMPLE_DAYS))
-    return orders.withColumns(
-        {
-            "was_late": F.col("ship_date") > F.col("due_date"),
-            "allowed_days": F.greatest(allowed_days, F.lit(-1)),
-            "month": F.month("order_date"),
-        }
-    ).drop("ship_date", "due_date")
+    month = F.array(_trait("month", F.month("order_date")))
+    return orders.select(
+        "order_id",
+        "order_date",
+        "lines",
+        (F.col("ship_date") > F.col("due_date")).alias("was_late"),
+        F.datediff("due_date", "order_date").alias("allowed_days"),
+        F.sort_array(F.concat(month, "countries", "categories")).alias("traits"),
+    )
 
 
-def _with_features(orders: DataFrame) -> DataFrame:
-    all_bits = F.sequence(F.lit(0), F.lit(CATEGORY_BITS - 1))
-    set_bits = F.filter(all_bits, lambda bit: F.getbit("categories", bit) == 1)
-    context = F.array(_trait("country"), _trait("month"))
-    described = orders.withColumns(
-        {"size": F.log("lines"), "traits": F.concat(context, set_bits.cast("array<string>"))}
-    )
-    hashing = HashingTF(numFeatures=TRAIT_SLOTS, inputCol="traits", outputCol="hashed")
-    assembler = VectorAssembler(inputCols=["allowed_days", "size", "hashed"], outputCol="features")
-    return assembler.transform(hashing.transform(described))
+def _with_features(orders: DataFrame, traits: CountVectorizerModel) -> DataFrame:
+    """Days and lines enter on a logarithmic scale, on which no value is too far out to count."""
+    scaled = orders.withColumns({"time": F.asinh("allowed_days"), "size": F.log("lines")})
+    assembler = VectorAssembler(inputCols=["time", "size", "present"], outputCol="features")
+    return assembler.transform(traits.transform(scaled))
 
 
 def late_shipment_model(
@@ -77,6 +66,9 @@ def late_shipment_model(
     orders = materialize(_orders(open_models(spark, location).star()))
     earlier = F.col("order_date") < day(cut_off)
     training = orders.filter(earlier).groupBy(*_KNOWN_WHEN_ORDERING, "was_late").count()
-    probability = learn_probability(_with_features(training), "was_late").alias("probability")
-    later = _with_features(orders.filter(~earlier))
-    return later.select("order_id", "order_date", "was_late", probability)
+    # The bare name keeps the vocabulary from being empty when there is nothing to learn from.
+    named = training.select("traits").union(spark.range(1).select(F.array(F.lit("country"))))
+    traits = CountVectorizer(inputCol="traits", outputCol="present").fit(named)
+    probability = learn_probability(_with_features(training, traits), "was_late")
+    later = _with_features(orders.filter(~earlier), traits)
+    return later.select("order_id", "order_date", "was_late", probability.alias("probability"))
