@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import moment
+from spokehouse.functions.keys import strip_hyphens, strip_prefix
 from spokehouse.functions.measures import first_that_applies
 from spokehouse.operators.frames import labelled_union, literal_rows
 from spokehouse.operators.statistics import fill_calendar
+from spokehouse.plans import silver
 from spokehouse.plans.runs import LATEST_RUN, Run
 from spokehouse.sources import feeds
-from spokehouse.sources.feeds import FEEDS, Feed, is_operation, read_feed
+from spokehouse.sources.feeds import FEEDS, is_operation, read_feed
 from spokehouse.storage.scratch import materialize
 
 LATE_AFTER_HOURS = 24
@@ -22,37 +24,35 @@ STALLED_AFTER_HOURS = 72
 USUAL_DAYS = 7
 
 
-def _deliveries(spark: SparkSession, feed_dir: str, chosen: Iterable[Feed] = FEEDS) -> DataFrame:
-    """The feed columns of every delivered row, with its ``table_name`` and its key as text."""
-
-    def of(feed: Feed) -> DataFrame:
-        key = F.col(feed.key).cast("string").alias("key_value")
-        return read_feed(spark, feed_dir, feed).select(key, *feeds.FEED_COLUMNS)
-
-    return labelled_union({feed.name: of(feed) for feed in chosen}, "table_name")
+def _deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The feed columns of every delivered row, with its ``table_name``."""
+    rows = {f.name: read_feed(spark, feed_dir, f).select(*feeds.FEED_COLUMNS) for f in FEEDS}
+    return labelled_union(rows, "table_name")
 
 
 def feed_freshness(
     spark: SparkSession, feed_dir: str, time: datetime = LATEST_RUN.time
 ) -> DataFrame:
-    """Tell how old each feed's newest sync is at a run's time, before the run relies on it."""
+    """Tell how long ago each feed's system last synced, before a run relies on the feed.
+
+    A system syncs all its tables together, so the newest row of any of them dates the sync, and a
+    table that seldom changes is not taken for stalled. A feed without any row is ``missing``.
+    """
     seen = Run.replayed(time).sees(_deliveries(spark, feed_dir))
     newest = seen.groupBy("table_name").agg(
-        F.max("cdc_lsn").alias("last_lsn"), F.max("extracted_at").alias("last_extracted_at")
+        F.max("cdc_lsn").alias("last_lsn"), F.max("extracted_at").alias("last_changed_at")
     )
     systems = [(feed.name, feed.system) for feed in FEEDS]
     expected = literal_rows(spark, systems, "table_name string, source_system string")
-    age = F.col("age_hours")
+    synced = F.max("last_changed_at").over(Window.partitionBy("source_system"))
+    age = F.timestamp_diff("MICROSECOND", "last_synced_at", moment(time)) / 3_600_000_000
     behind = {
-        "missing": age.isNull(),
+        "missing": F.isnull("last_changed_at"),
         "stalled": age > STALLED_AFTER_HOURS,
         "late": age > LATE_AFTER_HOURS,
     }
-    return (
-        expected.join(newest, "table_name", "left")
-        .withColumn("age_hours", F.timestamp_diff("HOUR", "last_extracted_at", moment(time)))
-        .withColumn("freshness", first_that_applies(behind, otherwise="fresh"))
-    )
+    dated = expected.join(newest, "table_name", "left").withColumn("last_synced_at", synced)
+    return dated.withColumns({"age_hours": age, "freshness": first_that_applies(behind, "fresh")})
 
 
 def feed_volume_monitor(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -102,26 +102,41 @@ def feed_repeat_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def _drift(changes: DataFrame, key: Column, precedence: Sequence[str]) -> DataFrame:
+    """Each key's position that wins by ``precedence``, if that is not its state in the log."""
+    keys = changes.groupBy(key.cast("string").alias("key_value")).agg(
+        F.max(F.struct(*precedence))["cdc_lsn"].alias("silver_lsn"),
+        F.max("cdc_lsn").alias("last_lsn"),
+        F.max(F.struct(*feeds.LOG_ORDER, "cdc_op"))["cdc_op"].alias("cdc_op"),
+        F.max(F.struct(*feeds.SYNC_ORDER))["cdc_lsn"].alias("synced_lsn"),
+    )
+    is_stale = F.col("silver_lsn") < F.col("last_lsn")
+    findings = {
+        "deleted": is_operation(feeds.DELETE),
+        "replayed": is_stale & (F.col("silver_lsn") == F.col("synced_lsn")),
+        "outranked": is_stale,
+    }
+    finding = first_that_applies(findings).alias("finding")
+    return keys.select("key_value", "silver_lsn", "last_lsn", finding).dropna()
+
+
 def master_data_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """List master-data keys whose last delivery is not their state in the source.
+    """List master-data keys whose winning row in silver is not their state in the source.
 
-    The silver loads go by sync and ignore deletes. So they keep a row that the source has
-    ``deleted``, and can fall back to an old change that was ``replayed`` after a newer one.
+    Silver ignores deletes, and so keeps rows that the source has ``deleted``. It goes by sync, so
+    an old change wins if it was ``replayed`` last. Customers go by their creation date first, so a
+    later correction can be ``outranked`` by an older row. Keys are those by which silver picks.
     """
-    master_feeds = (feed for feed in FEEDS if feed is not feeds.SALES_FEED)
-    keys = (
-        _deliveries(spark, feed_dir, master_feeds)
-        .dropna(subset="key_value")
-        .groupBy("table_name", "key_value")
-        .agg(
-            F.max(F.struct(*feeds.LOG_ORDER, "cdc_op")).alias("logged"),
-            F.max(F.struct(*feeds.SYNC_ORDER))["cdc_lsn"].alias("delivered_lsn"),
-        )
-    )
-    logged = F.col("logged")
-    drift = {
-        "deleted": logged["cdc_op"] == feeds.DELETE,
-        "replayed": F.col("delivered_lsn") < logged["cdc_lsn"],
+    cid, customer_id = F.col("cid"), F.col("cst_id")
+    rules = {
+        feeds.CUSTOMER_FEED: (F.nullif(customer_id, F.lit("")), silver.CUSTOMER_PRECEDENCE),
+        feeds.PRODUCT_FEED: (F.col("prd_id"), feeds.SYNC_ORDER),
+        feeds.DEMOGRAPHICS_FEED: (strip_prefix(cid, silver.ERP_KEY_PREFIX), feeds.SYNC_ORDER),
+        feeds.LOCATION_FEED: (strip_hyphens(cid), feeds.SYNC_ORDER),
+        feeds.CATEGORY_FEED: (F.col("id"), feeds.SYNC_ORDER),
+    }
+    found = {
+        feed.name: _drift(silver.in_range(read_feed(spark, feed_dir, feed)), *rule)
+        for feed, rule in rules.items()
     }
-    marked = keys.withColumns({"last_lsn": logged["cdc_lsn"], "finding": first_that_applies(drift)})
-    return marked.drop("logged").dropna(subset="finding")
+    return labelled_union(found, "table_name")

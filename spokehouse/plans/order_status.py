@@ -10,44 +10,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import first_that_applies, total
+from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.latest import earliest_per_key
+from spokehouse.operators.ordered import running
 from spokehouse.plans import gold, silver
-from spokehouse.plans.replica import LINE_KEY
 from spokehouse.plans.runs import LATEST_RUN, Run
-from spokehouse.sources.feeds import DELETE, LOG_ORDER, SALES_FEED, is_operation, read_feed
-from spokehouse.storage.warehouse import GOLD, Warehouse
+from spokehouse.sources.feeds import DELETE, INSERT, SALES_FEED, is_operation, read_feed
+from spokehouse.storage.scratch import materialize
+from spokehouse.storage.warehouse import AUDIT, GOLD, Warehouse
 
 ORDER_STATUS = "fact_order_status"
+UNNUMBERED_CHANGES = "sales_without_order_number"
+
+# What the CRM records as the ship date of a line that has not left yet.
+NOT_SHIPPED = 0
+
+STATES = ("open", "shipped", "unclear", "deleted")
+
+_PRODUCT_IN_ORDER = ["order_id", "product_number"]
+
+
+def line_states(sales_feed: DataFrame) -> DataFrame:
+    """Every change once, with a ``state`` if it is the last word on a line.
+
+    There is no line number. A product, a null one too, has as many lines in an order as it has
+    inserts, and at least one. Each delete ends one, unless a later change shows that one is left.
+    The newest other changes describe the remaining lines. One whose ship date is neither a date nor
+    "not yet" is ``unclear``.
+    """
+    waits = (F.col("sls_ship_dt") == NOT_SHIPPED).alias("waits")
+    cleaned = silver.project(sales_feed, silver.sales_columns(), "cdc_op", waits)
+    named = cleaned.withColumnsRenamed(gold.LINE_NAMES).withColumn("ends", is_operation(DELETE))
+    details = ["cdc_op", "ends", "waits", "ship_date", "due_date", "total_amount"]
+    named = named.select(*_PRODUCT_IN_ORDER, *silver.PROVENANCE, *details)
+    change = [*_PRODUCT_IN_ORDER, "cdc_lsn"]
+    changes = materialize(earliest_per_key(named, change, ["extracted_at"]))
+
+    lines = F.greatest(F.count_if(is_operation(INSERT)), F.lit(1))
+    goes_on = F.max("cdc_lsn").eqNullSafe(F.max(F.when(~F.col("ends"), F.col("cdc_lsn"))))
+    live = F.greatest(lines - F.count_if("ends"), goes_on.cast("int"))
+    sizes = changes.groupBy(*_PRODUCT_IN_ORDER).agg(live.alias("live"), lines.alias("lines"))
+    alike = [*_PRODUCT_IN_ORDER, "ends"]
+    ranked = running(changes, alike, [F.desc("cdc_lsn")], totals={"recency": F.lit(1)})
+    states = {"deleted": F.col("ends"), "open": F.col("waits"), "unclear": F.isnull("ship_date")}
+    is_last_word = F.expr("recency <= if(ends, lines - live, live)")
+    state = F.when(is_last_word, first_that_applies(states, otherwise="shipped"))
+    return lookup_join(ranked, sizes, _PRODUCT_IN_ORDER, null_safe=True).withColumn("state", state)
 
 
 def build_order_status(sales_feed: DataFrame) -> DataFrame:
-    """Each order's lines by state, the amount still to ship, and when the lake first saw it."""
-    cleaned = silver.project(sales_feed.dropna(subset=LINE_KEY), silver.sales_columns(), "cdc_op")
-    state = F.struct(*LOG_ORDER, "cdc_op", "ship_date", "due_date", "total_amount")
-    lines = (
-        cleaned.withColumnsRenamed(gold.LINE_NAMES)
-        .groupBy("order_id", "product_number")
-        .agg(F.min("extracted_at").alias("first_seen_at"), F.max(state).alias("last"))
-        .select("order_id", "first_seen_at", "last.*")
+    """Each numbered order's lines by state, the amount still to ship, and its first sync."""
+    in_state = {state: F.col("state") == state for state in STATES}
+    by_order = line_states(sales_feed.filter("sls_ord_num != ''")).groupBy("order_id")
+    orders = by_order.agg(
+        F.min("extracted_at").alias("first_seen_at"),
+        *(F.count_if(in_state[state]).alias(f"{state}_lines") for state in STATES),
+        total(F.when(in_state["open"], F.col("total_amount"))).alias("open_amount"),
+        F.min(F.when(in_state["open"], F.col("due_date"))).alias("next_due_date"),
+        F.max(F.when(in_state["shipped"], F.col("ship_date"))).alias("last_ship_date"),
     )
-    deleted, has_left = is_operation(DELETE), F.col("ship_date").isNotNull()
-    shipped, waiting = ~deleted & has_left, ~deleted & ~has_left
-    orders = lines.groupBy("order_id").agg(
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.count_if(waiting).alias("open_lines"),
-        F.count_if(shipped).alias("shipped_lines"),
-        F.count_if(deleted).alias("deleted_lines"),
-        total(F.when(waiting, F.col("total_amount"))).alias("open_amount"),
-        F.min(F.when(waiting, F.col("due_date"))).alias("next_due_date"),
-        F.max(F.when(shipped, F.col("ship_date"))).alias("last_ship_date"),
-    )
-    any_open, any_shipped = F.col("open_lines") > 0, F.col("shipped_lines") > 0
-    stages = {"partly shipped": any_open & any_shipped, "open": any_open, "shipped": any_shipped}
+    has = {state: F.col(f"{state}_lines") > 0 for state in ("open", "unclear", "shipped")}
+    stages = {"partly shipped": has["open"] & has["shipped"], **has}
     return orders.withColumn("order_status", first_that_applies(stages, otherwise="deleted"))
 
 
 def write_order_status(warehouse: Warehouse, feed_dir: str, run: Run) -> DataFrame:
-    """Replace the stored order statuses by those that the run sees, and return them."""
+    """Replace the stored order statuses by those that the run sees, and return them.
+
+    Changes without an order number belong to no order, and are set apart in an audit table.
+    """
     sales = run.sees(read_feed(warehouse.spark, feed_dir, SALES_FEED))
+    unnumbered = sales.filter("coalesce(sls_ord_num, '') = ''")
+    warehouse.table(AUDIT, UNNUMBERED_CHANGES).replace(unnumbered)
     return warehouse.table(GOLD, ORDER_STATUS).replace(build_order_status(sales))
 
 

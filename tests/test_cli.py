@@ -64,9 +64,9 @@ def test_repeating_the_update_of_an_extra_table_changes_nothing(run, warehouse,
     contents = []
     for _ in range(2):
         run("update", name, odd_dir, warehouse.root, "--time", "2025-10-01")
-        (table,) = warehouse.stored_tables()
+        (table,) = (table for table in warehouse.stored_tables() if table.name == name)
         contents.append(table.read().collect())
-    assert table.path.endswith(name) and contents[0]
+    assert contents[0]
     assert_rows(*contents)
 
 
