@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,8 @@ from spokehouse.functions.dates import moment
 from spokehouse.functions.measures import all_that_apply, first_that_applies
 from spokehouse.operators.frames import literal_rows, union_all
 from spokehouse.operators.joins import lookup_join
-from spokehouse.operators.merge import conflicts
 from spokehouse.plans import gold, silver
-from spokehouse.plans.incremental import load_runs, silver_customer_incremental
+from spokehouse.plans.incremental import conflict_table, load_runs, silver_customer_incremental
 from spokehouse.plans.models import FeedModels, open_models
 from spokehouse.plans.runs import RUN_HISTORY, Run
 from spokehouse.plans.silver import SilverModel
@@ -78,28 +76,14 @@ def incremental_load_ledger(spark: SparkSession, location: str) -> DataFrame:
     return load_ledger(_loaded(spark, location, silver.SILVER_MODELS))
 
 
-def _past_conflicts(warehouse: Warehouse, model: SilverModel) -> Iterator[DataFrame]:
-    """For each upsert, its batch held against the version that it was merged into."""
-    table = model.table(warehouse)
-    for before, after in pairwise(table.versions()):
-        if _is_incremental(after):
-            batch = table.scan(after.notes["batch"], after.schema)
-            yield conflicts(table.read(before), batch, [model.key]).select(
-                F.lit(model.feed.name).alias("table_name"),
-                moment(_noted_time(after, "run_time")).alias("run_time"),
-                F.col(model.key).cast("string").alias("key_value"),
-                "stored_rows",
-                "batch_rows",
-            )
-
-
 def upsert_conflicts(spark: SparkSession, location: str, strict: bool = False) -> DataFrame:
     """Find the keys on which a strict merge would have refused each load.
 
     With ``strict``, loading feeds does stop at the first such batch, before it changes the table.
     """
     warehouse = _loaded(spark, location, _UNDEDUPLICATED, strict)
-    found = [rows for model in _UNDEDUPLICATED for rows in _past_conflicts(warehouse, model)]
+    tables = {model.feed.name: conflict_table(warehouse, model) for model in _UNDEDUPLICATED}
+    found = (t.read().withColumn("table_name", F.lit(n)) for n, t in tables.items() if t.exists())
     return union_all([literal_rows(spark, [], _CONFLICT_SCHEMA), *found])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.jobs import EXTRA_TABLES, JOB_GROUPS, JOBS, STREAMS, Job
 from spokehouse.operators.checks import QualityError
-from spokehouse.plans import daily
+from spokehouse.plans import bootstrap, daily
 from spokehouse.plans.runs import Run
 from spokehouse.session import build_session
 from spokehouse.sources import change_capture, csv_exports, feeds, registration, seeding
@@ -64,6 +64,11 @@ def _change_logs(spark: SparkSession, options: Namespace) -> dict[str, change_ca
     }
 
 
+def _exported_lines(spark: SparkSession, options: Namespace) -> DataFrame:
+    tables = json.loads(options.tables.read_text()) if options.tables else None
+    return csv_exports.read_file_lines(spark, options.folder, tables)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)
 
@@ -75,17 +80,26 @@ def _summary(function: Callable) -> str:
 def load_csv(options: Namespace) -> None:
     """Load a folder of CSV exports into typed source tables."""
     warehouse = _warehouse(options)
-    lines = csv_exports.read_file_lines(warehouse.spark, options.folder)
+    lines = _exported_lines(warehouse.spark, options)
     _show(csv_exports.load_exports(warehouse, lines))
 
 
 def seed(options: Namespace) -> None:
-    """Start a new feed directory from a folder of CSV exports that are named after the feeds."""
+    """Start a new feed directory from a folder of CSV exports; to resume, repeat the time."""
     warehouse = _warehouse(options)
-    lines = csv_exports.read_file_lines(warehouse.spark, options.folder)
+    lines = _exported_lines(warehouse.spark, options)
     _show(seeding.seed_feeds(warehouse, lines, options.feeds, options.time))
 
 
+def set_up(options: Namespace) -> int | None:
+    """Build a whole warehouse from a folder of CSV exports; to resume, repeat the time."""
+    warehouse = _warehouse(options)
+    lines = _exported_lines(warehouse.spark, options)
+    outcome = bootstrap.bootstrap(warehouse, lines, options.time, Run(options.time))
+    _show(bootstrap.verify_tables(warehouse))
+    return CHECKS_FAILED if outcome.status == daily.FAILED else None
+
+
 def sync(options: Namespace) -> None:
     """Capture new changes from the source databases into a feed directory."""
     spark = _session(options)
@@ -102,14 +116,12 @@ def run_daily(options: Namespace) -> int | None:
     """Sync, then run silver, gold, the snapshot and the checks; to resume, repeat the time."""
     warehouse, run = _warehouse(options), Run(options.time)
     logs = _change_logs(warehouse.spark, options)
-    daily.run_daily(
+    outcome = daily.run_daily(
         warehouse, options.feeds, run, options.stages, logs=logs, full_refresh=options.full_refresh
     )
-    if "checks" not in options.stages:
-        return None
-    summary = daily.run_summary(warehouse, run)
-    _show(summary)
-    return CHECKS_FAILED if summary.first().run_status == daily.FAILED else None
+    if outcome.status:
+        _show(daily.run_summary(warehouse, run))
+    return CHECKS_FAILED if outcome.status == daily.FAILED else None
 
 
 def update(options: Namespace) -> None:
@@ -150,7 +162,7 @@ def query(options: Namespace) -> None:
 
 
 def list_superseded(options: Namespace) -> None:
-    """List the folders that only older table versions use, for a retention job."""
+    """List the folders of older table versions and failed loads, for a retention job."""
     for table in _warehouse(options).stored_tables():
         for path in table.superseded():
             print(path)
@@ -172,8 +184,11 @@ def build_parser() -> ArgumentParser:
             own.add_argument(argument, choices=choices, metavar=argument, help=listed)
         return own
 
-    command("load-csv", load_csv, "folder", "warehouse")
+    loading = command("load-csv", load_csv, "folder", "warehouse")
     starting = command("seed", seed, "folder", "feeds", "warehouse")
+    founding = command("bootstrap", set_up, "folder", "warehouse")
+    for own in (loading, starting, founding):
+        own.add_argument("--tables", type=Path, help="JSON file that maps file names to tables")
     syncing = command("sync", sync, "feeds")
     command("register", register, "feeds", "warehouse")
     nightly = command("daily", run_daily, "feeds", "warehouse")
@@ -181,7 +196,7 @@ def build_parser() -> ArgumentParser:
         own.add_argument("--crm", type=Path, help="JSON file with the CRM's JDBC options")
         own.add_argument("--erp", type=Path, help="JSON file with the ERP's JDBC options")
     updating = command("update", update, "table", "feeds", "warehouse")
-    for own in (starting, syncing, nightly, updating):
+    for own in (starting, founding, syncing, nightly, updating):
         own.add_argument("--time", type=_utc, default=now, help="the run's time; by default now")
     nightly.add_argument("--stages", nargs="+", choices=daily.STAGES, default=daily.STAGES)
     nightly.add_argument("--full-refresh", action="store_true", help="rebuild silver from all rows")

@@ -18,21 +18,25 @@ from spokehouse.learning import products as product_models
 from spokehouse.learning import recommendations, shipments
 from spokehouse.plans import (
     backfill,
+    bootstrap,
     daily,
+    erasure,
     incremental,
     order_status,
     quality,
     refresh,
+    releases,
     replica,
     snapshot,
     stable_keys,
     star,
     summaries,
+    typed_replica,
 )
 from spokehouse.reports import affinity, estimates, revenue, shipping
 from spokehouse.reports import customers as customer_reports
 from spokehouse.reports import products as product_reports
-from spokehouse.sources import change_capture, csv_exports, registration, seeding
+from spokehouse.sources import change_capture, compaction, csv_exports, registration, seeding
 from spokehouse.streaming import customers as customer_streams
 from spokehouse.streaming import landing
 from spokehouse.streaming import sales as sales_streams
@@ -47,6 +51,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         change_capture.source_database_sync,
         landing.bronze_feed_landing,
         registration.bronze_register_tables,
+        compaction.bronze_compaction,
     ),
     "Silver, in full": (
         refresh.silver_customer_info,
@@ -67,6 +72,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         incremental.silver_erp_loc_latest,
         incremental.product_versions_incremental,
         replica.sales_apply_changes,
+        typed_replica.replica_schema_evolution,
         summaries.monthly_revenue_incremental,
     ),
     "Gold": (
@@ -74,12 +80,14 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         star.dim_products,
         star.fact_orders,
         star.fact_orders_preview,
+        releases.star_release_changes,
         order_status.fact_order_status,
         stable_keys.stable_customer_keys,
     ),
     "Customer history": (
         snapshot.dim_customers_snapshot,
         snapshot.snapshot_hard_deletes,
+        snapshot.snapshot_schema_evolution,
         snapshot.customers_as_of,
         snapshot.customer_attribute_changes,
         snapshot.orders_point_in_time,
@@ -88,6 +96,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "The daily job and its checks": (
         daily.daily_run,
         daily.daily_run_restart,
+        bootstrap.warehouse_bootstrap,
+        erasure.customer_erasure,
         quality.quality_report,
         quality.quality_failing_values,
     ),

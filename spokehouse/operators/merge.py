@@ -1,26 +1,26 @@
-"""Merging batches into stored tables.
+"""Merging batches into stored tables, at a cost that follows the batch rather than the table.
 
-In a table that is laid out by period, a merge first scans only the leading key column to find
-the folders that the batch affects. These are rewritten and all others are kept as they are, so
-the cost follows the periods that a batch touches rather than the table. A batch may carry an
-increasing ``batch_id``; the table remembers the last, which makes a repeated batch harmless.
+A merge writes only the rows of the batch's keys, as a layer that hides their older rows. Where it
+needs those older rows, it reads only the pages of the key-sorted files that can hold them. A batch
+may carry an increasing ``batch_id``; the table remembers the last, so a repeat is harmless.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spokehouse.functions.measures import total
-from spokehouse.operators.frames import row_counts
-from spokehouse.operators.joins import fan_out, matching, not_matching
+from spokehouse.operators.joins import fan_out, matching
 from spokehouse.operators.latest import latest_per_key
+from spokehouse.storage.batches import BatchId, is_applied
+from spokehouse.storage.layout import near_keys, writer_by_key
+from spokehouse.storage.plain_folder import PlainFolder
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.table import Table, Version
 
@@ -32,39 +32,15 @@ class UpsertConflictError(ValueError):
     """Several rows of a batch match the same stored row."""
 
 
-@dataclass(frozen=True)
-class _Touched:
-    """The ``rows`` and ``folders`` of a table that a batch may affect, and the other folders."""
-
-    base: Version | None
-    rows: DataFrame
-    folders: list[str]
-    other_folders: list[str]
-
-
-def _touched_by(table: Table, batch: DataFrame, key: str, schema: StructType) -> _Touched:
-    base = table.current()
-    stored = touched = base.folders if base else []
-    if stored and base.schema.simpleString() != schema.simpleString():
-        raise TypeError(f"{table.path} holds {base.schema.simpleString()}; refresh it in full")
-    if stored and table.part_by:
-        stored_keys = table.read(base).select(key, table.folder_of_row().alias("folder"))
-        found = matching(stored_keys.distinct(), batch, [key]).select("folder").distinct()
-        touched = sorted(row.folder for row in found.collect())
-    others = [folder for folder in stored if folder not in touched]
-    return _Touched(base, table.scan(touched, schema), touched, others)
-
-
 def high_water_mark(table: Table, column: str) -> datetime:
     """The greatest stored value of a timestamp column; 1900 for a missing or empty table."""
     greatest = table.read().agg(F.max(column)).first()[0] if table.exists() else None
     return greatest or BEGINNING
 
 
-def conflicts(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored keys that occur on several batch rows, on which a SQL ``MERGE`` would fail."""
-    counts = {"left_rows": "stored_rows", "right_rows": "batch_rows"}
-    return fan_out(stored, batch, keys).withColumnsRenamed(counts).drop("extra_rows")
+def stored_rows(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an existing table whose keys occur in ``wanted``."""
+    return matching(table.read(keys_within=near_keys(wanted, keys[0])), wanted, keys)
 
 
 def upsert(
@@ -73,49 +49,35 @@ def upsert(
     keys: Sequence[str],
     *,
     strict: bool = False,
+    evolve: bool = False,
     scope: DataFrame | None = None,
-    batch_id: int | None = None,
-    notes: Mapping[str, Any] | None = None,
+    batch_id: BatchId | None = None,
+    before_commit: Callable[[DataFrame], Mapping[str, Any] | None] | None = None,
 ) -> None:
     """Replace all stored rows of the batch's keys by all rows of the batch.
 
-    A null key matches nothing. With ``strict``, a batch that has :func:`conflicts` is refused
-    and the table stays as it was. ``scope`` holds the keys to replace, if some of them have no
-    rows in the batch. ``notes`` are committed with the new version, together with the folders
-    that hold the batch and the numbers of rows removed, inserted and left stored.
+    A null key matches nothing. With ``strict``, a batch in which several rows match a stored one is
+    refused, as by a SQL ``MERGE``. Other columns than the stored ones are refused too, unless the
+    table may ``evolve``. ``scope`` holds the keys to replace, if some have no rows in the batch.
+    ``before_commit`` gets the written batch, and may return notes to be committed with it.
     """
     if table.has_applied(batch_id):
         return
-    added = table.stage(batch)
-    batch = table.scan(added, batch.schema)
-    scope = batch if scope is None else scope
-    touched = _touched_by(table, scope, keys[0], batch.schema)
-    if strict and not conflicts(touched.rows, batch, keys).isEmpty():
-        raise UpsertConflictError(f"several batch rows match one stored {', '.join(keys)}")
-    kept = table.stage(not_matching(touched.rows, scope, keys)) if touched.folders else []
-    folders = touched.other_folders + kept + added
-    if notes is not None:
-        notes = {**notes, **_load_figures(table, touched, kept, batch), "batch": added}
-    table.commit(touched.base, folders, batch.schema, batch_id, notes)
-
-
-def _load_figures(
-    table: Table, touched: _Touched, kept: Sequence[str], batch: DataFrame
-) -> dict[str, int]:
-    """What a load did. All of these rows are stored, so they are counted without being read."""
-    rows = row_counts(
-        {
-            "touched": touched.rows,
-            "kept": table.scan(kept, batch.schema),
-            "untouched": table.scan(touched.other_folders, batch.schema),
-            "batch": batch,
-        }
-    )
-    return {
-        "rows_removed": rows["touched"] - rows["kept"],
-        "rows_inserted": rows["batch"],
-        "rows_stored": rows["untouched"] + rows["kept"] + rows["batch"],
-    }
+    base = table.current()
+    if base and not evolve and list(base.columns.items()) != batch.dtypes:
+        raise TypeError(f"{table.path} has the columns {base.columns}; refresh it in full")
+    if base and base.keys and list(base.keys) != list(keys):
+        raise TypeError(f"{table.path} has the keys {base.keys}; refresh it in full")
+    layer = table.stage(batch, keys[0])
+    batch = table.scan(layer)
+    if base:
+        if strict and not fan_out(stored_rows(table, batch, keys), batch, keys).isEmpty():
+            raise UpsertConflictError(f"several batch rows match one stored {', '.join(keys)}")
+        hiding = layer if scope is None else table.stage(scope.select(*keys).distinct(), keys[0])
+        layer = replace(layer, hides=hiding.folder)
+    notes = before_commit(batch) if before_commit else None
+    layers = [*(base.layers if base else ()), layer]
+    table.commit(base, table.compacted(Version(layer.columns, layers, keys, batch_id, notes or {})))
 
 
 def merge(
@@ -123,25 +85,28 @@ def merge(
     batch: DataFrame,
     keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
-    batch_id: int | None = None,
+    batch_id: BatchId | None = None,
+    *,
+    drops_keys: bool = False,
     on_change: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
-    """Store what ``resolve`` makes of the stored and the new rows together.
+    """Store what ``resolve`` makes of the batch together with the stored rows of its keys.
 
-    ``resolve`` must treat each key on its own, and leave its own output unchanged. Keys must not
-    be null. Just before the commit, ``on_change`` gets the old and the new rows of the batch's
-    keys, so that it can bring a dependent table up to date.
+    ``resolve`` must treat each key on its own, and keep some row of it unless it ``drops_keys``.
+    Keys must not be null. Just before the commit, ``on_change`` gets the old and the new rows of
+    the batch's keys, so that it can bring a dependent table up to date.
     """
     if table.has_applied(batch_id):
         return
-    touched = _touched_by(table, batch, keys[0], batch.schema)
-    merged = table.stage(resolve(touched.rows.unionByName(batch)).select(*batch.columns))
-    if on_change:
-        before, after = touched.rows, table.scan(merged, batch.schema)
-        if touched.folders:
-            before, after = matching(before, batch, keys), matching(after, batch, keys)
-        on_change(before, after)
-    table.commit(touched.base, touched.other_folders + merged, batch.schema, batch_id)
+    before = materialize(stored_rows(table, batch, keys)) if table.exists() else batch.limit(0)
+    upsert(
+        table,
+        resolve(before.unionByName(batch)).select(*batch.columns),
+        keys,
+        scope=batch if drops_keys else None,
+        batch_id=batch_id,
+        before_commit=on_change and (lambda after: on_change(before, after)),
+    )
 
 
 def apply_changes(
@@ -149,7 +114,7 @@ def apply_changes(
     changes: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    batch_id: int | None = None,
+    batch_id: BatchId | None = None,
 ) -> None:
     """Keep each key's last change by ``order``, in whatever order the batches come.
 
@@ -159,26 +124,26 @@ def apply_changes(
     merge(table, changes, keys, lambda rows: latest_per_key(rows, keys, order), batch_id)
 
 
-def append_unseen(table: Table, batch: DataFrame, position: str, batch_id: int) -> None:
-    """Append, once each, the rows of a batch that the table does not hold. Null equals null.
+def append_unseen(folder: PlainFolder, batch: DataFrame, position: str, batch_id: BatchId) -> None:
+    """Append, once each, the rows of a batch that the folder does not hold. Null equals null.
 
-    ``position`` is a non-null integer column that grows over time. Only the stored rows within
-    the batch's range of it are compared, and Parquet statistics skip the files outside it.
+    Only stored rows at one of the batch's values of the non-null column ``position`` are compared.
     """
-    if table.has_applied(batch_id):
+    folder.finish()
+    if is_applied(batch_id, folder.noted("batch_id")):
         return
     unseen = batch.distinct()
-    if table.exists():
-        low, high = batch.agg(F.min(position), F.max(position)).first()
-        stored = table.read().filter(F.col(position).between(low, high))
-        both = batch.select("*", F.lit(False).alias("_seen")).union(stored.select("*", F.lit(True)))
+    if folder.noted("batch_id") is not None:
+        stored = folder.spark.read.schema(batch.schema).parquet(folder.path)
+        rivals = matching(stored.filter(near_keys(batch, position)), batch, [position])
+        both = batch.select("*", F.lit(False).alias("_seen")).union(rivals.select("*", F.lit(True)))
         grouped = both.groupBy(*batch.columns).agg(F.bool_or("_seen").alias("_seen"))
         unseen = grouped.filter("NOT _seen").drop("_seen")
-    table.append(unseen, batch_id)
+    folder.commit(folder.stage(writer_by_key(unseen, position)), {"batch_id": batch_id})
 
 
 def add_to_summary(
-    table: Table, deltas: DataFrame, keys: Sequence[str], counter: str, batch_id: int
+    table: Table, deltas: DataFrame, keys: Sequence[str], counter: str, batch_id: BatchId
 ) -> None:
     """Add signed ``deltas`` to a table of sums. A group whose ``counter`` falls to 0 goes."""
 
@@ -188,6 +153,5 @@ def add_to_summary(
 
     if table.has_applied(batch_id):
         return
-    if table.part_by and table.exists():
-        deltas = materialize(deltas)
-    merge(table, deltas, keys, summed, batch_id)
+    deltas = materialize(deltas) if table.exists() else deltas
+    merge(table, deltas, keys, summed, batch_id, drops_keys=True)

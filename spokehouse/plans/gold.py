@@ -14,8 +14,9 @@ from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.latest import latest_group, latest_per_key
 from spokehouse.operators.ordered import dense_key
 from spokehouse.sources.feeds import SYNC_ORDER
+from spokehouse.storage.warehouse import STAR
 
-DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS = "dim_customers", "dim_products", "fact_orders"
+DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS = STAR
 
 # The business names of an order line's silver columns.
 LINE_NAMES = {

@@ -9,28 +9,57 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokehouse.functions.dates import moment
+from spokehouse.functions.measures import total
 from spokehouse.operators.joins import matching, not_matching
 from spokehouse.operators.latest import latest_per_key
-from spokehouse.operators.merge import BEGINNING, high_water_mark, upsert
+from spokehouse.operators.merge import high_water_mark, stored_rows, upsert
 from spokehouse.plans import silver
 from spokehouse.plans.runs import RUN_HISTORY, Run
 from spokehouse.plans.silver import SilverModel
-from spokehouse.sources.feeds import PRODUCT_FEED, SYNC_ORDER, Feed, read_feed, read_feed_after
+from spokehouse.session import side_by_side
+from spokehouse.sources.feeds import SYNC_ORDER, files_since
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.table import Table
-from spokehouse.storage.warehouse import SILVER, Warehouse
+from spokehouse.storage.warehouse import AUDIT, SILVER, Warehouse
 
 PRODUCT_VERSIONS = "product_versions"
 
 
-def _new_rows(table: Table, feed_dir: str, feed: Feed, run: Run) -> tuple[DataFrame, datetime]:
-    mark = high_water_mark(table, "extracted_at")
-    if mark == BEGINNING:
-        return run.sees(silver.in_range(read_feed(table.spark, feed_dir, feed))), mark
-    return run.sees(read_feed_after(table.spark, feed_dir, feed, mark)), mark
+class _Increment:
+    """The bronze ``rows`` past a table's high-water ``mark``, from the files that it has not had.
+
+    Each load notes how far it came with its commit, so the next one scans nothing to find out.
+    """
+
+    def __init__(self, warehouse: Warehouse, feed_dir: str, model: SilverModel, run: Run):
+        table = model.table(warehouse)
+        self.base = table.current()
+        self.noted = self.base.notes if self.base else {}
+        if "loaded_until" in self.noted:
+            self.mark = datetime.fromisoformat(self.noted["loaded_until"])
+        else:
+            self.mark = high_water_mark(table, "extracted_at")
+        seen = self.noted.get("files")
+        is_unseen, present = files_since(warehouse.spark, model.feed.path(feed_dir), seen)
+        self._exhausted = seen if run.landed_before else present
+        bronze = model.source(warehouse, feed_dir).filter(is_unseen)
+        self.rows = run.sees(bronze.filter(F.col("extracted_at") > moment(self.mark)))
+
+    def progress(self, batch: DataFrame) -> dict[str, Any]:
+        count, newest = batch.agg(F.count("*"), F.max("extracted_at")).first()
+        reached = max(newest or self.mark, self.mark).isoformat()
+        return {"rows_inserted": count, "loaded_until": reached, "files": self._exhausted}
+
+
+def conflict_table(warehouse: Warehouse, model: SilverModel) -> Table:
+    """The stored keys that a load's batch held several times, on which a SQL ``MERGE`` fails."""
+    return warehouse.table(AUDIT, f"{model.name}_conflicts")
 
 
 def load_increment(
@@ -39,15 +68,51 @@ def load_increment(
     """Upsert what is new into a silver table, creating it if need be.
 
     Repeating a run changes nothing. With ``strict``, a batch in which several rows match one
-    stored row is refused.
+    stored row is refused; otherwise such keys are recorded in the :func:`conflict_table`.
     """
     table = model.table(warehouse)
     if table.has_applied(run.batch_id):
         return
-    rows, mark = _new_rows(table, feed_dir, model.feed, run)
-    notes = {"run_time": run.time.isoformat(), "high_water_mark": mark.isoformat()}
-    batch = model.build(rows, run.time)
-    upsert(table, batch, [model.key], strict=strict, batch_id=run.batch_id, notes=notes)
+    new = _Increment(warehouse, feed_dir, model, run)
+
+    def account(batch: DataFrame) -> dict[str, Any]:
+        progress, removed, held = side_by_side(
+            warehouse.spark,
+            lambda: new.progress(batch),
+            lambda: _audit_overlap(warehouse, model, batch, run) if new.base else 0,
+            lambda: new.noted.get("rows_stored") or (table.read().count() if new.base else 0),
+        )
+        return progress | {
+            "run_time": run.time.isoformat(),
+            "high_water_mark": new.mark.isoformat(),
+            "rows_removed": removed,
+            "rows_stored": held - removed + progress["rows_inserted"],
+        }
+
+    batch = model.build(new.rows, run.time)
+    upsert(table, batch, [model.key], strict=strict, batch_id=run.batch_id, before_commit=account)
+
+
+def _audit_overlap(warehouse: Warehouse, model: SilverModel, batch: DataFrame, run: Run) -> int:
+    """Record a batch's conflicts, and return the number of stored rows that it replaces."""
+    stored = stored_rows(model.table(warehouse), batch, [model.key])
+    sides = stored.select(model.key, F.lit(True).alias("is_stored"))
+    sides = sides.union(batch.select(model.key, F.lit(False)))
+    counts = sides.groupBy(model.key).agg(
+        F.count_if("is_stored").alias("stored_rows"),
+        F.count_if(~F.col("is_stored")).alias("batch_rows"),
+    )
+    overlap = materialize(counts.filter("stored_rows > 0"))
+    removed, repeats = overlap.agg(total("stored_rows"), F.max("batch_rows") > 1).first()
+    if repeats:
+        conflicts = overlap.filter("batch_rows > 1").select(
+            moment(run.time).alias("run_time"),
+            F.col(model.key).cast("string").alias("key_value"),
+            "stored_rows",
+            "batch_rows",
+        )
+        conflict_table(warehouse, model).append(conflicts, run.batch_id)
+    return removed
 
 
 def load_runs(
@@ -68,18 +133,20 @@ def load_product_versions(warehouse: Warehouse, feed_dir: str, run: Run) -> None
 
     Only the products that a new version joins, or that an updated version leaves, are redone.
     """
-    table = warehouse.table(SILVER, PRODUCT_VERSIONS)
+    model = replace(silver.PRODUCTS, name=PRODUCT_VERSIONS)
+    table = model.table(warehouse)
     if table.has_applied(run.batch_id):
         return
-    rows, _ = _new_rows(table, feed_dir, PRODUCT_FEED, run)
-    versions = latest_per_key(silver.product_rows(rows), ["prd_id"], SYNC_ORDER)
+    new = _Increment(warehouse, feed_dir, model, run)
+    versions = latest_per_key(silver.product_rows(new.rows), ["prd_id"], SYNC_ORDER)
     if table.exists():
         versions = materialize(versions)
-        stored = table.read().drop("prd_end_date")
-        affected = versions.unionByName(matching(stored, versions, ["prd_id"]))
+        updated = stored_rows(table, versions, ["prd_id"]).drop("prd_end_date")
+        stored, affected = table.read().drop("prd_end_date"), versions.unionByName(updated)
         siblings = matching(stored, affected, ["source_key"], null_safe=True)
         versions = versions.unionByName(not_matching(siblings, versions, ["prd_id"]))
-    upsert(table, silver.with_end_dates(versions), ["prd_id"], batch_id=run.batch_id)
+    ended = silver.with_end_dates(versions)
+    upsert(table, ended, ["prd_id"], batch_id=run.batch_id, before_commit=new.progress)
 
 
 def product_versions_incremental(

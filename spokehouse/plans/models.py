@@ -72,9 +72,15 @@ class Models(ABC):
 class FeedModels(Models):
     """What a full refresh at ``run`` would store. Only the columns that are used get computed."""
 
-    def __init__(self, spark: SparkSession, feed_dir: str, run: Run = LATEST_RUN):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feed_dir: str,
+        run: Run = LATEST_RUN,
+        warehouse: Warehouse | None = None,
+    ):
         self.spark = spark
-        self.warehouse = Warehouse.scratch(spark)
+        self.warehouse = warehouse or Warehouse.scratch(spark)
         self.feed_dir = feed_dir
         self.run = run
         self._customers: DataFrame | None = None
@@ -102,27 +108,41 @@ class FeedModels(Models):
 
 
 class StoredModels(Models):
-    """The tables that the daily job has left in a warehouse."""
+    """The tables that the daily job has left in a warehouse.
 
-    def __init__(self, warehouse: Warehouse):
+    The fact and its dimensions come from one ``release``, by default the newest at the time of
+    opening, whatever is published afterwards.
+    """
+
+    def __init__(self, warehouse: Warehouse, release: int | None = None):
         self.spark = warehouse.spark
         self.warehouse = warehouse
+        self.release = warehouse.releases.last_number() if release is None else release
 
     def silver(self, model: SilverModel) -> DataFrame:
         return model.table(self.warehouse).read()
 
+    def released(self, name: str) -> DataFrame:
+        table = self.warehouse.table(GOLD, name)
+        if version := table.version(self.release):
+            return table.read(version)
+        raise FileNotFoundError(f"no {name} has been released in {self.warehouse.root}")
+
     def dim_customers(self) -> DataFrame:
-        return self.warehouse.read(GOLD, gold.DIM_CUSTOMERS)
+        return self.released(gold.DIM_CUSTOMERS)
 
     def dim_products(self) -> DataFrame:
-        return self.warehouse.read(GOLD, gold.DIM_PRODUCTS)
+        return self.released(gold.DIM_PRODUCTS)
 
     def facts(self) -> DataFrame:
-        return self.warehouse.read(GOLD, gold.FACT_ORDERS).select(*gold.FACT_COLUMNS)
+        return self.released(gold.FACT_ORDERS).select(*gold.FACT_COLUMNS)
 
     def star(self) -> DataFrame:
+        return self.star_with_natural_keys().drop(*NATURAL_KEYS)
+
+    def star_with_natural_keys(self) -> DataFrame:
         with_customer = lookup_join(self.facts(), self.dim_customers(), ["customer_key"])
-        return lookup_join(with_customer, self.dim_products(), ["product_key"]).drop(*NATURAL_KEYS)
+        return lookup_join(with_customer, self.dim_products(), ["product_key"])
 
 
 def open_models(spark: SparkSession, location: str) -> Models:

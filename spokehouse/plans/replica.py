@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.operators.latest import latest_per_key
 from spokehouse.operators.merge import apply_changes
 from spokehouse.plans.runs import RUN_HISTORY, landing_batches
-from spokehouse.plans.silver import BY_EXTRACTION_QUARTER
 from spokehouse.sources.feeds import DELETE, LOG_ORDER, SALES_FEED, is_operation, read_feed
+from spokehouse.storage.batches import BatchId
 from spokehouse.storage.warehouse import SILVER, Warehouse
 
 LAST_CHANGES = "sales_last_changes"
@@ -36,9 +36,9 @@ def live_sales(sales_feed: DataFrame) -> DataFrame:
     return without_tombstones(latest_per_key(_line_changes(sales_feed), LINE_KEY, LOG_ORDER))
 
 
-def update_replica(warehouse: Warehouse, sales_batch: DataFrame, batch_id: int) -> None:
+def update_replica(warehouse: Warehouse, sales_batch: DataFrame, batch_id: BatchId) -> None:
     """Merge a batch of the raw feed into the replica, unless it has been merged before."""
-    table = warehouse.table(SILVER, LAST_CHANGES, BY_EXTRACTION_QUARTER)
+    table = warehouse.table(SILVER, LAST_CHANGES)
     apply_changes(table, _line_changes(sales_batch), LINE_KEY, LOG_ORDER, batch_id)
 
 

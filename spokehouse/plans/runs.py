@@ -18,10 +18,14 @@ from spokehouse.functions.dates import moment
 
 @dataclass(frozen=True)
 class Run:
-    """A run at ``time`` (UTC, without a zone). By default it sees every row in the lake."""
+    """A run at ``time`` (UTC, without a zone). By default it sees every row in the lake.
+
+    ``attempt`` counts how often the run has already finished a step that it must now do again.
+    """
 
     time: datetime
     landed_before: datetime | None = None
+    attempt: int = 0
 
     @classmethod
     def replayed(cls, time: datetime) -> Run:
@@ -30,8 +34,8 @@ class Run:
 
     @property
     def batch_id(self) -> int:
-        """A number that grows with the run's time."""
-        return (self.time - datetime.min) // timedelta(microseconds=1)
+        """A number that grows with the run's time, and then with its attempt."""
+        return (self.time - datetime.min) // timedelta(microseconds=1) * 1000 + self.attempt
 
     def is_seen(self) -> Column:
         """Whether the run sees a feed row."""

@@ -33,9 +33,6 @@ CUSTOMER_PRECEDENCE = ("cst_create_date", *SYNC_ORDER)
 # What the ERP puts before some of its customer numbers.
 ERP_KEY_PREFIX = "NAS"
 
-# Orders change within weeks of being placed, so a daily upsert rewrites only recent quarters.
-BY_EXTRACTION_QUARTER = "trunc(CAST(extracted_at AS DATE), 'quarter')"
-
 
 def in_range(bronze: DataFrame) -> DataFrame:
     """The rows past the high-water mark of an empty table; no load ever takes older ones."""
@@ -168,7 +165,6 @@ class SilverModel:
     clean: Callable[..., DataFrame]
     needs_run_date: bool = False
     latest_only: bool = False
-    part_by: str | None = None
 
     def build(self, bronze: DataFrame, run_time: datetime) -> DataFrame:
         """Clean bronze rows and stamp them with the run's time."""
@@ -179,18 +175,16 @@ class SilverModel:
         return cleaned.withColumn("dwh_create_date", moment(run_time))
 
     def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(SILVER, self.name, self.part_by)
+        return warehouse.table(SILVER, self.name)
+
+    def source(self, warehouse: Warehouse, feed_dir: str) -> DataFrame:
+        """The feed, registered as a bronze table with its declared schema and read by its name."""
+        return warehouse.attach(self.feed.name, self.feed.path(feed_dir), self.feed.schema)
 
 
 CUSTOMERS = SilverModel("silver_customer_info", feeds.CUSTOMER_FEED, "cst_id", clean_customers)
 PRODUCTS = SilverModel("silver_product_info", feeds.PRODUCT_FEED, "prd_id", clean_products)
-SALES = SilverModel(
-    "silver_sales_info",
-    feeds.SALES_FEED,
-    "sales_order_id",
-    clean_sales,
-    part_by=BY_EXTRACTION_QUARTER,
-)
+SALES = SilverModel("silver_sales_info", feeds.SALES_FEED, "sales_order_id", clean_sales)
 DEMOGRAPHICS = SilverModel(
     "silver_erp_cust", feeds.DEMOGRAPHICS_FEED, "cst_id", clean_demographics, needs_run_date=True
 )

@@ -1,14 +1,14 @@
--- The customer history after all runs, once with source deletes honoured and once without.
+-- The customer history after all runs: plain, honouring source deletes, and as columns change.
 WITH seen AS (
     SELECT
         *,
         first(cdc_op) OVER (PARTITION BY run_no, raw_id ORDER BY cdc_lsn DESC, extracted_at DESC)
             AS last_op,
-        unnest([false, true]) AS honours_deletes
+        unnest(['plain', 'live', 'evolving']) AS history
     FROM customer_changes JOIN runs ON landed_at < landed_before
 ), crm AS (
-    SELECT DISTINCT ON (honours_deletes, run_no, raw_id) * FROM seen
-    WHERE raw_id <> '' AND extracted_at > '1900-01-01' AND NOT (honours_deletes AND last_op = 'D')
+    SELECT DISTINCT ON (history, run_no, raw_id) * FROM seen
+    WHERE raw_id <> '' AND extracted_at > '1900-01-01' AND NOT (history = 'live' AND last_op = 'D')
     ORDER BY cst_create_date DESC NULLS LAST, extracted_at DESC, cdc_lsn DESC
 ), countries AS (
     SELECT DISTINCT ON (run_no, cid) run_no, cid AS cst_key, cntry
@@ -20,25 +20,29 @@ WITH seen AS (
     FROM demographic_changes JOIN runs ON landed_at < landed_before
     ORDER BY extracted_at DESC, cdc_lsn DESC
 ), states (
-    honours_deletes, run_no, customer_key, customer_id, customer_number, customer_firstname,
+    history, run_no, customer_key, customer_id, customer_number, customer_firstname,
     customer_lastname, customer_fullname, customer_marital_status, customer_gender,
     customer_country, customer_birth_date, customer_created_on, valid_from
 ) AS (
     SELECT
-        honours_deletes, run_no,
+        history, run_no,
         row_number() OVER (
-            PARTITION BY honours_deletes, run_no ORDER BY cst_id NULLS FIRST, extracted_at, cdc_lsn
+            PARTITION BY history, run_no ORDER BY cst_id NULLS FIRST, extracted_at, cdc_lsn
         ),
         cst_id, cst_key, cst_firstname, cst_lastname, cst_firstname || ' ' || cst_lastname,
-        cst_marital_status, cst_gender, cntry, born, cst_create_date, run_time
+        cst_marital_status, cst_gender,
+        if((history, run_no) = ('evolving', 1), NULL, cntry),
+        if((history, run_no) = ('evolving', 1), NULL, born),
+        if((history, run_no) = ('evolving', 3), NULL, cst_create_date),
+        run_time
     FROM crm LEFT JOIN countries USING (run_no, cst_key) LEFT JOIN births USING (run_no, cst_key)
     QUALIFY cst_id IS NOT NULL AND 1 = row_number() OVER (
-        PARTITION BY honours_deletes, run_no, cst_id ORDER BY extracted_at DESC, cdc_lsn DESC
+        PARTITION BY history, run_no, cst_id ORDER BY extracted_at DESC, cdc_lsn DESC
     )
 ), stretches AS (
     SELECT
         *,
-        (honours_deletes, customer_id, customer_marital_status, customer_gender, customer_country)
+        (history, customer_id, customer_marital_status, customer_gender, customer_country)
             AS tracked,
         run_no - row_number() OVER (PARTITION BY tracked ORDER BY run_no) AS stretch
     FROM states
@@ -47,5 +51,5 @@ WITH seen AS (
     WINDOW same AS (PARTITION BY tracked, stretch)
     QUALIFY run_no = min(run_no) OVER same
 )
-SELECT honours_deletes, COLUMNS('^customer_'), valid_from, runs.run_time AS valid_to
+SELECT history, COLUMNS('^customer_'), valid_from, runs.run_time AS valid_to
 FROM openings LEFT JOIN runs ON runs.run_no = closing_run

@@ -1 +1 @@
-SELECT * EXCLUDE (honours_deletes) FROM customer_versions WHERE honours_deletes
+SELECT * EXCLUDE (history) FROM customer_versions WHERE history = 'live'

@@ -17,6 +17,7 @@ from spokehouse.operators.merge import add_to_summary, merge
 from spokehouse.plans import gold, silver
 from spokehouse.plans.runs import landing_batches
 from spokehouse.sources.feeds import SALES_FEED, read_feed
+from spokehouse.storage.batches import BatchId
 from spokehouse.storage.table import Table
 from spokehouse.storage.warehouse import GOLD, SILVER, Warehouse
 
@@ -31,17 +32,16 @@ class OrderSummary:
     name: str
     groups: Mapping[str, str]
     measures: Mapping[str, str]
-    part_by: str | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(GOLD, self.name, self.part_by)
+        return warehouse.table(GOLD, self.name)
 
     def contribution(self, lines: DataFrame, sign: int) -> DataFrame:
         groups = (F.expr(sql).alias(name) for name, sql in self.groups.items())
         measures = ((F.expr(sql) * sign).alias(name) for name, sql in self.measures.items())
         return lines.groupBy(*groups).agg(*measures).dropna(subset=list(self.groups))
 
-    def update(self, warehouse: Warehouse, sales_batch: DataFrame, batch_id: int) -> None:
+    def update(self, warehouse: Warehouse, sales_batch: DataFrame, batch_id: BatchId) -> None:
         """Bring the summary, and the lines behind it, up to date with a batch of the raw feed.
 
         The summary is committed first. If the job stops before the lines follow, the repeated
@@ -52,7 +52,7 @@ class OrderSummary:
             deltas = self.contribution(after, 1).unionByName(self.contribution(before, -1))
             add_to_summary(self.table(warehouse), deltas, list(self.groups), "line_count", batch_id)
 
-        lines = warehouse.table(SILVER, f"{self.name}_lines", silver.BY_EXTRACTION_QUARTER)
+        lines = warehouse.table(SILVER, f"{self.name}_lines")
         batch = silver.clean_sales(silver.in_range(sales_batch)).select(*_SUMMARISED)
         merge(lines, batch, ["sales_order_id"], gold.current_lines, batch_id, on_change=correct)
 
@@ -74,7 +74,6 @@ MONTHLY_PRODUCT_REVENUE = OrderSummary(
         "quantity": "sum(sales_qty)",
         "revenue": "sum(sales_amount)",
     },
-    part_by="trunc(order_month, 'quarter')",
 )
 
 DAILY_REVENUE = OrderSummary(

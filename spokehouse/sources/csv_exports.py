@@ -8,6 +8,7 @@ which come from a folder of files or from a table that has archived them.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Mapping
 
@@ -22,6 +23,7 @@ from spokehouse.operators.latest import earliest_per_key
 from spokehouse.operators.ordered import running
 from spokehouse.session import in_parallel
 from spokehouse.sources.feeds import SALES_FEED, Feed
+from spokehouse.storage.files import Folder
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import AUDIT, SOURCE, Warehouse, table_name_for
 
@@ -48,20 +50,35 @@ class HeaderClashError(ValueError):
     """Two columns of a file have the same name once the names are cleaned."""
 
 
+class FileMapError(ValueError):
+    """A file belongs to no table, or a table's file is missing."""
+
+
 def read_archived_lines(spark: SparkSession, directory: str) -> DataFrame:
     """The lines that ``csv_lines.parquet`` in a directory holds."""
     schema = "table_name string, file_name string, line_no bigint, line_text string"
     return spark.read.schema(schema).parquet(f"{directory}/csv_lines.parquet")
 
 
-def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's files, named ``<table>.csv`` or ``<table>_<number>.csv``.
+def read_file_lines(
+    spark: SparkSession, folder: str, tables: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The lines of a folder's CSV files.
 
-    A large file is read in many splits at once, and its lines are numbered across them.
+    ``tables`` maps each file's name to its table, and must name exactly the files that are there.
+    Without it, files are named ``<table>.csv`` or ``<table>_<number>.csv``. A large file is read
+    in many splits at once, and its lines are numbered across them.
     """
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
-        F.lower(F.regexp_replace(name, r"(_[0-9]+)?\.csv$", "")).alias("table_name"),
+    table = F.lower(F.regexp_replace(name, r"(?i)(_[0-9]+)?\.csv$", ""))
+    if tables is not None:
+        present = {file for file in Folder(spark, folder).names() if file.lower().endswith(".csv")}
+        if present != set(tables):
+            unmapped, missing = sorted(present - set(tables)), sorted(set(tables) - present)
+            raise FileMapError(f"in {folder}, {unmapped} are not mapped and {missing} are missing")
+        table = F.from_json(F.lit(json.dumps(dict(tables))), "map<string, string>")[name]
+    lines = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]").select(
+        table.alias("table_name"),
         name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
@@ -149,6 +166,12 @@ class Exports:
         """The values of the records that have no more fields than their header."""
         return self.records(table, columns).filter("surplus <= 0").select(*columns)
 
+    def as_declared(self, feed: Feed) -> DataFrame:
+        """Those records with their place and a feed's types; what cannot be read is null."""
+        records = self.records(feed.name, {name: name for name in feed.columns})
+        values = (_typed(name, kind).alias(name) for name, kind in feed.columns.items())
+        return materialize(records.filter("surplus <= 0")).select("file_name", "line_no", *values)
+
 
 def _typed(column: str, kind: str) -> Column:
     return _PARSERS[kind](F.col(column))

@@ -8,12 +8,10 @@ once, so a change can be repeated, also in a later sync.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.dates import moment
 from spokehouse.storage.files import Folder
 
 CRM, ERP = "crm", "erp"
@@ -30,6 +28,11 @@ FEED_COLUMNS = {
 SYNC_ORDER = ("extracted_at", "cdc_lsn")
 LOG_ORDER = ("cdc_lsn", "extracted_at")
 
+BATCH_BYTES_SETTING = "spark.spokehouse.maxBytesPerTrigger"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
+FileMark = tuple[int | None, int | None]
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -120,26 +123,42 @@ def read_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
     return spark.read.schema(feed.schema).parquet(feed.path(feed_dir))
 
 
-def read_feed_after(spark: SparkSession, feed_dir: str, feed: Feed, mark: datetime) -> DataFrame:
-    """The rows extracted strictly after ``mark``, without reading older files in full.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files below a path, with size and modification time. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(
+        "path", F.col("length").alias("size"), F.col("modificationTime").alias("modified_at")
+    )
+
+
+def files_since(spark: SparkSession, path: str, seen: FileMark | None) -> tuple[Column, FileMark]:
+    """A filter that skips the files which had been ``seen``, and the mark for all present now.
 
-    Parquet statistics do not prune on zoneless timestamps. So one pass over that column alone
-    finds the oldest file with a newer row, and the main scan lists no file older than that.
+    Parquet statistics do not prune on zoneless timestamps, so files are told apart by their age. A
+    mark is the newest modification time and a checksum of the listing up to it. If a file turns up
+    with an older time, or one is rewritten, the checksum differs and nothing is skipped.
     """
-    newer = read_feed(spark, feed_dir, feed).filter(F.col("extracted_at") > moment(mark))
-    written = F.unix_micros("_metadata.file_modification_time")
-    oldest = newer.select(written.alias("written")).agg(F.min("written")).first()[0]
-    return newer.filter(written >= F.lit(oldest))
+    until, checksum = seen or (None, None)
+    written = F.unix_micros("modified_at")
+    identity = F.xxhash64("path", "size", written)
+    newest, of_all, of_seen = (
+        list_files(spark, path)
+        .agg(F.max(written), F.bit_xor(identity), F.bit_xor(F.when(written <= until, identity)))
+        .first()
+    )
+    is_newer = F.unix_micros("_metadata.file_modification_time") > until
+    return is_newer if until is not None and of_seen == checksum else F.lit(True), (newest, of_all)
 
 
 def stream_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
     """A feed as a stream of its files, each taken once however late it comes.
 
     By default Spark ignores a file that was written a week before the newest one, as a file that
-    is moved into the lake late would be.
+    is moved into the lake late would be. A long backlog is taken in batches of bounded size.
     """
-    reader = spark.readStream.schema(feed.schema).option("maxFileAge", "36500d")
-    return reader.parquet(feed.path(feed_dir))
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=limit)
+    return reader.schema(feed.schema).parquet(feed.path(feed_dir))
 
 
 def require_feeds(spark: SparkSession, feed_dir: str) -> None:

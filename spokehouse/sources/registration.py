@@ -8,47 +8,17 @@ from pyspark.sql import functions as F
 from spokehouse.functions.measures import total
 from spokehouse.operators.frames import labelled_union, literal_rows
 from spokehouse.session import in_parallel
-from spokehouse.sources.feeds import FEEDS
-from spokehouse.storage.files import Folder
+from spokehouse.sources.feeds import FEEDS, list_files
 from spokehouse.storage.warehouse import BRONZE, Warehouse
 
 
-def register_external(spark: SparkSession, name: str, path: str) -> None:
-    """Register Parquet files as an external table, with the columns that they have.
-
-    Doing it again changes nothing. An external table that points elsewhere is registered anew,
-    which leaves its files alone; a managed table or a view of that name is never replaced.
-    """
-    location = Folder(spark, path).uri
-    if spark.catalog.tableExists(name):
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-        details = {row.col_name: row.data_type for row in described}
-        if details.get("Type") != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        if Folder(spark, details["Location"]).uri == location:
-            spark.catalog.refreshTable(name)
-            return
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The data files below a path, with size and modification time. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
-        "path", F.col("length").alias("size"), F.col("modificationTime").alias("modified_at")
-    )
-
-
 def register_feeds(warehouse: Warehouse, feed_dir: str) -> DataFrame:
     """Register all feeds in the bronze schema, and describe what the catalog then lists."""
-    spark, schema = warehouse.spark, warehouse.schema(BRONZE)
-    paths = {feed.name: feed.path(feed_dir) for feed in FEEDS}
-    locations = {f"{schema}.{name}": path for name, path in paths.items()}
-    in_parallel(spark, lambda name: register_external(spark, name, locations[name]), locations)
+    spark, paths = warehouse.spark, {feed.name: feed.path(feed_dir) for feed in FEEDS}
+    attached = in_parallel(spark, lambda name: warehouse.attach(name, paths[name]), paths)
 
     listed = [name for name in warehouse.table_names(BRONZE) if name in paths]
-    tables = {name: spark.table(f"{schema}.{name}") for name in listed}
+    tables = {name: rows for name, rows in zip(paths, attached) if name in listed}
     columns = literal_rows(
         spark,
         [

@@ -1,7 +1,13 @@
-"""Starting the feeds from CSV exports, so that a warehouse can be built before any sync runs."""
+"""Starting the feeds from CSV exports, so that a warehouse can be built before any sync runs.
+
+Every record becomes an insert. Exports of anything but a feed, and a directory that holds feeds
+from elsewhere, are refused before anything is written. A seeding that stopped is completed by
+repeating it with the same time.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,43 +17,88 @@ from spokehouse.functions.dates import moment
 from spokehouse.operators.frames import labelled_union
 from spokehouse.operators.ordered import dense_key
 from spokehouse.session import in_parallel
-from spokehouse.sources.csv_exports import LOADED, load_declared, read_archived_lines
+from spokehouse.sources.csv_exports import (
+    LOADED,
+    Exports,
+    FileMapError,
+    load_declared,
+    read_archived_lines,
+)
 from spokehouse.sources.feeds import FEED_COLUMNS, FEEDS, INSERT, Feed
-from spokehouse.storage.files import Folder
+from spokehouse.storage.plain_folder import PlainFolder
 from spokehouse.storage.scratch import scratch_dir
 from spokehouse.storage.warehouse import Warehouse
 
+FEED_NAMES = [feed.name for feed in FEEDS]
+
 # Seeded rows get log positions from here on, so that any real change counts as later.
 FIRST_SEEDED_POSITION = -(2**62)
 
+_FILES_NAMED_IN_ERRORS = 10
+
+
+def of_feeds(lines: DataFrame) -> DataFrame:
+    """The exported lines that belong to one of the feeds."""
+    return lines.filter(F.col("table_name").isin(FEED_NAMES))
+
 
 def seed_feeds(warehouse: Warehouse, lines: DataFrame, feed_dir: str, time: datetime) -> DataFrame:
-    """Write every exported record that fits its feed as an insert, extracted at ``time``.
+    """Seed the records that fit their feed, and put the others in the warehouse's quarantine.
 
-    The others go to the warehouse's quarantine tables. Returns the number of records per table
-    and ``load_status``. A directory that already holds a feed is refused.
+    Returns the number of records per table and ``load_status``.
     """
-    spark = warehouse.spark
-    if present := [feed.name for feed in FEEDS if Folder(spark, feed_dir).holds(feed.entry)]:
-        raise FileExistsError(f"{feed_dir} already holds {', '.join(present)}")
-
-    def seed(feed: Feed) -> tuple[str, DataFrame]:
-        records = load_declared(warehouse, lines, feed)
-        fitting = records.filter(F.col("load_status") == LOADED)
-        numbered = dense_key(fitting, ["file_name", "line_no"], "cdc_lsn", FIRST_SEEDED_POSITION)
-        inserts = numbered.withColumns(
+    pending = _pending_feeds(lines, feed_dir, time)
+    loads = in_parallel(warehouse.spark, lambda feed: load_declared(warehouse, lines, feed), FEEDS)
+    records = dict(zip(FEED_NAMES, loads))
+    fits = F.col("load_status") == LOADED
+    _seed(warehouse.spark, pending, lambda feed: records[feed.name].filter(fits), time)
+    statuses = {name: rows.select("load_status") for name, rows in records.items()}
+    outcomes = labelled_union(statuses, "table_name").groupBy("table_name", "load_status")
+    return outcomes.agg(F.count("*").alias("row_count"))
+
+
+def seed_feeds_leniently(lines: DataFrame, feed_dir: str, time: datetime) -> None:
+    """Seed every record that has no surplus field, with null for what is missing or unreadable."""
+    pending = _pending_feeds(lines, feed_dir, time)
+    _seed(lines.sparkSession, pending, Exports(lines).as_declared, time)
+
+
+def _pending_feeds(lines: DataFrame, feed_dir: str, time: datetime) -> dict[Feed, PlainFolder]:
+    foreign = lines.filter(~F.coalesce(F.col("table_name").isin(FEED_NAMES), F.lit(False)))
+    if files := foreign.select("file_name").distinct().take(_FILES_NAMED_IN_ERRORS):
+        raise FileMapError(f"no feed takes {', '.join(sorted(name for (name,) in files))}")
+    pending = {}
+    for feed in FEEDS:
+        folder = PlainFolder(lines.sparkSession, feed.path(feed_dir))
+        if folder.noted("seeded_at") == time.isoformat():
+            folder.finish()
+        elif folder.exists():
+            raise FileExistsError(f"{feed_dir} already holds {feed.name}")
+        else:
+            pending[feed] = folder
+    return pending
+
+
+def _seed(
+    spark: SparkSession,
+    folders: dict[Feed, PlainFolder],
+    records: Callable[[Feed], DataFrame],
+    time: datetime,
+) -> None:
+    def write(feed: Feed) -> None:
+        order = ["file_name", "line_no"]
+        inserts = dense_key(records(feed), order, "cdc_lsn", FIRST_SEEDED_POSITION).withColumns(
             {"cdc_op": F.lit(INSERT), "extracted_at": moment(time), "landed_at": moment(time)}
         )
-        inserts.select(*feed.columns, *FEED_COLUMNS).write.parquet(feed.path(feed_dir))
-        return feed.name, records.select("load_status")
+        staged = folders[feed].stage(inserts.select(*feed.columns, *FEED_COLUMNS).write)
+        folders[feed].commit(staged, {"seeded_at": time.isoformat()})
 
-    outcomes = labelled_union(dict(in_parallel(spark, seed, FEEDS)), "table_name")
-    return outcomes.groupBy("table_name", "load_status").agg(F.count("*").alias("row_count"))
+    in_parallel(spark, write, folders)
 
 
 def csv_feed_seed(
     spark: SparkSession, directory: str, time: datetime = datetime(2023, 7, 1)
 ) -> DataFrame:
     """Start all six feeds from the archived exports, and count the records taken and refused."""
-    lines = read_archived_lines(spark, directory)
+    lines = of_feeds(read_archived_lines(spark, directory))
     return seed_feeds(Warehouse.scratch(spark), lines, scratch_dir(spark, "seeded"), time)

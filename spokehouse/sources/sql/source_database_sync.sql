@@ -1,20 +1,17 @@
 WITH changes AS (
-    SELECT DISTINCT ON (table_name, cdc_lsn) * FROM feed_rows ORDER BY extracted_at
-), synced AS (
-    SELECT
-        *,
-        max(cdc_lsn) FILTER (extracted_at < '2025-01-01')
-            OVER (PARTITION BY table_name) AS paused_at
-    FROM changes
+    SELECT DISTINCT ON (table_name, cdc_lsn) *, landed_at >= '2025-01-01' AS after_pause
+    FROM feed_rows
+    ORDER BY after_pause, extracted_at
 )
 SELECT
     if(table_name LIKE 'erp%', 'erp', 'crm') AS source_system,
     table_name,
-    if(cdc_lsn <= paused_at, 1, 2) AS sync_no,
+    (row_number() OVER syncs)::INTEGER AS sync_no,
     min(cdc_lsn) AS first_lsn,
-    max(cdc_lsn) AS confirmed_lsn,
+    max(max(cdc_lsn)) OVER syncs AS confirmed_lsn,
     count(*) FILTER (cdc_op = 'I') AS inserts,
     count(*) FILTER (cdc_op = 'U') AS updates,
     count(*) FILTER (cdc_op = 'D') AS deletes
-FROM synced
-GROUP BY ALL
+FROM changes
+GROUP BY table_name, after_pause
+WINDOW syncs AS (PARTITION BY table_name ORDER BY after_pause)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +35,15 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._fs.getContentSummary(self._as_path(self._root, name)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        source, target = (self._as_path(self._root, each) for each in (name, new_name))
+        if self.holds(new_name) or not self._fs.rename(source, target):
+            raise FileExistsError(f"{self.uri}/{new_name} was created by another writer")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._as_path(self._root, name))
         try:
@@ -40,11 +53,41 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
-        draft = self._as_path(self._root, f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._as_path(self._root, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._as_path(self._root, name)):
-            raise FileExistsError(f"{self.uri}/{name} was created by another writer")
+        self.move(draft, name)
+
+
+class Journal:
+    """Small JSON records, numbered from 1. Adding one is the moment at which a change counts."""
+
+    _NAME = "{:010d}.json"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def last_number(self) -> int:
+        """Records are numbered without gaps, so the last is found without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.holds(self._NAME.format(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return beyond // 2 + bisect_left(range(beyond // 2 + 1, beyond), True, key=is_free)
+
+    def read(self, number: int) -> dict[str, Any]:
+        """A record; number 0 stands for the empty one before the first."""
+        return json.loads(self._folder.read_text(self._NAME.format(number))) if number else {}
+
+    def last(self) -> dict[str, Any]:
+        return self.read(self.last_number())
+
+    def add(self, number: int, record: Mapping[str, Any]) -> None:
+        """Fails if another writer has taken the number."""
+        self._folder.create_text(self._NAME.format(number), json.dumps(record))

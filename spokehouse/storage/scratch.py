@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.storage.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,6 +32,30 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in the application's own scratch folder."""
+    own = spark.sparkContext.getCheckpointDir()
+    return own is not None and Folder(spark, path).uri.startswith(f"{Folder(spark, own).uri}/")
+
+
+class Workspace:
+    """A new scratch folder for one job, and the only place where the library removes anything.
+
+    Whatever lies in it was written by the job that holds this object.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self.path = Folder(spark, scratch_dir(spark, label)).uri
+
+    def remove(self, path: str) -> None:
+        uri = Folder(self._spark, path).uri
+        if not uri.startswith(f"{self.path}/"):
+            raise PermissionError(f"{path} was not written by this job")
+        target = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        target.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)

@@ -1,48 +1,64 @@
 """Parquet tables that change all at once.
 
 Plain Parquet has no ``MERGE``, and overwriting a folder in place leaves readers with half a
-table when the job dies. So a load writes new folders, and only then adds a small record that
-lists the folders which now make up the table. Nothing is overwritten or removed.
+table when the job dies. So a load writes its rows as a new layer, and only then adds a small record
+that lists the table's layers. A layer may hide the older rows of some keys, which is all that an
+upsert has to write. Nothing is overwritten or removed.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from spokehouse.storage.files import Folder
+from spokehouse.operators.frames import union_all
+from spokehouse.operators.joins import not_matching
+from spokehouse.storage import catalog
+from spokehouse.storage.batches import BatchId, is_applied
+from spokehouse.storage.catalog import quoted
+from spokehouse.storage.files import Folder, Journal
+from spokehouse.storage.layout import writer_by_key
 
-PART = "part"
+# Beyond this many layers the newest are merged, with every older one at most twice their size.
+MAX_LAYERS = 8
+
+Columns = dict[str, str]
 
 _LOAD = "load-"
-_RECORD_NAME = "{:010d}.json"
+
+
+@dataclass(frozen=True)
+class Layer:
+    """A folder of rows. It hides the older rows of the keys that the folder ``hides`` holds."""
+
+    folder: str
+    columns: Columns
+    size: int
+    hides: str | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Folders are relative to the table's path."""
+    """One state of a table. Layers with fewer or narrower ``columns`` are widened when read."""
 
-    number: int
-    schema: StructType
-    folders: list[str]
-    batch_id: int | None
-    notes: dict[str, Any]
+    columns: Columns
+    layers: Sequence[Layer]
+    keys: Sequence[str] = ()
+    batch_id: BatchId | None = None
+    notes: Mapping[str, Any] = field(default_factory=dict)
+    number: int = 0
 
 
 class Table:
     """A table with one writer at a time and any number of readers.
 
-    ``part_by`` is a SQL expression with few, plain values, such as a quarter. It lays every load
-    out in one folder per value, so that a later merge rewrites only the folders that it touches.
-    With a ``catalog_name`` the current version can also be queried under that name.
+    With a ``catalog_name`` the current version can also be queried under that name. Tables that
+    share a ``journal`` can be committed together, and their versions have common numbers.
     """
 
     def __init__(
@@ -50,135 +66,184 @@ class Table:
         spark: SparkSession,
         path: str,
         catalog_name: str | None = None,
-        part_by: str | None = None,
+        journal: Journal | None = None,
     ):
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         self.catalog_name = catalog_name
-        self.part_by = part_by
-        self._records = Folder(spark, f"{path}/_versions")
+        self.journal = journal or Journal(spark, f"{path}/_versions")
+
+    def version(self, number: int) -> Version | None:
+        record = self.journal.read(number).get(self.name)
+        if record is None:
+            return None
+        layers = [Layer(**layer) for layer in record["layers"]]
+        return Version(**record | {"layers": layers, "number": number})
 
     def current(self) -> Version | None:
-        number = self._last_number()
-        return self._version(number) if number else None
+        return self.version(self.journal.last_number())
 
     def versions(self) -> list[Version]:
         """Every state that the table has had, oldest first."""
-        return [self._version(number) for number in range(1, self._last_number() + 1)]
+        return list(filter(None, map(self.version, range(1, self.journal.last_number() + 1))))
 
     def exists(self) -> bool:
-        return self._has_version(1)
+        return self.current() is not None
 
-    def has_applied(self, batch_id: int | None) -> bool:
+    def has_applied(self, batch_id: BatchId | None) -> bool:
         """Whether this batch, or a later one, is already in the table."""
         version = self.current()
-        applied = version.batch_id if version else None
-        return batch_id is not None and applied is not None and batch_id <= applied
+        return is_applied(batch_id, version and version.batch_id)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of one version, by default the current. Later loads do not affect them."""
+    def read(self, version: Version | None = None, keys_within: Column | None = None) -> DataFrame:
+        """The rows of one version, by default the current. Later loads do not affect them.
+
+        A filter on the key columns, ``keys_within``, also narrows the search for hidden rows.
+        """
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self.scan(version.folders, version.schema)
-
-    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of some of the table's folders."""
-        if not folders:
-            return self.spark.sql(_no_rows(schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
-
-    @staticmethod
-    def folder_of_row() -> Column:
-        """For rows straight from :meth:`scan`, the folder that each lies in."""
-        rest = F.substring_index("_metadata.file_path", f"/{_LOAD}", -1)
-        without_file = F.left(rest, F.length(rest) - F.length("_metadata.file_name") - 1)
-        return F.concat(F.lit(_LOAD), without_file)
-
-    def stage(self, rows: DataFrame, part_by: str | None = None) -> list[str]:
-        """Write rows into new folders that no reader sees yet."""
-        load = f"{_LOAD}{uuid.uuid4().hex[:16]}"
-        target = f"{self.path}/{load}"
-        part_by = part_by or self.part_by
-        if part_by is None:
-            rows.write.parquet(target)
-            return [load]
-        rows.withColumn(PART, F.expr(part_by)).write.partitionBy(PART).parquet(target)
-        return [f"{load}/{name}" for name in Folder(self.spark, target).names()]
-
-    def commit(
-        self,
-        base: Version | None,
-        folders: Sequence[str],
-        schema: StructType,
-        batch_id: int | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Make ``folders`` the version after ``base``; fails if another writer got there first."""
-        if batch_id is None and base:
-            batch_id = base.batch_id
-        record = {
-            "schema": schema.jsonValue(),
-            "folders": sorted(folders),
-            "batch_id": batch_id,
-            "notes": dict(notes or {}),
-        }
-        number = base.number + 1 if base else 1
-        self._records.create_text(_RECORD_NAME.format(number), json.dumps(record))
-        self.publish()
-
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        within = F.lit(True) if keys_within is None else keys_within
+        key_columns, parts = {key: version.columns[key] for key in version.keys}, []
+        for layer, hiding in _with_hiding(version):
+            rows = self.scan(layer).selectExpr(*_widened(layer.columns, version.columns))
+            if hiding:
+                hidden = self._scan(hiding, key_columns).filter(within)
+                rows = not_matching(rows, hidden, version.keys)
+            parts.append(rows.filter(within))
+        return union_all(parts) if parts else self.spark.sql(self._as_sql(version))
+
+    def scan(self, layer: Layer) -> DataFrame:
+        return self._scan([layer.folder], layer.columns)
+
+    def holds(self, layer: Layer) -> bool:
+        return Folder(self.spark, self.path).holds(layer.folder)
+
+    def stage(self, rows: DataFrame, key: str | None = None) -> Layer:
+        """Write rows that no reader sees yet; in order of the ``key`` by which they are sought."""
+        folder = _new_folder()
+        writer_by_key(rows, key).parquet(f"{self.path}/{folder}")
+        return self._layer(folder, rows)
+
+    def stage_apart(self, rows: DataFrame, label: Column) -> dict[str, Layer]:
+        """Write one layer for each of a few plain labels, in a single pass."""
+        folder = _new_folder()
+        rows.withColumn("part", label).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        parts = Folder(self.spark, f"{self.path}/{folder}").names()
+        return {part.partition("=")[2]: self._layer(f"{folder}/{part}", rows) for part in parts}
+
+    def compacted(self, version: Version) -> Version:
+        """The same rows in at most ``MAX_LAYERS`` layers. Large old layers are seldom rewritten."""
+        if len(version.layers) <= MAX_LAYERS:
+            return version
+        kept, merged = list(version.layers[:-2]), list(version.layers[-2:])
+        while kept and kept[-1].size <= 2 * sum(layer.size for layer in merged):
+            merged.insert(0, kept.pop())
+        key = next(iter(version.keys), None)
+        layer = self.stage(self.read(replace(version, layers=merged)), key)
+        if kept and (hiding := [each.hides for each in merged if each.hides]):
+            keys = self._scan(hiding, {name: version.columns[name] for name in version.keys})
+            layer = replace(layer, hides=self.stage(keys.distinct(), key).folder)
+        return replace(version, layers=[*kept, layer])
+
+    def commit(self, base: Version | None, version: Version) -> None:
+        """Make ``version`` follow ``base``; fails if another writer got there first."""
+        if version.batch_id is None and base:
+            version = replace(version, batch_id=base.batch_id)
+        after = base.number if base else 0 if self.exists() else self.journal.last_number()
+        commit_together(after, {self: version})
+
+    def replace(
+        self, rows: DataFrame, batch_id: BatchId | None = None, key: str | None = None
+    ) -> DataFrame:
         """Replace the whole content, and return the stored rows."""
-        self.commit(self.current(), self.stage(rows), rows.schema, batch_id)
-        return self.read()
+        base, layer = self.current(), self.stage(rows, key)
+        self.commit(base, Version(layer.columns, [layer], batch_id=batch_id))
+        return self.scan(layer)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: BatchId | None = None, key: str | None = None
+    ) -> None:
         """Add rows, unless the batch has been added before."""
         if not self.has_applied(batch_id):
-            base = self.current()
-            kept = base.folders if base else []
-            self.commit(base, kept + self.stage(rows), rows.schema, batch_id)
+            base, layer = self.current(), self.stage(rows, key)
+            layers = [*(base.layers if base else ()), layer]
+            grown = Version(layer.columns, layers, [key] if key else [], batch_id)
+            self.commit(base, self.compacted(grown))
 
     def publish(self) -> None:
         """Point the table's catalog name at its current version."""
-        version = self.current() if self.catalog_name else None
-        if version is None:
-            return
-        if version.folders:
-            pattern = self.path + "/{" + ",".join(version.folders) + "}"
-            query = f"SELECT * FROM parquet.`{pattern.replace('`', '``')}`"
-        else:
-            query = _no_rows(version.schema)
-        # Unlike CREATE OR REPLACE, ALTER leaves no moment in which the name is missing.
-        known = self.spark.catalog.tableExists(self.catalog_name)
-        command = "ALTER VIEW" if known else "CREATE VIEW IF NOT EXISTS"
-        self.spark.sql(f"{command} {self.catalog_name} AS {query}")
+        if self.catalog_name and (version := self.current()):
+            catalog.define_view(self.spark, self.catalog_name, self._as_sql(version))
 
     def superseded(self) -> list[str]:
-        """Paths that only older versions use, for a retention job to archive or expire."""
-        versions = self.versions()
-        live = set(versions[-1].folders) if versions else set()
-        unused = {folder for version in versions for folder in version.folders} - live
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
-
-    def _has_version(self, number: int) -> bool:
-        return self._records.holds(_RECORD_NAME.format(number))
-
-    def _last_number(self) -> int:
-        """Versions are numbered without gaps, so the last is found without listing them all."""
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        in_doubt = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(in_doubt, True, key=lambda n: not self._has_version(n))
-
-    def _version(self, number: int) -> Version:
-        record = json.loads(self._records.read_text(_RECORD_NAME.format(number)))
-        record["schema"] = StructType.fromJson(record["schema"])
-        return Version(number=number, **record)
-
-
-def _no_rows(schema: StructType) -> str:
-    """A query with these columns that the optimiser knows to be empty."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return f"SELECT {', '.join(nulls)} LIMIT 0"
+        """Folders of older versions and of failed loads, to be expired while no load is running."""
+        version = self.current()
+        layers = version.layers if version else ()
+        live = {folder for layer in layers for folder in (layer.folder, layer.hides) if folder}
+        found = []
+        for name in Folder(self.spark, self.path).names():
+            if any(folder.startswith(f"{name}/") for folder in live):
+                parts = Folder(self.spark, f"{self.path}/{name}").names()
+                found += [f"{name}/{part}" for part in parts]
+            elif name.startswith(_LOAD):
+                found.append(name)
+        return [f"{self.path}/{folder}" for folder in found if folder not in live]
+
+    def _layer(self, folder: str, rows: DataFrame) -> Layer:
+        return Layer(folder, dict(rows.dtypes), Folder(self.spark, self.path).size(folder))
+
+    def _scan(self, folders: Sequence[str], columns: Columns) -> DataFrame:
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+
+    def _as_sql(self, version: Version) -> str:
+        """What :meth:`read` does, as the text of a view."""
+
+        def files(folders: Sequence[str]) -> str:
+            return "parquet." + quoted(f"{self.path}/{{{','.join(folders)}}}")
+
+        keys, parts = ", ".join(map(quoted, version.keys)), []
+        for layer, hiding in _with_hiding(version):
+            columns = ", ".join(_widened(layer.columns, version.columns))
+            hidden = f" ANTI JOIN {files(hiding)} USING ({keys})" if hiding else ""
+            parts.append(f"SELECT {columns} FROM {files([layer.folder])}{hidden}")
+        no_rows = f"SELECT {', '.join(_widened({}, version.columns))} LIMIT 0"
+        return " UNION ALL ".join(parts) or no_rows
+
+
+def commit_together(after: int, versions: Mapping[Table, Version]) -> None:
+    """Give tables that share a journal their next versions in one record, following ``after``.
+
+    Catalog names can only be moved one by one. The last table's is withdrawn meanwhile, so that no
+    query can join it with another release of the others, even if the job dies in between.
+    """
+    *others, last = versions
+    records = last.journal.read(after)
+    for table, version in versions.items():
+        records[table.name] = vars(version) | {"layers": list(map(vars, version.layers))}
+    last.journal.add(after + 1, records)
+    if others and last.catalog_name:
+        catalog.withdraw_view(last.spark, last.catalog_name)
+    for table in versions:
+        table.publish()
+
+
+def _new_folder() -> str:
+    return f"{_LOAD}{uuid.uuid4().hex[:16]}"
+
+
+def _with_hiding(version: Version) -> list[tuple[Layer, list[str]]]:
+    """Each layer with the folders of the keys that newer layers hide in it."""
+    return [
+        (layer, [newer.hides for newer in version.layers[place + 1 :] if newer.hides])
+        for place, layer in enumerate(version.layers)
+    ]
+
+
+def _widened(stored: Columns, wanted: Columns) -> list[str]:
+    if list(stored.items()) == list(wanted.items()):
+        return list(map(quoted, wanted))
+    values = {name: quoted(name) if name in stored else "NULL" for name in wanted}
+    return [f"CAST({values[name]} AS {kind}) AS {quoted(name)}" for name, kind in wanted.items()]

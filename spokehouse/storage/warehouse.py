@@ -6,16 +6,22 @@ import re
 import threading
 import uuid
 import zlib
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.storage.files import Folder
-from spokehouse.storage.scratch import scratch_dir
+from spokehouse.storage import catalog
+from spokehouse.storage.files import Folder, Journal
+from spokehouse.storage.scratch import is_scratch, scratch_dir
 from spokehouse.storage.table import Table
 
 SOURCE, BRONZE, SILVER, GOLD, AUDIT = "source", "bronze", "silver", "gold", "audit"
 DEFAULT_LAYER = SILVER
 
+# Every rebuild renumbers the surrogate keys, so these tables only ever change together.
+STAR = ("dim_customers", "dim_products", "fact_orders")
+
 PREFIX_SETTING = "spark.spokehouse.schemaPrefix"
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
@@ -40,31 +46,43 @@ def _sql_text(text: str) -> str:
 
 
 class Warehouse:
-    """The tables under ``root``.
+    """The tables under ``root``. Feeds that it keeps itself lie in ``bronze_dir``.
 
     ``schema_prefix`` keeps environments apart in one catalog. It defaults to the session's
     ``spark.spokehouse.schemaPrefix``, or to none.
     """
 
+    # The prefixes of the lasting warehouses that this application has opened.
+    _claimed: ClassVar[set[str]] = set()
+
     def __init__(self, spark: SparkSession, root: str, schema_prefix: str | None = None):
         if schema_prefix is None:
             schema_prefix = spark.conf.get(PREFIX_SETTING, "")
         self.spark = spark
         self.root = Folder(spark, root).uri
+        self.bronze_dir = f"{self.root}/{BRONZE}"
         self.schema_prefix = schema_prefix
         self._created: set[str] = set()
         self._lock = threading.Lock()
+        self.releases = Journal(spark, f"{self.root}/{GOLD}/_releases")
+        if not is_scratch(spark, root):
+            self._claimed.add(schema_prefix)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """An empty warehouse in the shared scratch folder, for a one-off job.
 
-        In a metastore that other applications share, its schemas get a prefix of their own, so
-        that it cannot take over the names of production tables.
+        Its schemas have the plain names only in a private catalog where no lasting warehouse uses
+        them. Otherwise they get a prefix of their own, so that it cannot take over real names.
         """
         private_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        prefix = "" if private_catalog else f"scratch_{uuid.uuid4().hex[:8]}_"
-        return cls(spark, scratch_dir(spark, "warehouse"), prefix)
+        is_free = private_catalog and "" not in cls._claimed
+        prefix = "" if is_free else f"scratch_{uuid.uuid4().hex[:8]}_"
+        return cls(spark, root or scratch_dir(spark, "warehouse"), prefix)
+
+    def reopened(self) -> Warehouse:
+        """A new handle, which knows only what is stored."""
+        return Warehouse(self.spark, self.root, self.schema_prefix)
 
     def schema(self, layer: str | None = None) -> str:
         """The catalog schema of a layer, created if missing. It is named after the layer."""
@@ -77,15 +95,38 @@ class Warehouse:
                 self._created.add(name)
         return name
 
-    def table(self, layer: str | None, name: str, part_by: str | None = None) -> Table:
+    def table(self, layer: str | None, name: str) -> Table:
         """A table of this warehouse, whether or not it has been written yet."""
-        schema = self.schema(layer)
-        path = f"{self.root}/{schema.removeprefix(self.schema_prefix)}/{plain_name(name)}"
-        return Table(self.spark, path, f"`{schema}`.`{name}`", part_by)
+        layer = self.schema(layer).removeprefix(self.schema_prefix)
+        path = f"{self.root}/{layer}/{plain_name(name)}"
+        journal = self.releases if layer == GOLD and name in STAR else None
+        return Table(self.spark, path, self._catalog_name(layer, name), journal)
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
+    def attach(self, name: str, path: str, schema: str | None = None) -> DataFrame:
+        """Make Parquet files an external bronze table that the warehouse remembers, and read it."""
+        source = {"path": Folder(self.spark, path).uri, "schema": schema}
+        known = self._source_of(name)
+        if known.last() != source:
+            known.add(known.last_number() + 1, source)
+        return self.by_name(BRONZE, name)
+
+    def attached(self) -> dict[str, str]:
+        """The location of each external bronze table."""
+        names = Folder(self.spark, f"{self.root}/_sources").names()
+        return {name: source["path"] for name in names if (source := self._source_of(name).last())}
+
+    def by_name(self, layer: str, name: str) -> DataFrame:
+        """A stored or attached table as a SQL query sees it, through the catalog."""
+        full_name = self._catalog_name(layer, name)
+        if layer == BRONZE and (source := self._source_of(name).last()):
+            define = partial(catalog.register_external, self.spark, full_name, **source)
+        else:
+            define = self.table(layer, name).publish
+        return catalog.resolve(self.spark, full_name, define)
+
     def table_names(self, layer: str) -> list[str]:
         """The tables that the catalog lists for a layer."""
         listed = self.spark.sql(f"SHOW TABLES IN `{self.schema(layer)}`").collect()
@@ -93,14 +134,23 @@ class Warehouse:
 
     def stored_tables(self) -> list[Table]:
         """Every table that has been written, whether or not this session's catalog knows it."""
-        return [
+        tables = (
             self.table(layer, name)
             for layer in Folder(self.spark, self.root).names()
             for name in Folder(self.spark, f"{self.root}/{layer}").names()
-            if Table(self.spark, f"{self.root}/{layer}/{name}").exists()
-        ]
+            if _PLAIN_NAME.fullmatch(layer) and _PLAIN_NAME.fullmatch(name)
+        )
+        return [table for table in tables if table.exists()]
 
     def publish(self) -> None:
-        """Enter all stored tables in the catalog, as a session without a metastore needs."""
+        """Enter all tables in the catalog, as a session without a metastore needs."""
+        for name in self.attached():
+            self.by_name(BRONZE, name)
         for table in self.stored_tables():
             table.publish()
+
+    def _catalog_name(self, layer: str, name: str) -> str:
+        return f"`{self.schema(layer)}`.`{plain_name(name)}`"
+
+    def _source_of(self, name: str) -> Journal:
+        return Journal(self.spark, f"{self.root}/_sources/{plain_name(name)}")

@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import is_filled
-from spokehouse.operators.joins import lookup_join, matching
+from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.latest import earliest_per_key
-from spokehouse.operators.merge import apply_changes, upsert
+from spokehouse.operators.merge import apply_changes, stored_rows, upsert
 from spokehouse.operators.ordered import changes_only, with_next
 from spokehouse.plans import silver
 from spokehouse.plans.replica import without_tombstones
 from spokehouse.sources import feeds
 from spokehouse.sources.feeds import CUSTOMER_FEED, LOCATION_FEED, is_operation, stream_feed
+from spokehouse.storage.batches import BatchId
 from spokehouse.storage.table import Table
 from spokehouse.storage.warehouse import AUDIT, GOLD, SILVER, Warehouse
 from spokehouse.streaming.replay import replay
@@ -35,7 +36,7 @@ def follow_customers(warehouse: Warehouse, inbox: str) -> DataFrame:
     name = "customer_last_changes"
     table = warehouse.table(SILVER, name)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: BatchId) -> None:
         apply_changes(table, batch, ["cst_id"], feeds.LOG_ORDER, batch_id)
 
     raw = stream_feed(warehouse.spark, inbox, CUSTOMER_FEED)
@@ -50,12 +51,12 @@ def _redo_keys(
     key: str,
     derive: Callable[[DataFrame], DataFrame],
     batch: DataFrame,
-    batch_id: int,
+    batch_id: BatchId,
 ) -> None:
     """Add a batch to the log, and derive the result anew from the log for the batch's keys."""
     is_first = not result.exists()
-    log.append(batch, batch_id)
-    affected = log.read() if is_first else matching(log.read(), batch, [key])
+    log.append(batch, batch_id, key)
+    affected = log.read() if is_first else stored_rows(log, batch, [key])
     upsert(result, derive(affected), [key], scope=batch, batch_id=batch_id)
 
 

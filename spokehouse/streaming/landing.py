@@ -11,20 +11,17 @@ from spokehouse.operators.frames import labelled_union
 from spokehouse.operators.merge import append_unseen
 from spokehouse.session import in_parallel
 from spokehouse.sources.feeds import FEEDS, SALES_FEED, Feed, read_feed, stream_feed
+from spokehouse.storage.batches import BatchId
 from spokehouse.storage.files import Folder
+from spokehouse.storage.plain_folder import PlainFolder
 from spokehouse.storage.warehouse import BRONZE, Warehouse
 from spokehouse.streaming.replay import replay
 from spokehouse.streaming.sinks import checkpoint_of, drain_into, drain_to_folder
 
 
-def bronze_dir(warehouse: Warehouse) -> str:
-    """The feed directory in which a warehouse's feeds land."""
-    return f"{warehouse.root}/{BRONZE}"
-
-
 def land_feed(warehouse: Warehouse, inbox: str, feed: Feed) -> DataFrame:
     """Append a feed's new files to its bronze folder, unchanged; return all that has landed."""
-    spark, bronze = warehouse.spark, bronze_dir(warehouse)
+    spark, bronze = warehouse.spark, warehouse.bronze_dir
     checkpoint = checkpoint_of(warehouse, f"land_{feed.name}")
     drain_to_folder(stream_feed(spark, inbox, feed), feed.path(bronze), checkpoint)
     return read_feed(spark, bronze, feed)
@@ -43,14 +40,14 @@ def land_distinct_changes(warehouse: Warehouse, inbox: str, feed: Feed = SALES_F
     would grow into a second copy of the feed; here the written changes are the only memory.
     """
     name = f"{feed.name}_distinct"
-    table = warehouse.table(BRONZE, name)
+    folder = PlainFolder(warehouse.spark, f"{warehouse.bronze_dir}/{name}")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(table, batch, "cdc_lsn", batch_id)
+    def apply(batch: DataFrame, batch_id: BatchId) -> None:
+        append_unseen(folder, batch, "cdc_lsn", batch_id)
 
     changes = stream_feed(warehouse.spark, inbox, feed).drop("extracted_at", "landed_at")
     drain_into(changes, apply, checkpoint_of(warehouse, name))
-    return table.read()
+    return warehouse.attach(name, folder.path, changes.schema.toDDL())
 
 
 def bronze_feed_landing(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from spokehouse.plans.models import FeedModels, StoredModels
 from spokehouse.plans.summaries import DAILY_REVENUE, OrderSummary
 from spokehouse.session import in_parallel
 from spokehouse.sources.feeds import INSERT, SALES_FEED, is_operation, stream_feed
+from spokehouse.storage.batches import BatchId
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import AUDIT, GOLD, SILVER, Warehouse
 from spokehouse.streaming.replay import replay
@@ -32,9 +33,9 @@ _OF_PRODUCT = ("product_key", "product_category_name")
 def follow_order_lines(warehouse: Warehouse, inbox: str) -> DataFrame:
     """Keep the lines of each order's newest extraction, in whatever order the files come."""
     name = "streamed_order_lines"
-    table = warehouse.table(SILVER, name, silver.BY_EXTRACTION_QUARTER)
+    table = warehouse.table(SILVER, name)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: BatchId) -> None:
         # Cleaned here rather than in the stream, so that a pass over the keys alone skips it.
         lines = silver.clean_sales(silver.in_range(batch))
         merge(table, lines, ["sales_order_id"], gold.current_lines, batch_id)
@@ -106,7 +107,7 @@ def follow_quality(warehouse: Warehouse, inbox: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.count_if(is_bad).alias("bad_rows"))
     )
 
-    def apply(all_days: DataFrame, batch_id: int) -> None:
+    def apply(all_days: DataFrame, batch_id: BatchId) -> None:
         table.replace(sliding_quality(all_days), batch_id)
 
     drain_into(daily, apply, checkpoint_of(warehouse, name), mode="complete")

@@ -6,11 +6,15 @@ scheduler. Its checkpoint makes the next start take only files that it has not s
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from spokehouse.storage.batches import ForeignBatchError, StreamBatch
+from spokehouse.storage.files import Folder
+from spokehouse.storage.plain_folder import STREAM_SINK_LOG
 from spokehouse.storage.warehouse import Warehouse, plain_name
 
 
@@ -20,18 +24,30 @@ def checkpoint_of(warehouse: Warehouse, stream: str) -> str:
 
 
 def drain_to_folder(stream: DataFrame, folder: str, checkpoint: str) -> None:
-    """Append to a Parquet folder. Its log of committed files shows each row exactly once."""
+    """Append to a Parquet folder. Its log of committed files shows each row exactly once.
+
+    A filled folder is refused to a new checkpoint, whose first batches Spark would silently skip.
+    """
+    written, progress = f"{folder}/{STREAM_SINK_LOG}", f"{checkpoint}/offsets"
+    spark = stream.sparkSession
+    if Folder(spark, written).names() and not Folder(spark, progress).names():
+        raise ForeignBatchError(f"{folder} was filled from another checkpoint than {checkpoint}")
     _drain(stream.writeStream.format("parquet").option("path", folder), checkpoint)
 
 
 def drain_into(
     stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, StreamBatch], None],
     checkpoint: str,
     mode: str = "append",
 ) -> None:
     """Hand each batch and its id to ``apply``, which gets a batch again after a crash."""
-    _drain(stream.writeStream.outputMode(mode).foreachBatch(apply), checkpoint)
+    progress = Folder(stream.sparkSession, checkpoint)
+
+    def identified(batch: DataFrame, number: int) -> None:
+        apply(batch, StreamBatch(number, json.loads(progress.read_text("metadata"))["id"]))
+
+    _drain(stream.writeStream.outputMode(mode).foreachBatch(identified), checkpoint)
 
 
 def _drain(writer: DataStreamWriter, checkpoint: str) -> None:

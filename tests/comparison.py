@@ -9,8 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from spokehouse.sources.feeds import FEEDS
 from spokehouse.specifications import specification
+from tests.feeds import TABLES
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -27,7 +27,7 @@ SPARK_TYPES = {
 def sql_rows(feed_dir: str, sql: str) -> list[tuple]:
     """Run a query in an in-process DuckDB that has the directory's tables as views."""
     with duckdb.connect() as connection:
-        for name in [*(feed.name for feed in FEEDS), "csv_lines"]:
+        for name in TABLES:
             path = Path(feed_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

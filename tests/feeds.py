@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
+    "fields": pa.list_(pa.struct(dict.fromkeys(["name", "type", "value"], pa.string()))),
 }
 _COLUMNS = {feed.name: feed.columns | FEED_COLUMNS for feed in FEEDS} | {
     "csv_lines": {
@@ -32,6 +33,14 @@ _COLUMNS = {feed.name: feed.columns | FEED_COLUMNS for feed in FEEDS} | {
         "line_text": "string",
     }
 }
+_COLUMNS["crm_change_log"] = _COLUMNS["erp_change_log"] = {
+    "lsn": "bigint",
+    "committed_at": "timestamp_ntz",
+    "table_name": "string",
+    "op": "string",
+    "fields": "fields",
+}
+TABLES = list(_COLUMNS)
 
 
 def change(lsn: int, extracted: str, op: str = "I", landed: str | None = None, **values) -> dict:
@@ -175,6 +184,27 @@ def _odd_export(feed: Feed, number: int, rows: list[dict], chance: random.Random
     return [file | {"line_no": line_no, "line_text": line} for line_no, line in lines]
 
 
+def _odd_log(chance: random.Random) -> list[dict]:
+    """Entries of any table, whose columns come and go, repeat, widen and hold misfits."""
+    names = [*(feed.key for feed in FEEDS), "sls_prd_key", "lsn", "1x", "Bad", None]
+    values = ["1", "2", "3", " 3", "2.5", "1e3", "x", "", None]
+    entries = []
+    for lsn in range(300):
+        types = ["BIGINT", "FLOAT", "TEXT", None][: 1 + max(lsn - 60, 0) // 60]
+        present = chance.choices([*names, f"added_{lsn // 100}"], k=10)
+        fields = [(name, chance.choice(types), chance.choice(values)) for name in present]
+        entries.append(
+            {
+                "lsn": 3 * lsn,
+                "committed_at": datetime(2025, 1, 1) + timedelta(lsn + chance.randint(-2, 2)),
+                "table_name": chance.choice([*(feed.name for feed in FEEDS), "drafts", None]),
+                "op": chance.choice("IIUUDMd"),
+                "fields": fields if lsn % 50 else None,
+            }
+        )
+    return entries
+
+
 def odd_feeds(seed: int = 1) -> dict[str, list[dict]]:
     """A few hundred rows per table, with every kind of defect that the sources can have."""
     chance = random.Random(seed)
@@ -183,4 +213,4 @@ def odd_feeds(seed: int = 1) -> dict[str, list[dict]]:
         rows = tables[feed.name] = _odd_changes(feed, count, chance)
         for number in range(2):
             tables["csv_lines"] += _odd_export(feed, number, rows[number::8], chance)
-    return tables
+    return tables | {f"{system}_change_log": _odd_log(chance) for system in ("crm", "erp")}

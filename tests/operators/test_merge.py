@@ -1,5 +1,6 @@
 """Merging batches into stored tables."""
 
+import random
 from datetime import datetime
 from itertools import permutations
 
@@ -13,9 +14,11 @@ from spokehouse.operators.merge import (
     append_unseen,
     apply_changes,
     high_water_mark,
+    stored_rows,
     upsert,
 )
 from spokehouse.session import in_parallel
+from spokehouse.storage.plain_folder import PlainFolder
 from tests.comparison import assert_rows
 from tests.feeds import NAN
 
@@ -25,30 +28,44 @@ def batch(spark):
     return lambda *rows: literal_rows(spark, rows, "key string, period bigint").coalesce(1)
 
 
-@pytest.fixture(params=[None, "period"], ids=["one folder", "by period"])
-def table(request, warehouse):
-    return warehouse.table("silver", "merged", request.param)
+@pytest.fixture
+def table(warehouse):
+    return warehouse.table("silver", "merged")
 
 
 def test_a_batch_replaces_all_rows_of_its_keys_once(table, batch):
     upsert(table, batch(("a", 1), ("a", 2), ("b", 1), (None, 1)), ["key"], batch_id=1)
+    first = table.current().layers
     second = [("a", 3), ("c", 3), ("c", 3), (None, 3)]
     for _ in range(2):
-        upsert(table, batch(*second), ["key"], batch_id=2, notes={})
+        upsert(table, batch(*second), ["key"], batch_id=2)
+
+    assert table.current().layers[:-1] == first
+    for rows in (table.read(), table.spark.table(table.catalog_name)):
+        assert_rows(rows, [("b", 1), (None, 1), *second])
 
-    assert_rows(table.read(), [("b", 1), (None, 1), *second])
-    notes = table.current().notes
-    assert (notes["rows_removed"], notes["rows_inserted"], notes["rows_stored"]) == (2, 4, 6)
 
+def test_many_upserts_and_deletes_leave_few_layers_and_the_right_rows(table, batch, monkeypatch):
+    monkeypatch.setattr("spokehouse.storage.table.MAX_LAYERS", 3)
+    chance, expected = random.Random(1), {f"k{n}": n for n in range(20_000)}
+    upsert(table, batch(*expected.items()), ["key"])
+    [base] = table.current().layers
+    for period in range(6):
+        changed, deleted = (f"k{n}" for n in chance.sample(range(5), 2))
+        upsert(table, batch((changed, period)), ["key"], scope=batch((changed, 0), (deleted, 0)))
+        expected[changed] = period
+        expected.pop(deleted, None)
+    assert len(table.current().layers) <= 3 and table.current().layers[0] == base
+    for rows in (table.read(), table.spark.table(table.catalog_name)):
+        assert_rows(rows, expected.items())
 
-def test_folders_without_a_key_of_the_batch_are_not_rewritten(warehouse, batch):
-    table = warehouse.table("silver", "merged", part_by="period")
-    upsert(table, batch(("a", 1), ("b", 2), ("c", 2)), ["key"])
-    untouched, touched = table.current().folders
-    upsert(table, batch(("b", 3)), ["key"])
 
-    assert untouched in table.current().folders and touched not in table.current().folders
-    assert_rows(warehouse.spark.table(table.catalog_name), [("a", 1), ("b", 3), ("c", 2)])
+@pytest.mark.parametrize("wanted", [3, 300, 2500])
+def test_stored_rows_are_found_for_any_number_of_awkward_keys(table, batch, wanted):
+    rows = [(f"{start}{n}", n) for n in range(600) for start in ("", "'\\", "é", "😀", "Ｓ")]
+    upsert(table, batch(*rows), ["key"])
+    chosen = random.Random(wanted).sample(rows, wanted)
+    assert_rows(stored_rows(table, batch(*chosen, (None, 0), ("", 0)), ["key"]), chosen)
 
 
 def test_a_strict_upsert_refuses_conflicts_and_changes_nothing(table, batch):
@@ -78,7 +95,7 @@ def test_the_last_change_wins_in_every_order_of_batches(spark, warehouse, batch)
     batches = {"x": [("a", 1), ("b", 6)], "y": [("a", 3), ("a", 1)], "z": [("a", 2), ("b", 5)]}
 
     def apply_all(order: tuple[str, ...]) -> None:
-        table = warehouse.table("silver", "".join(order), part_by="period")
+        table = warehouse.table("silver", "".join(order))
         for batch_id, name in enumerate(order):
             apply_changes(table, batch(*batches[name]), ["key"], ["period"], batch_id)
         assert_rows(table.read(), [("a", 3), ("b", 6)])
@@ -86,12 +103,12 @@ def test_the_last_change_wins_in_every_order_of_batches(spark, warehouse, batch)
     in_parallel(spark, apply_all, permutations(batches))
 
 
-def test_seen_rows_are_not_appended_again_even_with_null_and_nan(spark, warehouse):
-    table = warehouse.table("bronze", "distinct")
+def test_seen_rows_are_not_appended_again_even_with_null_and_nan(spark, tmp_path):
+    folder = PlainFolder(spark, str(tmp_path))
     old, new = [(1, None), (2, NAN)], [(2, 0.5), (3, None)]
     for batch_id, rows in enumerate([old * 2, [], old + new * 2]):
-        append_unseen(table, literal_rows(spark, rows, "lsn long, value double"), "lsn", batch_id)
-    assert_rows(table.read(), old + new)
+        append_unseen(folder, literal_rows(spark, rows, "lsn long, value double"), "lsn", batch_id)
+    assert_rows(spark.read.parquet(folder.path), old + new)
 
 
 def test_a_summary_group_goes_when_its_last_row_is_taken_back(spark, table):

@@ -1,15 +1,11 @@
 """What the jobs read and how Spark plans them, which decides whether they scale."""
 
-import os
 import re
-from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from spokehouse.plans.models import FeedModels
 from spokehouse.reports.products import top_products_by_category
-from spokehouse.sources.feeds import SALES_FEED, read_feed_after
-from tests.feeds import deliver, sale
 from tests.running import plan_of
 
 # The JVM interprets methods of more bytes than this, however often they run.
@@ -44,13 +40,3 @@ def test_cleaning_and_joining_order_lines_is_small_enough_to_be_compiled(spark,
 def test_a_top_list_is_cut_before_its_shuffle(spark, odd_dir):
     plan = plan_of(top_products_by_category(spark, odd_dir))
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan)
-
-
-def test_an_incremental_read_skips_the_files_before_the_first_new_row(spark, tmp_path):
-    old = deliver(tmp_path, SALES_FEED.name, [sale(1, "2025-01-01", "SO1", 1.0)])
-    deliver(tmp_path, SALES_FEED.name, [sale(2, "2025-01-02", "SO2", 1.0)])
-    os.utime(old, (1, 1))
-    newer = read_feed_after(spark, str(tmp_path), SALES_FEED, datetime(2025, 1, 1))
-    # Corrupted on purpose: reading the old file now would fail.
-    old.write_bytes(b"not parquet")
-    assert [row.sls_ord_num for row in newer.collect()] == ["SO2"]

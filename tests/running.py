@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -12,6 +13,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.storage.files import Folder
 from spokehouse.storage.warehouse import Warehouse
 
 # Plans a few rows as if they were many: several partitions, and no automatic broadcast.
@@ -30,6 +32,17 @@ def crash(*arguments, **options):
     raise Crash("killed by the test")
 
 
+def crashing_move(ending: str, after: int = 0) -> Callable[[Folder, str, str], None]:
+    """A ``Folder.move`` that lets so many files with this ending through, and then crashes."""
+    move, matches = Folder.move, itertools.count()
+
+    def maybe_move(folder: Folder, name: str, new_name: str) -> None:
+        is_fatal = new_name.endswith(ending) and next(matches) >= after
+        (crash if is_fatal else move)(folder, name, new_name)
+
+    return maybe_move
+
+
 def new_warehouse(spark: SparkSession, folder: Path) -> Warehouse:
     """An empty warehouse with catalog schemas of its own."""
     return Warehouse(spark, str(folder / "warehouse"), f"t{uuid.uuid4().hex[:8]}_")

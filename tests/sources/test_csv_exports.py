@@ -102,4 +102,4 @@ def test_seeded_feeds_hold_the_records_in_order_and_before_any_real_change(
     assert (first.cst_id, first.cst_create_date, second.cst_id) == ("9", date(2024, 2, 29), "7")
     assert (second.cdc_op, second.extracted_at) == ("I", time) and second.cdc_lsn < 0
     with pytest.raises(FileExistsError):
-        seed_feeds(warehouse, lines, lake, time)
+        seed_feeds(warehouse, lines, lake, datetime(2025, 1, 2))

@@ -6,7 +6,8 @@ import pyarrow.dataset as ds
 import pytest
 
 from spokehouse.sources.feeds import FEED_COLUMNS, FEEDS
-from spokehouse.sources.registration import bronze_register_tables, register_external
+from spokehouse.sources.registration import bronze_register_tables
+from spokehouse.storage.catalog import register_external
 from tests.comparison import assert_rows
 
 

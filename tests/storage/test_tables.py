@@ -5,8 +5,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from spokehouse.storage.scratch import CHECKPOINT_SETTING, shared_folder
-from spokehouse.storage.table import Table
+from spokehouse.storage.scratch import CHECKPOINT_SETTING, Workspace, shared_folder
+from spokehouse.storage.table import Table, Version
 from spokehouse.storage.warehouse import PREFIX_SETTING, Warehouse
 from tests.comparison import assert_rows
 from tests.running import new_warehouse
@@ -26,6 +26,13 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, warehouse):
     assert_rows(spark.table(table.catalog_name), [(0,), (1,)])
 
 
+def test_a_load_that_was_never_committed_is_listed_as_superseded(spark, warehouse):
+    table = warehouse.table("gold", "numbers")
+    table.replace(numbers(spark, 0, 2))
+    abandoned = table.stage(numbers(spark, 2, 4))
+    assert table.superseded() == [f"{table.path}/{abandoned.folder}"]
+
+
 def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, warehouse):
     table = warehouse.table("gold", "numbers")
     old = table.replace(numbers(spark, 0, 1))
@@ -33,7 +40,7 @@ def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, warehouse):
 
     assert_rows(old, [(0,)])
     assert_rows(spark.table(table.catalog_name).select("renamed"), [(7,)])
-    assert table.superseded() == [f"{table.path}/{table.versions()[0].folders[0]}"]
+    assert table.superseded() == [f"{table.path}/{table.versions()[0].layers[0].folder}"]
 
 
 def test_of_two_writers_only_the_first_commits(spark, warehouse):
@@ -41,15 +48,15 @@ def test_of_two_writers_only_the_first_commits(spark, warehouse):
     base = table.current()
     table.replace(rows)
     with pytest.raises(FileExistsError):
-        table.commit(base, [], rows.schema)
+        table.commit(base, Version({"id": "bigint"}, []))
     assert table.read().count() == 1
 
 
 def test_the_current_version_is_always_the_last(spark, tmp_path):
-    table, schema = Table(spark, str(tmp_path)), spark.range(0).schema
+    table = Table(spark, str(tmp_path))
     assert table.current() is None and not table.exists()
     for number in range(1, 11):
-        table.commit(table.current(), [], schema, batch_id=number * 10)
+        table.commit(table.current(), Version({"id": "bigint"}, [], batch_id=number * 10))
         assert table.current().number == number
     assert table.has_applied(100) and not table.has_applied(101)
 
@@ -58,7 +65,7 @@ def test_a_new_session_finds_all_stored_tables_under_an_awkward_path(spark, tmp_
     folder = tmp_path / "it's a `lake`"
     first = new_warehouse(spark, folder)
     first.table(None, "filled").replace(numbers(spark, 0, 2))
-    first.table(" silver ", "bare", part_by="id").replace(numbers(spark, 0, 0))
+    first.table(" silver ", "bare").commit(None, Version({"id": "bigint"}, []))
 
     second = new_warehouse(spark, folder)
     assert second.table_names("silver") == []
@@ -79,6 +86,19 @@ def test_a_table_name_cannot_leave_its_folder(warehouse, name):
         warehouse.table("source", name)
 
 
+def test_a_trial_job_leaves_the_names_of_a_real_warehouse_alone(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), "").table("gold", "dim_products").replace(numbers(spark, 0, 1))
+    Warehouse.scratch(spark).table("gold", "dim_products").replace(numbers(spark, 5, 6))
+    assert_rows(spark.table("gold.dim_products"), [(0,)])
+
+
+def test_a_workspace_removes_nothing_outside_itself(spark, tmp_path):
+    workspace = Workspace(spark, "test")
+    for path in (str(tmp_path), f"{workspace.path}/..", f"{workspace.path}-other/x"):
+        with pytest.raises(PermissionError):
+            workspace.remove(path)
+
+
 def cluster_session(settings: dict[str, str]) -> Mock:
     session = Mock(conf=settings)
     session.sparkContext.master = "yarn"

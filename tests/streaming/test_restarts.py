@@ -8,11 +8,18 @@ from pyspark.errors import StreamingQueryException
 
 from spokehouse.jobs import STREAMS
 from spokehouse.plans.star import refresh_silver, write_gold
-from spokehouse.sources.feeds import FEEDS, LOCATION_FEED, SALES_FEED, read_feed
+from spokehouse.sources.feeds import (
+    BATCH_BYTES_SETTING,
+    FEEDS,
+    LOCATION_FEED,
+    SALES_FEED,
+    read_feed,
+)
 from spokehouse.specifications import specification
+from spokehouse.storage.batches import ForeignBatchError
 from spokehouse.storage.table import Table
 from spokehouse.storage.warehouse import Warehouse
-from spokehouse.streaming.landing import bronze_dir, land_feeds
+from spokehouse.streaming.landing import land_feeds
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.feeds import change, deliver, odd_feeds, sale
 from tests.running import crash, new_warehouse, start_cases
@@ -94,7 +101,7 @@ def test_feeds_land_unchanged_independently_and_however_old_a_file_is(spark, war
     deliver(inbox, LOCATION_FEED.name, [change(1, "2024-01-01", cid="KD-1")])
     land_feeds(warehouse, inbox)
     for feed in (SALES_FEED, LOCATION_FEED):
-        landed = spark.read.parquet(feed.path(bronze_dir(warehouse)))
+        landed = spark.read.parquet(feed.path(warehouse.bronze_dir))
         delivered = read_feed(spark, inbox, feed)
         assert landed.dtypes == delivered.dtypes
         assert_rows(landed, delivered.collect())
@@ -102,3 +109,24 @@ def test_feeds_land_unchanged_independently_and_however_old_a_file_is(spark, war
     files = set(folder_of(warehouse).glob("bronze/**/*"))
     land_feeds(warehouse, inbox)
     assert set(folder_of(warehouse).glob("bronze/**/*")) == files
+
+
+@pytest.mark.parametrize("stream", ["order_lines", "distinct_sales", "bronze"])
+def test_a_stream_on_a_new_checkpoint_is_refused(warehouse, tmp_path, monkeypatch, stream):
+    inbox = str(tmp_path / "inbox")
+    deliver(inbox, SALES_FEED.name, [sale(1, "2024-01-06", "SO1", 10.0)])
+    STREAMS[stream](warehouse, inbox)
+    deliver(inbox, SALES_FEED.name, [sale(2, "2024-01-07", "SO2", 10.0)])
+    for module in ("sales", "landing"):
+        name = f"spokehouse.streaming.{module}.checkpoint_of"
+        monkeypatch.setattr(name, lambda *_: str(tmp_path / "new"))
+    with pytest.raises((ForeignBatchError, StreamingQueryException), match="was filled"):
+        STREAMS[stream](warehouse, inbox)
+
+
+def test_a_backlog_is_taken_in_bounded_batches(warehouse, tmp_path, configure):
+    configure({BATCH_BYTES_SETTING: 1})
+    for lsn in range(2):
+        deliver(tmp_path / "inbox", SALES_FEED.name, [sale(lsn, "2024-01-06", f"SO{lsn}", 10.0)])
+    assert STREAMS["order_lines"](warehouse, str(tmp_path / "inbox")).count() == 2
+    assert len(warehouse.table("silver", "streamed_order_lines").versions()) == 2
