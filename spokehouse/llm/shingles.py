@@ -18,19 +18,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from spokehouse.llm.tasks import (
-    expose_library,
-    finish_step,
-    offsets_of,
-    pack,
-    run_bounds,
-    shuffle_partitions,
-    unpack,
-)
+from spokehouse.llm.tasks import expose_library, finish_step, offsets_of, pack, run_bounds, unpack
 from spokehouse.storage.scratch import materialize
 
 BATCH_BYTES = 6 * 2**20
@@ -40,7 +32,7 @@ HEAVY_TEXTS = 200_000
 
 _ROW_BYTES = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PARCELS = "batch bigint, bucket bigint, marks binary, counts binary"
+_PARCELS = "batch int, bucket int, marks binary, counts binary"
 _SETS = (
     "digest binary, doc_id bigint, size bigint, unshared bigint, prefix array<bigint>, "
     "shingles binary"
@@ -80,15 +72,15 @@ def shingle_corpus(documents: DataFrame, width: int, threshold: Fraction) -> Shi
         .select(F.col("digest").alias("heavy"), "kept")
     )
     thinned = texts.join(F.broadcast(heavy), F.expr("digest = heavy AND doc_id > kept"), "anti")
-    partitions = shuffle_partitions(spark)
-    batches = max(math.ceil(corpus_bytes / BATCH_BYTES), partitions)
-    dealt = thinned.withColumn("batch", F.pmod(F.xxhash64("digest"), batches))
-    by_batch = dealt.repartition(partitions, "batch").groupBy("batch")
+    batches = max(math.ceil(corpus_bytes / BATCH_BYTES), spark.sparkContext.defaultParallelism)
+    dealt = thinned.withColumn("batch", F.pmod(F.hash("digest"), batches))
+    by_batch = _task_per_value(dealt, "batch", batches)
 
     census = _Census(width, threshold, bucket_bits=batches.bit_length() - 1)
+    buckets = 2**census.bucket_bits
     counts = by_batch.applyInArrow(lambda batch: census.count(batch), _PARCELS)
-    totals = counts.groupBy("bucket").applyInArrow(_add_up, _PARCELS)
-    together = by_batch.cogroup(totals.groupBy("batch"))
+    totals = _task_per_value(counts, "bucket", buckets).applyInArrow(_add_up, _PARCELS)
+    together = by_batch.cogroup(_task_per_value(totals, "batch", batches))
     sets = together.applyInArrow(lambda batch, answers: census.sets(batch, answers), _SETS)
     return ShingledCorpus(members.drop("bytes"), finish_step(sets))
 
@@ -139,7 +131,7 @@ class _Census:
         return pa.table(
             {
                 "batch": pa.repeat(batch["batch"][0], len(parcels) - 1),
-                "bucket": tokens[parcels[:-1]] >> 32,
+                "bucket": pa.array(tokens[parcels[:-1]] >> 32, pa.int32()),
                 "marks": pack(tokens.astype(np.uint32), parcels),
                 "counts": pack(np.diff(bounds).astype(np.uint32), parcels),
             }
@@ -150,7 +142,8 @@ class _Census:
         answers = answers.sort_by("bucket")
         marks, parcels = unpack(answers["marks"].combine_chunks(), np.uint32)
         totals, _ = unpack(answers["counts"].combine_chunks(), np.uint32)
-        repeated = np.repeat(answers["bucket"].to_numpy(), np.diff(parcels)) << 32 | marks
+        buckets = answers["bucket"].to_numpy().astype(np.int64)
+        repeated = np.repeat(buckets, np.diff(parcels)) << 32 | marks
         padded = np.append(repeated, -1)
 
         unshared, prefixes, payloads = [], [], []
@@ -185,6 +178,11 @@ class _Census:
         return (shingles >> np.uint64(32 - self.bucket_bits)).view(np.int64)
 
 
+def _task_per_value(rows: DataFrame, key: str, values: int) -> GroupedData:
+    """Hashing would give some tasks several of the values, and others none."""
+    return rows.repartitionById(values, key).groupBy(key)
+
+
 def _add_up(parcels: pa.Table) -> pa.Table:
     """Answer each of a bucket's parcels with its marks that are repeated, and their totals."""
     marks, offsets = unpack(parcels["marks"].combine_chunks(), np.uint32)
