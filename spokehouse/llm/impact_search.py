@@ -34,7 +34,7 @@ IMPACT_BITS = 3
 # A query stops when at most so many rows for each wanted result may still belong to it.
 RESCORED_PER_RESULT = 24
 
-_MAX_SQUARED_NORM = 2.0**62
+_MAX_COMPONENT = 2.0**53
 _SEGMENT = np.dtype([("impact", "<f4"), ("dimension", "<i4"), ("start", "<i4"), ("stop", "<i4")])
 _SHARDS = "shard bigint, ids binary, components binary, segments binary, postings binary"
 _SCORES = "query_id bigint, vec_id bigint, score bigint"
@@ -44,8 +44,8 @@ _SCORES = "query_id bigint, vec_id bigint, score bigint"
 class ImpactIndex:
     """An index over ``floor(scale * x)`` of each component; ``shards`` has one row per shard.
 
-    Beyond the rules of :func:`finite_vectors`, a vector whose integer norm exceeds 2³¹ takes no
-    part, as its scores might not fit 64 bits. Shorter vectors count as padded with zeros.
+    Beyond the rules of :func:`finite_vectors`, a vector with an integer component beyond 2⁵³ takes
+    no part, and a score beyond 64 bits is clamped to them. Shorter vectors are padded with zeros.
     """
 
     shards: DataFrame
@@ -134,13 +134,22 @@ class Shard:
         if len(sums) <= k:
             return np.full(len(queries), np.finfo(np.float32).min)
         leaders = np.argpartition(np.ascontiguousarray(sums.T), -k)[:, -k:]
-        exact = [(self.components[rows] * queries).sum(axis=1) for rows in leaders.T]
-        return np.nextafter(np.min(exact, axis=0).astype(np.float32), np.float32("-inf"))
+        exact = [_exact_scores(self.components[rows], queries) for rows in leaders.T]
+        least = np.nextafter(np.min(exact, axis=0).astype(np.float32), np.float32("-inf"))
+        return np.where(least < -(2.0**63), np.finfo(np.float32).min, least)
+
+
+def _exact_scores(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner products along the last axis, in Python's integers where 64 bits might overflow."""
+    limit = np.iinfo(np.int64).max
+    if int(np.abs(rows).max(initial=0)) * int(np.abs(queries).max()) * rows.shape[1] <= limit:
+        return (rows * queries).sum(axis=1)
+    return (rows.astype(object) * queries).sum(axis=1).clip(-limit, limit).astype(np.int64)
 
 
 def _integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x * scale) ** 2)
-    fitting = finite_vectors(embeddings).filter(squares <= _MAX_SQUARED_NORM)
+    fits = F.forall("vector", lambda x: F.abs(x * scale) <= _MAX_COMPONENT)
+    fitting = finite_vectors(embeddings).filter(fits)
     integers = F.transform("vector", lambda x: F.floor(x * scale))
     return finish_step(fitting.withColumn("vector", integers))
 
@@ -171,7 +180,7 @@ def _search_shard(stored: pa.Table, asked: pa.Table, k: int) -> pa.Table:
         query_ids = asked["vec_id"].to_numpy()
         queries = as_matrix(asked["vector"], components.shape[1])
         for number, rows, _ in shard.possible_members(query_ids, queries, k):
-            scores = components[rows] @ queries[number]
+            scores = _exact_scores(components[rows], queries[number])
             best = np.argsort(-scores, kind="stable")[:k]
             found.append([np.full(len(best), query_ids[number]), ids[rows[best]], scores[best]])
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])

@@ -68,3 +68,10 @@ def test_fewer_candidates_than_wanted(spark):
 def test_the_job_matches_its_sql(spark, medium_dir):
     expected = corpus_sql_rows(medium_dir, TOP_INNER_PRODUCTS_SQL)
     assert_rows(top_inner_products(spark, medium_dir), expected)
+
+
+def test_large_components_are_exact_until_a_score_leaves_64_bits(spark):
+    vectors = [[2.0**40], [2.0**-8], [2.0**40], *[[-(2.0**40)]] * 4]
+    embeddings = embeddings_of(spark, enumerate(vectors))
+    found = ImpactIndex.build(embeddings).search(embeddings.filter("vec_id = 0"), k=3)
+    assert_rows(found, [(0, 1, 2, 2**63 - 1), (0, 2, 1, 2**48), (0, 3, 3, 1 - 2**63)])
