@@ -20,15 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tasks import (
-    expose_library,
-    finish_step,
-    map_groups,
-    map_values,
-    pack,
-    shuffle_partitions,
-    unpack,
-)
+from spokehouse.llm.tasks import expose_library, finish_step, map_groups, map_values, pack, unpack
 from spokehouse.llm.vectors import as_matrix, best_per_query, finite_vectors
 from spokehouse.operators.frames import literal_array
 from spokehouse.operators.joins import by_size, lookup_join
@@ -148,8 +140,7 @@ class NeighbourGraph:
         coder, code_bytes = self.coder, self.coder.layout.itemsize + 32
         codes = self.points.select(F.col("node").alias("neighbour"), "code")
         codes = by_size(codes, self.size * code_bytes)
-        lists = self.points.select(F.col("node").alias("neighbour"), "neighbours")
-        lists = by_size(lists, self.size * (2 * self.degree * 8 + 32))
+        lists = self.points.select(F.col("node").alias("neighbour"), "neighbours").hint("merge")
         query_codes = asked.select(F.col("query_id").alias("node"), "query_code")
         query_codes = by_size(query_codes, asked.count() * code_bytes)
 
@@ -284,7 +275,7 @@ def _nearest(edges: DataFrame, count: int) -> DataFrame:
     An edge has its ``place`` in the list, its ``turn`` among the fresh ones, and the ``radius``
     within which a newcomer would enter the list.
     """
-    dealt = edges.repartition(shuffle_partitions(edges.sparkSession), "node")
+    dealt = edges.repartition("node")
     once = dealt.groupBy("node", "neighbour").agg(
         F.min("distance").alias("distance"), F.bool_and("fresh").alias("fresh")
     )

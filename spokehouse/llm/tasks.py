@@ -29,10 +29,6 @@ def expose_library(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, _LIBRARY_ROOT])
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def finish_step(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` on shared storage, then free the shuffle files that led to them.
 
@@ -89,8 +85,7 @@ def map_groups(
             whole = pa.concat_batches(held)
             yield from compute(whole, runs(whole[key].to_numpy()))
 
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), key)
-    return dealt.sortWithinPartitions(key, *order).mapInArrow(in_groups, schema)
+    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(in_groups, schema)
 
 
 def runs(values: np.ndarray) -> list[slice]:
