@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tasks import expose_library, slices
+from spokehouse.llm.tasks import map_batches, slices
 from spokehouse.llm.warc import Message, digest, digest_holds, record_head
 from spokehouse.llm.web_pages import Page, read_page
 
@@ -47,7 +47,6 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     metadata says so. One without an id is referred to by a digest of its bytes. Repeated responses
     give equal records.
     """
-    expose_library(records.sparkSession)
     layout = pa.struct({name: pa.string() for name in COLUMNS})
 
     def derive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +57,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
 
     schema = ", ".join(f"{name} string" for name in COLUMNS)
-    derived = records.select(F.col("record").cast("binary")).mapInArrow(derive_all, schema)
+    derived = map_batches(records.select(F.col("record").cast("binary")), derive_all, schema)
     return derived.withColumn("record", F.concat("head", "content").cast("binary"))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tasks import expose_library, finish_step, run_bounds, runs
+from spokehouse.llm.tasks import finish_step, prepare_workers, run_bounds, runs
 from spokehouse.llm.vectors import as_matrix, best_per_query, finite_vectors
 
 SCALE = 256
@@ -56,7 +56,7 @@ class ImpactIndex:
     def build(
         cls, embeddings: DataFrame, scale: int = SCALE, shard_rows: int = SHARD_ROWS
     ) -> ImpactIndex:
-        expose_library(embeddings.sparkSession)
+        prepare_workers(embeddings.sparkSession)
         vectors = _integer_vectors(embeddings, scale)
         count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         width = width or 1

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tasks import expose_library, finish_step, map_groups, map_values, pack, unpack
+from spokehouse.llm.tasks import finish_step, map_batches, map_groups, map_values, pack, unpack
 from spokehouse.llm.vectors import as_matrix, best_per_query, finite_vectors
 from spokehouse.operators.frames import literal_array
 from spokehouse.operators.joins import by_size, lookup_join
@@ -153,7 +153,7 @@ class NeighbourGraph:
 
         def nearer(steps: DataFrame) -> DataFrame:
             steps = lookup_join(steps, codes, ["neighbour"], "inner")
-            return lookup_join(steps, query_codes, ["node"], "inner").mapInArrow(measure, _EDGES)
+            return map_batches(lookup_join(steps, query_codes, ["node"], "inner"), measure, _EDGES)
 
         # The pool is a list of edges too, from each query to its best nodes; fresh means unvisited.
         first = starts.toDF("node", "neighbour").withColumn("radius", F.lit(math.inf))
@@ -168,7 +168,6 @@ class NeighbourGraph:
 
     def _brute_force(self, probes: pa.Table) -> DataFrame:
         """For a few queries, the nodes that hold their true nearest rows."""
-        expose_library(self.points.sparkSession)
         width, wanted = len(self.coder.centre), self.k + 1
         queries = list(zip(probes["query_id"].to_pylist(), as_matrix(probes["query"], width)))
 
@@ -183,7 +182,7 @@ class NeighbourGraph:
                     yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
         schema = "query_id bigint, vec_id bigint, score double"
-        scored = self.points.select("node", "vector").mapInArrow(nearest, schema)
+        scored = map_batches(self.points.select("node", "vector"), nearest, schema)
         best = best_per_query(scored, wanted, F.asc("score"))
         return best.select("query_id", F.col("vec_id").alias("node"))
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tasks import expose_library, offsets_of, pack, run_bounds, slices, unpack
+from spokehouse.llm.tasks import map_batches, offsets_of, pack, run_bounds, slices, unpack
 from spokehouse.llm.tokenizing import TOKEN, in_id_order, library_encoder
 from spokehouse.operators.frames import literal_array
 from spokehouse.operators.joins import by_size
@@ -143,7 +143,6 @@ def pack_pieces(
     """
     if window < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("the window must be positive and no weight negative")
-    expose_library(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("bigint"), "source", "text")
     named = sorted(weights) if weights else _common_sources(documents)
     queued = _queue_tokens(documents, named, tokenizer, end_id)
@@ -166,7 +165,7 @@ def pack_pieces(
     placed = queued.join(starts, ["queue", "shard"]).selectExpr(
         "doc_id", "source", "queue", "before + ahead AS position", "size", "ids"
     )
-    return placed.mapInArrow(cut, _PIECES)
+    return map_batches(placed, cut, _PIECES)
 
 
 def assemble_windows(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -211,7 +210,7 @@ def _queue_tokens(
 
     folder = scratch_dir(documents.sparkSession, "queues")
     ordered = in_id_order(documents).withColumn("queue", queue.cast("int"))
-    ordered.mapInArrow(encode, _QUEUED).write.options(**_QUEUED_FILES).parquet(folder)
+    map_batches(ordered, encode, _QUEUED).write.options(**_QUEUED_FILES).parquet(folder)
     return documents.sparkSession.read.schema(_QUEUED).parquet(folder)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from spokehouse.llm.tasks import expose_library, finish_step, offsets_of, pack, run_bounds, unpack
+from spokehouse.llm.tasks import finish_step, offsets_of, pack, prepare_workers, run_bounds, unpack
 from spokehouse.storage.scratch import materialize
 
 BATCH_BYTES = 6 * 2**20
@@ -55,7 +55,7 @@ class ShingledCorpus:
 def shingle_corpus(documents: DataFrame, width: int, threshold: Fraction) -> ShingledCorpus:
     """Prepare the ``text`` of all rows that have a ``doc_id`` for a join at ``threshold``."""
     spark = documents.sparkSession
-    expose_library(spark)
+    prepare_workers(spark)
     text = F.coalesce("text", F.lit(""))
     texts = documents.filter("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), text.alias("text"), _digest(text).alias("digest")

@@ -12,17 +12,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokehouse.storage.scratch import materialize
 
 # Spark's batches are cut to about this many bytes or list elements, which bounds working memory.
 SLICE_SIZE = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import the library from a source checkout that is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library from a source checkout, and feed them small batches.
+
+    A batch is copied several times on its way to Python, and Spark's default of 64 MB would cost a
+    small executor a tenth of its memory. A size that the session has set is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_SIZE * 15 // 16)
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _LIBRARY_ROOT not in paths:
@@ -51,16 +59,38 @@ def map_values(
     values: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """The column that ``compute`` makes of ``values``, one bounded slice at a time."""
-    expose_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch):
                 yield compute(batch[part])
+        _release_memory()
 
     return F.arrow_udf(in_slices, result_type)(values)
 
 
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` on prepared workers."""
+    prepare_workers(rows.sparkSession)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _release_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
+def _release_memory() -> None:
+    """A worker outlives its tasks, and each allocator would keep the most that it ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_groups(
     rows: DataFrame,
     key: str,
@@ -72,7 +102,6 @@ def map_groups(
 
     For many small groups of bounded size, where ``applyInArrow`` would pay a round trip for each.
     """
-    expose_library(rows.sparkSession)
 
     def in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -85,7 +114,7 @@ def map_groups(
             whole = pa.concat_batches(held)
             yield from compute(whole, runs(whole[key].to_numpy()))
 
-    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(in_groups, schema)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), in_groups, schema)
 
 
 def runs(values: np.ndarray) -> list[slice]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.llm.tasks import as_lists, expose_library, slices
+from spokehouse.llm.tasks import as_lists, map_batches, slices
 from spokehouse.llm.tokenizing import in_id_order, library_encoder
 from spokehouse.operators.joins import by_size
 from spokehouse.operators.ordered import running
@@ -74,7 +74,6 @@ class TokenStore:
         no name can clash. A null or empty text is just the end id. Every row is stored, repeated
         ones too; null ids come first. No rows give an empty store. An existing store is refused.
         """
-        expose_library(self.spark)
         extras = [F.struct(*metadata).alias("metadata")] if metadata else []
         ordered = in_id_order(documents.select("doc_id", "text", *extras))
 
@@ -91,7 +90,7 @@ class TokenStore:
                     written += len(ids)
 
         schema = StructType([*ordered.drop("text").schema, *StructType.fromDDL(_TOKEN_FIELDS)])
-        encoded = ordered.mapInArrow(encode, schema)
+        encoded = map_batches(ordered, encode, schema)
         encoded.write.options(**layout.options()).parquet(self.tokens_path)
 
         sizes = self._tokens().groupBy("shard").agg(F.sum("n_tokens").alias("size"))

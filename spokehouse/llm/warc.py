@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tasks import SLICE_SIZE, expose_library
+from spokehouse.llm.tasks import SLICE_SIZE, map_batches
 
 RECORDS_PER_FILE = 2000
 
@@ -84,7 +84,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     end of its file cuts off is returned as far as it goes. A task holds one file as it is stored,
     and a bounded part of its records.
     """
-    expose_library(spark)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -99,7 +98,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "archive string, offset bigint, record binary")
+    return map_batches(files, split, "archive string, offset bigint, record binary")
 
 
 def write_archives(
