@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -27,7 +28,7 @@ def codec():
 
 def merged_one_by_one(word, pairs):
     tokens = list(word)
-    while found := [(pairs.index(p), n) for n, p in enumerate(zip(tokens, tokens[1:])) if p in pairs]:
+    while found := [(pairs.index(p), n) for n, p in enumerate(pairwise(tokens)) if p in pairs]:
         _, place = min(found)
         tokens[place : place + 2] = [tokens[place] + tokens[place + 1]]
     return tokens
@@ -59,7 +60,8 @@ def test_random_texts_are_encoded_as_the_library_does(codec):
     rng, library = random.Random(3), library_tokenizer(BYTE_TOKENIZER)
     glued = [library.decode(rng.choices(range(50256), k=30)) for _ in range(600)]
     glued += [text.replace(" ", "") for text in glued]
-    assert codec.encode(pa.array(glued)).to_pylist() == [library_ids(BYTE_TOKENIZER, t) for t in glued]
+    expected = [library_ids(BYTE_TOKENIZER, text) for text in glued]
+    assert codec.encode(pa.array(glued)).to_pylist() == expected
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.text())

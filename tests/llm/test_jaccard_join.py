@@ -42,14 +42,17 @@ def mixed_corpus(seed):
     for _ in range(25):
         original = prose(rng, rng.choice([3, 8, 30, 200]))
         texts += [edited(rng, original, rng.randrange(3)) for _ in range(rng.randint(1, 6))]
-        texts += [drifting := edited(rng, drifting, 2), f"{passage} {prose(rng, rng.randrange(30))}"]
+        drifting = edited(rng, drifting, 2)
+        texts += [drifting, f"{passage} {prose(rng, rng.randrange(30))}"]
     # These two share exactly 85 of 100 four-word shingles.
     texts += [" ".join(f"t{n}" for n in range(count)) for count in (103, 88)]
     rng.shuffle(texts)
     return texts
 
 
-@pytest.mark.parametrize("width, threshold, tile", [(4, 0.85, 2**19), (5, 0.8, 1500), (1, 0.5, 900)])
+@pytest.mark.parametrize(
+    "width, threshold, tile", [(4, 0.85, 2**19), (5, 0.8, 1500), (1, 0.5, 900)]
+)
 def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold, tile):
     texts = mixed_corpus(width)
     links, components = all_pairs(texts, width, threshold)
@@ -78,7 +81,8 @@ def test_a_crowd_of_near_copies_is_settled_in_few_tiles(spark, like_a_cluster, m
 
 def test_repeated_rows_stay_and_rows_without_an_id_are_ignored(spark):
     documents = documents_of(spark, [(4, "a b"), (4, "a b"), (9, "A b"), (None, "a b"), (1, None)])
-    assert_rows(JaccardJoin.of(documents).components(), [(4, 1, 4), (4, 1, 4), (9, 1, 4), (1, 0, 1)])
+    components = JaccardJoin.of(documents).components()
+    assert_rows(components, [(4, 1, 4), (4, 1, 4), (9, 1, 4), (1, 0, 1)])
     reordered = documents.select(*documents.columns[::-1])
     kept = drop_near_duplicates(reordered)
     assert kept.columns == reordered.columns

@@ -18,7 +18,8 @@ SYLLABLES = {
 
 
 def speech(rng, lang, words):
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 3))) for _ in range(words))
+    drawn = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def labelled(spark, rows):
@@ -26,8 +27,8 @@ def labelled(spark, rows):
 
 
 def identified(spark, model, texts):
-    documents = documents_of(spark, enumerate(texts))
-    return [found for _, found in sorted(documents.select("doc_id", model.identify("text")).collect())]
+    documents = documents_of(spark, enumerate(texts)).select("doc_id", model.identify("text"))
+    return [found for _, found in sorted(documents.collect())]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,8 @@ def test_clear_texts_are_accepted_and_others_rejected(spark, examples):
     rng, model = random.Random(1), LanguageModel.fit(labelled(spark, examples))
     assert sorted(model.dictionaries) == ["aa", "bb", "cc"]
     misleading_start = speech(rng, "bb", 2000) + " " + speech(rng, "cc", 100_000)
-    clear = [speech(rng, "aa", 30), speech(rng, "bb", 30).upper().replace(" ", "!! "), misleading_start]
+    plain, shouted = speech(rng, "aa", 30), speech(rng, "bb", 30).upper().replace(" ", "!! ")
+    clear = [plain, shouted, misleading_start]
     found = identified(spark, model, [*clear, "xqz jjj fqx", None, "", "12 + 3 €"])
     assert [(row.lang, row.rejected) for row in found[:3]] == [(lang, False) for lang in SYLLABLES]
     assert found[3] == ("aa", 0, True)
@@ -72,4 +74,11 @@ def test_models_of_one_language_and_of_none(spark, examples):
     texts = [speech(random.Random(2), "aa", 30), "xqz jjj fqx"]
     lone = identified(spark, LanguageModel.fit(labelled(spark, examples[:60])), texts)
     assert [(row.lang, row.rejected) for row in lone] == [("aa", False), ("aa", True)]
-    assert identified(spark, LanguageModel.fit(labelled(spark, [])), texts) == [("und", 0, True)] * 2
+    untrained = LanguageModel.fit(labelled(spark, []))
+    assert identified(spark, untrained, texts) == [("und", 0, True)] * 2
+
+
+def test_a_language_whose_excerpts_hold_no_letter_breaks_nothing(spark, examples):
+    model = LanguageModel.fit(labelled(spark, [*examples, ("zz", "x" + "1" * 5000)]))
+    assert model.dictionaries["zz"] == b""
+    assert identified(spark, model, [speech(random.Random(3), "bb", 30)])[0].lang == "bb"

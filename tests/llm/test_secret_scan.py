@@ -104,6 +104,11 @@ def test_a_token_needs_a_header_that_fits_its_signature():
         assert confirmed(bad) == []
 
 
+@pytest.mark.parametrize("unit", ["3", "A", "a.", "-", "token=", "QUFB" * 16 + "\n"])
+def test_a_megabyte_of_candidates_confirms_nothing(unit):
+    assert confirmed(unit * (2**20 // len(unit))) == []
+
+
 def test_damaged_keys_never_break_the_parsers():
     rng = random.Random(6)
     for key in KEYS.values():
@@ -118,7 +123,8 @@ def test_spark_finds_what_the_plain_patterns_find(spark):
     bits = "token ToKen api_key toKen ſecret = : ' \" AKIA ABCDEF1 0123abcd é 🙂 \n".split(" ")
     texts = ["".join(rng.choices([*bits, " "], k=25)) for _ in range(1500)] + ODD_TEXTS
     found = documents_of(spark, enumerate(texts)).select("doc_id", secret_spans("text")).collect()
-    assert [spans for _, spans in sorted(found)] == [by_plain_patterns(text or "") for text in texts]
+    expected = [by_plain_patterns(text or "") for text in texts]
+    assert [spans for _, spans in sorted(found)] == expected
     assert {span.kind for _, spans in found for span in spans} == set(PATTERN_KINDS)
     assert documents_of(spark, []).select(secret_spans("text")).collect() == []
 
@@ -136,8 +142,8 @@ def test_masking_removes_findings_and_nothing_else(spark):
 
 
 def test_the_job_lists_the_findings(spark, medium_dir):
-    expected = []
-    for doc_id, text in corpus_sql_rows(medium_dir, "SELECT doc_id, text FROM documents ORDER BY 1"):
+    expected, in_order = [], "SELECT doc_id, text FROM documents ORDER BY doc_id"
+    for doc_id, text in corpus_sql_rows(medium_dir, in_order):
         listed = ",".join("%s:%d:%d" % span for span in by_plain_patterns(text))
         counts = (listed.count(kind) for kind in PATTERN_KINDS)
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))

@@ -32,7 +32,8 @@ def test_odd_documents_come_back_in_id_order(spark, tmp_path, like_a_cluster):
     assert {tuple(row.metadata) for row in found} == {("extra", "extra")}
 
     stream = [number for row in found for number in row.ids]
-    for start, stop in [(0, 1), (5, 2000), (len(stream) - 7, len(stream) + 9), (8, 8), (10**9, 2**40)]:
+    end = len(stream)
+    for start, stop in [(0, 1), (5, 2000), (end - 7, end + 9), (8, 8), (10**9, 2**40)]:
         pieces = store.token_range(start, stop).orderBy("start").collect()
         assert [number for row in pieces for number in row.ids] == stream[start:stop]
 

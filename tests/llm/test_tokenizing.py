@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from spokehouse.llm import tokenizing
 from spokehouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from spokehouse.llm.tokenizing import TextEncoder, Tokenizer, library_encoder, read_tokenizer
+from spokehouse.llm.tokenizing import TextEncoder, library_encoder, read_tokenizer
 from tests.llm.corpora import ODD_TEXTS, library_ids
 
 AWKWARD = st.text(st.sampled_from(" \n\t\r\x1c\x85\xa0 　'sd.||aé́中7Σ"), max_size=30)
@@ -37,7 +38,8 @@ def test_a_tokenizer_that_adds_a_prefix_gets_whole_texts():
     definition = json.loads(read_tokenizer(BYTE_TOKENIZER))
     definition["pre_tokenizer"]["add_prefix_space"] = True
     changed, text = json.dumps(definition), "first\nsecond line"
-    assert encoded(library_encoder(changed), [text]) == [Tokenizer.from_str(changed).encode(text).ids]
+    expected = Tokenizer.from_str(changed).encode(text).ids
+    assert encoded(library_encoder(changed), [text]) == [expected]
 
 
 @pytest.mark.parametrize("slots, encodings", [(1024, 3), (1, 5)])
