@@ -11,7 +11,7 @@ WITH stacked AS (
         json_extract_string(record, column_name) AS cell,
         data_type = 'VARCHAR' AS is_text
     FROM information_schema.columns LEFT JOIN stacked USING (table_name)
-    WHERE regexp_full_match(table_name, '(customer|product|sales)_info|erp_.*')
+    WHERE regexp_full_match(table_name, '(customer|product|sales)_info|erp_(cust|loc|px)_.*')
         AND column_name NOT IN ('cdc_lsn', 'cdc_op', 'extracted_at', 'landed_at')
 )
 SELECT

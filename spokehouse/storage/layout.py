@@ -17,8 +17,8 @@ Key = int | str | date
 # Finding a key costs the reading of one page of this many rows.
 PAGE_ROWS = 1024
 
-# Up to this many keys are listed, and covered by so many ranges. More get a single range.
-MAX_LISTED_KEYS = 2000
+# The keys of up to this many rows are listed, and covered by so many ranges. More get one range.
+MAX_LISTED_ROWS = 2000
 MAX_RANGES = 64
 
 
@@ -33,11 +33,13 @@ def writer_by_key(rows: DataFrame, key: str | None) -> DataFrameWriter:
 def near_keys(wanted: DataFrame, key: str) -> Column:
     """A filter that every row with one of the ``wanted`` keys passes, and few others."""
     keys = wanted.select(key).dropna()
-    listed = sorted(row[0] for row in keys.distinct().take(MAX_LISTED_KEYS + 1))
+    listed = [row[0] for row in keys.take(MAX_LISTED_ROWS + 1)]
     if not listed:
         return F.lit(False)
-    is_whole = len(listed) <= MAX_LISTED_KEYS
-    ranges = _covering(listed) if is_whole else keys.agg(F.min(key), F.max(key)).collect()
+    if len(listed) <= MAX_LISTED_ROWS:
+        ranges = _covering(sorted(set(listed)))
+    else:
+        ranges = keys.agg(F.min(key), F.max(key)).collect()
     name, kind = quoted(key), keys.schema[0].dataType.simpleString()
     tests = (f"{name} >= {_literal(a, kind)} AND {name} <= {_literal(b, kind)}" for a, b in ranges)
     return F.expr(" OR ".join(tests))

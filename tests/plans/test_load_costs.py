@@ -92,4 +92,5 @@ def test_conflicts_are_known_after_old_versions_have_expired(spark, tmp_path):
     table.replace(table.read())
     for path in table.superseded():
         workspace.remove(path)
-    assert_rows(upsert_conflicts(spark, warehouse.root), [("sales_info", DAYS[1].time, "SO1", 1, 2)])
+    conflicts = upsert_conflicts(spark, warehouse.root)
+    assert_rows(conflicts, [("sales_info", DAYS[1].time, "SO1", 1, 2)])
