@@ -14,7 +14,10 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,10 @@ from spokehouse.llm.tasks import SLICE_SIZE, map_batches
 
 RECORDS_PER_FILE = 2000
 
+# A gzipped file beyond this size reaches its task piece by piece rather than as a whole.
+WHOLE_FILE_BYTES = 64 * 2**20
+
+_BETWEEN_PIECES = "\r\n\r\nWARC/"
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LINE_BREAK = re.compile(r"[\r\n]+")
@@ -77,27 +84,38 @@ def digest_holds(declared: str | None, data: bytes) -> bool | None:
     return value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Every ``record`` of the plain or gzipped files, with its ``archive`` and ``offset``.
 
     The offset counts uncompressed bytes. Junk between records is skipped, and a record that the
-    end of its file cuts off is returned as far as it goes. A task holds one file as it is stored,
-    and a bounded part of its records.
+    end of its file cuts off is returned as far as it goes.
+
+    Spark itself inflates the ``.gz`` files beyond ``whole_file_bytes``, so a task holds only a few
+    of their records however large they are; damage to such a file's compression fails the job. Any
+    other file is held as it is stored.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = chain.from_iterable(zip(batch[0].to_pylist(), batch[1]) for batch in batches)
         rows, held = [], 0
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for offset, record in split_records(content.as_buffer()):
-                    rows.append({"archive": name, "offset": offset, "record": record})
-                    held += len(record)
-                    if held >= SLICE_SIZE:
-                        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                        rows, held = [], 0
+        for name, own in groupby(pieces, itemgetter(0)):
+            contents = (content.as_buffer() for _, content in own)
+            for offset, record in split_records(next(contents), contents):
+                rows.append({"archive": unquote(name), "offset": offset, "record": record})
+                held += len(record)
+                if held >= SLICE_SIZE:
+                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    in_pieces = name.endswith(".gz") & (size > whole_file_bytes)
+    whole = spark.read.format("binaryFile").load(path).filter(~in_pieces).select(name, "content")
+    # A gzipped file is never split, so one task gets all of its pieces in their order.
+    pieces = spark.read.text(path, lineSep=_BETWEEN_PIECES).filter(in_pieces)
+    files = whole.union(pieces.select(name, F.col("value").cast("binary")))
     return map_batches(files, split, "archive string, offset bigint, record binary")
 
 
@@ -115,8 +133,33 @@ def write_archives(
     raw.write.options(**options).text(path)
 
 
-def split_records(content: bytes | pa.Buffer) -> Iterator[tuple[int, bytes]]:
-    stream: BinaryIO = io.BufferedReader(pa.BufferReader(content))
+class _Concatenation(io.RawIOBase):
+    """Buffers read as one file, each taken only when the one before is used up."""
+
+    def __init__(self, buffers: Iterable[bytes | pa.Buffer]):
+        self._waiting = filter(len, buffers)
+        self._unread, self._position = memoryview(b""), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, target: memoryview) -> int:
+        unread = self._unread or memoryview(next(self._waiting, b"")).cast("B")
+        count = min(len(target), len(unread))
+        target[:count], self._unread = unread[:count], unread[count:]
+        self._position += count
+        return count
+
+
+def split_records(
+    content: bytes | pa.Buffer, further_pieces: Iterable[bytes | pa.Buffer] = ()
+) -> Iterator[tuple[int, bytes]]:
+    """A file's records and their offsets. A cut between pieces may also lie within a block."""
+    restored = chain.from_iterable((_BETWEEN_PIECES.encode(), piece) for piece in further_pieces)
+    stream: BinaryIO = io.BufferedReader(_Concatenation(chain([content], restored)))
     if bytes(content[:2]) == b"\x1f\x8b":
         stream = gzip.GzipFile(fileobj=stream)
     offset, parts = 0, []

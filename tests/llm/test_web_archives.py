@@ -5,6 +5,7 @@ import gzip
 import json
 import zlib
 from hashlib import sha1
+from itertools import accumulate
 
 import pytest
 
@@ -13,6 +14,7 @@ from spokehouse.llm.derivatives import build_derivatives, derive
 from spokehouse.llm.warc import Message, read_archives, split_records, write_archives
 from spokehouse.llm.web_pages import parse_html
 from spokehouse.operators.frames import literal_rows
+from tests.comparison import assert_rows
 
 PAGE = (
     "<!DOCTYPE html><html><head><title>Café &amp; more</title><style>p{}</style>"
@@ -57,6 +59,32 @@ def test_files_give_back_their_records_exactly(spark, tmp_path, compressed):
     assert sorted(row.record for row in found) == sorted(records)
 
 
+def test_large_gzipped_files_are_streamed_with_the_same_records_and_offsets(spark, tmp_path):
+    nested = b"\r\n\r\n".join([response(number=7), response(number=8), b"WARC/"])
+    bodies = [b"", nested, bytes(range(256)) * 40_000, b"\r\n\r\n\r", PAGE.encode()]
+    members = [b"junk\n", *(response(body) + b"\r\n\r\n" for body in bodies * 2)]
+    contents = {
+        "by record.warc.gz": b"".join(map(gzip.compress, members)),
+        "whole.warc.gz": gzip.compress(b"".join(members)),
+        "plain.warc": b"".join(members),
+    }
+    expected = []
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+        for offset, member in zip(accumulate(map(len, members)), members[1:]):
+            expected.append((f"file:{tmp_path / name}", offset, sha1(member[:-4]).hexdigest()))
+    for whole_file_bytes in (0, 2**30):
+        found = read_archives(spark, str(tmp_path), whole_file_bytes)
+        assert_rows(found.selectExpr("archive", "offset", "sha1(record)"), expected)
+
+
+def test_a_file_too_large_to_hold_is_read(spark, tmp_path, configure):
+    records = [response(number=number) for number in range(50)]
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(b"\r\n\r\n".join(records)))
+    configure({"spark.sql.sources.binaryFile.maxLength": 100})
+    assert [row.record for row in read_archives(spark, str(tmp_path), 100).collect()] == records
+
+
 def test_derivatives_are_valid_linked_records(spark, tmp_path):
     request = response().replace(b"Type: response", b"Type: request")
     sources = records_of(spark, [response(), response(), request, None, b"", b"junk"])
