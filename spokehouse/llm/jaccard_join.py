@@ -11,7 +11,7 @@ Shingles are compared by their 64-bit hashes. There is no cap on candidates or p
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -34,7 +34,7 @@ TILE_SHINGLES = 2**19
 _ID_BYTES = 16
 
 Found = Iterator[tuple[int, np.ndarray, np.ndarray]]
-Report = Callable[[np.ndarray, Found], Iterator[pa.RecordBatch]]
+Report = Callable[[pa.RecordBatch, Found], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,21 @@ class JaccardJoin:
         seats = _all_tiles(self._meetings(self._groups()))
         return self._compare(seats, _every_link, "a bigint, b bigint, similarity double")
 
+    def link_counts(self) -> DataFrame:
+        """Each row's ``doc_id`` and ``n_links``: the other rows that it links with, copies too.
+
+        Tiles report one sum per set, so even a crowd of near copies has none of its pairs listed.
+        """
+        members, sets = self.corpus.members, self.corpus.sets
+        copies = finish_step(members.groupBy("digest").agg(F.count("*").alias("copies")))
+        sets = sets.join(copies, "digest")
+        counted = replace(self, corpus=ShingledCorpus(members, sets))
+        seats = _all_tiles(self._meetings(self._groups()))
+        between = counted._compare(seats, _linked_rows, "digest binary, n_links bigint")
+        within = sets.selectExpr("digest", "if(size > 0, copies - 1, 0)")
+        totals = between.union(within).groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+        return lookup_join(members, totals, ["digest"], "inner").select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches.
 
@@ -99,7 +114,7 @@ class JaccardJoin:
         spare = f"(size * {shared.denominator - shared.numerator}) DIV {shared.denominator}"
         indexed = F.expr(f"greatest({spare} + 1 - unshared, 0)")
         weight = F.greatest("size", F.lit(self.tile_shingles // 1000))
-        linkable = self.corpus.sets.filter("prefix IS NOT NULL").drop("digest")
+        linkable = self.corpus.sets.filter("prefix IS NOT NULL")
         return linkable.withColumns({"indexed": indexed, "weight": weight})
 
     def _groups(self) -> DataFrame:
@@ -156,9 +171,9 @@ class JaccardJoin:
         threshold = self.threshold
 
         def join_tiles(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[pa.RecordBatch]:
-            members, ids = _members(batch), batch["doc_id"].to_numpy()
+            members = _members(batch)
             for tile in tiles:
-                yield from report(ids[tile], similar_members(members[tile], threshold))
+                yield from report(batch[tile], similar_members(members[tile], threshold))
 
         roles = seats.groupBy("doc_id", "tile").agg(
             F.bool_or("probes").alias("probes"), F.bool_and("probes").alias("only_probes")
@@ -211,13 +226,23 @@ def _members(batch: pa.RecordBatch) -> list[Member]:
     return [Member(*values) for values in zip(*columns)]
 
 
-def _every_link(ids: np.ndarray, found: Found) -> Iterator[pa.RecordBatch]:
+def _every_link(tile: pa.RecordBatch, found: Found) -> Iterator[pa.RecordBatch]:
+    ids = tile["doc_id"].to_numpy()
     for number, partners, similarity in found:
         low, high = np.minimum(ids[partners], ids[number]), np.maximum(ids[partners], ids[number])
         yield pa.record_batch({"a": low, "b": high, "similarity": similarity}).filter(low < high)
 
 
-def _spanning_stars(ids: np.ndarray, found: Found) -> Iterator[pa.RecordBatch]:
+def _linked_rows(tile: pa.RecordBatch, found: Found) -> Iterator[pa.RecordBatch]:
+    copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    for number, partners, _ in found:
+        links[number] += copies[partners].sum()
+        links[partners] += copies[number]
+    yield pa.record_batch({"digest": tile["digest"], "n_links": links}).filter(links > 0)
+
+
+def _spanning_stars(tile: pa.RecordBatch, found: Found) -> Iterator[pa.RecordBatch]:
+    ids = tile["doc_id"].to_numpy()
     roots = ids.copy()
     for number, partners, _ in found:
         joined = np.append(roots[partners], roots[number])

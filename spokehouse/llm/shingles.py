@@ -27,6 +27,9 @@ from spokehouse.storage.scratch import materialize
 
 BATCH_BYTES = 6 * 2**20
 
+# Beyond this many, or the session's shuffle partitions if those are more, batches share tasks.
+MAX_TASKS = 2000
+
 # Fewer than this many texts can each hold more than this fraction of the corpus's bytes.
 HEAVY_TEXTS = 200_000
 
@@ -74,13 +77,13 @@ def shingle_corpus(documents: DataFrame, width: int, threshold: Fraction) -> Shi
     thinned = texts.join(F.broadcast(heavy), F.expr("digest = heavy AND doc_id > kept"), "anti")
     batches = max(math.ceil(corpus_bytes / BATCH_BYTES), spark.sparkContext.defaultParallelism)
     dealt = thinned.withColumn("batch", F.pmod(F.hash("digest"), batches))
-    by_batch = _task_per_value(dealt, "batch", batches)
+    by_batch = _dealt_evenly(dealt, "batch", batches)
 
     census = _Census(width, threshold, bucket_bits=batches.bit_length() - 1)
     buckets = 2**census.bucket_bits
     counts = by_batch.applyInArrow(lambda batch: census.count(batch), _PARCELS)
-    totals = _task_per_value(counts, "bucket", buckets).applyInArrow(_add_up, _PARCELS)
-    together = by_batch.cogroup(_task_per_value(totals, "batch", batches))
+    totals = _dealt_evenly(counts, "bucket", buckets).applyInArrow(_add_up, _PARCELS)
+    together = by_batch.cogroup(_dealt_evenly(totals, "batch", batches))
     sets = together.applyInArrow(lambda batch, answers: census.sets(batch, answers), _SETS)
     return ShingledCorpus(members.drop("bytes"), finish_step(sets))
 
@@ -178,9 +181,13 @@ class _Census:
         return (shingles >> np.uint64(32 - self.bucket_bits)).view(np.int64)
 
 
-def _task_per_value(rows: DataFrame, key: str, values: int) -> GroupedData:
-    """Hashing would give some tasks several of the values, and others none."""
-    return rows.repartitionById(values, key).groupBy(key)
+def _dealt_evenly(rows: DataFrame, key: str, values: int) -> GroupedData:
+    """Deal the values to the tasks in turn; hashing would give some several and others none.
+
+    A shuffle has a block for each pair of tasks, so their number must not grow with the corpus.
+    """
+    most = max(MAX_TASKS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(min(values, most), key).groupBy(key)
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:

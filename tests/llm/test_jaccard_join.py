@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -60,6 +61,18 @@ def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold,
     assert_rows(join.components(), components)
     firsts = {row.representative for row in join.membership().collect()}
     assert_rows(join.pairs(), [link for link in links if {*link[:2]} <= firsts])
+    ends = Counter(end for link in links for end in link[:2])
+    assert_rows(join.link_counts(), [(n, ends[n]) for n in range(len(texts))])
+
+
+def test_more_batches_than_tasks_give_the_same_groups(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 3})
+    monkeypatch.setattr("spokehouse.llm.shingles.MAX_TASKS", 5)
+    monkeypatch.setattr("spokehouse.llm.shingles.BATCH_BYTES", 2000)
+    texts = mixed_corpus(11)
+    join = JaccardJoin.of(documents_of(spark, enumerate(texts)))
+    assert join.corpus.sets.rdd.getNumPartitions() <= 5
+    assert_rows(join.components(), all_pairs(texts, 5, 0.8)[1])
 
 
 def test_a_crowd_of_near_copies_is_settled_in_few_tiles(spark, like_a_cluster, monkeypatch):
@@ -81,8 +94,9 @@ def test_a_crowd_of_near_copies_is_settled_in_few_tiles(spark, like_a_cluster, m
 
 def test_repeated_rows_stay_and_rows_without_an_id_are_ignored(spark):
     documents = documents_of(spark, [(4, "a b"), (4, "a b"), (9, "A b"), (None, "a b"), (1, None)])
-    components = JaccardJoin.of(documents).components()
-    assert_rows(components, [(4, 1, 4), (4, 1, 4), (9, 1, 4), (1, 0, 1)])
+    join = JaccardJoin.of(documents)
+    assert_rows(join.components(), [(4, 1, 4), (4, 1, 4), (9, 1, 4), (1, 0, 1)])
+    assert_rows(join.link_counts(), [(4, 2), (4, 2), (9, 2), (1, 0)])
     reordered = documents.select(*documents.columns[::-1])
     kept = drop_near_duplicates(reordered)
     assert kept.columns == reordered.columns
@@ -90,7 +104,8 @@ def test_repeated_rows_stay_and_rows_without_an_id_are_ignored(spark):
 
 
 def test_no_documents_give_no_groups(spark):
-    assert JaccardJoin.of(documents_of(spark, [])).components().collect() == []
+    join = JaccardJoin.of(documents_of(spark, []))
+    assert join.components().collect() == join.link_counts().collect() == []
     with pytest.raises(ValueError, match="threshold"):
         JaccardJoin.of(documents_of(spark, []), threshold=0)
 
