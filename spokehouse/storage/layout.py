@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from spokehouse.storage.catalog import quoted
 
 Key = int | str | date
+Range = tuple[Key, Key]
 
 # Finding a key costs the reading of one page of this many rows.
 PAGE_ROWS = 1024
 
-# The keys of up to this many rows are listed, and covered by so many ranges. More get one range.
+# Keys are listed so many rows at a time, and covered by so many ranges.
 MAX_LISTED_ROWS = 2000
 MAX_RANGES = 64
 
@@ -31,25 +32,35 @@ def writer_by_key(rows: DataFrame, key: str | None) -> DataFrameWriter:
 
 
 def near_keys(wanted: DataFrame, key: str) -> Column:
-    """A filter that every row with one of the ``wanted`` keys passes, and few others."""
+    """A filter that every row with one of the ``wanted`` keys passes, and few others.
+
+    Ranges are laid over a random draw of the rows, and widened by draws of those still outside
+    until none is. Each draw leaves a few percent, so even billions of rows take only a few.
+    """
     keys = wanted.select(key).dropna()
-    listed = [row[0] for row in keys.take(MAX_LISTED_ROWS + 1)]
-    if not listed:
-        return F.lit(False)
-    if len(listed) <= MAX_LISTED_ROWS:
-        ranges = _covering(sorted(set(listed)))
-    else:
-        ranges = keys.agg(F.min(key), F.max(key)).collect()
     name, kind = quoted(key), keys.schema[0].dataType.simpleString()
-    tests = (f"{name} >= {_literal(a, kind)} AND {name} <= {_literal(b, kind)}" for a, b in ranges)
-    return F.expr(" OR ".join(tests))
-
-
-def _covering(keys: Sequence[Key]) -> list[tuple[Key, Key]]:
-    """Ranges that hold all of the sorted keys, and leave out the widest gaps between them."""
-    places = [_place(key) for key in keys]
-    gaps = nlargest(MAX_RANGES - 1, range(1, len(keys)), lambda n: places[n] - places[n - 1])
-    return [(keys[start], keys[end - 1]) for start, end in pairwise(sorted([0, *gaps, len(keys)]))]
+    ranges, within = [], F.lit(False)
+    while drawn := keys.filter(~within).orderBy(F.rand(0)).take(MAX_LISTED_ROWS):
+        listed = {row[0] for row in drawn}
+        if any("\N{REPLACEMENT CHARACTER}" in str(value) for value in listed):
+            # Texts that are not valid UTF-8 reach Python altered, so no range can be made for them.
+            return F.lit(True)
+        ranges = _covering(ranges, listed)
+        bounds = ((_literal(low, kind), _literal(high, kind)) for low, high in ranges)
+        within = F.expr(" OR ".join(f"{name} >= {a} AND {name} <= {b}" for a, b in bounds))
+        if len(drawn) < MAX_LISTED_ROWS:
+            break
+    return within
+
+
+def _covering(ranges: Sequence[Range], keys: set[Key]) -> list[Range]:
+    """Ranges that hold the given ones and the keys, and leave out the widest gaps between them."""
+    outside = (key for key in keys if not any(low <= key <= high for low, high in ranges))
+    parts = sorted([*ranges, *((key, key) for key in outside)])
+    widths = [_place(after[0]) - _place(before[1]) for before, after in pairwise(parts)]
+    cuts = nlargest(MAX_RANGES - 1, range(1, len(parts)), lambda cut: widths[cut - 1])
+    bounds = sorted([0, *cuts, len(parts)])
+    return [(parts[start][0], parts[end - 1][1]) for start, end in pairwise(bounds)]
 
 
 def _place(value: Key) -> int:

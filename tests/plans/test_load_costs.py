@@ -38,8 +38,14 @@ def rows_moved(spark, job) -> list[int]:
     return list(map(sum, zip(*figures)))
 
 
-@pytest.mark.parametrize("model", ROWS, ids=lambda model: model.name)
-def test_a_tenfold_history_does_not_make_a_batch_dearer(spark, tmp_path, like_a_cluster, model):
+@pytest.mark.parametrize(
+    "model, new_keys",
+    [(silver.SALES, 100), (silver.CUSTOMERS, 100), (silver.SALES, 10_000)],
+    ids=["sales", "customers", "many sales"],
+)
+def test_a_tenfold_history_does_not_make_a_batch_dearer(
+    spark, tmp_path, like_a_cluster, model, new_keys
+):
     def cost(stored: int) -> list[int]:
         folder, row = tmp_path / str(stored), ROWS[model]
         warehouse = new_warehouse(spark, folder)
@@ -47,17 +53,17 @@ def test_a_tenfold_history_does_not_make_a_batch_dearer(spark, tmp_path, like_a_
         load_increment(warehouse, str(folder), model, DAYS[0])
 
         # Five changes spread over the whole history, some recent ones, and some new keys.
-        keys = [*range(stored // 10, stored, stored // 5), *range(stored - 50, stored + 100)]
+        keys = [*range(stored // 10, stored, stored // 5), *range(stored - 50, stored + new_keys)]
         deliver(folder, model.feed.name, [row(stored + key, "2025-01-02", key) for key in keys])
         moved = rows_moved(spark, lambda: load_increment(warehouse, str(folder), model, DAYS[1]))
         notes = model.table(warehouse).current().notes
-        assert (notes["rows_removed"], notes["rows_inserted"]) == (55, 155)
-        assert notes["rows_stored"] == model.table(warehouse).read().count() == stored + 100
+        assert (notes["rows_removed"], notes["rows_inserted"]) == (55, 55 + new_keys)
+        assert notes["rows_stored"] == model.table(warehouse).read().count() == stored + new_keys
         return moved
 
     small, large = cost(20_000), cost(200_000)
     assert all(0 < after < 1.3 * before for before, after in zip(small, large))
-    assert large[-1] == 155
+    assert large[-1] == 55 + new_keys
 
 
 def test_loaded_files_are_skipped_but_a_late_one_with_an_old_date_is_not(warehouse, tmp_path):
