@@ -62,7 +62,10 @@ def lookup_join(
     if types != lookup_types:
         raise TypeError(f"the join keys {keys} differ in type: {types} and {lookup_types}")
 
-    hidden = {theirs: f"_lookup_{theirs}" for theirs in keys.values()}
+    prefix, taken = "_lookup_", [name.lower() for name in (*rows.columns, *lookup.columns)]
+    while any(name.startswith(prefix) for name in taken):
+        prefix += "_"
+    hidden = {theirs: prefix + theirs for theirs in keys.values()}
     seed = zlib.crc32(",".join([how, *lookup.columns]).encode())
     left, right = _seeded(keys, types, seed), _seeded(hidden.values(), types, seed)
     equals = "<=>" if null_safe else "="

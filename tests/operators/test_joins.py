@@ -126,3 +126,9 @@ def test_the_latest_group_keeps_its_repeats(spark):
     kept = [("a", 2), ("a", 2), ("b", 1), ("b", 1)]
     rows = literal_rows(spark, [("a", 1), *kept], "key string, time int")
     assert_rows(latest_group(rows, ["key"], "time"), kept)
+
+
+def test_columns_named_like_the_hidden_keys_survive(spark):
+    rows = literal_rows(spark, [(1, "kept")], "key bigint, _LOOKUP_key string")
+    lookup = literal_rows(spark, [(1, "found")], "key bigint, value string")
+    assert_rows(lookup_join(rows, lookup, ["key"]), [(1, "kept", "found")])
