@@ -1,7 +1,9 @@
-"""Erasing the customers that the source has deleted from the tables of the daily job.
+"""Erasing the customers that the source has deleted from the feeds and tables of a warehouse.
 
-Their sales stay, without a customer, so revenue does not move and no key is renumbered. Optional
-and streamed tables are not covered; rebuild them from the erased feeds.
+Their sales stay, without a customer, so revenue does not move and no key is renumbered. Tables
+outside the daily job, streamed ones too, are recognised by the names of their columns. Two things
+are left as they are: refused CSV records, which have no columns, and the folder of enriched orders,
+which belongs to its stream and knows a customer only by surrogate key and country.
 """
 
 from __future__ import annotations
@@ -23,20 +25,28 @@ from spokehouse.plans import gold, silver
 from spokehouse.plans.daily import run_daily
 from spokehouse.plans.incremental import conflict_table
 from spokehouse.plans.runs import LATEST_RUN
-from spokehouse.plans.snapshot import SNAPSHOT
+from spokehouse.plans.snapshot import LIVE_SNAPSHOT, SNAPSHOT
 from spokehouse.session import in_parallel, side_by_side
 from spokehouse.sources import feeds
-from spokehouse.sources.feeds import CUSTOMER_FEED, FEEDS, Feed, read_feed
+from spokehouse.sources.feeds import CUSTOMER_FEED, FEEDS, Feed, landing_spans, read_feed
 from spokehouse.storage.plain_folder import Discard, PlainFolder
 from spokehouse.storage.scratch import Workspace, materialize
-from spokehouse.storage.table import Table, Version, commit_together
+from spokehouse.storage.table import Columns, Table, Version, commit_together
 from spokehouse.storage.warehouse import GOLD, Warehouse
+from spokehouse.streaming.landing import distinct_name
 
 # For each table, the numbers of rows removed and unlinked.
 Figures = dict[str, list[int]]
 
 _REPORT = "table_name string, rows_removed bigint, rows_unlinked bigint, row_count bigint"
 
+# The names that the layers give to a customer's id and number.
+_ID_COLUMNS = ("cst_id", "customer_id", "sls_cust_id", "sales_cst_id")
+_NUMBER_COLUMNS = ("cst_key", "customer_number", "cid")
+
+# A row with one of these outlives its customer: a sale, or a key that must not be given out again.
+_LASTING_COLUMNS = {"sls_cust_id", "sales_cst_id", "order_id", "stable_key"}
+
 
 @dataclass(frozen=True)
 class _Rule:
@@ -80,15 +90,52 @@ class _Erasure:
     def of_number(self, number: Column) -> _Rule:
         return _Rule([(number, self.numbers)])
 
+    def of_columns(self, columns: Columns) -> _Rule | None:
+        """The rule for any table, by the names of its columns; none if it names no customer."""
+        if "failing_value" in columns:
+            value, checked = F.col("failing_value"), F.col("column_name")
+            customer_id = F.when(checked.isin(*_ID_COLUMNS), parse_integer(value))
+            number = F.when(checked.isin("cst_id", *_NUMBER_COLUMNS), value)
+            return _Rule([(customer_id, self.ids), (number, self.numbers)])
+
+        def as_id(name: str) -> Column:
+            is_raw = columns[name] == "string"
+            return parse_integer(F.col(name)) if is_raw else F.col(name).try_cast("bigint")
+
+        def as_number(name: str) -> Column:
+            text = F.col(name).cast("string")
+            if name != "cid":
+                return text
+            is_location = "cntry" in columns
+            return strip_hyphens(text) if is_location else strip_prefix(text, silver.ERP_KEY_PREFIX)
+
+        ids = {name: (as_id(name), self.ids) for name in _ID_COLUMNS if name in columns}
+        if ids and columns.keys() & _LASTING_COLUMNS:
+            reference, erased = ids.popitem()
+            return _Rule([erased], reference)
+        numbers = [(as_number(name), self.numbers) for name in _NUMBER_COLUMNS if name in columns]
+        return _Rule([*ids.values(), *numbers]) if ids or numbers else None
+
     def in_feed(self, feed: Feed, rule: _Rule) -> Figures:
+        """Erase from a feed, after the folder of its distinct changes if there is one."""
         spark, bronze = self.warehouse.spark, self.warehouse.bronze_dir
+        distinct = PlainFolder(spark, f"{bronze}/{distinct_name(feed)}")
+        distinct.finish(self.discard)
+        if distinct.files():
+            self._in_folder(distinct, spark.read.parquet(distinct.path), rule)
         folder = PlainFolder(spark, feed.path(bronze))
-        rows, figures = rule.apply(read_feed(spark, bronze, feed))
+        self._in_folder(folder, read_feed(spark, bronze, feed), rule)
+        return {feed.name: self._noted(folder.noted("erasure"))}
+
+    def _in_folder(self, folder: PlainFolder, scan: DataFrame, rule: _Rule) -> None:
+        rows, figures = rule.apply(scan)
         if any(figures):
+            replaced = dict.fromkeys(folder.files())
+            if "landed_at" in scan.columns:
+                replaced = landing_spans(scan, replaced)
             notes = {"erasure": [self.identity, figures]}
-            folder.commit(folder.stage(rows.write), notes, list(folder.files()), self.discard)
+            folder.commit(folder.stage(rows.write), notes, replaced, self.discard)
         self._discard_all(folder.leftovers())
-        return {feed.name: self._noted(folder.noted("erasure"))}
 
     def in_tables(self, rules: dict[Table, _Rule]) -> Figures:
         """Erase from one table, or from several that are released together."""
@@ -96,7 +143,9 @@ class _Erasure:
         for table, rule in rules.items():
             base = table.version(after)
             rows, figures = rule.apply(table.read(base))
-            if any(figures):
+            # Rows that a newer layer hides are still in their files, and may name anyone.
+            may_hide_some = self.identity[0] and any(layer.hides for layer in base.layers)
+            if any(figures) or may_hide_some:
                 changed[table] = self._rewritten(table, base, rows, figures)
         if changed:
             commit_together(after, changed)
@@ -107,7 +156,7 @@ class _Erasure:
 
     def _rewritten(self, table: Table, base: Version, rows: DataFrame, figures: list) -> Version:
         notes = {"erasure": [self.identity, figures]}
-        if table.name == SNAPSHOT:
+        if table.name in (SNAPSHOT, LIVE_SNAPSHOT):
             return staged_history(table, rows, {**base.notes, **notes})
         layer = table.stage(rows, next(iter(base.keys), None))
         return replace(base, layers=[layer], notes=notes)
@@ -169,6 +218,10 @@ def _steps(erasure: _Erasure) -> list[Callable[[], Figures]]:
     dimension, fact = (warehouse.table(GOLD, n) for n in (gold.DIM_CUSTOMERS, gold.FACT_ORDERS))
     keys = matching(dimension.read(), ids, {"customer_id": "cst_id"}).select("customer_key")
     of_fact = _Rule([(F.col("customer_key"), keys)], "customer_key")
+    ruled = {table.path for table in (dimension, fact, *in_tables)}
+    for table in warehouse.stored_tables():
+        if table.path not in ruled and (rule := erasure.of_columns(table.current().columns)):
+            in_tables[table] = rule
     return [
         partial(erasure.in_tables, {dimension: of_dimension, fact: of_fact}),
         *(partial(erasure.in_feed, feed, rule) for feed, rule in in_feeds.items()),

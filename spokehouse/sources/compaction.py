@@ -14,7 +14,7 @@ from spokehouse.functions.dates import month_label
 from spokehouse.operators.frames import labelled_union, literal_rows
 from spokehouse.plans.runs import landing_batches
 from spokehouse.session import in_parallel
-from spokehouse.sources.feeds import FEEDS, Feed, read_feed
+from spokehouse.sources.feeds import FEEDS, Feed, landing_spans, read_feed
 from spokehouse.storage.plain_folder import Discard, PlainFolder
 from spokehouse.storage.scratch import Workspace
 
@@ -63,7 +63,8 @@ def _compact_once(folder: PlainFolder, feed: Feed, discard: Discard, target_byte
     rows = scan(due).select("*", _month().alias("month"), origin).join(wanted, "month")
     label = F.concat_ws("-", F.lit("month"), "month", F.lit("part"), F.pmod("origin", "files"))
     labelled = rows.withColumn("label", label).drop("month", "files", "origin")
-    folder.commit(folder.stage(_file_per_label(labelled)), replaced=due, discard=discard)
+    replaced = landing_spans(scan(due), due)
+    folder.commit(folder.stage(_file_per_label(labelled)), replaced=replaced, discard=discard)
     return True
 
 

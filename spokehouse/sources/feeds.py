@@ -7,7 +7,9 @@ once, so a change can be repeated, also in a later sync.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,9 @@ FEED_COLUMNS = {
 SYNC_ORDER = ("extracted_at", "cdc_lsn")
 LOG_ORDER = ("cdc_lsn", "extracted_at")
 
+# When the first and the last row of a file landed, in microseconds; nothing if it has no rows.
+LandingSpan = list[int] | None
+
 BATCH_BYTES_SETTING = "spark.spokehouse.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
@@ -150,6 +155,18 @@ def files_since(spark: SparkSession, path: str, seen: FileMark | None) -> tuple[
     return is_newer if until is not None and of_seen == checksum else F.lit(True), (newest, of_all)
 
 
+def landing_time() -> Column:
+    """``landed_at`` in microseconds since 1970, whatever the session's time zone."""
+    return F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', landed_at)")
+
+
+def landing_spans(scan: DataFrame, names: Iterable[str]) -> dict[str, LandingSpan]:
+    """The span of each of a scan's files, by which streams find their place after a rewrite."""
+    by_file = scan.groupBy("_metadata.file_name").agg(F.min(landing_time()), F.max(landing_time()))
+    spans = {unquote(name): span for name, *span in by_file.collect()}
+    return {name: spans.get(name) for name in names}
+
+
 def stream_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
     """A feed as a stream of its files, each taken once however late it comes.
 

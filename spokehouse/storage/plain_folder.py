@@ -7,7 +7,7 @@ only after that are they moved in. Whoever comes next completes a change that wa
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -41,8 +41,15 @@ class PlainFolder:
 
     def history(self) -> list[dict[str, Any]]:
         """The notes of all changes, oldest first."""
-        numbers = range(1, self._journal.last_number() + 1)
-        return [self._journal.read(number)["notes"] for number in numbers]
+        return [change["notes"] for change in self.changes()]
+
+    def changes(self, after: int = 0) -> list[dict[str, Any]]:
+        """The files ``added`` and ``replaced``, and the ``notes``, of all but the first changes."""
+        return list(map(self._journal.read, range(after + 1, self._journal.last_number() + 1)))
+
+    def is_being_rewritten(self) -> bool:
+        """Whether replaced files still lie beside their successors."""
+        return any(map(self._folder.holds, self._journal.last().get("replaced", ())))
 
     def noted(self, name: str) -> Any:
         """The newest value that any change has noted under a name."""
@@ -60,10 +67,13 @@ class PlainFolder:
         self,
         staged: str,
         notes: Mapping[str, Any] | None = None,
-        replaced: Sequence[str] = (),
+        replaced: Mapping[str, Any] | None = None,
         discard: Discard | None = None,
     ) -> None:
-        """Add the staged files. If they were partitioned, their names begin with the value."""
+        """Add the staged files. If they were partitioned, their names begin with the value.
+
+        ``replaced`` maps the names of the files that go to what readers should remember of them.
+        """
         self.finish(discard)
         source, added = staged.removeprefix(f"{self.path}/"), {}
         for name in Folder(self.spark, staged).names():
@@ -74,8 +84,8 @@ class PlainFolder:
                 added[f"{source}/{name}"] = name
         number, notes = self._journal.last_number(), dict(notes or {})
         latest = self._journal.read(number).get("latest", {}) | notes
-        record = {"added": added, "replaced": list(replaced), "notes": notes, "latest": latest}
-        self._journal.add(number + 1, record)
+        files = {"added": added, "replaced": dict(replaced or {})}
+        self._journal.add(number + 1, files | {"notes": notes, "latest": latest})
         self.finish(discard)
 
     def finish(self, discard: Discard | None = None) -> None:

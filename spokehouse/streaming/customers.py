@@ -21,10 +21,11 @@ from spokehouse.operators.ordered import changes_only, with_next
 from spokehouse.plans import silver
 from spokehouse.plans.replica import without_tombstones
 from spokehouse.sources import feeds
-from spokehouse.sources.feeds import CUSTOMER_FEED, LOCATION_FEED, is_operation, stream_feed
+from spokehouse.sources.feeds import CUSTOMER_FEED, LOCATION_FEED, is_operation
 from spokehouse.storage.batches import BatchId
 from spokehouse.storage.table import Table
 from spokehouse.storage.warehouse import AUDIT, GOLD, SILVER, Warehouse
+from spokehouse.streaming.inbox import unread_rows
 from spokehouse.streaming.replay import replay
 from spokehouse.streaming.sinks import checkpoint_of, drain_into
 
@@ -39,9 +40,10 @@ def follow_customers(warehouse: Warehouse, inbox: str) -> DataFrame:
     def apply(batch: DataFrame, batch_id: BatchId) -> None:
         apply_changes(table, batch, ["cst_id"], feeds.LOG_ORDER, batch_id)
 
-    raw = stream_feed(warehouse.spark, inbox, CUSTOMER_FEED)
+    checkpoint = checkpoint_of(warehouse, name)
+    raw = unread_rows(warehouse.spark, inbox, CUSTOMER_FEED, checkpoint)
     changes = silver.project(raw, silver.customer_columns(), "cdc_op").dropna(subset="cst_id")
-    drain_into(changes, apply, checkpoint_of(warehouse, name))
+    drain_into(changes, apply, checkpoint)
     return without_tombstones(table.read())
 
 
@@ -82,8 +84,9 @@ def follow_country_history(warehouse: Warehouse, inbox: str) -> DataFrame:
     name = "country_history"
     log, history = warehouse.table(SILVER, "location_changes"), warehouse.table(GOLD, name)
     apply = partial(_redo_keys, log, history, "cid", country_versions)
-    raw = silver.in_range(stream_feed(warehouse.spark, inbox, LOCATION_FEED))
-    drain_into(silver.clean_locations(raw, "cdc_op"), apply, checkpoint_of(warehouse, name))
+    checkpoint = checkpoint_of(warehouse, name)
+    raw = silver.in_range(unread_rows(warehouse.spark, inbox, LOCATION_FEED, checkpoint))
+    drain_into(silver.clean_locations(raw, "cdc_op"), apply, checkpoint)
     return history.read()
 
 
@@ -125,12 +128,14 @@ def follow_location_matches(warehouse: Warehouse, inbox: str) -> DataFrame:
             *silver.PROVENANCE,
         )
 
-    crm = stream_feed(warehouse.spark, inbox, CUSTOMER_FEED)
-    erp = silver.clean_locations(stream_feed(warehouse.spark, inbox, LOCATION_FEED), "cdc_op")
+    checkpoint = checkpoint_of(warehouse, name)
+    crm = unread_rows(warehouse.spark, inbox, CUSTOMER_FEED, checkpoint)
+    locations = unread_rows(warehouse.spark, inbox, LOCATION_FEED, checkpoint)
+    erp = silver.clean_locations(locations, "cdc_op")
     both = inserts(crm, feeds.CRM, "cst_key", F.lit(None)).unionByName(
         inserts(erp, feeds.ERP, "cid", F.col("cntry"))
     )
-    drain_into(both, apply, checkpoint_of(warehouse, name))
+    drain_into(both, apply, checkpoint)
     return matches.read()
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from spokehouse.operators.frames import labelled_union
 from spokehouse.operators.merge import append_unseen
 from spokehouse.session import in_parallel
-from spokehouse.sources.feeds import FEEDS, SALES_FEED, Feed, read_feed, stream_feed
+from spokehouse.sources.feeds import FEEDS, SALES_FEED, Feed, read_feed
 from spokehouse.storage.batches import BatchId
 from spokehouse.storage.files import Folder
 from spokehouse.storage.plain_folder import PlainFolder
 from spokehouse.storage.warehouse import Warehouse
+from spokehouse.streaming.inbox import unread_rows
 from spokehouse.streaming.replay import replay
 from spokehouse.streaming.sinks import checkpoint_of, drain_into, drain_to_folder
 
@@ -23,7 +24,7 @@ def land_feed(warehouse: Warehouse, inbox: str, feed: Feed) -> DataFrame:
     """Append a feed's new files to its bronze folder, unchanged; return all that has landed."""
     spark, bronze = warehouse.spark, warehouse.bronze_dir
     checkpoint = checkpoint_of(warehouse, f"land_{feed.name}")
-    drain_to_folder(stream_feed(spark, inbox, feed), feed.path(bronze), checkpoint)
+    drain_to_folder(unread_rows(spark, inbox, feed, checkpoint), feed.path(bronze), checkpoint)
     return read_feed(spark, bronze, feed)
 
 
@@ -33,20 +34,27 @@ def land_feeds(warehouse: Warehouse, inbox: str) -> None:
     in_parallel(warehouse.spark, lambda feed: land_feed(warehouse, inbox, feed), delivered)
 
 
+def distinct_name(feed: Feed) -> str:
+    """The bronze table, and folder, that holds each of a feed's changes once."""
+    return f"{feed.name}_distinct"
+
+
 def land_distinct_changes(warehouse: Warehouse, inbox: str, feed: Feed = SALES_FEED) -> DataFrame:
     """Append the changes of a feed that have not been seen before; return all of them.
 
     A change may be replayed at any later time, so nothing may ever be forgotten. A state store
     would grow into a second copy of the feed; here the written changes are the only memory.
     """
-    name = f"{feed.name}_distinct"
+    name = distinct_name(feed)
     folder = PlainFolder(warehouse.spark, f"{warehouse.bronze_dir}/{name}")
 
     def apply(batch: DataFrame, batch_id: BatchId) -> None:
         append_unseen(folder, batch, "cdc_lsn", batch_id)
 
-    changes = stream_feed(warehouse.spark, inbox, feed).drop("extracted_at", "landed_at")
-    drain_into(changes, apply, checkpoint_of(warehouse, name))
+    checkpoint = checkpoint_of(warehouse, name)
+    delivered = unread_rows(warehouse.spark, inbox, feed, checkpoint)
+    changes = delivered.drop("extracted_at", "landed_at")
+    drain_into(changes, apply, checkpoint)
     return warehouse.attach(name, folder.path, changes.schema.toDDL())
 
 

@@ -5,7 +5,7 @@ Each ``follow_`` function catches up with an inbox and returns the table as it t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,11 @@ from spokehouse.plans import gold, replica, silver
 from spokehouse.plans.models import FeedModels, StoredModels
 from spokehouse.plans.summaries import DAILY_REVENUE, OrderSummary
 from spokehouse.session import in_parallel
-from spokehouse.sources.feeds import INSERT, SALES_FEED, is_operation, stream_feed
+from spokehouse.sources.feeds import INSERT, SALES_FEED, is_operation
 from spokehouse.storage.batches import BatchId
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import AUDIT, GOLD, SILVER, Warehouse
+from spokehouse.streaming.inbox import unread_rows
 from spokehouse.streaming.replay import replay
 from spokehouse.streaming.sinks import checkpoint_of, drain_into, drain_to_folder
 
@@ -30,6 +31,13 @@ _OF_CUSTOMER = ("customer_key", "customer_country")
 _OF_PRODUCT = ("product_key", "product_category_name")
 
 
+def _follow_sales(
+    warehouse: Warehouse, inbox: str, name: str, apply: Callable[[DataFrame, BatchId], None]
+) -> None:
+    checkpoint = checkpoint_of(warehouse, name)
+    drain_into(unread_rows(warehouse.spark, inbox, SALES_FEED, checkpoint), apply, checkpoint)
+
+
 def follow_order_lines(warehouse: Warehouse, inbox: str) -> DataFrame:
     """Keep the lines of each order's newest extraction, in whatever order the files come."""
     name = "streamed_order_lines"
@@ -40,23 +48,20 @@ def follow_order_lines(warehouse: Warehouse, inbox: str) -> DataFrame:
         lines = silver.clean_sales(silver.in_range(batch))
         merge(table, lines, ["sales_order_id"], gold.current_lines, batch_id)
 
-    sales = stream_feed(warehouse.spark, inbox, SALES_FEED)
-    drain_into(sales, apply, checkpoint_of(warehouse, name))
+    _follow_sales(warehouse, inbox, name, apply)
     return table.read()
 
 
 def follow_replica(warehouse: Warehouse, inbox: str) -> DataFrame:
     """Keep the order lines that exist in the source, raw and with deletes applied."""
-    sales = stream_feed(warehouse.spark, inbox, SALES_FEED)
-    checkpoint = checkpoint_of(warehouse, replica.LAST_CHANGES)
-    drain_into(sales, partial(replica.update_replica, warehouse), checkpoint)
+    apply = partial(replica.update_replica, warehouse)
+    _follow_sales(warehouse, inbox, replica.LAST_CHANGES, apply)
     return replica.read_replica(warehouse)
 
 
 def follow_summary(summary: OrderSummary, warehouse: Warehouse, inbox: str) -> DataFrame:
     """Keep a summary of the current order lines, correcting earlier periods as orders change."""
-    sales = stream_feed(warehouse.spark, inbox, SALES_FEED)
-    drain_into(sales, partial(summary.update, warehouse), checkpoint_of(warehouse, summary.name))
+    _follow_sales(warehouse, inbox, summary.name, partial(summary.update, warehouse))
     return summary.table(warehouse).read()
 
 
@@ -68,13 +73,15 @@ def follow_new_orders(
     These come from the two ``dimensions``, by default those that the warehouse holds now.
     """
     customers, products = dimensions or StoredModels(warehouse).dimensions()
-    inserted = stream_feed(warehouse.spark, inbox, SALES_FEED).filter(is_operation(INSERT))
+    checkpoint = checkpoint_of(warehouse, "enriched_orders")
+    sales = unread_rows(warehouse.spark, inbox, SALES_FEED, checkpoint)
+    inserted = sales.filter(is_operation(INSERT))
     lines = silver.clean_sales(silver.in_range(inserted)).withColumnsRenamed(gold.LINE_NAMES)
     enriched = gold.with_dimensions(lines, customers, products).select(
         "order_id", "cdc_lsn", "order_date", "total_amount", *_OF_CUSTOMER, *_OF_PRODUCT
     )
     folder = f"{warehouse.root}/{GOLD}/enriched_orders.parquet"
-    drain_to_folder(enriched, folder, checkpoint_of(warehouse, "enriched_orders"))
+    drain_to_folder(enriched, folder, checkpoint)
     return warehouse.spark.read.schema(enriched.schema).parquet(folder)
 
 
@@ -97,12 +104,12 @@ def sliding_quality(daily: DataFrame) -> DataFrame:
 def follow_quality(warehouse: Warehouse, inbox: str) -> DataFrame:
     """Keep the share of unusable sales rows per sliding week. The state is one row per day."""
     name = "sales_quality_windows"
-    table = warehouse.table(AUDIT, name)
+    table, checkpoint = warehouse.table(AUDIT, name), checkpoint_of(warehouse, name)
     cleaned = silver.sales_columns()
     needed = ["sales_order_id", "sales_qty", "sales_cst_id", "sales_order_date"]
     is_bad = F.greatest(*(cleaned[column].isNull() for column in needed))
     daily = (
-        stream_feed(warehouse.spark, inbox, SALES_FEED)
+        unread_rows(warehouse.spark, inbox, SALES_FEED, checkpoint)
         .groupBy(F.col("extracted_at").cast("date").alias("day"))
         .agg(F.count("*").alias("row_count"), F.count_if(is_bad).alias("bad_rows"))
     )
@@ -110,7 +117,7 @@ def follow_quality(warehouse: Warehouse, inbox: str) -> DataFrame:
     def apply(all_days: DataFrame, batch_id: BatchId) -> None:
         table.replace(sliding_quality(all_days), batch_id)
 
-    drain_into(daily, apply, checkpoint_of(warehouse, name), mode="complete")
+    drain_into(daily, apply, checkpoint, mode="complete")
     return table.read()
 
 

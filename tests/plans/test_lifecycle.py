@@ -2,18 +2,21 @@
 
 import json
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from spokehouse.cli import CHECKS_FAILED, main
+from spokehouse.jobs import EXTRA_TABLES, STREAMS
 from spokehouse.plans import gold
 from spokehouse.plans.bootstrap import bootstrap, verify_tables, warehouse_bootstrap
 from spokehouse.plans.daily import run_daily
 from spokehouse.plans.erasure import copy_feeds, erase_deleted_customers
 from spokehouse.plans.releases import star_release_changes
 from spokehouse.plans.runs import LATEST_RUN, Run
+from spokehouse.session import side_by_side
 from spokehouse.sources import seeding
 from spokehouse.sources.csv_exports import FileMapError, read_file_lines
 from spokehouse.storage.scratch import Workspace
@@ -148,6 +151,49 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace(spark, tmp_path):
     assert set(root.rglob("part-*.parquet")) == files
 
 
+def test_erasure_reaches_hidden_rows_and_optional_tables_and_streams_go_on(spark, tmp_path):
+    gone = {"cst_id": "4711", "cst_key": "KD4711", "cst_firstname": "Gone4711"}
+    lake = write_feeds(
+        tmp_path,
+        customer_info=[
+            change(1, "2025-01-01", **gone),
+            change(2, "2025-01-01", cst_id="1", cst_key="KD1"),
+            change(3, "2025-01-03", "D", **gone),
+        ],
+        erp_loc_a101=[change(1, "2025-01-01", cid="KD-4711", cntry="DE")],
+        # The order passes to another customer, so silver names the erased one only in a hidden row.
+        sales_info=[
+            sale(1, "2025-01-01", "SO1", 10.0, sls_cust_id="4711"),
+            sale(2, "2025-01-03", "SO1", 10.0),
+        ],
+    )
+    workspace = Workspace(spark, "test")
+    warehouse, early = Warehouse.scratch(spark, workspace.path), Run.replayed(datetime(2025, 1, 2))
+    bronze = warehouse.bronze_dir
+    copy_feeds(warehouse, lake)
+
+    def daily() -> None:
+        run_daily(warehouse, bronze, early, ["silver"])
+        run_daily(warehouse, bronze, LATEST_RUN, ["silver", "gold"])
+
+    streams = ("distinct_sales", "customers", "country_history", "location_matches", "order_lines")
+    extras = ("customer_key_map", "live_customers_snapshot")
+    side_by_side(
+        spark,
+        daily,
+        *(partial(STREAMS[name], warehouse, bronze) for name in streams),
+        *(partial(EXTRA_TABLES[name], warehouse, bronze, early) for name in extras),
+    )
+    erase_deleted_customers(warehouse, workspace.remove)
+
+    files = Path(workspace.path.removeprefix("file:")).rglob("part-*.parquet")
+    assert [f for f in files if "4711" in str(pq.ParquetFile(f).read().to_pylist())] == []
+    key_map = warehouse.read("gold", "customer_key_map").select("customer_id", "stable_key")
+    assert_rows(key_map, [(1, 1), (None, 2)])
+    lines = STREAMS["order_lines"](warehouse, bronze)
+    assert_rows(lines.select("sales_order_id", "sales_cst_id"), [("SO1", 1)])
+
+
 def test_feeds_outside_the_warehouse_are_never_erased(warehouse, empty_dir):
     run_daily(warehouse, empty_dir, LATEST_RUN, ["silver"])
     with pytest.raises(ValueError, match="only feeds in"):

@@ -1,7 +1,6 @@
 """Streams end the same for any order of deliveries, and across stops at the worst moments."""
 
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,11 +17,10 @@ from spokehouse.sources.feeds import (
 from spokehouse.specifications import specification
 from spokehouse.storage.batches import ForeignBatchError
 from spokehouse.storage.table import Table
-from spokehouse.storage.warehouse import Warehouse
 from spokehouse.streaming.landing import land_feeds
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.feeds import change, deliver, odd_feeds, sale
-from tests.running import crash, new_warehouse, start_cases
+from tests.running import crash, folder_of, forget_commit, new_warehouse, start_cases
 
 # Each stream with the specification of the table that it keeps.
 SPECIFICATIONS = {
@@ -39,17 +37,6 @@ SPECIFICATIONS = {
 }
 
 
-def folder_of(warehouse: Warehouse) -> Path:
-    return Path(warehouse.root.removeprefix("file:"))
-
-
-def forget_commit(warehouse: Warehouse, batch_id: int) -> None:
-    """As if the stream had died after writing a batch, but before noting that it had."""
-    (commits,) = folder_of(warehouse).glob("_streams/*/commits")
-    for file in [*commits.glob(f"{batch_id}*"), *commits.glob(f".{batch_id}.*")]:
-        file.unlink()
-
-
 @pytest.fixture(scope="module")
 def shuffled_runs(request, spark, tmp_path_factory, odd_dir):
     rows, root = odd_feeds(), tmp_path_factory.mktemp("streams")
