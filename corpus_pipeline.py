@@ -6,6 +6,8 @@ masked, and what is left is packed. Every stage is written as Parquet, and the n
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from spokehouse.llm.jaccard_join import drop_near_duplicates
 from spokehouse.llm.language import LanguageModel
 from spokehouse.llm.queries import pack_documents, read_table
 from spokehouse.llm.secret_scan import mask_secrets
+from spokehouse.sources.feeds import files_since
+from spokehouse.storage.files import Journal
 from spokehouse.storage.scratch import scratch_dir
 
 
@@ -54,11 +58,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the pieces with their ids."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the pieces with their ids.
+
+    The stages are written below ``work_dir``, by default a new scratch folder. Given the same one
+    again, a run goes on after its last finished stage, unless the documents' files have changed.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    _, (_, listing) = files_since(spark, f"{sf_dir}/documents.parquet", None)
+    work_dir = work_dir or scratch_dir(spark, "corpus")
+    progress = Journal(spark, f"{work_dir}/_progress")
+    noted = progress.last()
+    folders = noted["folders"] if noted.get("listing") == listing else {}
     for name, stage in STAGES:
-        folder = scratch_dir(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        if name not in folders:
+            folders[name] = f"{name}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{folders[name]}")
+            progress.add(progress.last_number() + 1, {"listing": listing, "folders": folders})
+        docs = spark.read.parquet(f"{work_dir}/{folders[name]}")
     return docs
