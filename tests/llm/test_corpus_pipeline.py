@@ -5,11 +5,12 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from spokehouse.llm.queries import WORD_TOKENIZER, read_table
 from tests.llm.corpora import library_ids, with_clashing_columns
-from tests.running import plan_of
+from tests.running import Crash, crash, plan_of
 
 
 def test_planted_documents_meet_their_fates(spark, small_dir, tmp_path):
@@ -50,3 +51,22 @@ def test_an_empty_corpus_gives_no_windows(spark, small_dir, tmp_path):
     empty = pq.read_schema(f"{small_dir}/documents.parquet").empty_table()
     pq.write_table(empty, tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def doubled(spark, docs, sf_dir):
+        started.append(docs.first().doc_id)
+        return docs.withColumn("doc_id", docs.doc_id * 2)
+
+    def run(second_stage):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", doubled), ("two", second_stage)])
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")).first().doc_id
+
+    pq.write_table(pa.table({"doc_id": [1]}), tmp_path / "documents.parquet")
+    with pytest.raises(Crash):
+        run(crash)
+    assert (run(doubled), run(crash), started) == (4, 4, [1, 2])
+    pq.write_table(pa.table({"doc_id": [5]}), tmp_path / "documents.parquet")
+    assert (run(doubled), started) == (20, [1, 2, 5, 10])
