@@ -11,9 +11,10 @@ The index is made of shards of bounded size, and every block of queries visits e
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -165,18 +166,31 @@ def _every(parts: int) -> Column:
 def _index_shard(rows: pa.Table, width: int) -> pa.Table:
     rows = rows.sort_by("vec_id")
     shard = Shard.of(rows["vec_id"].to_numpy(), as_matrix(rows["vector"], width))
-    arrays = {name: [values.tobytes()] for name, values in vars(shard).items()}
+    arrays = {name: [_narrowed(values)] for name, values in vars(shard).items()}
     return pa.table({"shard": rows["shard"][:1], **arrays})
 
 
+def _narrowed(values: np.ndarray) -> bytes:
+    """A shard travels once per block of queries, so its integers take no more bytes than needed."""
+    if values.dtype.kind == "i":
+        reach = min(int(values.min(initial=0)), -1 - int(values.max(initial=0)))
+        values = values.astype(np.min_scalar_type(reach))
+    stored = io.BytesIO()
+    np.save(stored, values)
+    return stored.getvalue()
+
+
+def _widened(stored: bytes) -> np.ndarray:
+    values = np.load(io.BytesIO(stored))
+    return values.astype(np.int64) if values.dtype.kind == "i" else values
+
+
 def _search_shard(stored: pa.Table, asked: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(stored) and len(asked):
         [row] = stored.to_pylist()
-        ids = np.frombuffer(row["ids"], np.int64)
-        components = np.frombuffer(row["components"], np.int64).reshape(len(ids), -1)
-        segments = np.frombuffer(row["segments"], _SEGMENT)
-        shard = Shard(ids, components, segments, np.frombuffer(row["postings"], np.int32))
+        shard = Shard(*(_widened(row[field.name]) for field in fields(Shard)))
+        ids, components = shard.ids, shard.components
         query_ids = asked["vec_id"].to_numpy()
         queries = as_matrix(asked["vector"], components.shape[1])
         for number, rows, _ in shard.possible_members(query_ids, queries, k):
