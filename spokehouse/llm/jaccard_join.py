@@ -186,11 +186,32 @@ class JaccardJoin:
 def drop_near_duplicates(
     documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Of each group of linked documents, only the rows with its smallest id; all columns stay."""
+    """Of each group of linked documents, only the one with the smallest id; all columns stay.
+
+    Rows that repeat both an id and its text are one document: the row that is least as JSON stays.
+    Rows without an id all stay.
+    """
     groups = JaccardJoin.of(documents, width, threshold).components()
-    dropped = finish_step(groups.filter("doc_id != component_id").select("doc_id"))
-    dropped = by_size(dropped, dropped.count() * _ID_BYTES)
-    return documents.join(dropped, "doc_id", "left_anti").to(documents.schema)
+    leads = F.bool_and(F.col("doc_id") == F.col("component_id")).alias("leads")
+    ids = groups.groupBy("doc_id").agg(leads, F.count("*").alias("n"))
+    surplus = finish_step(ids.filter("NOT leads OR n > 1"))
+    n_surplus, n_repeated = surplus.agg(F.count("*"), F.count_if("leads")).first()
+
+    def chosen(listed: DataFrame, count: int, how: str) -> DataFrame:
+        listed = by_size(listed.select("doc_id"), count * _ID_BYTES)
+        return documents.join(listed, "doc_id", how).to(documents.schema)
+
+    single = chosen(surplus, n_surplus, "left_anti")
+    if not n_repeated:
+        return single
+    return single.union(_once_each(chosen(surplus.filter("leads"), n_repeated, "left_semi")))
+
+
+def _once_each(documents: DataFrame) -> DataFrame:
+    """An aggregate, so each task sends on one row however often a document is repeated."""
+    keyed = documents.select("doc_id", F.sha2("text", 256), F.struct("*"))
+    by_document = keyed.toDF("doc_id", "digest", "row").groupBy("doc_id", "digest")
+    return by_document.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
 def _prefix_tokens() -> Column:

@@ -92,7 +92,7 @@ def test_a_crowd_of_near_copies_is_settled_in_few_tiles(spark, like_a_cluster, m
     assert len(seats) == 3 and seats[0] + seats[1] < seats[2] / 3
 
 
-def test_repeated_rows_stay_and_rows_without_an_id_are_ignored(spark):
+def test_repeated_rows_are_copies_and_rows_without_an_id_are_ignored(spark):
     documents = documents_of(spark, [(4, "a b"), (4, "a b"), (9, "A b"), (None, "a b"), (1, None)])
     join = JaccardJoin.of(documents)
     assert_rows(join.components(), [(4, 1, 4), (4, 1, 4), (9, 1, 4), (1, 0, 1)])
@@ -100,7 +100,20 @@ def test_repeated_rows_stay_and_rows_without_an_id_are_ignored(spark):
     reordered = documents.select(*documents.columns[::-1])
     kept = drop_near_duplicates(reordered)
     assert kept.columns == reordered.columns
-    assert_rows(kept.select("doc_id"), [(4,), (4,), (None,), (1,)])
+    assert_rows(kept.select("doc_id"), [(4,), (None,), (1,)])
+
+
+def test_a_document_that_was_delivered_many_times_stays_once(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("spokehouse.operators.joins.MAX_BROADCAST_BYTES", 0)
+    rows = [(1, "a b", "web"), (1, "a b", "books"), (2, "a b", "web")] * 50
+    rows += [(3, "one text", "web"), (3, "another", "web"), *[(4, None, None)] * 2, (5, "c", None)]
+    documents = documents_of(spark, rows).selectExpr("*", "map('a', 1) AS row", "7 AS leads")
+    kept = drop_near_duplicates(documents)
+    assert kept.dtypes == documents.dtypes
+    assert_rows(
+        kept.select("doc_id", "text", "source"),
+        [(1, "a b", "books"), *rows[-5:-3], (4, None, None), (5, "c", None)],
+    )
 
 
 def test_no_documents_give_no_groups(spark):
