@@ -23,7 +23,9 @@ from spokehouse.storage.scratch import scratch_dir
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the documents' own labels, and drop the texts that the model rejects.
 
-    Null and letterless texts go too. A document without a label gets the predicted one.
+    Null and letterless texts go too. A document without a label gets the predicted one; if none
+    has a label, no language is known and all go. Repeated rows share their fate, other columns
+    pass through, and no rows give none.
     """
     found = LanguageModel.fit(docs).identify("text")
     # A filter on the prediction would be pushed below it, and have every text compressed twice.
@@ -34,7 +36,11 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group that 80% similar five-word shingle sets connect."""
+    """Keep the smallest id of every group that 80% similar five-word shingle sets connect.
+
+    A repeated row stays once. Null and wordless texts resemble nothing, and stay like rows without
+    an id. Other columns pass through, and no rows give none.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -46,7 +52,11 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all documents into the pieces of full windows that mirror the mixture of sources."""
+    """Cut all documents into the pieces of full windows that mirror the mixture of sources.
+
+    Every row is packed, a null or empty text as just the end id. Other columns are ignored, and no
+    rows give no pieces.
+    """
     return pack_documents(docs)
 
 
