@@ -43,13 +43,20 @@ _BREAK = r"(?:[\r\n]|\\[rn])+[ \t]*"
 _DIGIT64 = r"[A-Za-z0-9+/_-]"
 _UNARMOURED = r"(?:[A-Za-z0-9+/_]|-(?!----))"
 _MIN_RUN = 40
-_BASE64_RUN = re.compile(
-    rf"(?!-|(?<=\\)[rn]){_UNARMOURED}{{{_MIN_RUN},}}+(?:{_BREAK}{_UNARMOURED}++)*+={{0,2}}"
-)
+_LONG_LINE = rf"{_UNARMOURED}{{{_MIN_RUN},}}+"
+_FIRST_LINE = rf"(?!-|(?<=\\)[rn]){_LONG_LINE}"
+_BASE64_RUN = re.compile(rf"{_FIRST_LINE}(?:{_BREAK}{_UNARMOURED}++)*+={{0,2}}")
 _HEX_RUN = re.compile(rf"[0-9A-Fa-f]{{{_MIN_RUN},}}(?:{_BREAK}[0-9A-Fa-f]++)*+")
 _LINE = re.compile(rf"(?:{_BREAK})?({_DIGIT64}+)")
 _DOTTED_RUN = re.compile(r"(?<![\w-])[\w-]++(?:\.[\w-]*+){2,}", re.ASCII)
 
+# Flattened pages, comments, quoted mail and string literals put other gaps between a key's lines.
+_GAP = r"""(?:\s(?:[\s#>*]|//\s)*+|(?:\\[rn])*+["'][\s+,.\\]*+b?["'])"""
+_SPREAD_RUN = re.compile(
+    rf"{_FIRST_LINE}(?:{_GAP}{_LONG_LINE})*+(?:{_GAP}{_UNARMOURED}++)?={{0,2}}"
+)
+_SPREAD_LINE = re.compile(rf"{_GAP}?({_DIGIT64}+)")
+
 # Every match and candidate contains one of these, so one fast pass sets most texts aside.
 _WORTH_A_LOOK = rf"(?i:{_NAME})|AKIA|[0-9a-f]{{16}}|{_DIGIT64}{{{_MIN_RUN}}}"
 
@@ -120,7 +127,11 @@ def _confirmed(text: str, wrappings: int) -> Iterator[Span]:
         yield from _signed_tokens(run)
     for pattern, bits in ((_BASE64_RUN, 6), (_HEX_RUN, 4)):
         for run in pattern.finditer(text):
-            yield from _encoded_secrets(run, bits, wrappings)
+            yield from _encoded_secrets(run, _LINE, bits, wrappings)
+    # Such a run may end in a word of prose, so only keys count, which state their own length.
+    for run in _SPREAD_RUN.finditer(text):
+        if not _BASE64_RUN.fullmatch(run[0]):
+            yield from _encoded_secrets(run, _SPREAD_LINE, 6, wrappings=0)
 
 
 def _signed_tokens(run: re.Match) -> Iterator[Span]:
@@ -131,9 +142,11 @@ def _signed_tokens(run: re.Match) -> Iterator[Span]:
         start += len(token[0]) + 1
 
 
-def _encoded_secrets(run: re.Match, bits_per_digit: int, wrappings: int) -> Iterator[Span]:
+def _encoded_secrets(
+    run: re.Match, line_pattern: re.Pattern, bits_per_digit: int, wrappings: int
+) -> Iterator[Span]:
     """The keys that begin on any line of a run; or else the whole run, if it wraps a secret."""
-    lines = list(_LINE.finditer(run.string, *run.span()))
+    lines = list(line_pattern.finditer(run.string, *run.span()))
     digits = "".join(line[1] for line in lines)
     firsts = list(accumulate((len(line[1]) for line in lines), initial=0))
     # Four digits make whole bytes, so four decodings serve wherever the lines begin.

@@ -12,6 +12,7 @@ import pytest
 from spokehouse.llm.key_formats import private_key_length
 from spokehouse.llm.queries import secret_findings
 from spokehouse.llm.secret_scan import PATTERN_KINDS, find_secrets, mask_secrets, secret_spans
+from spokehouse.llm.web_pages import parse_html
 from tests.llm.corpora import ODD_TEXTS, corpus_sql_rows, documents_of
 
 noise = random.Random(5).randbytes
@@ -86,6 +87,24 @@ def test_keys_are_confirmed_in_every_spelling(name):
         assert confirmed(f"data: {wrapped_twice}") == [("private_key", wrapped_twice)]
 
 
+GAPS = [" ", "\n# ", "\n// ", "\r\n> > ", "\n * ", '\\n" +\n  "', "',\n'", '"\n b"', '" \\\n"']
+
+
+@pytest.mark.parametrize("gap", GAPS)
+def test_keys_are_confirmed_across_spaces_comment_marks_and_quotes(gap):
+    for name, data in (KEYS | HARMLESS).items():
+        body = gap.join(textwrap.wrap(b64(data), 64))
+        expected = [("private_key", body)] if name in KEYS else []
+        assert confirmed(f"Use {body} and nothing else") == expected, name
+        assert confirmed(gap.join(["-----BEGIN KEY-----", body, "-----END KEY-----"])) == expected
+
+
+def test_a_key_on_a_web_page_is_found_in_the_text_of_that_page():
+    lines = textwrap.wrap(b64(RSA), 64)
+    page = parse_html("<pre>\n%s\n</pre>" % "\n".join(lines))
+    assert confirmed(page.text) == [("private_key", " ".join(lines))]
+
+
 def test_a_key_is_found_right_after_other_encoded_lines():
     key = b64(KEYS["edwards"])
     assert confirmed(f"{b64(noise(48))}\n{key}\n{key}") == [("private_key", key)] * 2
@@ -104,7 +123,9 @@ def test_a_token_needs_a_header_that_fits_its_signature():
         assert confirmed(bad) == []
 
 
-@pytest.mark.parametrize("unit", ["3", "A", "a.", "-", "token=", "QUFB" * 16 + "\n"])
+@pytest.mark.parametrize(
+    "unit", ["3", "A", "a.", "-", "token=", *("QUFB" * 16 + gap for gap in ("\n", " ", '" "', '"'))]
+)
 def test_a_megabyte_of_candidates_confirms_nothing(unit):
     assert confirmed(unit * (2**20 // len(unit))) == []
 
