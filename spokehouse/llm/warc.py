@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.tasks import SLICE_SIZE, map_batches
+from spokehouse.operators.frames import union_all
 
 RECORDS_PER_FILE = 2000
 
-# A gzipped file beyond this size reaches its task piece by piece rather than as a whole.
+# Beyond this size, a file with such an ending reaches its task piece by piece, not as a whole.
 WHOLE_FILE_BYTES = 64 * 2**20
+STREAMED_ENDINGS = (".gz", ".warc", ".txt")
 
 _BETWEEN_PIECES = "\r\n\r\nWARC/"
 _BLANK_LINE = re.compile(rb"\n\r?\n")
@@ -92,9 +94,9 @@ def read_archives(
     The offset counts uncompressed bytes. Junk between records is skipped, and a record that the
     end of its file cuts off is returned as far as it goes.
 
-    Spark itself inflates the ``.gz`` files beyond ``whole_file_bytes``, so a task holds only a few
-    of their records however large they are; damage to such a file's compression fails the job. Any
-    other file is held as it is stored.
+    Files beyond ``whole_file_bytes`` with one of the ``STREAMED_ENDINGS`` are streamed, so a task
+    holds only a few of their records however large they are. Of those, just the ``.gz`` ones may be
+    compressed, and damage to their compression fails the job. Any other file is held as stored.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,14 +113,29 @@ def read_archives(
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
     name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    in_pieces = name.endswith(".gz") & (size > whole_file_bytes)
-    whole = spark.read.format("binaryFile").load(path).filter(~in_pieces).select(name, "content")
-    # A gzipped file is never split, so one task gets all of its pieces in their order.
-    pieces = spark.read.text(path, lineSep=_BETWEEN_PIECES).filter(in_pieces)
-    files = whole.union(pieces.select(name, F.col("value").cast("binary")))
+    whole, streamed = spark.read.format("binaryFile").load(path), []
+    for ending in STREAMED_ENDINGS:
+        in_pieces = name.endswith(ending) & (size > whole_file_bytes)
+        whole = whole.filter(~in_pieces)
+        pieces = _pieces_in_order(spark, path, ending).filter(in_pieces)
+        streamed.append(pieces.select(name, F.col("value").cast("binary").alias("content")))
+    files = union_all([whole.select(name, "content"), *streamed])
     return map_batches(files, split, "archive string, offset bigint, record binary")
 
 
+def _pieces_in_order(spark: SparkSession, path: str, ending: str) -> DataFrame:
+    """A scan that gives all pieces of a file with this ending to one task.
+
+    Only the lengths of the records before it tell a record from its likeness inside a block. Spark
+    never splits a compressed file, so plain ones are given a codec that changes nothing.
+    """
+    # The option's name differs between plain and shaded builds of Hadoop.
+    codec = getattr(spark._jvm, "org.apache.hadoop.io.compress.PassthroughCodec")
+    unsplit = {"io.compression.codecs": codec.CLASSNAME, codec.OPT_EXTENSION: ending}
+    reader = spark.read if ending == ".gz" else spark.read.options(**unsplit)
+    return reader.text(path, lineSep=_BETWEEN_PIECES)
+
+
 def write_archives(
     records: DataFrame, path: str, compressed: bool = True, per_file: int = RECORDS_PER_FILE
 ) -> None:

@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from html import unescape
 
+import pyarrow as pa
+
 # A compressed payload that grows beyond this is taken for an attack, and is reported, not read.
 MAX_PAYLOAD_BYTES = 256 * 2**20
 
+# For each content coding, the zlib window bits (with a header, then bare) or Arrow codec to try.
+_FRAMINGS = dict.fromkeys(("gzip", "x-gzip", "deflate"), (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS))
+_FRAMINGS |= {"br": ("brotli",), "zstd": ("zstd",)}
+
+# Charsets whose names stand for a larger one on the web (WHATWG Encoding Standard).
+_SUPERSETS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "tis-620": "cp874",
+    "shift_jis": "cp932",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+}
+
 # Elements that begin a new line of text, and those that link to another resource.
 _BLOCKS = frozenset(
     "address article aside blockquote body br caption dd details div dl dt fieldset figcaption "
@@ -90,12 +109,12 @@ def _unchunked(body: bytes) -> bytes:
 def _inflated(body: bytes, coding: str) -> bytes:
     if coding in ("", "identity"):
         return body
-    if coding not in ("gzip", "x-gzip", "deflate"):
+    if coding not in _FRAMINGS:
         raise UnreadablePayload(f"unsupported content coding {coding}")
-    for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+    for framing in _FRAMINGS[coding]:
         try:
-            inflated = zlib.decompressobj(framing).decompress(body, MAX_PAYLOAD_BYTES + 1)
-        except zlib.error:
+            inflated = _inflate_at_most(body, framing, MAX_PAYLOAD_BYTES + 1)
+        except (OSError, zlib.error):
             continue
         if len(inflated) > MAX_PAYLOAD_BYTES:
             raise UnreadablePayload("the payload inflates beyond the limit")
@@ -103,13 +122,37 @@ def _inflated(body: bytes, coding: str) -> bytes:
     raise UnreadablePayload(f"damaged {coding} payload")
 
 
+def _inflate_at_most(body: bytes, framing: int | str, size: int) -> bytes:
+    if isinstance(framing, int):
+        return zlib.decompressobj(framing).decompress(body, size)
+    return pa.input_stream(pa.py_buffer(body), compression=framing).read(size)
+
+
 def _decoded(body: bytes, content_type: str) -> str:
-    """By the charset that the header or else the page names, and failing both as UTF-8."""
-    for declaration in (content_type.encode(), body[:_SNIFFED_BYTES]):
-        if charset := _CHARSET.search(declaration):
-            try:
-                text = body.decode(charset[1].decode(), errors="replace")
-                return text.encode(errors="replace").decode("utf-8-sig")
-            except (LookupError, ValueError):
-                continue
-    return body.decode("utf-8-sig", errors="replace")
+    """As a browser reads it: by a byte order mark, the header or the page, or else as UTF-8."""
+    for charset in _declared_charsets(body, content_type):
+        try:
+            text = body.decode(_SUPERSETS.get(charset, charset), errors="replace")
+            return text.encode(errors="replace").decode("utf-8-sig")
+        except (LookupError, ValueError):
+            continue
+    return body.decode(errors="replace")
+
+
+def _declared_charsets(body: bytes, content_type: str) -> Iterator[str]:
+    if body.startswith(codecs.BOM_UTF8):
+        yield "utf-8"
+    if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        yield "utf-16"
+    yield from _named_charset(content_type.encode())
+    # A page whose declaration can be read as ASCII is not in UTF-16, whatever that says.
+    for charset in _named_charset(body[:_SNIFFED_BYTES]):
+        yield "utf-8" if charset.startswith("utf") else charset
+
+
+def _named_charset(declaration: bytes) -> list[str]:
+    label = _CHARSET.search(declaration)
+    try:
+        return [codecs.lookup(label[1].decode()).name] if label else []
+    except LookupError:
+        return []

@@ -7,6 +7,7 @@ import zlib
 from hashlib import sha1
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
 from spokehouse.llm import web_pages
@@ -78,9 +79,12 @@ def test_large_gzipped_files_are_streamed_with_the_same_records_and_offsets(spar
         assert_rows(found.selectExpr("archive", "offset", "sha1(record)"), expected)
 
 
-def test_a_file_too_large_to_hold_is_read(spark, tmp_path, configure):
-    records = [response(number=number) for number in range(50)]
-    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(b"\r\n\r\n".join(records)))
+@pytest.mark.parametrize("name", ["crawl.warc.gz", "crawl.warc", "part-0.txt"])
+def test_a_file_too_large_to_hold_is_read(spark, tmp_path, configure, name):
+    records = [response(b"\r\n\r\n" + response(), number=number) for number in range(50)]
+    content = b"\r\n\r\n".join(records)
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    configure({"spark.sql.files.maxPartitionBytes": 3000})
     configure({"spark.sql.sources.binaryFile.maxLength": 100})
     assert [row.record for row in read_archives(spark, str(tmp_path), 100).collect()] == records
 
@@ -122,6 +126,8 @@ def test_transfer_codings_and_charsets():
         (chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"),
         (PAGE.encode(), "Transfer-Encoding: chunked"),
         (zlib.compress(PAGE.encode(), wbits=-15), "Content-Encoding: deflate"),
+        (pa.compress(PAGE.encode(), "brotli", asbytes=True), "Content-Encoding: br"),
+        (pa.compress(PAGE.encode(), "zstd", asbytes=True), "Content-Encoding: zstd"),
         (PAGE.encode("latin-1"), "Content-Type: TEXT/HTML; charset=ISO-8859-1"),
         (f"<meta charset='cp1252'>{PAGE}".encode("cp1252"), "Content-Type: text/html"),
         (PAGE.encode("utf-8-sig"), "Content-Type: text/html; charset=base64"),
@@ -131,12 +137,30 @@ def test_transfer_codings_and_charsets():
     assert derived(response(b""))[1] == ""
 
 
+@pytest.mark.parametrize(
+    "text, written_in, header, in_page",
+    [
+        ("“5 €”", "cp1252", "ISO-8859-1", "utf-8"),
+        ("镕", "gbk", "unheard-of", "gb2312"),
+        ("①", "cp932", "Shift_JIS", ""),
+        ("café", "utf-8-sig", "ISO-8859-1", ""),
+        ("café", "utf-16", "", ""),
+        ("café", "utf-8", "", "UTF-16"),
+    ],
+)
+def test_mislabelled_pages_read_as_in_a_browser(text, written_in, header, in_page):
+    body = f"<meta charset='{in_page}'><p>{text}".encode(written_in)
+    assert derived(response(body, f"Content-Type: text/html; charset={header}"))[1] == text
+
+
 def test_responses_without_text_get_only_metadata(monkeypatch):
     monkeypatch.setattr(web_pages, "MAX_PAYLOAD_BYTES", 100)
     for record, problem in [
         (response(status=404), "not a successful"),
         (response(headers="Content-Type: image/png"), "no text in image/png"),
-        (response(headers="Content-Encoding: br"), "unsupported"),
+        (response(headers="Content-Encoding: compress"), "unsupported"),
+        (response(headers="Content-Encoding: br"), "damaged"),
+        (response(pa.compress(bytes(101), "zstd", True), "Content-Encoding: zstd"), "beyond the"),
         (response(b"\xff\xff", "Content-Encoding: gzip"), "damaged"),
         (response(gzip.compress(bytes(101)), "Content-Encoding: gzip"), "beyond the limit"),
     ]:
