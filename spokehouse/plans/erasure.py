@@ -1,9 +1,9 @@
 """Erasing the customers that the source has deleted from the feeds and tables of a warehouse.
 
 Their sales stay, without a customer, so revenue does not move and no key is renumbered. Tables
-outside the daily job, streamed ones too, are recognised by the names of their columns. Two things
-are left as they are: refused CSV records, which have no columns, and the folder of enriched orders,
-which belongs to its stream and knows a customer only by surrogate key and country.
+outside the daily job, streamed ones too, are recognised by the names of their columns. Only the
+folder of enriched orders is left as it is: it belongs to its stream, and knows a customer only by
+surrogate key and country.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from spokehouse.plans.runs import LATEST_RUN
 from spokehouse.plans.snapshot import LIVE_SNAPSHOT, SNAPSHOT
 from spokehouse.session import in_parallel, side_by_side
 from spokehouse.sources import feeds
+from spokehouse.sources.csv_exports import quarantine_table, split_fields
 from spokehouse.sources.feeds import CUSTOMER_FEED, FEEDS, Feed, landing_spans, read_feed
 from spokehouse.storage.plain_folder import Discard, PlainFolder
 from spokehouse.storage.scratch import Workspace, materialize
@@ -90,6 +91,20 @@ class _Erasure:
     def of_number(self, number: Column) -> _Rule:
         return _Rule([(number, self.numbers)])
 
+    def of_records(self, refused: DataFrame) -> _Rule:
+        """A refused CSV record loses its text if any field may name an erased customer.
+
+        Its fields may have slipped, so none is known to be just an amount that equals an id.
+        """
+        text, field = F.col("line_text"), F.col("field")
+        fields = refused.select(text, F.explode(split_fields(text)).alias("field"))
+        spellings = F.array(field, strip_hyphens(field), strip_prefix(field, silver.ERP_KEY_PREFIX))
+        ids = fields.select(text, parse_integer(field).alias("cst_id"))
+        numbers = fields.select(text, F.explode(spellings).alias("cst_key"))
+        by_id = matching(ids, self.ids, ["cst_id"]).select(text)
+        by_number = matching(numbers, self.numbers, ["cst_key"]).select(text)
+        return _Rule([(text, by_id.union(by_number).distinct())], "line_text")
+
     def of_columns(self, columns: Columns) -> _Rule | None:
         """The rule for any table, by the names of its columns; none if it names no customer."""
         if "failing_value" in columns:
@@ -214,6 +229,9 @@ def _steps(erasure: _Erasure) -> list[Callable[[], Figures]]:
         in_tables[conflict_table(warehouse, model)] = erasure.of_number(F.col("key_value"))
     conflicting_id = F.col("key_value").cast("bigint")
     in_tables[conflict_table(warehouse, silver.CUSTOMERS)] = _Rule([(conflicting_id, ids)])
+    for feed in (CUSTOMER_FEED, *in_feeds):
+        if (refused := quarantine_table(warehouse, feed)).exists():
+            in_tables[refused] = erasure.of_records(refused.read())
 
     dimension, fact = (warehouse.table(GOLD, n) for n in (gold.DIM_CUSTOMERS, gold.FACT_ORDERS))
     keys = matching(dimension.read(), ids, {"customer_id": "cst_id"}).select("customer_key")

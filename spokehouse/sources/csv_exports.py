@@ -25,6 +25,7 @@ from spokehouse.session import in_parallel
 from spokehouse.sources.feeds import SALES_FEED, Feed
 from spokehouse.storage.files import Folder
 from spokehouse.storage.scratch import materialize
+from spokehouse.storage.table import Table
 from spokehouse.storage.warehouse import AUDIT, SOURCE, Warehouse, table_name_for
 
 # What the exporting tools write for a missing value.
@@ -213,6 +214,11 @@ def load_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
+    """The place, reason and text of the records that :func:`load_declared` refused."""
+    return warehouse.table(AUDIT, f"{feed.name}_csv_quarantine")
+
+
 def load_declared(warehouse: Warehouse, lines: DataFrame, feed: Feed) -> DataFrame:
     """Load one table's exports with the feed's declared types, and quarantine what does not fit.
 
@@ -233,7 +239,7 @@ def load_declared(warehouse: Warehouse, lines: DataFrame, feed: Feed) -> DataFra
     bad = marked.filter("reason IS NOT NULL").select(*place, "reason", "line_text")
 
     loaded = warehouse.table(SOURCE, f"{feed.name}_typed").replace(good)
-    refused = warehouse.table(AUDIT, f"{feed.name}_csv_quarantine").replace(bad)
+    refused = quarantine_table(warehouse, feed).replace(bad)
     return loaded.select(*place, F.lit(LOADED).alias("load_status"), *values).unionByName(
         refused.select(*place, F.col("reason").alias("load_status")), allowMissingColumns=True
     )

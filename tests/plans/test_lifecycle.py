@@ -10,14 +10,16 @@ import pytest
 
 from spokehouse.cli import CHECKS_FAILED, main
 from spokehouse.jobs import EXTRA_TABLES, STREAMS
+from spokehouse.operators.checks import AcceptedValues
 from spokehouse.plans import gold
 from spokehouse.plans.bootstrap import bootstrap, verify_tables, warehouse_bootstrap
 from spokehouse.plans.daily import run_daily
 from spokehouse.plans.erasure import copy_feeds, erase_deleted_customers
+from spokehouse.plans.quality import write_failing_values
 from spokehouse.plans.releases import star_release_changes
 from spokehouse.plans.runs import LATEST_RUN, Run
 from spokehouse.session import side_by_side
-from spokehouse.sources import seeding
+from spokehouse.sources import csv_exports, feeds, seeding
 from spokehouse.sources.csv_exports import FileMapError, read_file_lines
 from spokehouse.storage.scratch import Workspace
 from spokehouse.storage.warehouse import PREFIX_SETTING, Warehouse
@@ -194,6 +196,40 @@ def test_erasure_reaches_hidden_rows_and_optional_tables_and_streams_go_on(spark
     assert_rows(lines.select("sales_order_id", "sales_cst_id"), [("SO1", 1)])
 
 
+def test_erasure_reaches_loaded_exports_refused_records_and_failing_values(spark, tmp_path):
+    gone = {"cst_id": "4711", "cst_key": "KD4711"}
+    people = [change(1, "2025-01-01", "D", **gone), change(2, "2025-01-01", cst_id="1")]
+    files = {
+        "customer_info": ["cst_id,cst_key", "4711,KD4711", "1,KD1", "x,4711,y", "x,1,y"],
+        "erp_loc_a101": ["cid,cntry", "KD-4711,DE", "KD-1,DE", "x,KD-4711,DE", "x,KD-1,DE"],
+        "sales_info": ["sls_ord_num,sls_cust_id", "SO1,4711", "SO2,1"],
+    }
+    rows = [(f"{t}.csv", n, t, text) for t in files for n, text in enumerate(files[t], 1)]
+    schema = "file_name string, line_no bigint, table_name string, line_text string"
+    lines, workspace = spark.createDataFrame(rows, schema), Workspace(spark, "test")
+    warehouse = Warehouse.scratch(spark, workspace.path)
+    copy_feeds(warehouse, write_feeds(tmp_path, customer_info=people))
+    declared = (feeds.CUSTOMER_FEED, feeds.LOCATION_FEED)
+    side_by_side(
+        spark,
+        partial(run_daily, warehouse, warehouse.bronze_dir, LATEST_RUN, ["silver", "gold"]),
+        partial(csv_exports.load_exports, warehouse, lines),
+        *(partial(csv_exports.load_declared, warehouse, lines, feed) for feed in declared),
+    )
+    unknown_id = AcceptedValues("dim_customers", "customer_id", ("0",))
+    assert write_failing_values(warehouse, [unknown_id]).count() == 2
+    erase_deleted_customers(warehouse, workspace.remove)
+
+    stored = Path(workspace.path.removeprefix("file:")).rglob("part-*.parquet")
+    assert [f for f in stored if "4711" in str(pq.ParquetFile(f).read().to_pylist())] == []
+    assert_rows(warehouse.read("source", "customer_info"), [(1, "KD1")])
+    assert_rows(warehouse.read("source", "sales_info"), [("SO1", None), ("SO2", 1)])
+    assert_rows(warehouse.read("audit", "failing_values").select("failing_value"), [("1",)])
+    for feed in declared:
+        refused = csv_exports.quarantine_table(warehouse, feed).read()
+        assert_rows(refused.select("line_no", "line_text"), [(4, None), (5, files[feed.name][4])])
+
+
 def test_feeds_outside_the_warehouse_are_never_erased(warehouse, empty_dir):
     run_daily(warehouse, empty_dir, LATEST_RUN, ["silver"])
     with pytest.raises(ValueError, match="only feeds in"):
