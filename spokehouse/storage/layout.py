@@ -46,13 +46,24 @@ def near_keys(wanted: DataFrame, key: str) -> Column:
             # Texts that are not valid UTF-8 reach Python altered, so no range can be made for them.
             return F.lit(True)
         ranges = _covering(ranges, listed)
-        bounds = ((_literal(low, kind), _literal(high, kind)) for low, high in ranges)
-        within = F.expr(" OR ".join(f"{name} >= {a} AND {name} <= {b}" for a, b in bounds))
+        bounds = [(_literal(low, kind), _literal(high, kind)) for low, high in ranges]
+        span = f"{name} >= {bounds[0][0]} AND {name} <= {bounds[-1][1]}"
+        within = F.expr(f"{span} AND {_in_no_gap(name, bounds)}")
         if len(drawn) < MAX_LISTED_ROWS:
             break
     return within
 
 
+def _in_no_gap(name: str, bounds: Sequence[tuple[str, str]]) -> str:
+    """SQL that bisects the ranges, so a row takes a few comparisons rather than two per range."""
+    if len(bounds) == 1:
+        return "true"
+    lower, upper = bounds[: len(bounds) // 2], bounds[len(bounds) // 2 :]
+    below = f"{name} <= {lower[-1][1]} AND {_in_no_gap(name, lower)}"
+    above = f"{name} >= {upper[0][0]} AND {_in_no_gap(name, upper)}"
+    return f"({below} OR {above})"
+
+
 def _covering(ranges: Sequence[Range], keys: set[Key]) -> list[Range]:
     """Ranges that hold the given ones and the keys, and leave out the widest gaps between them."""
     outside = (key for key in keys if not any(low <= key <= high for low, high in ranges))

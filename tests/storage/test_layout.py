@@ -2,7 +2,7 @@
 
 import pytest
 
-from spokehouse.storage.layout import near_keys
+from spokehouse.storage.layout import MAX_RANGES, near_keys
 
 
 @pytest.mark.parametrize("key", ["id", "format_string('SO%07d', id)"])
@@ -15,6 +15,13 @@ def test_stragglers_and_a_hot_key_do_not_widen_a_large_batch(spark, key):
     assert stored.filter(within).count() == 20_004
 
 
+@pytest.mark.parametrize("count", [1, 2, 7, MAX_RANGES])
+def test_a_few_scattered_keys_pass_alone(spark, count):
+    within = near_keys(spark.range(count).selectExpr("3 * id * id + 1 AS id"), "id")
+    passed = spark.range(20_000).filter(within).collect()
+    assert [row.id for row in passed] == [3 * n * n + 1 for n in range(count)]
+
+
 def test_no_keys_pass_nothing_and_unreadable_ones_are_not_lost(spark):
     nulls = spark.sql("SELECT CAST(NULL AS STRING) AS key")
     assert nulls.filter(near_keys(nulls, "key")).isEmpty()
