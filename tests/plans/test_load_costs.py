@@ -32,8 +32,12 @@ def rows_moved(spark, job) -> list[int]:
     context.setJobGroup("", "")
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(n) for n in {n for each in jobs for n in each.stageIds}]
+    jobs = tracker.getJobIdsForGroup(group)
+    numbers = {n for each in jobs for n in tracker.getJobInfo(each).stageIds}
+    # In a long session Spark soon forgets skipped stages, but those have run no task.
+    stages = [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    tasks_run = sum(store.job(each).numCompletedTasks() for each in jobs)
+    assert sum(stage.numCompleteTasks() for stage in stages) == tasks_run
     figures = [(s.inputRecords(), s.shuffleWriteRecords(), s.outputRecords()) for s in stages]
     return list(map(sum, zip(*figures)))
 
