@@ -5,6 +5,10 @@ round-robin (Shreedhar and Varghese, 1995). In its turn a queue is credited with
 room left in the window, sends the whole tokens of its credit, and carries the fraction into the
 next window as its deficit. The last queue's share is all that is left, so no window has a gap.
 
+Only a few queues are known to all tasks. The other sources, however many, take one turn together
+and split it by the same rule: between two halves of them, then within each half, down to the single
+source. So each has its own target and deficit, and needs only the totals of the groups it is in.
+
 Since documents may be cut anywhere, the deficits after any number of windows follow from one
 division per queue. Each task therefore takes up the rounds exactly where its predecessors leave
 off, without waiting for them, and the result does not depend on the partitioning.
@@ -12,6 +16,7 @@ off, without waiting for them, and the result does not depend on the partitionin
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
@@ -20,24 +25,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tasks import map_batches, offsets_of, pack, run_bounds, slices, unpack
+from spokehouse.llm.tasks import map_batches, offsets_of, pack, ranges, run_bounds, slices, unpack
 from spokehouse.llm.tokenizing import TOKEN, in_id_order, library_encoder
 from spokehouse.operators.frames import literal_array
 from spokehouse.operators.joins import by_size
+from spokehouse.operators.ordered import dense_key
 from spokehouse.storage.scratch import materialize, scratch_dir
 
 WINDOW = 2048
 
-# Without given weights, so many of the most common sources get a queue; the rest share one.
+# Without given weights, so many of the largest sources take turns directly; the rest split a turn.
 OWN_QUEUES = 64
 
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
-_QUEUED = (
-    "doc_id bigint, source string, queue int, shard int, ahead bigint, size bigint, ids binary"
-)
+_QUEUED = "doc_id bigint, source string, shard int, ahead bigint, size bigint, ids binary"
 _QUEUED_FILES = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
@@ -73,18 +77,23 @@ class RoundRobin:
 
         Returns for each the position in the queue of its first token, its window and its offset.
         """
-        turn = self.turns.index(queue)
-        first, last = self._window_of(turn, np.array([start, stop - 1]))
+        first, last = self.window_of(queue, np.array([start, stop - 1]))
         if last - first < stop - start:
             windows = np.arange(first, last + 1)
         else:
             # A rare source saves up its deficit through many windows for each token.
-            windows = np.unique(self._window_of(turn, np.arange(start, stop)))
+            windows = np.unique(self.window_of(queue, np.arange(start, stop)))
+        sent, sent_after, offsets = self.turns_in(queue, windows)
+        used = sent_after > sent
+        return sent[used], windows[used], offsets[used]
+
+    def turns_in(self, queue: int, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What a queue has sent before and after its turn in each window, and the turn's offset."""
+        turn = self.turns.index(queue)
         sent, room = self._carried_into(windows, turn)
         sent_after, room_after = self._carried_into(windows + 1, turn)
         offsets = self._filled(windows + 1) - self._filled(windows) - (room_after - room)
-        used = sent_after > sent
-        return sent[used], windows[used], offsets[used]
+        return sent, sent_after, offsets
 
     def _filled(self, windows: np.ndarray) -> np.ndarray:
         return np.minimum(windows * self.window, self._phase_starts[-1])
@@ -100,8 +109,9 @@ class RoundRobin:
         earlier = self._earlier[:, turn:]
         return sent + earlier[phase, 0], room + earlier.sum(axis=1)[phase]
 
-    def _window_of(self, turn: int, positions: np.ndarray) -> np.ndarray:
+    def window_of(self, queue: int, positions: np.ndarray) -> np.ndarray:
         """The window in which a queue's credit first covers each of these tokens."""
+        turn = self.turns.index(queue)
         phase = np.searchsorted(self._earlier[:, turn], positions, "right") - 1
         needed = positions - self._earlier[phase, turn] + 1
         room, deficit = _credit(needed, self._pool[phase, turn], self._share[phase, turn])
@@ -135,8 +145,8 @@ def pack_pieces(
     little-endian 32-bit integers. All windows but the last are full.
 
     ``weights`` are the sources' target proportions; sources without a weight, the null one too,
-    follow when the others have run dry. By default the target is each source's share of the
-    corpus, the one mixture that lasts to the end.
+    follow when the others have run dry, mixed by their sizes. By default the target is each
+    source's share of the corpus, the one mixture that lasts to the end.
 
     A null or empty text is just ``end_id``. Every row is packed, repeated ones and null ids too.
     Other columns are ignored, and no rows give no pieces.
@@ -144,28 +154,45 @@ def pack_pieces(
     if window < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("the window must be positive and no weight negative")
     documents = documents.select(F.col("doc_id").cast("bigint"), "source", "text")
-    named = sorted(weights) if weights else _common_sources(documents)
-    queued = _queue_tokens(documents, named, tokenizer, end_id)
+    queued = _queue_tokens(documents, tokenizer, end_id)
 
-    # A queue has one row per shard here, however many of the documents it holds.
-    in_shards = queued.groupBy("queue", "shard").agg(F.sum("size").alias("tokens"))
-    before = F.sum("tokens").over(Window.partitionBy("queue").orderBy("shard")) - F.col("tokens")
+    # A source has one row per shard here, however many of the documents it holds.
+    in_shards = queued.groupBy("source", "shard").agg(F.sum("size").alias("tokens"))
+    before = F.sum("tokens").over(Window.partitionBy("source").orderBy("shard")) - F.col("tokens")
     starts = materialize(in_shards.withColumn("before", before))
-    totals = starts.groupBy("queue").agg(F.sum("tokens"), F.count("*")).collect()
-    tokens = {queue: size for queue, size, _ in totals}
-    sizes = [tokens.get(queue, 0) for queue in range(len(named) + 1)]
+    totals = starts.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
+
+    named = sorted(weights) if weights else _largest_sources(totals)
+    queue = F.coalesce(F.array_position(literal_array(named, "string"), F.col("source")), F.lit(0))
+    row_bytes = _START_ROW_BYTES + F.coalesce(F.octet_length("source"), F.lit(0))
+    measures = F.sum("tokens"), F.count("*"), F.sum("n"), F.sum(F.col("n") * row_bytes)
+    by_queue = np.zeros((len(named) + 1, len(measures)), np.int64)
+    for number, *measured in totals.groupBy(queue).agg(*measures).collect():
+        by_queue[number] = measured
+    sizes, sources, start_rows, start_bytes = by_queue.T.tolist()
     rounds = RoundRobin(sizes, [0, *map(weights.get, named)] if weights else sizes, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["ids"]):
-                yield from (_cut(run, rounds) for run in _unbroken_runs(batch[part]))
-
-    starts = by_size(starts, sum(shards for *_, shards in totals) * _START_ROW_BYTES)
-    placed = queued.join(starts, ["queue", "shard"]).selectExpr(
-        "doc_id", "source", "queue", "before + ahead AS position", "size", "ids"
-    )
-    return map_batches(placed, cut, _PIECES)
+                rows = batch[part]
+                if rows["rank"].null_count < len(rows):
+                    yield _cut_shared(rows.filter(rows["rank"].is_valid()), rounds)
+                    rows = rows.filter(rows["rank"].is_null())
+                yield from (_cut(run, rounds) for run in _unbroken_runs(rows))
+
+    # Wrapped in a struct, the null source joins like any other.
+    key = F.struct("source").alias("key")
+    starts = starts.select(key, "shard", "before")
+    if halvings := max(sources[0] - 1, 0).bit_length():
+        groups = _nested_groups(totals.filter(queue == 0), halvings)
+        starts = starts.join(groups.select(key, "rank", "pools").hint("merge"), "key", "left")
+    else:
+        starts = starts.withColumn("rank", F.lit(None).cast("bigint"))
+    starts = by_size(starts, sum(start_bytes) + start_rows[0] * 8 * (halvings + 1))
+    placed = queued.select("*", key).join(starts, ["key", "shard"])
+    placed = placed.withColumns({"queue": queue, "position": F.col("before") + F.col("ahead")})
+    return map_batches(placed.drop("key", "shard", "before", "ahead"), cut, _PIECES)
 
 
 def assemble_windows(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -183,33 +210,42 @@ def assemble_windows(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> Da
     return windows.select("sequence_id", "n_tokens", offsets, padded.alias("ids"))
 
 
-def _common_sources(documents: DataFrame) -> list[str]:
-    counts = documents.filter("source IS NOT NULL").groupBy("source").count()
-    return sorted(row.source for row in counts.orderBy(F.desc("count"), "source").take(OWN_QUEUES))
+def _largest_sources(totals: DataFrame) -> list[str]:
+    largest = totals.filter("source IS NOT NULL").orderBy(F.desc("tokens"), "source")
+    return sorted(row.source for row in largest.take(OWN_QUEUES))
 
 
-def _queue_tokens(
-    documents: DataFrame, named: Sequence[str], tokenizer: str, end_id: int
-) -> DataFrame:
-    """Store each document's ids, with the tokens ``ahead`` of it in its shard and its queue."""
-    queue = F.coalesce(F.array_position(literal_array(named, "string"), F.col("source")), F.lit(0))
+def _nested_groups(totals: DataFrame, halvings: int) -> DataFrame:
+    """Each source's ``rank`` and ``pools``: its own tokens, its pair's, and so on up to all."""
+    ranked = dense_key(totals.select("source", "tokens"), ["source"], "rank", start=0)
+    levels = ranked.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(halvings))))
+    members = levels.withColumn("group", F.expr("shiftright(rank, level)"))
+    # Stored, so that adaptive execution can split the large groups of the join.
+    pools = materialize(members.groupBy("level", "group").agg(F.sum("tokens").alias("pool")))
+    joined = members.join(by_size(pools, 2 * 2**halvings * _START_ROW_BYTES), ["level", "group"])
+    return joined.groupBy("source", "rank").agg(F.sort_array(F.collect_list("pool")).alias("pools"))
+
+
+def _queue_tokens(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Store each document's ids, with the tokens ``ahead`` of it in its shard and its source."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, waiting = library_encoder(tokenizer), [0] * (len(named) + 1)
+        encoder, waiting = library_encoder(tokenizer), Counter()
         for batch in batches:
             for part in slices(batch["text"]):
-                rows = batch[part].select(["doc_id", "source", "queue", "shard"])
+                rows = batch[part].select(["doc_id", "source", "shard"])
                 ids, offsets = encoder.encode(batch["text"][part], end_id)
                 sizes, ahead = np.diff(offsets), []
-                for number, size in zip(rows["queue"].to_pylist(), sizes.tolist()):
-                    ahead.append(waiting[number])
-                    waiting[number] += size
+                sources = rows["source"].cast(pa.large_binary()).to_pylist()
+                for source, size in zip(sources, sizes.tolist()):
+                    ahead.append(waiting[source])
+                    waiting[source] += size
                 rows = rows.append_column("ahead", pa.array(ahead, pa.int64()))
                 rows = rows.append_column("size", pa.array(sizes))
                 yield rows.append_column("ids", pack(ids, offsets))
 
     folder = scratch_dir(documents.sparkSession, "queues")
-    ordered = in_id_order(documents).withColumn("queue", queue.cast("int"))
+    ordered = in_id_order(documents)
     map_batches(ordered, encode, _QUEUED).write.options(**_QUEUED_FILES).parquet(folder)
     return documents.sparkSession.read.schema(_QUEUED).parquet(folder)
 
@@ -244,3 +280,57 @@ def _cut(run: pa.RecordBatch, rounds: RoundRobin) -> pa.RecordBatch:
             "ids": pack(ids, bounds),
         }
     )
+
+
+def _cut_shared(rows: pa.RecordBatch, rounds: RoundRobin) -> pa.RecordBatch:
+    """Cut documents whose sources split the turn of queue 0, all of them at once."""
+    ids, documents = unpack(rows["ids"], TOKEN)
+    position, size, rank = (rows[name].to_numpy() for name in ("position", "size", "rank"))
+    pools = rows["pools"].flatten().to_numpy().reshape(len(rows), -1).T
+    # For each halving: whether the source is in the second half, that half's tokens and both's.
+    halvings = [(rank >> n & 1 > 0, pools[n], pools[n + 1]) for n in range(len(pools) - 1)]
+
+    def window_of(document: np.ndarray, tokens: np.ndarray | int) -> np.ndarray:
+        needed = position[document] + tokens + 1
+        for halving in halvings:
+            second, own, pool = (values[document] for values in halving)
+            room, deficit = _credit(needed - second, pool, own)
+            needed = room + (second | (deficit > 0))
+        return rounds.window_of(0, needed - 1)
+
+    each = np.arange(len(rows))
+    first, last = window_of(each, 0), window_of(each, size - 1)
+    counts = np.minimum(last - first + 1, size)
+    document, windows = np.repeat(each, counts), ranges(first, first + counts)
+    # A document with fewer tokens than windows to span is followed token by token.
+    rare = (last - first >= size)[document]
+    windows[rare] = window_of(document[rare], (windows - first[document])[rare])
+    new = (np.diff(document, prepend=-1) != 0) | (np.diff(windows, prepend=-1) != 0)
+    document, windows = document[new], windows[new]
+
+    distinct, places = np.unique(windows, return_inverse=True)
+    sent, sent_after, offsets = (values[places] for values in rounds.turns_in(0, distinct))
+    room = np.stack([sent, sent_after])
+    for halving in reversed(halvings):
+        second, own, pool = (values[document] for values in halving)
+        taken, _deficit = _credit(room, np.where(second, pool - own, own), pool)
+        offsets += second * (taken[1] - taken[0])
+        room = np.where(second, room - taken, taken)
+
+    slots = room - position[document]
+    starts, stops = np.clip(slots, 0, size[document])
+    offsets += starts - slots[0]
+    used = stops > starts
+    document, starts, lengths = document[used], starts[used], (stops - starts)[used]
+    return pa.record_batch(
+        {
+            "doc_id": rows["doc_id"].take(document),
+            "source": rows["source"].take(document),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": size[document],
+            "sequence_id": windows[used],
+            "offset": offsets[used],
+            "ids": pack(ids, offsets_of(lengths)),
+        }
+    )

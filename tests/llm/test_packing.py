@@ -117,6 +117,49 @@ def test_every_window_holds_the_target_mixture(spark, like_a_cluster):
     assert b"".join(row.ids for row in windows) == stream + padding
 
 
+def assert_whole_and_in_order(pieces, rows):
+    streams, expected = defaultdict(list), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        ids = enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
+        streams[piece.source] += [(piece.doc_id, *token) for token in ids]
+    for doc_id, text, source in rows:
+        ids = enumerate(library_ids(WORD_TOKENIZER, text) + [1])
+        expected[source] += [(doc_id, *token) for token in ids]
+    assert streams == expected
+
+
+def worst_deficit(pieces):
+    """How far any source is from its share of the corpus at the end of any window, in tokens."""
+    columns = {source: n for n, source in enumerate({piece.source for piece in pieces})}
+    held = np.zeros((max(piece.sequence_id for piece in pieces) + 1, len(columns)))
+    for piece in pieces:
+        held[piece.sequence_id, columns[piece.source]] += piece.length
+    due = np.outer(held.sum(axis=1), held.sum(axis=0)) / held.sum()
+    return abs(np.cumsum(held - due, axis=0)).max()
+
+
+@pytest.mark.parametrize("window", [64, 2048])
+def test_each_of_many_sources_keeps_to_its_share(spark, like_a_cluster, window):
+    rng = random.Random(3)
+    sources = [None, *(f"site-{n}" for n in range(199))]
+    rows = [(n, prose(rng, rng.randint(20, 60)), sources[n % 200]) for n in range(600)]
+    rows.append((600, prose(rng, 12_000), "one long book"))
+    pieces = packed(spark, rows, window=window).collect()
+    assert_gapless(pieces, window)
+    assert_whole_and_in_order(pieces, rows)
+    # The fractions that earlier turns leave over add up to at most 1 + 1/2 + ... + 1/64.
+    assert worst_deficit(pieces) < 5
+
+
+def test_sources_without_a_weight_are_mixed_by_their_sizes(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 3**n), f"site-{n}") for n in range(7)]
+    pieces = packed(spark, rows, weights={"absent": 1}, window=32).collect()
+    assert_gapless(pieces, 32)
+    assert_whole_and_in_order(pieces, rows)
+    assert worst_deficit(pieces) < 3
+
+
 def test_a_window_of_a_power_of_two_is_not_padded(spark):
     [window] = assemble_windows(packed(spark, [(1, "one two three", "a")]), pad_id=0).collect()
     assert (window.n_tokens, len(window.ids)) == (4, 16)
