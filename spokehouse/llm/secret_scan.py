@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+import string
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, islice
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,23 +43,50 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _BREAK = r"(?:[\r\n]|\\[rn])+[ \t]*"
 _DIGIT64 = r"[A-Za-z0-9+/_-]"
 _UNARMOURED = r"(?:[A-Za-z0-9+/_]|-(?!----))"
+_DIGIT16 = r"[0-9A-Fa-f]"
+
+# A run needs so many digits in all, however they are spread over its lines.
 _MIN_RUN = 40
-_LONG_LINE = rf"{_UNARMOURED}{{{_MIN_RUN},}}+"
-_FIRST_LINE = rf"(?!-|(?<=\\)[rn]){_LONG_LINE}"
-_BASE64_RUN = re.compile(rf"{_FIRST_LINE}(?:{_BREAK}{_UNARMOURED}++)*+={{0,2}}")
-_HEX_RUN = re.compile(rf"[0-9A-Fa-f]{{{_MIN_RUN},}}(?:{_BREAK}[0-9A-Fa-f]++)*+")
+
+
+def _run(digit: str, gap: str) -> str:
+    return rf"(?=(?:{digit}(?:{gap})?+){{{_MIN_RUN}}}){digit}++(?:{gap}{digit}++)*+"
+
+
+_BASE64_RUN = re.compile(rf"(?!-|(?<=\\)[rn]){_run(_UNARMOURED, _BREAK)}={{0,2}}")
+_HEX_RUN = re.compile(_run(_DIGIT16, _BREAK))
 _LINE = re.compile(rf"(?:{_BREAK})?({_DIGIT64}+)")
 _DOTTED_RUN = re.compile(r"(?<![\w-])[\w-]++(?:\.[\w-]*+){2,}", re.ASCII)
 
 # Flattened pages, comments, quoted mail and string literals put other gaps between a key's lines.
 _GAP = r"""(?:\s(?:[\s#>*]|//\s)*+|(?:\\[rn])*+["'][\s+,.\\]*+b?["'])"""
+
+# Any sentence is a run with such gaps, so these must open as a key in base64 does: with a DER
+# sequence, with OpenSSH's name, or with an OpenPGP secret-key tag, any length and a version.
+_KEY_OPENINGS = (
+    ["M", "[A-P]"],
+    list("b3Bl"),
+    *(["[lx]", *[_DIGIT64] * digits, "[EFG]"] for digits in (2, 6)),
+    *(["[lx]", *[_DIGIT64] * digits, "B"] for digits in (3, 7, 11)),
+)
+_KEY_OPENING = "|".join(f"{_GAP}?".join(digits) for digits in _KEY_OPENINGS)
 _SPREAD_RUN = re.compile(
-    rf"{_FIRST_LINE}(?:{_GAP}{_LONG_LINE})*+(?:{_GAP}{_UNARMOURED}++)?={{0,2}}"
+    rf"(?:(?<![A-Za-z0-9+/_])|(?<=\\[rn]))(?={_KEY_OPENING}){_run(_UNARMOURED, _GAP)}={{0,2}}"
 )
 _SPREAD_LINE = re.compile(rf"{_GAP}?({_DIGIT64}+)")
 
 # Every match and candidate contains one of these, so one fast pass sets most texts aside.
-_WORTH_A_LOOK = rf"(?i:{_NAME})|AKIA|[0-9a-f]{{16}}|{_DIGIT64}{{{_MIN_RUN}}}"
+_WORTH_A_LOOK = (
+    rf"(?i:{_NAME})|AKIA|[0-9a-f]{{16}}|(?:{_DIGIT64}(?:{_BREAK})?){{{_MIN_RUN}}}"
+    rf"|(?:^|\W|\\[rn])(?:{_KEY_OPENING})"
+)
+# Arrow's engine has no possessive repeats, and fewer characters are white space to it.
+_SPACES = r"\s\v\x1c-\x1f\x85\pZ"
+_WORTH_A_LOOK = re.sub(
+    r"(\[?)\\s",
+    lambda space: f"[{_SPACES}" if space[1] else f"[{_SPACES}]",
+    _WORTH_A_LOOK.replace("*+", "*"),
+)
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -145,7 +173,7 @@ def _signed_tokens(run: re.Match) -> Iterator[Span]:
 def _encoded_secrets(
     run: re.Match, line_pattern: re.Pattern, bits_per_digit: int, wrappings: int
 ) -> Iterator[Span]:
-    """The keys that begin on any line of a run; or else the whole run, if it wraps a secret."""
+    """The keys that begin on any line of a run; or else the text in it that wraps a secret."""
     lines = list(line_pattern.finditer(run.string, *run.span()))
     digits = "".join(line[1] for line in lines)
     firsts = list(accumulate((len(line[1]) for line in lines), initial=0))
@@ -155,15 +183,30 @@ def _encoded_secrets(
     taken = 0
     for line, first in zip(lines, firsts):
         data = decoded(first % 4)[first // 4 * bits_per_digit // 2 :]
-        if first >= taken and len(line[1]) >= _MIN_RUN and (length := private_key_length(data)):
+        if taken <= first <= len(digits) - _MIN_RUN and (length := private_key_length(data)):
             # The key's own length tells where it ends, even if the next line begins with a word.
             taken = first + math.ceil(8 * length / bits_per_digit)
             last = bisect_left(firsts, taken) - 1
             end = run.end() if taken == len(digits) else lines[last].start(1) + taken - firsts[last]
             yield Span("private_key", line.start(1), end)
-    if wrappings and not taken:
-        for inner in islice(_confirmed(str(decoded(0), "latin-1"), wrappings - 1), 1):
-            yield Span(inner.kind, *run.span())
+    if taken or not wrappings:
+        return
+
+    # Short lines at the head of a run may be words before the encoded text, or its beginning.
+    head = next((n for n, line in enumerate(lines) if len(line[1]) >= _MIN_RUN), len(lines) - 1)
+    beginnings = firsts[: head + 1]
+    # Decoded, such words can cling to a secret, so the text is also read from its first full line.
+    full = max(range(head + 1), key=lambda n: len(lines[n][1]))
+    shifts = [first % 4 for first in beginnings] + firsts[max(full - 1, 0) : full + 1]
+    for shift in dict.fromkeys(shifts):
+        text = str(decoded(shift), "latin-1")
+        if inner := min(_confirmed(text, wrappings - 1), key=lambda span: span.start, default=None):
+            unreadable = len(text[: inner.start].rstrip(string.printable))
+            readable, secret = (shift + 8 * n // bits_per_digit for n in (unreadable, inner.start))
+            aligned = (n for n in beginnings if n >= readable and n % 4 == shift % 4)
+            begin = bisect_right(beginnings, min(next(aligned, secret), secret)) - 1
+            yield Span(inner.kind, lines[begin].start(1), run.end())
+            return
 
 
 def _decode(digits: str, bits_per_digit: int) -> bytes:

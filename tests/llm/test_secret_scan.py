@@ -99,6 +99,40 @@ def test_keys_are_confirmed_across_spaces_comment_marks_and_quotes(gap):
         assert confirmed(gap.join(["-----BEGIN KEY-----", body, "-----END KEY-----"])) == expected
 
 
+def in_lines(digits, first, width, gap="\n"):
+    rest = (digits[start : start + width] for start in range(first, len(digits), width))
+    return gap.join([digits[:first], *rest])
+
+
+@pytest.mark.parametrize("first, width", [(32, 32), (16, 16), (1, 1), (1, 64), (7, 64), (39, 76)])
+def test_keys_are_confirmed_on_lines_of_any_width(first, width):
+    for name, data in (KEYS | HARMLESS).items():
+        digits = b64(data).rstrip("=")
+        bodies = [in_lines(digits, first, width, gap) for gap in ("\n", "\r\n  ", "\\n", *GAPS)]
+        for body in [*bodies, in_lines(data.hex().upper(), first, width)]:
+            expected = [("private_key", body)] if name in KEYS else []
+            assert confirmed(f"Use {body}. Then prose.") == expected, name
+            assert confirmed(f"Use the code\n{body}") == expected, name
+
+
+@pytest.mark.parametrize("first, width", [(32, 32), (7, 64), (64, 64)])
+def test_a_wrapped_secret_is_told_from_the_word_before_it(first, width):
+    wrapped = b64(f"-----BEGIN PRIVATE KEY-----\n{b64(RSA)}\n".encode()).rstrip("=")
+    body = in_lines(wrapped, first, width)
+    signed = in_lines(b64(token("HS256", 32).encode()).rstrip("="), first, width)
+    for before in ("", "the key\n", "the data\n", "see below\n"):
+        assert confirmed(before + body) == [("private_key", body)]
+        assert confirmed(before + signed) == [("signed_token", signed)]
+
+
+def test_keys_on_narrow_lines_are_masked(spark):
+    gaps = ["\n", "\\n", "\N{NO-BREAK SPACE}", *GAPS]
+    keys = [b64(key).rstrip("=") for key in KEYS.values()]
+    texts = [f"Use {in_lines(key, 1, 12, gap)}." for key in keys for gap in gaps]
+    masked = documents_of(spark, enumerate(texts)).select(mask_secrets("text")).collect()
+    assert {text for [text] in masked} == {"Use [SECRET]."}
+
+
 def test_a_key_on_a_web_page_is_found_in_the_text_of_that_page():
     lines = textwrap.wrap(b64(RSA), 64)
     page = parse_html("<pre>\n%s\n</pre>" % "\n".join(lines))
