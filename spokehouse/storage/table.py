@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import union_all
-from spokehouse.operators.joins import not_matching
+from spokehouse.operators.joins import MAX_BROADCAST_BYTES, not_matching
 from spokehouse.storage import catalog
 from spokehouse.storage.batches import BatchId, is_applied
 from spokehouse.storage.catalog import quoted
@@ -31,6 +31,9 @@ Columns = dict[str, str]
 
 _LOAD = "load-"
 
+# A hash table of keys takes about so many times the Parquet size of their rows, or of them alone.
+_ROWS_GROWTH, _KEYS_GROWTH = 5, 20
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -110,6 +113,8 @@ class Table:
             rows = self.scan(layer).selectExpr(*_widened(layer.columns, version.columns))
             if hiding:
                 hidden = self._scan(hiding, key_columns).filter(within)
+                if self._hash_table_bytes(version, hiding) > MAX_BROADCAST_BYTES:
+                    hidden = hidden.hint("merge")
                 rows = not_matching(rows, hidden, version.keys)
             parts.append(rows.filter(within))
         return union_all(parts) if parts else self.spark.sql(self._as_sql(version))
@@ -191,6 +196,12 @@ class Table:
                 found.append(name)
         return [f"{self.path}/{folder}" for folder in found if folder not in live]
 
+    def _hash_table_bytes(self, version: Version, hiding: Sequence[str]) -> int:
+        """What a broadcast of these folders' keys would take. Spark goes by compressed bytes."""
+        sizes = {layer.folder: layer.size * _ROWS_GROWTH for layer in version.layers}
+        folder = Folder(self.spark, self.path)
+        return sum(sizes.get(name) or folder.size(name) * _KEYS_GROWTH for name in hiding)
+
     def _layer(self, folder: str, rows: DataFrame) -> Layer:
         return Layer(folder, dict(rows.dtypes), Folder(self.spark, self.path).size(folder))
 
