@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.storage.files import Folder
+from spokehouse.storage.task_size import fit_tasks_to_files
 
 CRM, ERP = "crm", "erp"
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -125,6 +126,7 @@ def is_operation(operation: str) -> Column:
 
 def read_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
     """All rows of a feed, with its declared schema."""
+    fit_tasks_to_files(spark, feed.path(feed_dir))
     return spark.read.schema(feed.schema).parquet(feed.path(feed_dir))
 
 

@@ -23,6 +23,7 @@ from spokehouse.storage.batches import BatchId, is_applied
 from spokehouse.storage.catalog import quoted
 from spokehouse.storage.files import Folder, Journal
 from spokehouse.storage.layout import writer_by_key
+from spokehouse.storage.task_size import fit_tasks
 
 # Beyond this many layers the newest are merged, with every older one at most twice their size.
 MAX_LAYERS = 8
@@ -120,6 +121,7 @@ class Table:
         return union_all(parts) if parts else self.spark.sql(self._as_sql(version))
 
     def scan(self, layer: Layer) -> DataFrame:
+        fit_tasks(self.spark, layer.size)
         return self._scan([layer.folder], layer.columns)
 
     def holds(self, layer: Layer) -> bool:

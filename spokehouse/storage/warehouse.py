@@ -15,6 +15,7 @@ from spokehouse.storage import catalog
 from spokehouse.storage.files import Folder, Journal
 from spokehouse.storage.scratch import is_scratch, scratch_dir
 from spokehouse.storage.table import Table
+from spokehouse.storage.task_size import fit_tasks_to_files
 
 SOURCE, BRONZE, SILVER, GOLD, AUDIT = "source", "bronze", "silver", "gold", "audit"
 DEFAULT_LAYER = SILVER
@@ -122,6 +123,7 @@ class Warehouse:
         """A stored or attached table as a SQL query sees it, through the catalog."""
         full_name = self._catalog_name(layer, name)
         if layer == BRONZE and (source := self._source_of(name).last()):
+            fit_tasks_to_files(self.spark, source["path"])
             define = partial(catalog.register_external, self.spark, full_name, **source)
         else:
             define = self.table(layer, name).publish
