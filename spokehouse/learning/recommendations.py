@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import day
 from spokehouse.functions.keys import is_filled
-from spokehouse.operators.joins import by_size, lookup_join
+from spokehouse.operators.joins import MAX_BROADCAST_BYTES, by_size, lookup_join
 from spokehouse.operators.ordered import dense_key, running
 from spokehouse.plans.models import open_models
 from spokehouse.storage.scratch import materialize
@@ -28,15 +28,27 @@ PRIOR_CUSTOMERS = 5
 
 _CUSTOMER, _PRODUCT = _KEY = ["customer_id", "product_number"]
 _LABEL_BYTES = 96
+_VOLUME_BYTES = 32
+
+# So many of the overall best sellers are sent to every task.
+_SHARED_RANKS = 10_000
+
+
+def _volumes(labels: DataFrame, size: int) -> DataFrame:
+    """Each taste's purchases. Tastes soon become few and hot, however large the ``labels`` are."""
+    volumes = labels.groupBy("taste").agg(F.sum("degree").alias("volume"))
+    if size > MAX_BROADCAST_BYTES:
+        volumes = materialize(volumes)
+        size = volumes.count() * _VOLUME_BYTES
+    return by_size(volumes, size)
 
 
 def _adopt(purchases: DataFrame, side: str, labels: DataFrame, total: int) -> DataFrame:
     """The ``taste`` that each customer or product takes from the other side's ``labels``."""
     other, size = labels.columns[0], labels.count() * _LABEL_BYTES
-    volumes = labels.groupBy("taste").agg(F.sum("degree").alias("volume"))
     voters = lookup_join(purchases, by_size(labels.drop("degree"), size), [other], "inner")
     votes = voters.groupBy(side, F.col(f"{side}_degree").alias("degree"), "taste").count()
-    weighed = lookup_join(votes, by_size(volumes, size), ["taste"], "inner")
+    weighed = lookup_join(votes, _volumes(labels, size), ["taste"], "inner")
     beyond_chance = F.col("count") - F.col("degree") * (F.col("volume") / total)
     best = F.max(F.struct(beyond_chance, "taste"))["taste"].alias("taste")
     return materialize(weighed.groupBy(side, "degree").agg(best))
@@ -53,6 +65,15 @@ def _leading_ranks(purchases: DataFrame, offers: int) -> DataFrame:
     return numbered.select(_CUSTOMER, F.explode(ranks).alias("rank"))
 
 
+def _at_ranks(wanted: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Look up each wanted rank. All customers want the first, so only later ones are shuffled."""
+    leads = F.col("rank") <= _SHARED_RANKS
+    first, later = F.broadcast(ranked.filter(leads)), ranked.filter(~leads).hint("merge")
+    return lookup_join(wanted.filter(leads), first, ["rank"], "inner").unionByName(
+        lookup_join(wanted.filter(~leads), later, ["rank"], "inner")
+    )
+
+
 def recommend(history: DataFrame, offers: int, passes: int = PASSES) -> DataFrame:
     """The best ``offers`` products for each customer, among those that they have not bought.
 
@@ -87,7 +108,7 @@ def recommend(history: DataFrame, offers: int, passes: int = PASSES) -> DataFram
 
     wanted = materialize(lookup_join(_leading_ranks(purchases, offers), customers, [_CUSTOMER]))
     candidates = lookup_join(wanted, local, ["taste", "rank"], "inner").unionByName(
-        lookup_join(wanted, dense_key(overall, best_first, "rank"), ["rank"], "inner")
+        _at_ranks(wanted, dense_key(overall, best_first, "rank"))
     )
     offer_rank = F.row_number().over(Window.partitionBy(_CUSTOMER).orderBy(*best_first))
     return (
