@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import is_filled, strip_hyphens, strip_prefix
+from spokehouse.functions.measures import total
 from spokehouse.functions.parsing import parse_integer
 from spokehouse.operators.frames import literal_rows, row_counts
 from spokehouse.operators.history import staged_history
-from spokehouse.operators.joins import lookup_join, matching, not_matching
+from spokehouse.operators.joins import by_size, lookup_join, matching, not_matching
 from spokehouse.operators.latest import latest_per_key
 from spokehouse.plans import gold, silver
 from spokehouse.plans.daily import run_daily
@@ -48,6 +49,15 @@ _NUMBER_COLUMNS = ("cst_key", "customer_number", "cid")
 # A row with one of these outlives its customer: a sale, or a key that must not be given out again.
 _LASTING_COLUMNS = {"sls_cust_id", "sales_cst_id", "order_id", "stable_key"}
 
+_KEY_OVERHEAD_BYTES = 32
+
+
+def _measured(keys: DataFrame) -> DataFrame:
+    """One column of keys, computed once. While they are few, no table is shuffled to find them."""
+    keys = materialize(keys)
+    size = F.octet_length(keys[0].cast("string")) + _KEY_OVERHEAD_BYTES
+    return by_size(keys, keys.agg(total(size)).first()[0])
+
 
 @dataclass(frozen=True)
 class _Rule:
@@ -78,11 +88,11 @@ class _Erasure:
         changes = raw.withColumn("cst_id", parse_integer(F.col("cst_id"))).dropna(subset="cst_id")
         log = changes.select("cst_id", "cdc_op", *feeds.LOG_ORDER)
         last = latest_per_key(log, ["cst_id"], feeds.LOG_ORDER)
-        self.ids = materialize(last.filter(feeds.is_operation(feeds.DELETE)).select("cst_id"))
+        self.ids = _measured(last.filter(feeds.is_operation(feeds.DELETE)).select("cst_id"))
         numbered = changes.filter(is_filled(F.col("cst_key"))).select("cst_id", "cst_key")
         theirs, kept = (join(numbered, self.ids, ["cst_id"]) for join in (matching, not_matching))
         unshared = not_matching(theirs, kept, ["cst_key"])
-        self.numbers = materialize(unshared.select("cst_key").distinct())
+        self.numbers = _measured(unshared.select("cst_key").distinct())
         self.identity = list(self.ids.agg(F.count("*"), F.bit_xor(F.xxhash64("cst_id"))).first())
 
     def of_person(self, customer_id: Column, number: str) -> _Rule:
@@ -235,7 +245,7 @@ def _steps(erasure: _Erasure) -> list[Callable[[], Figures]]:
 
     dimension, fact = (warehouse.table(GOLD, n) for n in (gold.DIM_CUSTOMERS, gold.FACT_ORDERS))
     keys = matching(dimension.read(), ids, {"customer_id": "cst_id"}).select("customer_key")
-    of_fact = _Rule([(F.col("customer_key"), keys)], "customer_key")
+    of_fact = _Rule([(F.col("customer_key"), _measured(keys))], "customer_key")
     ruled = {table.path for table in (dimension, fact, *in_tables)}
     for table in warehouse.stored_tables():
         if table.path not in ruled and (rule := erasure.of_columns(table.current().columns)):
