@@ -24,6 +24,7 @@ from spokehouse.session import in_parallel
 from spokehouse.sources.feeds import DELETE, FEEDS, INSERT, SALES_FEED, UPDATE, Feed
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.table import Table
+from spokehouse.storage.task_size import fit_tasks_to_files
 from spokehouse.storage.warehouse import SOURCE, Warehouse
 
 SYNCS = (Run.replayed(datetime(2025, 4, 1)), Run.replayed(datetime(2025, 7, 1)), LATEST_RUN)
@@ -60,10 +61,12 @@ def load_replica(warehouse: Warehouse, log_dir: str, feed: Feed, run: Run) -> No
     kinds, columns = list(TYPE_NAMES), dict(base.columns) if base else dict.fromkeys(keys, "string")
     for name, width, _ in sorted(declared):
         columns[name] = max(kinds[width], columns.get(name, kinds[0]), key=kinds.index)
-    last = latest_per_key(changes, list(keys), ["lsn"]).filter(F.col("op") != DELETE)
     typed = (_typed(name, kind).alias(name) for name, kind in columns.items() if name not in keys)
     position = max(column.last_lsn for column in declared)
-    rows = last.select(*keys, *typed)
+    # Typed before they are sorted, as a logged row spells out every name and type.
+    compact = changes.select(*keys, "lsn", "op", F.struct(*typed).alias("row"))
+    last = latest_per_key(compact, list(keys), ["lsn"]).filter(F.col("op") != DELETE)
+    rows = last.select(*keys, "row.*")
     upsert(table, rows, list(keys), evolve=True, scope=changes, batch_id=position)
 
 
@@ -114,7 +117,9 @@ def _captured(
     spark: SparkSession, log_dir: str, feed: Feed, confirmed: int | None, run: Run
 ) -> DataFrame:
     """A table's changes after a position, up to the last entry committed before the sync."""
-    log = spark.read.schema(_LOG_SCHEMA).parquet(f"{log_dir}/{feed.system}_change_log.parquet")
+    path = f"{log_dir}/{feed.system}_change_log.parquet"
+    fit_tasks_to_files(spark, path)
+    log = spark.read.schema(_LOG_SCHEMA).parquet(path)
     if confirmed is not None:
         log = log.filter(F.col("lsn") > confirmed)
     if run.landed_before:
