@@ -15,6 +15,9 @@ JoinKeys = Sequence[str] | Mapping[str, str]
 # Up to this size, a side whose size has been measured is broadcast.
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# A sieve has at most so many rows of 64 bits, however many keys it is made from.
+SIEVE_WORDS = 2**20
+
 # A key with more versions than this is looked up in time buckets of so many days.
 SHORT_HISTORY = 32
 BUCKET_DAYS = 32
@@ -87,6 +90,23 @@ def not_matching(rows: DataFrame, others: DataFrame, on: JoinKeys) -> DataFrame:
     return lookup_join(rows, others.select(*_key_pairs(on).values()).distinct(), on, "left_anti")
 
 
+def sieve(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose key may be in ``others`` and the rest.
+
+    Each key of ``others`` sets one bit in a bitmap of bounded size, which is broadcast. Keys can
+    share a bit, so the first part still needs an exact join. ``rows`` are read once for each part.
+    """
+    if _types(rows, keys) != _types(others, keys):
+        raise TypeError(f"the keys {keys} differ in type")
+    word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(*keys).bitwiseAND(63))
+    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def fan_out(rows: DataFrame, lookup: DataFrame, on: JoinKeys) -> DataFrame:
     """The keys on which a join would multiply rows, found from counts without running it."""
     keys = _key_pairs(on)

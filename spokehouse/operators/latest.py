@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.joins import lookup_join, sieve
+from spokehouse.storage.scratch import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,14 +26,22 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _pick(F.min, rows, keys, order)
 
 
-def latest_group(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def latest_group(rows: DataFrame, keys: Sequence[str], time: str, sift: bool = False) -> DataFrame:
     """All rows that have their key's greatest ``time``, repeats included. Neither may be null.
 
-    Most keys occur at one time only. They are left out of the look-up, which keeps it small.
+    Most keys occur at one time only. They are left out of the look-up, which keeps it small. With
+    ``sift``, most of their rows are not shuffled either. That costs another scan, so it is for
+    stored rows.
     """
     spans = rows.groupBy(*keys).agg(F.min(time).alias("_oldest"), F.max(time).alias("_newest"))
     revised = spans.filter("_oldest < _newest").drop("_oldest")
-    return lookup_join(rows, revised, keys, "left_anti", also=F.col(time) < F.col("_newest"))
+    is_older = F.col(time) < F.col("_newest")
+    if not sift:
+        return lookup_join(rows, revised, keys, "left_anti", also=is_older)
+    revised = materialize(revised)
+    doubtful, unrevised = sieve(rows, revised, keys)
+    newest = lookup_join(doubtful, revised.hint("merge"), keys, "left_anti", also=is_older)
+    return unrevised.unionByName(newest)
 
 
 def _pick(

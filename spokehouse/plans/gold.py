@@ -50,9 +50,9 @@ def newest(rows: DataFrame, key: str, *values: str) -> DataFrame:
     return latest_per_key(candidates, [key], SYNC_ORDER).drop(*SYNC_ORDER)
 
 
-def current_lines(sales: DataFrame) -> DataFrame:
+def current_lines(sales: DataFrame, sift: bool = False) -> DataFrame:
     """The lines of each order's newest extraction; the CRM resends a changed order whole."""
-    return latest_group(sales.drop("dwh_create_date"), ["sales_order_id"], "extracted_at")
+    return latest_group(sales.drop("dwh_create_date"), ["sales_order_id"], "extracted_at", sift)
 
 
 def build_dim_customers(

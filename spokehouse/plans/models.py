@@ -122,6 +122,9 @@ class StoredModels(Models):
     def silver(self, model: SilverModel) -> DataFrame:
         return model.table(self.warehouse).read()
 
+    def current_lines(self) -> DataFrame:
+        return gold.current_lines(self.silver(silver.SALES), sift=True)
+
     def released(self, name: str) -> DataFrame:
         table = self.warehouse.table(GOLD, name)
         if version := table.version(self.release):
