@@ -23,6 +23,7 @@ from spokehouse.storage.batches import BatchId, is_applied
 from spokehouse.storage.catalog import quoted
 from spokehouse.storage.files import Folder, Journal
 from spokehouse.storage.layout import writer_by_key
+from spokehouse.storage.scratch import COMPACT_PARQUET
 from spokehouse.storage.task_size import fit_tasks
 
 # Beyond this many layers the newest are merged, with every older one at most twice their size.
@@ -33,7 +34,7 @@ Columns = dict[str, str]
 _LOAD = "load-"
 
 # A hash table of keys takes about so many times the Parquet size of their rows, or of them alone.
-_ROWS_GROWTH, _KEYS_GROWTH = 5, 20
+_ROWS_GROWTH, _KEYS_GROWTH = 8, 80
 
 
 @dataclass(frozen=True)
@@ -130,13 +131,14 @@ class Table:
     def stage(self, rows: DataFrame, key: str | None = None) -> Layer:
         """Write rows that no reader sees yet; in order of the ``key`` by which they are sought."""
         folder = _new_folder()
-        writer_by_key(rows, key).parquet(f"{self.path}/{folder}")
+        writer_by_key(rows, key).options(**COMPACT_PARQUET).parquet(f"{self.path}/{folder}")
         return self._layer(folder, rows)
 
     def stage_apart(self, rows: DataFrame, label: Column) -> dict[str, Layer]:
         """Write one layer for each of a few plain labels, in a single pass."""
         folder = _new_folder()
-        rows.withColumn("part", label).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        writer = rows.withColumn("part", label).write.options(**COMPACT_PARQUET)
+        writer.partitionBy("part").parquet(f"{self.path}/{folder}")
         parts = Folder(self.spark, f"{self.path}/{folder}").names()
         return {part.partition("=")[2]: self._layer(f"{folder}/{part}", rows) for part in parts}
 
