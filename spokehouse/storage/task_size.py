@@ -25,6 +25,10 @@ _SIZES = {
 }
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# Both are fixed when the application starts.
+SKEWED_BLOCKS_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+_EXACTLY_SIZED_PARTITIONS = "spark.shuffle.minNumPartitionsToHighlyCompress"
+
 # Shuffled rows take about so many times their size in Parquet.
 _SHUFFLE_GROWTH = 3
 
@@ -41,7 +45,7 @@ def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
     task_bytes = _bytes(conf.get(TASK_BYTES_SETTING, DEFAULT_TASK_BYTES))
     if input_bytes <= task_bytes:
         return
-    partitions = math.ceil(input_bytes * _SHUFFLE_GROWTH / task_bytes)
+    partitions = _with_visible_skew(spark, math.ceil(input_bytes * _SHUFFLE_GROWTH / task_bytes))
     with _lock:
         for name, tasks in _SIZES.items():
             if _bytes(conf.get(name)) > tasks * task_bytes:
@@ -58,6 +62,18 @@ def fit_tasks_to_files(spark: SparkSession, path: str) -> None:
         fit_tasks(spark, folder.size(folder.uri))
 
 
+def _with_visible_skew(spark: SparkSession, partitions: int) -> int:
+    """As many of these partitions as still let adaptive execution find a hot key.
+
+    Of a shuffle with more, Spark notes only the average size, unless it was told to note skewed
+    blocks too. All rows of a hot key would then be joined by one task.
+    """
+    started_with = spark.sparkContext.getConf()
+    if float(started_with.get(SKEWED_BLOCKS_SETTING, "-1")) > 0:
+        return partitions
+    return min(partitions, int(started_with.get(_EXACTLY_SIZED_PARTITIONS, "2000")))
+
+
 def _bytes(size: str) -> int:
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit)

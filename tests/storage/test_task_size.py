@@ -2,8 +2,9 @@
 
 import pytest
 
+from spokehouse.operators.joins import lookup_join
 from spokehouse.sources.feeds import SALES_FEED, read_feed
-from spokehouse.storage.task_size import TASK_BYTES_SETTING, fit_tasks
+from spokehouse.storage.task_size import SKEWED_BLOCKS_SETTING, TASK_BYTES_SETTING, fit_tasks
 from tests.feeds import deliver, sale
 from tests.running import new_warehouse
 
@@ -53,3 +54,25 @@ def test_a_stored_table_is_cut_into_small_tasks(session, tmp_path):
     rows = session.range(40_000).selectExpr("md5(STRING(id)) AS sls_ord_num")
     table = new_warehouse(session, tmp_path).table("gold", "orders")
     assert largest_task(table.replace(rows)) < 4_000
+
+
+def test_a_hot_customer_is_split_among_thousands_of_partitions(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    fit_tasks(session, 700 * 2**14)
+    lines = session.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS customer")
+    customers = session.range(0, 100, 1, 1).toDF("customer")
+    joined = lookup_join(lines, customers, ["customer"])
+    tasks = joined.selectExpr("spark_partition_id() AS task", "id").toPandas()["task"]
+    assert len(tasks) == 60_000
+    assert tasks.value_counts().max() < 10_000
+
+
+@pytest.mark.parametrize("factor, partitions", [("-1", "2000"), ("5", "3000")])
+def test_partitions_are_raised_only_while_skew_stays_visible(
+    session, monkeypatch, factor, partitions
+):
+    started_with = {SKEWED_BLOCKS_SETTING: factor}
+    monkeypatch.setattr(session.sparkContext, "getConf", lambda: started_with)
+    fit_tasks(session, 1_000 * 2**14)
+    initial = session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    assert initial == partitions
