@@ -23,7 +23,11 @@ _SIZES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2,
 }
-_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Spark goes by the initial number only while both switches are on.
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 # Both are fixed when the application starts.
 SKEWED_BLOCKS_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
@@ -50,9 +54,10 @@ def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
         for name, tasks in _SIZES.items():
             if _bytes(conf.get(name)) > tasks * task_bytes:
                 conf.set(name, tasks * task_bytes)
-        present = conf.get(_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")
-        if int(present) < partitions:
-            conf.set(_PARTITIONS, partitions)
+        coalesces = all(conf.get(name).strip().lower() == "true" for name in _COALESCING)
+        in_force = _INITIAL_PARTITIONS if coalesces else _PARTITIONS
+        if int(conf.get(in_force, None) or conf.get(_PARTITIONS)) < partitions:
+            conf.set(in_force, partitions)
 
 
 def fit_tasks_to_files(spark: SparkSession, path: str) -> None:

@@ -76,3 +76,13 @@ def test_partitions_are_raised_only_while_skew_stays_visible(
     fit_tasks(session, 1_000 * 2**14)
     initial = session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     assert initial == partitions
+
+
+@pytest.mark.parametrize("switch", ["enabled", "coalescePartitions.enabled"])
+def test_tasks_keep_their_size_where_partitions_are_not_coalesced(session, tmp_path, switch):
+    session.conf.set(f"spark.sql.adaptive.{switch}", False)
+    small, large = (
+        largest_task(read_feed(session, orders(tmp_path / str(count), count), SALES_FEED))
+        for count in (4_000, 40_000)
+    )
+    assert large < 1.5 * small
