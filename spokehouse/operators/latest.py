@@ -31,7 +31,7 @@ def latest_group(rows: DataFrame, keys: Sequence[str], time: str, sift: bool = F
 
     Most keys occur at one time only. They are left out of the look-up, which keeps it small. With
     ``sift``, most of their rows are not shuffled either. That costs another scan, so it is for
-    stored rows.
+    rows that are cheap to read again.
     """
     spans = rows.groupBy(*keys).agg(F.min(time).alias("_oldest"), F.max(time).alias("_newest"))
     revised = spans.filter("_oldest < _newest").drop("_oldest")

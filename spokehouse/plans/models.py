@@ -11,8 +11,9 @@ from spokehouse.plans import gold, silver
 from spokehouse.plans.runs import LATEST_RUN, Run
 from spokehouse.plans.silver import SilverModel
 from spokehouse.session import side_by_side
-from spokehouse.sources.feeds import Feed, read_feed
+from spokehouse.sources.feeds import SALES_FEED, Feed, read_feed
 from spokehouse.storage.files import Folder
+from spokehouse.storage.task_size import exceeds_one_task
 from spokehouse.storage.warehouse import GOLD, SILVER, Warehouse
 
 CUSTOMER_SOURCES = (silver.CUSTOMERS, silver.DEMOGRAPHICS, silver.LOCATIONS)
@@ -37,6 +38,9 @@ class Models(ABC):
     @abstractmethod
     def dim_products(self) -> DataFrame: ...
 
+    @abstractmethod
+    def current_lines(self) -> DataFrame: ...
+
     @abstractmethod
     def star(self) -> DataFrame:
         """Every fact row with the columns of its customer and product, null where it has none."""
@@ -53,9 +57,6 @@ class Models(ABC):
         """The customer and the product dimension, fetched side by side."""
         return side_by_side(self.spark, self.dim_customers, self.dim_products)
 
-    def current_lines(self) -> DataFrame:
-        return gold.current_lines(self.silver(silver.SALES))
-
     def order_lines(self) -> DataFrame:
         """The current order lines under their business names."""
         return self.current_lines().withColumnsRenamed(gold.LINE_NAMES)
@@ -92,6 +93,11 @@ class FeedModels(Models):
     def silver(self, model: SilverModel) -> DataFrame:
         return model.build(self.bronze(model.feed), self.run.time)
 
+    def current_lines(self) -> DataFrame:
+        """A large feed is sifted, so that few lines of unrevised orders are shuffled and sorted."""
+        is_large = exceeds_one_task(self.spark, SALES_FEED.path(self.feed_dir))
+        return gold.current_lines(self.silver(silver.SALES), sift=is_large)
+
     def dim_customers(self) -> DataFrame:
         if self._customers is None:
             self._customers = self.build_customers()

@@ -72,6 +72,12 @@ def fit_tasks_to_files(spark: SparkSession, path: str) -> None:
         fit_tasks(spark, folder.size(folder.uri))
 
 
+def exceeds_one_task(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder at a path is more than one task should take."""
+    folder = Folder(spark, path)
+    return folder.holds(folder.uri) and folder.size(folder.uri) > max_task_bytes(spark)
+
+
 def _with_visible_skew(spark: SparkSession, partitions: int) -> int:
     """As many of these partitions as still let adaptive execution find a hot key.
 

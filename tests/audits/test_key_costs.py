@@ -1,8 +1,15 @@
 """More keys give the key audits more tasks, not larger ones. All orders are made up."""
 
-from spokehouse.audits.keys import orphan_references
+import pytest
+
+from spokehouse.audits.keys import fact_match_rates, join_fanout_audit, orphan_references
+from spokehouse.sources.feeds import SALES_FEED
+from spokehouse.specifications import specification
+from spokehouse.storage.files import Folder
 from spokehouse.storage.task_size import TASK_BYTES_SETTING
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.feeds import sale, write_feeds
+from tests.plans.test_load_costs import rows_moved
 from tests.running import LIKE_A_CLUSTER
 
 
@@ -20,3 +27,30 @@ def test_tenfold_orphans_are_counted_in_tasks_of_the_same_size(spark, tmp_path):
 
     small, large = map(largest_task, (2_000, 20_000))
     assert large < 1.5 * small
+
+
+def session_with_small_tasks(spark, feed_dir: str):
+    """A session in which the sales feed is two tasks' worth."""
+    session, task_bytes = spark.newSession(), Folder(spark, feed_dir).size(SALES_FEED.entry) // 2
+    for name, value in (LIKE_A_CLUSTER | {TASK_BYTES_SETTING: task_bytes}).items():
+        session.conf.set(name, value)
+    return session
+
+
+def test_lines_of_unrevised_orders_are_counted_without_being_shuffled(spark, tmp_path):
+    sales = [sale(n, "2024-01-01", f"SO{n // 10}", 1.0) for n in range(20_000)]
+    resent = [sale(20_000 + n, "2024-01-02", f"SO{n}", 1.0, sls_cust_id="2") for n in range(20)]
+    feed_dir = write_feeds(tmp_path, sales_info=sales + resent)
+    session, found = session_with_small_tasks(spark, feed_dir), []
+    _, shuffled, _ = rows_moved(
+        session, lambda: found.extend(orphan_references(session, feed_dir).collect())
+    )
+    expected = [("customer", "1", 19_800), ("customer", "2", 20), ("product", "P1", 19_820)]
+    assert_rows(found, expected)
+    assert shuffled < 4_000
+
+
+@pytest.mark.parametrize("audit", [orphan_references, join_fanout_audit, fact_match_rates])
+def test_audits_of_an_odd_feed_of_several_tasks_match_their_sql(spark, odd_dir, audit):
+    found = audit(session_with_small_tasks(spark, odd_dir), odd_dir)
+    assert_matches_sql(found, odd_dir, specification(audit.__name__))
